@@ -1,0 +1,12 @@
+"""What the named queries look at unless they are told otherwise."""
+
+from datetime import date, datetime
+
+# The tool with a member export and detailed metrics.
+CHAT_WORKSPACE = "chatgpt"
+
+# The reporting cycle: when it was loaded, the last day it covers, and its last month with a
+# following one to measure retention against.
+LOADED_AT = datetime(2026, 6, 15)
+PERIOD_END = date(2026, 5, 31)
+SETTLED_MONTH = date(2026, 4, 1)
