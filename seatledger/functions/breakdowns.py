@@ -27,6 +27,9 @@ _VALUE = rf"{_STRING}|[\w.+-]++|{_container(_MAX_NESTING)}"
 _ENTRY = rf"{_SPACE}({_STRING}|\d++){_SPACE}:{_SPACE}({_VALUE}){_SPACE}(?:,|(?=\}}))"
 _WHOLE_DICT = rf"\A{_SPACE}\{{(?:{_ENTRY})*+{_SPACE}\}}{_SPACE}\z"
 
+# The start of an escape such as \xa0, which JSON spells with four digits.
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x"
+
 
 def breakdown_measures(cell: Column, prefix: Column) -> Column:
     """The cell's positive entries as an array of ``(metric, value)``, named ``<prefix>:<key>``.
@@ -60,8 +63,8 @@ def _last_of_each_key(sorted_entries: Column) -> Column:
 
 def _key_text(literal: Column) -> Column:
     """A key without its quotes. Backslash escapes are decoded if they are all well formed."""
-    as_json = F.concat(F.lit("["), F.regexp_replace(literal, r"(?<!\\)\\x", r"\\u00"), F.lit("]"))
-    decoded = F.get(F.from_json(as_json, "array<string>"), 0)
+    as_json = F.regexp_replace(literal, _HEX_ESCAPE, r"$1\\u00")
+    decoded = F.get(F.from_json(F.concat(F.lit("["), as_json, F.lit("]")), "array<string>"), 0)
     return F.coalesce(
         F.when(literal.contains("\\"), decoded), F.regexp_replace(literal, r"""\A['"]|['"]\z""", "")
     )

@@ -38,8 +38,9 @@ def header_names(line: Column) -> Column:
 
 def unquoted(field: Column) -> Column:
     """A field's text, with enclosing quotes removed and doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner, rest = (F.regexp_extract(field, rf'(?s)"({_QUOTED_TEXT})"?(.*)', part) for part in (1, 2))
+    text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def normalized_name(header: Column) -> Column:
