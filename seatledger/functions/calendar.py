@@ -31,14 +31,14 @@ def quarter_of(day: Column | str) -> Column:
 def months_through(first: Column | str, last: Column | str) -> Column:
     """The first days of all months from that of ``first`` to that of ``last``, as an array."""
     return F.transform(
-        F.sequence(F.lit(0), months_apart(month_of(first), month_of(last))),
+        F.sequence(F.lit(0), months_apart(first, last)),
         lambda step: F.add_months(month_of(first), step),
     )
 
 
-def months_apart(earlier_month: Column | str, later_month: Column | str) -> Column:
-    """The whole number of months between two month starts."""
-    return F.months_between(later_month, earlier_month).cast("int")
+def months_apart(earlier: Column | str, later: Column | str) -> Column:
+    """How many calendar months after one day's month another day's month is."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
 def month_number(month: Column | str) -> Column:

@@ -27,7 +27,6 @@ MISSING_TOKENS = ("NA", "N/A", "NULL", "NaN")
 BLANK_EMAILS = ("nan", "none")
 
 _PADDING = r"\p{IsWhite_Space}*+"
-_MISSING = rf"\A(?:{'|'.join(MISSING_TOKENS)}|{_PADDING})\z"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _CLOCK = r"\d{1,2}(?::?\d{2}){1,2}(?:[.,]\d++)?(?: ?[AaPp][Mm])?"
 _ZONE = r"(?: ?[A-Za-z/_]++)?(?: ?[+-]\d{1,2}(?::?\d{2})?)?"
@@ -43,6 +42,7 @@ _DAY_SPELLINGS = {
     r"[A-Za-z]{3} \d{1,2}, \d{4}": ["MMM d, yyyy"],
     r"\d{1,2} [A-Za-z]{3} \d{4}": ["d MMM yyyy"],
 }
+_ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 _NOT_YEAR_ZERO = r"(?!0000|[^:]*[/ ]0000\b)"
 _DATE_CELL = (
     rf"\A{_PADDING}{_NOT_YEAR_ZERO}({'|'.join(_DAY_SPELLINGS)})"
@@ -67,7 +67,7 @@ def keyword(cell: Column | str) -> Column:
 
 def present(cell: Column) -> Column:
     """The cell as written, or null if it is blank or a missing-value token."""
-    return F.when(~cell.rlike(_MISSING), cell)
+    return F.when(~cell.isin(*MISSING_TOKENS) & (trimmed(cell) != ""), cell)
 
 
 def non_empty(text: Column | str) -> Column:
@@ -77,15 +77,15 @@ def non_empty(text: Column | str) -> Column:
 
 def identity(email: Column) -> Column:
     """The canonical user id of an email: trimmed and lowercased, ``''`` if there is none."""
-    address = F.regexp_replace(keyword(present(email)), rf"\A(?:{'|'.join(BLANK_EMAILS)})\z", "")
-    return F.coalesce(address, F.lit(""))
+    address = keyword(email)
+    return F.when(~(address.isin(*BLANK_EMAILS) | email.isin(*MISSING_TOKENS)), address).otherwise("")
 
 
 def number(cell: Column) -> Column:
     """The cell as a finite double. ``1,204``, ``$90``, ``3d`` and ``NaN`` are not numbers."""
-    digits = F.regexp_extract(cell, rf"\A{_PADDING}({_NUMBER}){_PADDING}\z", 1)
-    parsed = F.array(digits.try_cast("double"))
-    return F.get(F.array_remove(F.array_remove(parsed, math.inf), -math.inf), 0)
+    parsed = F.array(trimmed(cell).try_cast("double"))
+    finite = F.get(F.array_remove(F.array_remove(parsed, math.inf), -math.inf), 0)
+    return F.when(cell.rlike(rf"\A{_PADDING}{_NUMBER}{_PADDING}\z"), finite)
 
 
 def flag(cell: Column) -> Column:
@@ -110,9 +110,11 @@ def day(cell: Column) -> Column:
             )
         )
 
-    return let(F.regexp_extract(cell, _DATE_CELL, 1), parse)
+    any_spelling = let(F.regexp_extract(cell, _DATE_CELL, 1), parse)
+    plain = F.when(cell.rlike(rf"{_ISO_DAY}\z"), cell.try_cast("date"))
+    return plain.when(cell.isNotNull(), any_spelling)
 
 
 def iso_day(text: Column) -> Column:
     """The ``yyyy-MM-dd`` day in the first ten characters of an API timestamp."""
-    return F.regexp_extract(text, r"\A(?!0000)\d{4}-\d{2}-\d{2}", 0).try_cast("date")
+    return F.when(text.rlike(_ISO_DAY), F.left(text, F.lit(10)).try_cast("date"))

@@ -24,23 +24,16 @@ def is_empty_line(line: Column) -> Column:
     return line.isin("", "\r", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\r")
 
 
-def fields(line: Column) -> Column:
-    """A record's comma-separated fields as an array, still carrying their quotes."""
+def split_record(line: Column) -> Column:
+    """A record's cells as an array, without enclosing quotes and with doubled quotes made single."""
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
 def header_names(line: Column) -> Column:
     """The names in a header line as written, without quotes or byte order mark."""
-    return F.transform(fields(F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")), unquoted)
-
-
-def unquoted(field: Column) -> Column:
-    """A field's text, with enclosing quotes removed and doubled quotes made single."""
-    inner, rest = (F.regexp_extract(field, rf'(?s)"({_QUOTED_TEXT})"?(.*)', part) for part in (1, 2))
-    text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
-    return F.when(field.startswith('"'), text).otherwise(field)
+    return split_record(F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", ""))
 
 
 def normalized_name(header: Column) -> Column:
@@ -57,3 +50,10 @@ def keeps_quote_open(text: Column) -> Column:
     """Whether a line of text that starts inside a quoted cell also ends inside one."""
     reopened = rf'"[^,]*+,{_FINISHED_FIELDS}"{_QUOTED_TEXT}'
     return ~text.contains('"') | text.rlike(rf"\A{_QUOTED_TEXT}(?:{reopened})?\z")
+
+
+def _unquoted(field: Column) -> Column:
+    parts = rf'(?s)"({_QUOTED_TEXT})"?(.*)'
+    inside, after = F.regexp_extract(field, parts, 1), F.regexp_extract(field, parts, 2)
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)

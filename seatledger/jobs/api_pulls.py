@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import moment, utc_now
-from seatledger.jobs.loads import Load, apply_loads
+from seatledger.jobs.loads import Load, run_loads
 from seatledger.jobs.running import run_together, warn_of
 from seatledger.operators import api_pages
 from seatledger.operators.api_pages import CONNECTORS, LOOKBACK_DAYS
@@ -26,23 +27,16 @@ def load_pulls(
     loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Load all sound pulls, later ones winning, and return one outcome per pull and source."""
-    with Scratch(warehouse.spark) as scratch:
-        load = prepare_pulls(pages, lookback_days, scratch, loaded_at or utc_now())
-        run_together(
-            warehouse.spark,
-            lambda: apply_loads(warehouse, load),
-            lambda: warn_of(silent_sources(load.outcomes), "skipped {source}: no pages have landed"),
-        )
-    return load.outcomes
+    preparation = partial(prepare_pulls, pages, lookback_days, loaded_at or utc_now())
+    (outcomes,) = run_loads(warehouse, preparation)
+    warn_of(silent_sources(outcomes), "skipped {source}: no pages have landed")
+    return outcomes
 
 
 def prepare_pulls(
-    pages: DataFrame, lookback_days: int, scratch: Scratch, loaded_at: datetime
+    pages: DataFrame, lookback_days: int, loaded_at: datetime, scratch: Scratch
 ) -> Load:
-    """The load for some pages. Failed pulls are reported and add nothing.
-
-    The outcomes do not depend on ``scratch`` and can be read after it is gone.
-    """
+    """The load for some pages. Failed pulls are reported and add nothing."""
     spark = pages.sparkSession
     states = scratch.store(api_pages.pull_states(pages))
     pulled = scratch.store(api_pages.pulled_facts(pages, states, lookback_days))
@@ -55,7 +49,7 @@ def prepare_pulls(
     facts, outcomes, _ = run_together(
         spark,
         lambda: scratch.store(latest.select(*FACTS.columns)),
-        lambda: Scratch(spark).store(api_pages.pull_outcomes(states, pulled, lookback_days)),
+        lambda: scratch.store(api_pages.pull_outcomes(states, pulled, lookback_days)),
         lambda: warn_of(states.where("failed"), "pull {pull_id} of {source} failed"),
     )
     log = outcomes.where(F.col("rows_loaded") > 0).withColumns(

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import moment, utc_now
 from seatledger.functions.numeric import or_zero
-from seatledger.jobs.loads import Load, apply_loads
+from seatledger.jobs.loads import Load, run_loads
 from seatledger.jobs.running import run_together, warn_of
 from seatledger.operators.audit import load_span
 from seatledger.operators.diagnostics import record_warnings
@@ -31,47 +32,45 @@ from seatledger.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class ParsedFiles:
-    """The ``file_layouts`` of all files and the ``typed_records`` of the loadable ones."""
+    """The ``file_layouts`` of all files; the routes and ``typed_records`` of the loadable ones."""
 
     layouts: DataFrame
+    routes: frozenset[str]
     records: DataFrame
 
 
 def parse_files(lines: DataFrame, scratch: Scratch) -> ParsedFiles:
     """Read every file by its own header, once, and report the files that cannot be loaded."""
     layouts = scratch.store(file_layouts(lines))
+    loadable = layouts.where(F.col("fault").isNull())
+    routes = frozenset(loadable.agg(F.collect_set("route")).first()[0])
     records, _ = run_together(
         lines.sparkSession,
-        lambda: scratch.store(typed_records(lines, layouts)),
+        lambda: scratch.store(typed_records(lines, layouts, sorted(routes))),
         lambda: warn_of(refused_files(layouts), "skipped {file_name}: {fault}"),
     )
-    return ParsedFiles(layouts, records)
+    return ParsedFiles(layouts, routes, records)
 
 
-def prepare_lines(lines: DataFrame, scratch: Scratch, loaded_at: datetime) -> Load:
-    """Everything that the files add to a warehouse, with one outcome per file.
-
-    The outcomes do not depend on ``scratch`` and can be read after it is gone.
-    """
+def prepare_lines(lines: DataFrame, loaded_at: datetime, scratch: Scratch) -> Load:
+    """Everything that the files add to a warehouse, with one outcome per file."""
     spark = lines.sparkSession
     parsed = parse_files(lines, scratch)
-    loadable = parsed.layouts.where(F.col("fault").isNull())
-    routes = set(loadable.agg(F.collect_set("route")).first()[0])
 
     def shape_facts() -> DataFrame | None:
-        tools = routes.intersection(TOOL_ROUTES)
+        tools = parsed.routes.intersection(TOOL_ROUTES)
         return scratch.store(export_facts(parsed.records, tools)) if tools else None
 
     file_facts, _ = run_together(spark, shape_facts, lambda: _warn_of_records(parsed.records))
     facts, outcomes = run_together(
         spark,
         lambda: None if file_facts is None else scratch.store(_winners(file_facts, loaded_at)),
-        lambda: Scratch(spark).store(_outcomes(parsed, file_facts)),
+        lambda: scratch.store(_outcomes(parsed, file_facts)),
     )
     return Load(
         facts=facts,
-        roster=roster_users(parsed.records) if ROSTER in routes else None,
-        responses=shaped_responses(parsed.records) if SURVEY in routes else None,
+        roster=roster_users(parsed.records) if ROSTER in parsed.routes else None,
+        responses=shaped_responses(parsed.records) if SURVEY in parsed.routes else None,
         journal={INGEST_LOG: _log_rows(outcomes, loaded_at)},
         outcomes=outcomes.drop("min_date", "max_date"),
     )
@@ -81,16 +80,14 @@ def load_lines(
     warehouse: Warehouse, lines: DataFrame, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Load the files and return each one's route, outcome, rows loaded and reason for skipping."""
-    with Scratch(warehouse.spark) as scratch:
-        load = prepare_lines(lines, scratch, loaded_at or utc_now())
-        apply_loads(warehouse, load)
-    return load.outcomes
+    return run_loads(warehouse, partial(prepare_lines, lines, loaded_at or utc_now()))[0]
 
 
 def _warn_of_records(records: DataFrame) -> None:
-    example = F.max(F.struct("occurrences", "value", "file_name")).alias("example")
-    kinds = record_warnings(records).groupBy("kind").agg(F.sum("occurrences").alias("n"), example)
-    warn_of(kinds, "{kind}: {n} times, such as {example.value!r} in {example.file_name}")
+    values = record_warnings(records).groupBy("kind", "value")
+    counted = values.agg(F.sum("occurrences").alias("times"), F.min("file_name").alias("file"))
+    commonest = counted.orderBy(F.desc("times"), "kind", "value")
+    warn_of(commonest, "{kind} {value!r}: {times} times, first in {file}")
 
 
 def _winners(file_facts: DataFrame, loaded_at: datetime) -> DataFrame:

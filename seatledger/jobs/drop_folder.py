@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import moment, utc_now
 from seatledger.jobs.csv_exports import prepare_lines
-from seatledger.jobs.loads import Load, apply_loads
+from seatledger.jobs.loads import Load, run_loads
 from seatledger.operators.layouts import file_layouts, raw_cells
 from seatledger.schemas import Table
 from seatledger.sources.csv_files import list_csv_files, read_lines
@@ -47,35 +48,34 @@ def ingest_folder(
     A file that cannot be loaded is reported, stays in place and stops nothing. With
     ``archive_dir``, loaded files move there; without it, the next run loads them again.
     """
-    with Scratch(warehouse.spark) as scratch:
-        load = prepare_folder(warehouse, folder, archive_dir, scratch, loaded_at or utc_now())
-        apply_loads(warehouse, load)
+    preparation = partial(prepare_folder, warehouse, folder, archive_dir, loaded_at or utc_now())
+    (outcomes,) = run_loads(warehouse, preparation)
     archive_loaded(warehouse, folder, archive_dir)
-    return load.outcomes
+    return outcomes
 
 
 def prepare_folder(
     warehouse: Warehouse,
     folder: str,
     archive_dir: str | None,
-    scratch: Scratch,
     loaded_at: datetime,
+    scratch: Scratch,
 ) -> Load:
     """The load for a folder, after finishing any archiving that an earlier run left undone."""
     archive_loaded(warehouse, folder, archive_dir)
     files = list_csv_files(warehouse.spark, folder)
-    return prepare_files(warehouse.spark, files, scratch, loaded_at, archive_dir is not None)
+    return prepare_files(warehouse.spark, files, loaded_at, scratch, archive_dir is not None)
 
 
 def prepare_files(
     spark: SparkSession,
     files: Sequence[FileInfo],
-    scratch: Scratch,
     loaded_at: datetime,
+    scratch: Scratch,
     with_receipts: bool,
 ) -> Load:
     """The load for some files of one folder."""
-    load = prepare_lines(read_lines(spark, files, scratch), scratch, loaded_at)
+    load = prepare_lines(read_lines(spark, files, scratch), loaded_at, scratch)
     if not with_receipts:
         return load
     loaded = load.outcomes.where(F.col("outcome") == "loaded")

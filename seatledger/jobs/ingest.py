@@ -13,11 +13,9 @@ from seatledger.functions.calendar import utc_now
 from seatledger.jobs.api_pulls import prepare_pulls
 from seatledger.jobs.drop_folder import archive_loaded, prepare_folder
 from seatledger.jobs.initialize import initialize
-from seatledger.jobs.loads import apply_loads
-from seatledger.jobs.running import run_together
+from seatledger.jobs.loads import run_loads
 from seatledger.operators.api_pages import LOOKBACK_DAYS
 from seatledger.sources.configuration import Configuration
-from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 
 
@@ -50,11 +48,9 @@ def ingest(
     """
     loaded_at = loaded_at or utc_now()
     initialize(warehouse, configuration)
-    with Scratch(warehouse.spark) as scratch:
-        steps = [partial(prepare_folder, warehouse, drop_dir, archive_dir, scratch, loaded_at)]
-        if pages is not None:
-            steps.append(partial(prepare_pulls, pages, lookback_days, scratch, loaded_at))
-        loads = run_together(warehouse.spark, *steps)
-        apply_loads(warehouse, *loads)
+    preparations = [partial(prepare_folder, warehouse, drop_dir, archive_dir, loaded_at)]
+    if pages is not None:
+        preparations.append(partial(prepare_pulls, pages, lookback_days, loaded_at))
+    outcomes = run_loads(warehouse, *preparations)
     archive_loaded(warehouse, drop_dir, archive_dir)
-    return IngestReport(*(load.outcomes for load in loads))
+    return IngestReport(*outcomes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -12,6 +12,7 @@ from seatledger.jobs.running import run_together
 from seatledger.operators.keyed import upsert
 from seatledger.operators.people import unmapped_users
 from seatledger.schemas import FACTS, RESPONSES, USERS, Table
+from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 
 
@@ -30,6 +31,16 @@ class Load:
     outcomes: DataFrame | None = None
 
 
+def run_loads(warehouse: Warehouse, *preparations: Callable[[Scratch], Load]) -> list[DataFrame]:
+    """Prepare loads side by side in scratch space, apply them together, and return the outcomes."""
+    spark = warehouse.spark
+    with Scratch(spark) as scratch:
+        loads = run_together(spark, *(partial(prepare, scratch) for prepare in preparations))
+        outcomes = (load.outcomes for load in loads if load.outcomes is not None)
+        keeping = (partial(Scratch(spark).store, table) for table in outcomes)
+        return run_together(spark, partial(apply_loads, warehouse, *loads), *keeping)[1:]
+
+
 def apply_loads(warehouse: Warehouse, *loads: Load, newer_by: Sequence[str] = ()) -> None:
     """Store loads that share no key, rewriting each touched month of facts only once.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from seatledger.functions.calendar import month_number
 from seatledger.functions.numeric import or_zero
 from seatledger.operators.activity import latest_month, personal_use, value_of
-from seatledger.operators.retention import stays_next_month
 from seatledger.sources.scratch import Scratch
 
 _SIGNALS = ("days", "volume", "quiet_days", "previous_days", "was_active", "recent_months", "is_new")
@@ -50,8 +49,8 @@ def user_month_signals(facts: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("tool_id", "user_id").orderBy(month_number("month"))
 
-    def months_active(first: int) -> Column:
-        return F.count("*").over(history.rangeBetween(first, -1))
+    def months_active(first: int, last: int = -1) -> Column:
+        return F.count("*").over(history.rangeBetween(first, last))
 
     return months.select(
         "*",
@@ -59,7 +58,7 @@ def user_month_signals(facts: DataFrame) -> DataFrame:
         months_active(-1).alias("was_active"),
         months_active(-6).alias("recent_months"),
         (months_active(Window.unboundedPreceding) == 0).alias("is_new"),
-        (~stays_next_month()).alias("churned"),
+        (months_active(1, 1) == 0).alias("churned"),
     )
 
 

@@ -122,9 +122,12 @@ def _conversation_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
     # Distinct places undo pages that landed twice. Counting before the directory join leaves a
     # busy account about one row a day.
     per_account = conversations.distinct().groupBy("pull_id", "id", "user_email", "date").count()
+    # Records without an account id match nothing. Keying them by email keeps them from piling up.
+    key = F.coalesce(_account_key(), F.concat(F.lit("email:"), "user_email"))
     user_id = identity(F.coalesce("email", "user_email")).alias("user_id")
     per_user = (
-        per_account.join(_directory(pages), ["pull_id", "id"], "left")
+        per_account.withColumn("key", key)
+        .join(_directory(pages), ["pull_id", "key"], "left")
         .groupBy("pull_id", "date", user_id)
         .agg(F.sum("count").alias("conversations"))
         .where(is_person())
@@ -134,9 +137,14 @@ def _conversation_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
 
 
 def _directory(pages: DataFrame) -> DataFrame:
-    entries = _records(pages, "users", _DIRECTORY_ENTRY).select("pull_id", "id", "email", *_PLACE)
+    entries = _records(pages, "users", _DIRECTORY_ENTRY)
     complete = entries.where((F.col("id") != "") & (F.col("email") != ""))
-    return keep_last(complete, ["pull_id", "id"], _PLACE).drop(*_PLACE)
+    keyed = complete.select("pull_id", _account_key().alias("key"), "email", *_PLACE)
+    return keep_last(keyed, ["pull_id", "key"], _PLACE).drop(*_PLACE)
+
+
+def _account_key() -> Column:
+    return F.concat(F.lit("id:"), "id")
 
 
 def _coding_facts(pages: DataFrame, lookback_days: int) -> DataFrame:

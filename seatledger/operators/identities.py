@@ -25,7 +25,7 @@ def identity_spellings(rows: DataFrame) -> DataFrame:
     )
 
 
-def resolve_accounts(batches: DataFrame, mapping: DataFrame) -> DataFrame:
+def resolve_accounts(batches: DataFrame, mapping: DataFrame, scratch: Scratch) -> DataFrame:
     """The user behind each batch row, and whether that came from the mapping or the row itself.
 
     Account ids match within their own source, whatever their case and padding.
@@ -36,7 +36,9 @@ def resolve_accounts(batches: DataFrame, mapping: DataFrame) -> DataFrame:
         identity(F.col("user_id")).alias("mapped"),
         "native_id",
     ).where((F.col("account") != ORG_LEVEL) & (F.col("mapped") != ORG_LEVEL))
-    directory = keep_last(accounts, ["source", "account"], ["native_id"])
+    # Stored, the directory is broadcast while it is small. Beyond that, Spark can split a hot
+    # account's rows among tasks, which it cannot do in a join with a fresh aggregate.
+    directory = scratch.store(keep_last(accounts, ["source", "account"], ["native_id"]))
 
     rows = batches.select(
         "load_id", "row_no", "source", identity(F.col("user_id")).alias("account")
@@ -46,7 +48,6 @@ def resolve_accounts(batches: DataFrame, mapping: DataFrame) -> DataFrame:
         .when(F.col("account") != ORG_LEVEL, "own")
         .otherwise("blank")
     )
-    # Nothing after the join needs its partitioning, which leaves Spark free to split a hot account.
     return rows.join(directory, ["source", "account"], "left").select(
         "load_id",
         "row_no",

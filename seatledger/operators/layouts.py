@@ -7,6 +7,7 @@ serves any number of files and layouts, and nothing about them is collected.
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,17 @@ from seatledger.operators.numbering import with_position
 from seatledger.sources.routes import CHAT_ROUTES, CSV_SUFFIX, DATE_ROLES, NUMBER_ROLES, ROUTES
 from seatledger.sources.scratch import Scratch
 
-_TEXT_ROLES = sorted(
-    {role for route in ROUTES.values() for role in route.aliases}
-    - {*DATE_ROLES, *NUMBER_ROLES, "email", "flag"}
-)
+_ROLES = sorted({role for route in ROUTES.values() for role in route.aliases})
+
+_READERS = {
+    **dict.fromkeys(_ROLES, (cells.present, "string")),
+    **dict.fromkeys(DATE_ROLES, (cells.day, "date")),
+    **dict.fromkeys(NUMBER_ROLES, (cells.number, "double")),
+    "flag": (cells.flag, "double"),
+}
 
 # Roles for which an absent column means something other than a column of missing cells.
-_ROLES_THAT_MATTER_WHEN_ABSENT = ("date", "email", "name", "department", "app", "users", "actions")
+_TELLING_WHEN_ABSENT = ("date", "email", "name", "department", "app", "users", "actions")
 
 
 def route_of(file_name: Column) -> Column:
@@ -97,46 +102,40 @@ def role_columns(layouts: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per record of a loadable file, with one typed column per role.
+def typed_records(
+    lines: DataFrame, layouts: DataFrame, routes: Collection[str] = ROUTES.keys()
+) -> DataFrame:
+    """One row per record of the loadable files of some routes, with one typed column per role.
 
     Roles that a file lacks are null. The email arrives as its identity, ``user_id``.
     ``has_<role>`` tells an absent column from missing cells, and ``date_text`` keeps the cell that
     dates the record, for diagnostics.
     """
+    in_use = {role for route in routes for role in ROUTES[route].aliases}
 
-    def role_cells(fields: Column) -> Column:
-        return F.transform_values(
-            "positions", lambda role, place: _cell(F.try_element_at(fields, place))
-        )
+    # Roles are looked up by name once per file. Each record then only indexes into arrays.
+    places = F.transform(F.lit(_ROLES), lambda role: F.col("positions")[role] - 1)
+    indexed = layouts.where(F.col("route").isin(list(routes))).withColumn("places", places)
 
-    def read_as(parser, roles: tuple[str, ...]) -> Column:
-        chosen = F.map_filter("text", lambda role, cell: role.isin(*roles))
-        return F.transform_values(chosen, lambda role, cell: parser(cell))
+    def place(role: str) -> Column:
+        return F.col("places")[_ROLES.index(role)]
 
-    def has(role: str) -> Column:
-        return F.map_contains_key("text", role)
+    def typed(role: str) -> Column:
+        read, kind = _READERS[role]
+        return read(F.get("cells", place(role))) if role in in_use else F.lit(None).cast(kind)
 
+    dating_cell = F.get("cells", F.coalesce(place("date"), place("start")))
     return (
-        _record_lines(lines, layouts, "route", "positions")
-        .withColumn("text", cells.let(csv_text.fields(F.col("line")), role_cells))
-        .withColumns(
-            {
-                "dates": read_as(cells.day, DATE_ROLES),
-                "numbers": read_as(cells.number, NUMBER_ROLES),
-            }
-        )
+        _record_lines(lines, indexed, "route", "places")
+        .withColumn("cells", csv_text.split_record(F.col("line")))
         .select(
             "file_name",
             "line_no",
             "route",
-            cells.identity(F.col("text.email")).alias("user_id"),
-            cells.flag(F.col("text.flag")).alias("flag"),
-            *(f"dates.{role}" for role in DATE_ROLES),
-            *(f"numbers.{role}" for role in NUMBER_ROLES),
-            *(f"text.{role}" for role in _TEXT_ROLES),
-            *(has(role).alias(f"has_{role}") for role in _ROLES_THAT_MATTER_WHEN_ABSENT),
-            F.col("text")[F.when(has("date"), "date").otherwise("start")].alias("date_text"),
+            cells.identity(F.get("cells", place("email"))).alias("user_id"),
+            *(typed(role).alias(role) for role in _ROLES if role != "email"),
+            *(place(role).isNotNull().alias(f"has_{role}") for role in _TELLING_WHEN_ABSENT),
+            cells.present(dating_cell).alias("date_text"),
         )
     )
 
@@ -145,21 +144,16 @@ def raw_cells(lines: DataFrame, layouts: DataFrame, scratch: Scratch) -> DataFra
     """Every cell of the loadable files that is not missing, with its file, record and column."""
     record_lines = _record_lines(lines, layouts)
     records = with_position(record_lines, "record_no", ["line_no"], scratch, within=["file_name"])
-    named_fields = F.arrays_zip(
-        F.col("names").alias("column_name"), csv_text.fields(F.col("line")).alias("field")
+    named = F.arrays_zip(
+        F.col("names").alias("column_name"), csv_text.split_record(F.col("line")).alias("cell")
     )
     return (
         records.join(layouts.select("file_name", "names"), "file_name")
-        .select("file_name", "record_no", F.inline(named_fields))
-        .select("file_name", "record_no", "column_name", _cell(F.col("field")).alias("cell"))
-        .dropna(subset=["column_name", "cell"])
+        .select("file_name", "record_no", F.inline(named))
+        .where(F.col("column_name").isNotNull() & cells.present(F.col("cell")).isNotNull())
     )
 
 
-def _cell(field: Column) -> Column:
-    return cells.present(csv_text.unquoted(field))
-
-
 def _record_lines(lines: DataFrame, layouts: DataFrame, *layout_columns: str) -> DataFrame:
     loadable = layouts.where(F.col("fault").isNull())
     return (
@@ -199,6 +193,6 @@ def _fault() -> Column:
     )
     return (
         F.when(F.col("route").isNull(), f"the name starts with none of: {', '.join(ROUTES)}")
-        .when(F.col("headers").isNull(), "no header: the file is empty or cannot be opened")
+        .when(F.col("headers").isNull(), "the file is empty")
         .otherwise(F.concat(header_fault, F.lit("; found: "), F.array_join("names", ", ")))
     )

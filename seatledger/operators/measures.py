@@ -31,9 +31,13 @@ def model_and_feature_measures() -> Column:
         *(part for name, prefix in BREAKDOWNS.items() for part in (F.lit(prefix), F.col(name)))
     )
     parsed = F.transform_values(breakdowns, lambda prefix, cell: breakdown_measures(cell, prefix))
-    return F.flatten(F.map_values(parsed))
+    has_any = F.coalesce(*BREAKDOWNS).isNotNull()
+    return F.when(has_any, F.flatten(F.map_values(parsed))).otherwise(F.array())
 
 
 def to_long(records: DataFrame, measured: Column, *kept: Column | str) -> DataFrame:
     """One row per record and measure whose value is not null, beside the ``kept`` columns."""
-    return records.select(*kept, F.inline(measured)).where(F.col("value").isNotNull())
+    # As a column of its own the array is computed by generated code. The outer variant keeps Spark
+    # from computing it a second time, in a filter on its size.
+    exploded = records.withColumn("_measured", measured).select(*kept, F.inline_outer("_measured"))
+    return exploded.where(F.col("value").isNotNull())

@@ -6,7 +6,7 @@ the warehouse can be traced to the row it came from.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ _DATE_COLUMNS = {
     "first": "first_day_active_in_period",
     "last": "last_day_active_in_period",
 }
-_NUMBER_COLUMNS = {name: name for name in ("messages", *COUNTERS)}
 
 
 def clean_members(export: DataFrame) -> DataFrame:
@@ -46,10 +45,11 @@ def clean_members(export: DataFrame) -> DataFrame:
         "messages": "messages",
         "credits_used": "credits_used",
     }
-    raw = F.array(*_DATE_COLUMNS.values(), "messages", "credits_used")
-    filled = F.size(F.array_compact(F.transform(raw, cells.present)))
+    numbers = ("messages", "credits_used")
+    raw = (cells.present(F.col(name)) for name in (*_DATE_COLUMNS.values(), *numbers))
+    filled = sum(cell.isNotNull().cast("int") for cell in raw)
     readable = sum(F.col(name).isNotNull().cast("int") for name in typed.values())
-    return _typed(export.withColumn("filled", filled)).select(
+    return _typed(export.withColumn("filled", filled), *numbers).select(
         *_ROW,
         "user_id",
         *(F.col(column).alias(name) for name, column in typed.items()),
@@ -64,32 +64,27 @@ def date_readings(export: DataFrame) -> DataFrame:
 
 def number_readings(export: DataFrame) -> DataFrame:
     """Each distinct text in the number columns, the number it reads as, and how often it occurs."""
-    return _readings(export, list(_NUMBER_COLUMNS), cells.number, "value")
+    return _readings(export, ["messages", *COUNTERS], cells.number, "value")
 
 
 def period_months(export: DataFrame) -> DataFrame:
     """The calendar months that each row's period touches, with its days in each."""
-    spans = periods.month_spans(F.col("start"), F.col("end"))
-    months = _typed(export).select(*_ROW, F.inline(spans))
-    return months.select(*_ROW, F.col("date").alias("month"), "overlap_days")
+    spans = periods.month_spans(_typed(export), F.col("start"), F.col("end"))
+    return spans.select(*_ROW, "month", "overlap_days")
 
 
 def prorated_messages(export: DataFrame) -> DataFrame:
     """Each long period's message total, spread over the months in which the member was active."""
-    shares = periods.spread_long_totals(_typed(export).withColumnRenamed("messages", "value"))
-    return shares.select(
-        *_ROW,
-        "user_id",
-        F.col("date").alias("month"),
-        "overlap_days",
-        "window_days",
-        F.col("value").alias("messages"),
+    totals = _typed(export, "messages").withColumnRenamed("messages", "value")
+    return periods.spread_long_totals(totals).select(
+        *_ROW, "user_id", "month", "overlap_days", "window_days", F.col("value").alias("messages")
     )
 
 
 def counter_facts(export: DataFrame) -> DataFrame:
     """Each row's positive counters as facts, booked on a short period's start or spread."""
-    totals = to_long(_typed(export), counter_measures(), *_ROW, "user_id", *_DATE_COLUMNS)
+    typed = _typed(export, *COUNTERS)
+    totals = to_long(typed, counter_measures(), *_ROW, "user_id", *_DATE_COLUMNS)
     return periods.book_totals(totals).select(*_ROW, "date", "user_id", "metric", "value")
 
 
@@ -122,18 +117,14 @@ def enabled_members(export: DataFrame) -> DataFrame:
     return latest.where(is_holder).select("user_id")
 
 
-def _typed(export: DataFrame) -> DataFrame:
-    rows = export.withColumn("user_id", cells.identity(F.col("email")))
-    return _parsed(_parsed(rows, _DATE_COLUMNS, cells.day), _NUMBER_COLUMNS, cells.number)
-
-
-def _parsed(
-    rows: DataFrame, columns: Mapping[str, str], parser: Callable[[Column], Column]
-) -> DataFrame:
-    """Apply a parser to several columns through one array, so that it is in the plan once."""
-    parsed = rows.withColumn("_parsed", F.transform(F.array(*columns.values()), parser))
-    picked = {name: F.col("_parsed")[place] for place, name in enumerate(columns)}
-    return parsed.withColumns(picked).drop("_parsed")
+def _typed(export: DataFrame, *number_columns: str) -> DataFrame:
+    return export.withColumns(
+        {
+            "user_id": cells.identity(F.col("email")),
+            **{name: cells.day(F.col(cell)) for name, cell in _DATE_COLUMNS.items()},
+            **{name: cells.number(F.col(name)) for name in number_columns},
+        }
+    )
 
 
 def _readings(

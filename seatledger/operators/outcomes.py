@@ -68,7 +68,8 @@ def _by_assistance(
 ) -> DataFrame:
     """Mean outcomes by closing month and by whether the owner used the tool while a case was open.
 
-    Each owner has one row of distinct days of use, so the join never multiplies cases.
+    Each owner has one row of distinct days of use, so the join never multiplies cases. And cases
+    are summed by their dates first, so the calendar bounds what even the busiest owner brings.
     """
     use = (
         active_dates(_of_metric(facts, tool_id, metric))
@@ -80,9 +81,11 @@ def _by_assistance(
     cohort = F.when(assisted, "assisted").otherwise("unassisted")
     months = (
         cases.where((opened <= closed) & outcome.isNotNull())
+        .groupBy("owner_id", opened, closed)
+        .agg(F.count("*").alias("cases"), F.sum(outcome).alias("total"))
         .join(use, "owner_id", "left")
         .groupBy(month_of(closed).alias("month"), cohort.alias("cohort"))
-        .agg(F.count("*").alias("cases"), F.avg(outcome).alias("value"))
+        .agg(F.sum("cases").alias("cases"), (F.sum("total") / F.sum("cases")).alias("value"))
     )
     return _labelled(months, tool_id, kpi)
 

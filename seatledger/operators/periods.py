@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.functions.calendar import months_through
+from seatledger.functions.calendar import month_of, months_apart
 
 # A period that ends more days than this after its start is long. Monthly exports stay below it.
 LONG_PERIOD_DAYS = 40
@@ -23,18 +23,22 @@ def is_long() -> Column:
     return F.coalesce(F.datediff("end", "start") > LONG_PERIOD_DAYS, F.lit(False))
 
 
-def month_spans(first_day: Column, last_day: Column) -> Column:
-    """An inclusive range of days as an array of ``(date, overlap_days, window_days)``.
+def month_spans(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Repeat each row for every calendar ``month`` that an inclusive range of days touches.
 
-    There is one element per calendar month touched, dated on its first day. An inverted or
-    incomplete range gives null.
+    ``overlap_days`` are the range's days in that month and ``window_days`` all its days. A range
+    that is inverted or lacks an end gives no row.
     """
-
-    def span(month: Column) -> Column:
-        overlap = F.datediff(F.least(last_day, F.last_day(month)), F.greatest(first_day, month))
-        return _span(month, overlap + 1, F.datediff(last_day, first_day) + 1)
-
-    return F.when(first_day <= last_day, F.transform(months_through(first_day, last_day), span))
+    since, until, month = F.col("_since"), F.col("_until"), F.col("month")
+    steps = F.sequence(F.lit(0), months_apart(since, until))
+    overlap = F.datediff(F.least(until, F.last_day(month)), F.greatest(since, month)) + 1
+    return (
+        rows.withColumns({"_since": first_day, "_until": last_day})
+        .withColumn("_step", F.explode(F.when(since <= until, steps)))
+        .withColumn("month", F.add_months(month_of(since), "_step"))
+        .withColumns({"overlap_days": overlap, "window_days": F.datediff(until, since) + 1})
+        .drop("_since", "_until", "_step")
+    )
 
 
 def book_totals(totals: DataFrame) -> DataFrame:
@@ -42,33 +46,31 @@ def book_totals(totals: DataFrame) -> DataFrame:
 
     Rows without a start give nothing, and neither do long periods without a positive value.
     """
-    whole = F.array(_span(F.col("start"), F.lit(1), F.lit(1)))
-    spans = F.when(is_long(), _active_spans()).when(F.col("start").isNotNull(), whole)
-    return _split(totals, spans)
+    start = F.col("start")
+    earliest, latest = _spread_window()
+    shares = _shares(
+        totals,
+        F.when(is_long(), earliest).otherwise(start),
+        F.when(is_long(), latest).otherwise(start),
+    )
+    return shares.withColumn("date", F.when(is_long(), F.col("month")).otherwise(start))
 
 
 def spread_long_totals(totals: DataFrame) -> DataFrame:
-    """The part of ``book_totals`` that concerns long periods."""
-    return _split(totals, F.when(is_long(), _active_spans()))
+    """Only the long periods, each with its ``value`` divided among its ``month_spans``."""
+    earliest, latest = _spread_window()
+    return _shares(totals, F.when(is_long(), earliest), latest)
 
 
-def _active_spans() -> Column:
-    """The months in which the member can have been active; the whole period if dates conflict."""
+def _spread_window() -> tuple[Column, Column]:
+    """The days on which the member can have been active; the whole period if the dates conflict."""
     earliest, latest = F.greatest("start", "created", "first"), F.least("end", "last")
     consistent = earliest <= latest
-    spans = month_spans(
-        F.when(consistent, earliest).otherwise(F.col("start")),
-        F.when(consistent, latest).otherwise(F.col("end")),
-    )
-    return F.when(F.col("value") > 0, spans)
-
-
-def _span(day: Column, overlap_days: Column, window_days: Column) -> Column:
-    return F.struct(
-        day.alias("date"), overlap_days.alias("overlap_days"), window_days.alias("window_days")
-    )
+    first_day = F.when(consistent, earliest).otherwise(F.col("start"))
+    last_day = F.when(consistent, latest).otherwise(F.col("end"))
+    return F.when(F.col("value") > 0, first_day), last_day
 
 
-def _split(totals: DataFrame, spans: Column) -> DataFrame:
+def _shares(totals: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     share = F.col("value") * F.col("overlap_days") / F.col("window_days")
-    return totals.select("*", F.inline(spans)).withColumn("value", share)
+    return month_spans(totals, first_day, last_day).withColumn("value", share)

@@ -6,7 +6,7 @@ the calendar, however many facts that person has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import month_number, months_apart, numbered_month
@@ -20,19 +20,15 @@ def monthly_retention(facts: DataFrame) -> DataFrame:
 
     The latest month has no next one yet and shows 0.
     """
-    return _retention(active_months(facts))
+    return _retention(active_months(facts)).drop("addresses")
 
 
 def retention_by_person(facts: DataFrame, renames: DataFrame) -> DataFrame:
     """``monthly_retention`` with all of a person's addresses, from ``follow_renames``, as one."""
     present = renames.select(F.col("address").alias("user_id"), "current_user_id")
-    people = (
-        active_months(facts)
-        .join(present, "user_id", "left")
-        .groupBy("month", "tool_id", F.coalesce("current_user_id", "user_id").alias("user_id"))
-        .count()
-    )
-    return _retention(people, F.sum("count").alias("addresses"))
+    addresses = active_months(facts).join(present, "user_id", "left")
+    person = F.coalesce("current_user_id", "user_id").alias("user_id")
+    return _retention(addresses.select("month", "tool_id", person))
 
 
 def churn_flows(facts: DataFrame) -> DataFrame:
@@ -80,22 +76,26 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     )
 
 
-def stays_next_month() -> Column:
-    """For distinct user-months: whether the user has the same tool's next calendar month too."""
-    return F.lead("month").over(_user_history()).eqNullSafe(F.add_months("month", 1))
-
-
 def _user_history() -> WindowSpec:
     return Window.partitionBy("tool_id", "user_id").orderBy("month")
 
 
-def _retention(user_months: DataFrame, *further: Column) -> DataFrame:
-    users, retained = F.count("*"), F.count_if("stays")
+def _retention(user_months: DataFrame) -> DataFrame:
+    """Retention from one row per month, tool and address of a user.
+
+    Each row is counted in its own month and vouches for the month before. Unlike a window over the
+    user's history, this lets a filter on one month narrow the scan to that month and the next.
+    """
+    vouching = user_months.withColumns({"month": F.add_months("month", -1), "stays": F.lit(True)})
+    users, retained = F.count("*"), F.count("stays")
     return (
-        user_months.withColumn("stays", stays_next_month())
+        user_months.unionByName(vouching, allowMissingColumns=True)
+        .groupBy("month", "tool_id", "user_id")
+        .agg(F.count_if(F.isnull("stays")).alias("addresses"), F.bool_or("stays").alias("stays"))
+        .where(F.col("addresses") > 0)
         .groupBy("month", "tool_id")
         .agg(
-            *further,
+            F.sum("addresses").alias("addresses"),
             users.alias("active_users"),
             retained.alias("retained_next_month"),
             rounded(retained / users, 3).alias("retention_rate"),

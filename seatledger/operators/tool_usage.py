@@ -56,10 +56,11 @@ def breakdown_ranking(
     key = F.replace("metric", F.lit(f"{prefix}:"), F.lit(""))
     totals = (
         _tool_facts(facts, tool_id, F.col("metric").startswith(f"{prefix}:"))
-        .groupBy(key.alias(name))
+        .groupBy("tool_id", key.alias(name))
         .agg(rounded(F.sum("value")).alias("messages"))
     )
-    return with_position(totals, "position", [F.desc("messages"), name], scratch)
+    order = [F.desc("messages"), name]
+    return with_position(totals, "position", order, scratch, within=["tool_id"]).drop("tool_id")
 
 
 def top_users(facts: DataFrame, users: DataFrame, tool_id: str, k: int = TOP_USERS) -> DataFrame:

@@ -10,6 +10,18 @@ DEFAULT_SETTINGS = {
     # Joins on a hot user or file, and the sizes of output files, are left to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Facts compress to a few bytes each, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A task that writes a year or so of monthly partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A load has hundreds of generated classes, and a stream needs them again in each micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts, and a class loader per session makes all code generation slower.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Streaming state has a row per seat, which should not have to fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python stack trace for every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,7 +16,7 @@ from seatledger.functions.csv_text import keeps_quote_open, opens_quote
 from seatledger.functions.numeric import or_zero
 from seatledger.operators.numbering import chunk_shifts
 from seatledger.schemas import DROP_LINES
-from seatledger.sources.files import FileInfo, Files, literal_path
+from seatledger.sources.files import PLAIN_LOCAL_FILES, FileInfo, Files, literal_path
 from seatledger.sources.routes import CSV_SUFFIX
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table
@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch)
     """The files' lines, numbered from 1 in each file, with every quoted line break rejoined.
 
     The files are read once, into ``scratch``, so the result stays valid after they are archived.
-    A file that is empty, or has a name that Spark cannot open, shows as one empty line numbered 0.
+    A file that is empty, or that Spark takes for hidden, shows as one empty line numbered 0.
     """
     placeholders = [(file.name, 0, "") for file in files if not _is_readable(file)]
     lines = local_table(spark, placeholders, DROP_LINES.ddl)
@@ -53,13 +53,14 @@ def read_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch)
 
 
 def _is_readable(file: FileInfo) -> bool:
-    return file.size > 0 and ":" not in file.name and not file.name.startswith(("_", "."))
+    return file.size > 0 and not file.name.startswith(("_", "."))
 
 
 def _scan_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     # The metadata column has the name as a URI spells it, where "+" stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(paths, lineSep="\n").select(
+    text = spark.read.options(**PLAIN_LOCAL_FILES).text(paths, lineSep="\n")
+    return text.select(
         file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("chunk"),
         F.monotonically_increasing_id().alias("serial"),

@@ -7,6 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Hadoop's default local file system keeps a checksum file beside each file, and cannot name it when
+# the file's name has a colon, as an export stamped with a time of day does. These options bypass it.
+PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class FileInfo(NamedTuple):
     """One file as a listing shows it. ``modified`` is in milliseconds since 1970."""
@@ -34,7 +41,9 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._conf = spark._jsc.hadoopConfiguration()
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        for key, value in PLAIN_LOCAL_FILES.items():
+            self._conf.set(key, value)
 
     def _locate(self, path: str):
         location = self._path_class(str(path))

@@ -41,7 +41,7 @@ def watch_drop_folder(
         unseen = arrivals.join(warehouse.read(FILE_RECEIPTS), list(FILE_RECEIPTS.key), "left_anti")
         if files := [FileInfo(*row) for row in unseen.collect()]:
             with Scratch(spark) as scratch:
-                prepared = prepare_files(spark, files, scratch, utc_now(), with_receipts=True)
+                prepared = prepare_files(spark, files, utc_now(), scratch, with_receipts=True)
                 apply_loads(warehouse, prepared)
 
     listing = (
@@ -83,7 +83,7 @@ def stream_pulls(
     def load(arrived: DataFrame) -> None:
         unseen = arrived.join(warehouse.read(PULL_RECEIPTS), "pull_id", "left_anti")
         with Scratch(warehouse.spark) as scratch:
-            prepared = prepare_pulls(unseen, lookback_days, scratch, utc_now())
+            prepared = prepare_pulls(unseen, lookback_days, utc_now(), scratch)
             receipts = prepared.outcomes.select("pull_id").distinct()
             prepared = replace(prepared, journal={**prepared.journal, PULL_RECEIPTS: receipts})
             apply_loads(warehouse, prepared, newer_by=ARRIVAL_ORDER)

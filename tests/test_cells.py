@@ -100,7 +100,7 @@ def test_fields_round_trip_through_a_standard_csv_writer(spark):
         text = io.StringIO()
         csv.writer(text).writerow(record)
         expected[text.getvalue().removesuffix(chance.choice(["\n", "\r\n"]))] = record
-    check(spark, lambda line: F.transform(csv_text.fields(line), csv_text.unquoted), expected)
+    check(spark, csv_text.split_record, expected)
 
 
 def test_stray_quotes_and_very_long_cells_are_kept(spark):
@@ -110,7 +110,7 @@ def test_stray_quotes_and_very_long_cells_are_kept(spark):
         'a,"cut off, here': ["a", "cut off, here"],
         '"' + long_text.replace('"', '""') + '",x': [long_text, "x"],
     }
-    check(spark, lambda line: F.transform(csv_text.fields(line), csv_text.unquoted), expected)
+    check(spark, csv_text.split_record, expected)
 
 
 def test_header_names_are_normalized(spark):

@@ -24,12 +24,12 @@ def test_only_top_level_names_ending_in_csv_are_listed(spark, tmp_path):
     assert list_csv_files(spark, str(tmp_path / "absent")) == []
 
 
-def test_awkward_names_survive_and_unopenable_files_show_as_empty(spark, tmp_path, scratch):
-    awkward = ["a b+c%20 (1).csv", "[x]{y}*?.csv", "é,ü#.csv"]
-    unopenable = ["_hidden.csv", "at 10:00.csv"]
-    write_files(tmp_path, {name: ["x"] for name in awkward + unopenable} | {"zero.csv": []})
+def test_awkward_names_survive_and_hidden_files_show_as_empty(spark, tmp_path, scratch):
+    awkward = ["a b+c%20 (1).csv", "[x]{y}*?.csv", "é,ü#.csv", "at 10:00.csv"]
+    hidden = ["_hidden.csv", ".hidden.csv"]
+    write_files(tmp_path, {name: ["x"] for name in awkward + hidden} | {"zero.csv": []})
     expected = [(name, 1, "x") for name in awkward]
-    expected += [(name, 0, "") for name in [*unopenable, "zero.csv"]]
+    expected += [(name, 0, "") for name in [*hidden, "zero.csv"]]
     assert rows(read(spark, tmp_path, scratch)) == sorted(expected)
 
 
@@ -47,7 +47,7 @@ def test_records_are_whole_wherever_the_blocks_are_cut(
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
 
-    cells = F.transform(csv_text.fields(F.col("line")), csv_text.unquoted)
+    cells = csv_text.split_record(F.col("line"))
     expected = [
         (name, number, record or [""])
         for name, text in texts.items()

@@ -11,7 +11,7 @@ def renames(spark, links: dict):
     return local_table(spark, [("rename", *link) for link in links.items()], USER_MAPPING.ddl)
 
 
-def test_accounts_resolve_in_one_step_within_their_source(spark):
+def test_accounts_resolve_in_one_step_within_their_source(spark, scratch):
     mapping = [
         ("export", "ID-1", CY),
         ("export", "id-1", f" {ANA.upper()}"),
@@ -22,7 +22,7 @@ def test_accounts_resolve_in_one_step_within_their_source(spark):
     ]
     arrived = [batch_row(1, n, None, user, None) for n, user in enumerate([" Id-1", "ID-2", None])]
     resolved = resolve_accounts(
-        batches(spark, *arrived, arrived[0]), local_table(spark, mapping, USER_MAPPING.ddl)
+        batches(spark, *arrived, arrived[0]), local_table(spark, mapping, USER_MAPPING.ddl), scratch
     )
     assert rows(resolved, "row_no", "user_id", "resolved_by") == [
         (0, ANA, "mapping"),

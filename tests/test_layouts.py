@@ -49,7 +49,7 @@ def test_each_fault_is_named(spark):
     assert faults.pop("claude_plan.csv").startswith("no date column, nor a period start")
     assert faults == {
         "chatgpt_who.csv": "no column for email; found: who, date",
-        "copilot_empty.csv": "no header: the file is empty or cannot be opened",
+        "copilot_empty.csv": "the file is empty",
         "copilot_twice.csv": "column names repeat; found: email, date, email",
         "pwin_fine.csv": None,
     }
