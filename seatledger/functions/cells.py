@@ -78,7 +78,8 @@ def non_empty(text: Column | str) -> Column:
 def identity(email: Column) -> Column:
     """The canonical user id of an email: trimmed and lowercased, ``''`` if there is none."""
     address = keyword(email)
-    return F.when(~(address.isin(*BLANK_EMAILS) | email.isin(*MISSING_TOKENS)), address).otherwise("")
+    blank = address.isin(*BLANK_EMAILS) | email.isin(*MISSING_TOKENS)
+    return F.when(~blank, address).otherwise("")
 
 
 def number(cell: Column) -> Column:

@@ -25,10 +25,11 @@ def is_empty_line(line: Column) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """A record's cells as an array, without enclosing quotes and with doubled quotes made single."""
+    """A record's cells as an array, with enclosing quotes removed and doubled ones made single."""
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
+    quote_aware = F.transform(fields, _unquoted)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
 def header_names(line: Column) -> Column:

@@ -6,6 +6,7 @@ name wins, just as if they had been loaded one by one in name order.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -24,11 +25,15 @@ from seatledger.operators.keyed import keep_last
 from seatledger.operators.layouts import file_layouts, refused_files, typed_records
 from seatledger.operators.people import is_person, roster_users
 from seatledger.operators.responses import is_response, shaped_responses
-from seatledger.schemas import FACTS, INGEST_LOG
+from seatledger.schemas import DROP_LINES, FACTS, INGEST_LOG
 from seatledger.sources.routes import ROSTER, SURVEY, TOOL_ROUTES
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 
+# Fewer lines than the first are not worth a task; the second is about what one input block holds.
+_MIN_LINES_PER_TASK = 5_000
+_LINES_PER_BLOCK = 2_000_000
+
 
 @dataclass(frozen=True)
 class ParsedFiles:
@@ -43,13 +48,13 @@ def parse_files(lines: DataFrame, scratch: Scratch) -> ParsedFiles:
     """Read every file by its own header, once, and report the files that cannot be loaded."""
     layouts = scratch.store(file_layouts(lines))
     loadable = layouts.where(F.col("fault").isNull())
-    routes = frozenset(loadable.agg(F.collect_set("route")).first()[0])
+    routes, size = loadable.agg(F.sort_array(F.collect_set("route")), F.sum("lines")).first()
     records, _ = run_together(
         lines.sparkSession,
-        lambda: scratch.store(typed_records(lines, layouts, sorted(routes))),
+        lambda: scratch.store(typed_records(_evened_out(lines, size or 0), layouts, routes)),
         lambda: warn_of(refused_files(layouts), "skipped {file_name}: {fault}"),
     )
-    return ParsedFiles(layouts, routes, records)
+    return ParsedFiles(layouts, frozenset(routes), records)
 
 
 def prepare_lines(lines: DataFrame, loaded_at: datetime, scratch: Scratch) -> Load:
@@ -83,6 +88,17 @@ def load_lines(
     return run_loads(warehouse, partial(prepare_lines, lines, loaded_at or utc_now()))[0]
 
 
+def _evened_out(lines: DataFrame, size: int) -> DataFrame:
+    """Deal a load that has fewer blocks than the cluster has cores out to all of them.
+
+    Parsing a line costs far more than shuffling it. Larger loads are balanced by their blocks.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if not _MIN_LINES_PER_TASK < size < cores * _LINES_PER_BLOCK:
+        return lines
+    return lines.repartition(min(cores, math.ceil(size / _MIN_LINES_PER_TASK)), *DROP_LINES.key)
+
+
 def _warn_of_records(records: DataFrame) -> None:
     values = record_warnings(records).groupBy("kind", "value")
     counted = values.agg(F.sum("occurrences").alias("times"), F.min("file_name").alias("file"))

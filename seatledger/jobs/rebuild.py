@@ -18,7 +18,7 @@ from seatledger.sources.settings import (
     write_setting,
 )
 from seatledger.sources.tables import local_table
-from seatledger.sources.warehouse import Warehouse
+from seatledger.sources.warehouse import ConcurrentWriteError, Warehouse
 
 REUSED = "existing"
 BUILT_FROM_SOURCE = "public"
@@ -49,10 +49,16 @@ def rebuild_if_changed(
         current = input_fingerprint(configuration, lines=lines, sizes=sizes)
         if read_setting(warehouse, SOURCE_FINGERPRINT) == current:
             return REUSED
-        with warehouse.transaction(from_empty=True) as fresh:
-            initialize(fresh, configuration)
-            load_lines(fresh, lines)
-            write_setting(fresh, SOURCE_FINGERPRINT, current)
+        try:
+            with warehouse.transaction(from_empty=True) as fresh:
+                initialize(fresh, configuration)
+                load_lines(fresh, lines)
+                write_setting(fresh, SOURCE_FINGERPRINT, current)
+        except ConcurrentWriteError:
+            # Losing a race to a builder with the same inputs is as good as winning it.
+            if read_setting(warehouse, SOURCE_FINGERPRINT) == current:
+                return REUSED
+            raise
     return mode
 
 

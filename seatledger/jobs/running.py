@@ -17,7 +17,7 @@ MAX_LOGGED_ROWS = 20
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so that none leaves the cluster idle; return the results."""
+    """Submit independent steps at once, to keep the cluster busy, and return their results."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

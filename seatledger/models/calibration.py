@@ -70,7 +70,8 @@ def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndar
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
         for place, row in enumerate(gram):
-            weights[place] = max(0.0, weights[place] + (moments[place] - row @ weights) / row[place])
+            step = (moments[place] - row @ weights) / row[place]
+            weights[place] = max(0.0, weights[place] + step)
         if np.allclose(weights, before, rtol=1e-12, atol=1e-12):
             break
     return weights

@@ -15,7 +15,8 @@ from seatledger.functions.numeric import or_zero
 from seatledger.operators.activity import latest_month, personal_use, value_of
 from seatledger.sources.scratch import Scratch
 
-_SIGNALS = ("days", "volume", "quiet_days", "previous_days", "was_active", "recent_months", "is_new")
+_MONTH_SIGNALS = ("days", "volume", "quiet_days")
+_HISTORY_SIGNALS = ("previous_days", "was_active", "recent_months", "is_new")
 _TOOL_BUCKETS = 256
 _REGULARIZATION = 1e-3
 
@@ -68,15 +69,16 @@ def churn_risks(signals: DataFrame, month: date) -> DataFrame:
     A logistic regression learns it from the earlier months, whose outcomes are known by then.
     """
     hashed = FeatureHasher(numFeatures=_TOOL_BUCKETS, inputCols=["tool_id"], outputCol="tool")
-    assembled = VectorAssembler(inputCols=[*_SIGNALS, "tool"], outputCol="features")
+    inputs = [*_MONTH_SIGNALS, *_HISTORY_SIGNALS, "tool"]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features")
     rows = assembled.transform(hashed.transform(signals))
     examples = _training_rows(rows.where(F.col("month") < month))
     scored = rows.where(F.col("month") == month)
 
     total, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churned < total:
-        learner = LogisticRegression(regParam=_REGULARIZATION)
-        model = learner.fit(examples.select("features", F.col("churned").cast("int").alias("label")))
+        labelled = examples.select("features", F.col("churned").cast("int").alias("label"))
+        model = LogisticRegression(regParam=_REGULARIZATION).fit(labelled)
         scored, risk = model.transform(scored), vector_to_array("probability")[1]
     else:
         risk = F.lit((churned + 1) / (total + 2))
@@ -85,7 +87,7 @@ def churn_risks(signals: DataFrame, month: date) -> DataFrame:
 
 
 def _training_rows(earlier: DataFrame) -> DataFrame:
-    """Leave out the months after which a tool lost everyone: that is a gap in the data, not churn."""
+    """Leave out the months after which a tool lost everyone: that is missing data, not churn."""
     tool_month = ["month", "tool_id"]
     observed = earlier.where(~F.col("churned")).select(*tool_month).distinct()
     return earlier.join(observed, tool_month, "left_semi")

@@ -34,7 +34,7 @@ def department_activity(engaged: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def department_coverage(departments: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of ``department_activity`` as shares of headcount, with zeros where nobody is active.
+    """``department_activity`` as shares of headcount, with zeros where nobody is active.
 
     ``departments`` is read twice, so pass a stored copy.
     """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,9 @@ from seatledger.sources.scratch import Scratch
 # The source of the mapping rows that link a former address to the next one.
 RENAME_SOURCE = "rename"
 
+# With three jumps, each stored pass reaches four times as far as the one before.
+_JUMPS_PER_PASS = 3
+
 
 def identity_spellings(rows: DataFrame) -> DataFrame:
     """Per identity, the number of rows that have it and of ways their raw user_id spells it."""
@@ -62,7 +63,7 @@ def follow_renames(mapping: DataFrame, scratch: Scratch) -> DataFrame:
 
     An address that lies on a loop of renames, or leads into one, stays its own and is flagged.
 
-    Each pass points every open address at its target's target, so chains of any length take a
+    A jump points every open address at its target's target, so chains of any length take a
     logarithmic number of passes. The open address nearest to a chain's end always closes in the
     next pass; hence a pass that closes nothing proves that the rest never end.
     """
@@ -73,18 +74,19 @@ def follow_renames(mapping: DataFrame, scratch: Scratch) -> DataFrame:
         link.isNotNull().cast("bigint").alias("hops"),
         link.isNull().alias("closed"),
     )
-    closed, still_open = [pointers.where("closed")], pointers.where("NOT closed")
+    previously_open = None
     while True:
-        known = reduce(DataFrame.unionByName, closed, still_open)
-        jumped = scratch.store(_jump(still_open, known))
-        closed.append(jumped.where("closed"))
-        still_open = jumped.where("NOT closed")
-        some_closed, all_closed = jumped.agg(F.bool_or("closed"), F.bool_and("closed")).first()
-        if all_closed or not some_closed:
+        jumped = pointers.where("NOT closed")
+        for _ in range(_JUMPS_PER_PASS):
+            jumped = _jump(jumped, pointers)
+        pointers = scratch.store(jumped.unionByName(pointers.where("closed")))
+        still_open = pointers.where("NOT closed").count()
+        if still_open in (0, previously_open):
             break
+        previously_open = still_open
 
     ends = F.col("closed")
-    return reduce(DataFrame.unionByName, closed, still_open).select(
+    return pointers.select(
         "address",
         F.when(ends, F.col("target")).otherwise(F.col("address")).alias("current_user_id"),
         F.when(ends, F.col("hops")).cast("int").alias("hops"),

@@ -42,7 +42,7 @@ def of_routes(lines: DataFrame, *routes: str) -> DataFrame:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per CSV file: its route, its header, and the position that plays each role.
+    """One row per CSV file: its route, length and header, and the position that plays each role.
 
     ``fault`` says why the file cannot be loaded, and is null if it can.
     """
@@ -51,10 +51,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     files = (
         lines.where(F.col("file_name").endswith(CSV_SUFFIX))
         .groupBy("file_name")
-        .agg(first_line.alias("header"))
+        .agg(first_line.alias("header"), F.count("*").alias("lines"))
         .select(
             "file_name",
             route_of(F.col("file_name")).alias("route"),
+            "lines",
             F.col("header.line_no").alias("header_line"),
             csv_text.header_names(F.col("header.line")).alias("headers"),
         )

@@ -46,7 +46,7 @@ def scorecard(
     adopted = adoption.select(
         "month", "tool_id", "mau", "activation_rate", "seats_inactive", F.lit(True).alias("adopted")
     )
-    # A full outer join gives the same rows, but keeps a filter on the month from reaching the scans.
+    # A full outer join gives the same rows, but keeps a month filter from reaching the scans.
     sides = adopted.unionByName(hours, allowMissingColumns=True)
     merged = (F.max(name).alias(name) for name in sides.columns[2:])
     months = sides.groupBy("month", "tool_id").agg(*merged).join(tools, "tool_id")

@@ -104,7 +104,7 @@ def idle_seats(use: DataFrame, idle_after_days: int = IDLE_AFTER_DAYS) -> DataFr
 
 
 def roster_drift(facts: DataFrame, users: DataFrame) -> DataFrame:
-    """The accounts in use in the latest month that are unknown, have left, or have no department."""
+    """The latest month's active accounts that are unknown, have left, or have no department."""
     used = (
         personal_use(of_latest_month(facts))
         .groupBy("user_id")

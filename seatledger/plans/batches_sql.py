@@ -19,7 +19,8 @@ CANONICAL_IDENTITY = f"""
 
 RESOLVE_NATIVE_IDENTITY = f"""
     WITH arrivals AS (
-        SELECT DISTINCT load_id, row_no, source, {identity("user_id")} AS account FROM fact_batches),
+        SELECT DISTINCT load_id, row_no, source, {identity("user_id")} AS account
+        FROM fact_batches),
     accounts AS (
         SELECT source, native_id, {identity("native_id")} AS account, {identity("user_id")} AS email
         FROM user_mapping WHERE account <> '' AND email <> '')

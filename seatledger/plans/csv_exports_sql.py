@@ -36,8 +36,8 @@ def over_files(statement: str) -> str:
                (SELECT max(route) FROM aliases WHERE starts_with(lower(file_name), route)) AS route
         FROM (SELECT DISTINCT file_name FROM drop_lines WHERE file_name LIKE '%.csv')),
     lines AS (
-        SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS record_no,
-               line
+        SELECT file_name, line,
+               row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS record_no
         FROM drop_lines WHERE line <> '' AND file_name LIKE '%.csv'),
     fields AS (
         SELECT file_name, record_no, position::INT AS position,
@@ -195,7 +195,8 @@ FILE_FACTS = " UNION ALL ".join(
     )
 )
 
-_RESPELLED = f"replace(replace(replace(lower({trimmed('band')}), '–', '-'), ' - ', '-'), 'hrs.', 'hrs')"
+_LOWERCASE = f"lower({trimmed('band')})"
+_RESPELLED = f"replace(replace(replace({_LOWERCASE}, '–', '-'), ' - ', '-'), 'hrs.', 'hrs')"
 _BAND = f"regexp_replace({_RESPELLED}, '{SPACE}+', ' ', 'g')"
 _MINUTES = f"(MAP {BAND_MIDPOINTS})[{_BAND}]::DOUBLE"
 _NAMES = f"list_transform(regexp_split_to_array(tools, '[;,]'), lambda part: {trimmed('part')})"
@@ -229,7 +230,7 @@ INGEST_DIAGNOSTICS = over_files(f"""
         UNION ALL
         SELECT file_name, 'unknown_band', {_BAND} FROM ({_RESPONSES}) WHERE {_MINUTES} IS NULL
         UNION ALL
-        SELECT * FROM (SELECT file_name, 'unknown_tool', unnest({_NAMES}) AS tool FROM ({_RESPONSES}))
+        FROM (SELECT file_name, 'unknown_tool', unnest({_NAMES}) AS tool FROM ({_RESPONSES}))
         WHERE tool <> '' AND lower(tool) NOT IN {list(TOOL_IDS_BY_NAME)})
     GROUP BY ALL
 """)

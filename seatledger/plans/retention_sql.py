@@ -6,7 +6,8 @@ _HISTORIES = f"SELECT tool_id, user_id, list(month) AS months FROM ({ACTIVE_MONT
 
 _RETAINED = f"""
     count(*) AS active_users,
-    count(*) FILTER (list_contains(months, (month + INTERVAL 1 MONTH)::DATE)) AS retained_next_month,
+    count(*) FILTER (list_contains(months, (month + INTERVAL 1 MONTH)::DATE))
+        AS retained_next_month,
     {rounded("retained_next_month / active_users", 3)} AS retention_rate
 """
 
@@ -17,7 +18,8 @@ RETENTION_MONTHLY = f"""
 
 _TIMELINES = f"""
     SELECT *, list_min(months) AS first_month,
-           unnest(generate_series(list_min(months), ({LAST_MONTH}), INTERVAL 1 MONTH))::DATE AS month
+           unnest(generate_series(list_min(months), ({LAST_MONTH}), INTERVAL 1 MONTH))::DATE
+               AS month
     FROM ({_HISTORIES})
 """
 

@@ -115,7 +115,8 @@ QUARTERLY_SUMMARY = f"""
 
 PAYBACK_PERIOD = f"""
     WITH timeline AS (
-        SELECT *, unnest(generate_series(first_month, ({LAST_MONTH}), INTERVAL 1 MONTH))::DATE AS month
+        SELECT *, unnest(generate_series(first_month, ({LAST_MONTH}), INTERVAL 1 MONTH))::DATE
+                  AS month
         FROM (SELECT tool_id, min({MONTH}) AS first_month FROM fact_usage_daily GROUP BY ALL)
         JOIN ({TOOLS}) USING (tool_id)),
     running AS (

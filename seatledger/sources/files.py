@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 # Hadoop's default local file system keeps a checksum file beside each file, and cannot name it when
-# the file's name has a colon, as an export stamped with a time of day does. These options bypass it.
+# the file's name has a colon, as one stamped with a time of day does. These options bypass it.
 PLAIN_LOCAL_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",

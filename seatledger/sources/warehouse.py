@@ -1,15 +1,14 @@
 """The stored tables: plain Parquet folders, and one small file that says which are current.
 
 A write never touches existing data. It adds new folders and then publishes the next version of
-that file, so readers see whole loads only and a job that dies midway changes nothing. One job may
-write at a time; a second one fails when it finds its version taken.
+that file, so readers see whole loads only and a job that dies midway changes nothing. Schedule one
+writing job at a time: of two that overlap, the later one fails when it finds its version taken.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +28,10 @@ from seatledger.sources.tables import local_table, table_path
 MAX_FOLDERS = 32
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the warehouse during this one's transaction, which is therefore void."""
+
+
 @dataclass
 class _Contents:
     """Where one table's current rows are. Paths of own data are relative to the root.
@@ -57,9 +60,10 @@ class Warehouse:
 
     def snapshot(self) -> Warehouse:
         """A view that keeps showing all tables as they are now, for reports that read several."""
-        view = copy.copy(self)
         version, published = self._published()
-        view._draft, view._pinned = None, (version, copy.deepcopy(self._draft or published))
+        tables = published if self._draft is None else copy.deepcopy(self._draft)
+        view = copy.copy(self)
+        view._draft, view._pinned = None, (version, tables)
         return view
 
     def read(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
@@ -116,10 +120,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
         with self.transaction() as view:
-            if table.monthly_by:
-                view._draft[table.name] = _Contents(months=self._write_months(table, rows))
-            else:
-                view._draft[table.name] = _Contents(folders=[self._write_folder(table, rows)])
+            view._draft[table.name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that is not monthly."""
@@ -129,7 +130,7 @@ class Warehouse:
             if len(view._contents(table).folders) >= MAX_FOLDERS:
                 view.replace(table, view.read(table).unionByName(_conformed(table, rows)))
             else:
-                view._contents(table).folders.append(self._write_folder(table, rows))
+                view._contents(table).folders += self._write(table, rows).folders
 
     def upsert(self, table: Table, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
         """Insert ``rows``, one per key, in place of the stored rows with the same keys.
@@ -150,8 +151,8 @@ class Warehouse:
             if not table.monthly_by:
                 view.replace(table, merged(view.read(table)))
             elif touched := months_in(rows, table.monthly_by):
-                written = self._write_months(table, merged(view.read(table, touched)))
-                view._contents(table).months.update(written)
+                written = self._write(table, merged(view.read(table, touched)))
+                view._contents(table).months.update(written.months)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version no longer uses.
@@ -164,9 +165,12 @@ class Warehouse:
             for contents in self._tables().values()
             for folder in (*contents.folders, *contents.months.values())
         }
-        found = self._files.glob(self.root, "*/write=*")
-        found += self._files.glob(self.root, "*/month=*/write=*")
-        return sorted(set(found) - current)
+        partly_current = {folder.rsplit("/", 1)[0] for folder in current}
+        superseded = []
+        for write in self._files.glob(self.root, "*/write=*"):
+            folders = self._files.glob(write, "month=*") if write in partly_current else [write]
+            superseded += [folder for folder in folders if folder not in current]
+        return superseded
 
     def _tables(self) -> dict[str, _Contents]:
         return self._published()[1] if self._draft is None else self._draft
@@ -188,7 +192,10 @@ class Warehouse:
         text = json.dumps({name: asdict(contents) for name, contents in tables.items()}, indent=1)
         pending = f"{self.root}/_versions/{uuid.uuid4().hex}.pending"
         self._files.create_text(pending, text)
-        self._files.move(pending, f"{self.root}/_versions/{version:012d}.json")
+        try:
+            self._files.move(pending, f"{self.root}/_versions/{version:012d}.json")
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"version {version} of {self.root} is taken") from error
 
     def _scan(self, ddl: str, paths: list[str], **options: str) -> DataFrame:
         if not paths:
@@ -216,19 +223,18 @@ class Warehouse:
         attached = self._scan(table.ddl, [contents.attached]).where(still_current)
         return rows.unionByName(attached.withColumn("month", month_of(day)))
 
-    def _write_folder(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/write={_write_id()}"
-        _conformed(table, rows).write.parquet(f"{self.root}/{folder}")
-        return folder
-
-    def _write_months(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        write_id = _write_id()
-        partitions = {"month": month_of(table.monthly_by), "write": F.lit(write_id)}
-        writer = _conformed(table, rows).withColumns(partitions).write.partitionBy(*partitions)
-        writer.mode("append").parquet(f"{self.root}/{table.name}")
-        paths = self._files.glob(f"{self.root}/{table.name}", f"month=*/write={write_id}")
-        months = (re.search(r"month=([^/]+)/write=\w+$", path)[1] for path in paths)
-        return {month: f"{table.name}/month={month}/write={write_id}" for month in months}
+    def _write(self, table: Table, rows: DataFrame) -> _Contents:
+        """Write rows into a folder of their own, which no other writer can disturb."""
+        # The letter keeps Spark from reading this partition value as a number.
+        folder = f"{table.name}/write=w{uuid.uuid4().hex}"
+        path, rows = f"{self.root}/{folder}", _conformed(table, rows)
+        if not table.monthly_by:
+            rows.write.parquet(path)
+            return _Contents(folders=[folder])
+        by_month = rows.withColumn("month", month_of(table.monthly_by))
+        by_month.write.partitionBy("month").parquet(path)
+        parts = map(base_name, self._files.glob(path, "month=*"))
+        return _Contents(months={part.removeprefix("month="): f"{folder}/{part}" for part in parts})
 
 
 def months_in(rows: DataFrame, day_column: str) -> list[date]:
@@ -239,8 +245,3 @@ def months_in(rows: DataFrame, day_column: str) -> list[date]:
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
     return rows.selectExpr(*casts)
-
-
-def _write_id() -> str:
-    """A unique partition value; the letter keeps Spark from reading it as a number."""
-    return f"w{uuid.uuid4().hex}"

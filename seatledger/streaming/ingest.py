@@ -39,7 +39,8 @@ def watch_drop_folder(
 
     def load(arrivals: DataFrame) -> None:
         unseen = arrivals.join(warehouse.read(FILE_RECEIPTS), list(FILE_RECEIPTS.key), "left_anti")
-        if files := [FileInfo(*row) for row in unseen.collect()]:
+        # Spark lists files more than once when some name has a glob character in it.
+        if files := [FileInfo(*row) for row in unseen.distinct().collect()]:
             with Scratch(spark) as scratch:
                 prepared = prepare_files(spark, files, utc_now(), scratch, with_receipts=True)
                 apply_loads(warehouse, prepared)

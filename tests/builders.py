@@ -37,7 +37,8 @@ def on(month_day: str) -> date:
 
 def table(spark: SparkSession, spec: Table, records: Iterable[dict]) -> DataFrame:
     """A table from dicts; columns that a dict leaves out are null."""
-    return local_table(spark, [[row.get(name) for name in spec.columns] for row in records], spec.ddl)
+    filled = [[row.get(name) for name in spec.columns] for row in records]
+    return local_table(spark, filled, spec.ddl)
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -52,7 +52,8 @@ def test_a_conversation_counts_on_its_last_utc_day_within_the_lookback(spark):
         {},
     ]
     logged = page(1, 1, "conversations", [{"user_email": ANA, **time} for time in times])
-    assert [row[1] for row in conversations(spark, logged)] == [on("05-11"), on("06-08"), on("06-09")]
+    days = [row[1] for row in conversations(spark, logged)]
+    assert days == [on("05-11"), on("06-08"), on("06-09")]
 
 
 def test_repeated_records_count_but_repeated_pages_do_not(spark):
@@ -67,7 +68,8 @@ def test_content_fields_are_not_in_the_plan(spark):
 
 
 def test_coding_records_are_flattened_and_the_last_value_wins(spark):
-    first = {"actor": {"email": ANA}, "core_metrics": {"num_sessions": 9, "lines_of_code": {"added": 0}}}
+    metrics = {"num_sessions": 9, "lines_of_code": {"added": 0}}
+    first = {"actor": {"email": ANA}, "core_metrics": metrics}
     records = [
         first,
         {"actor_email": "", "actor": {"email_address": ANA}, "core_metrics": {"num_sessions": 2}},

@@ -22,7 +22,10 @@ def check(spark, function, expected: dict) -> None:
 
 def entries(spark, texts) -> dict:
     parsed = evaluate(spark, lambda cell: breakdown_measures(cell, F.lit("m")), texts)
-    return {text: sorted((metric[2:], value) for metric, value in found) for text, found in parsed.items()}
+    return {
+        text: sorted((metric.removeprefix("m:"), value) for metric, value in found)
+        for text, found in parsed.items()
+    }
 
 
 def test_only_blank_cells_and_exact_tokens_are_missing(spark):
@@ -39,7 +42,8 @@ def test_identity_is_trimmed_and_lowercased(spark):
 
 def test_numbers_are_plain_finite_decimals(spark):
     good = {"12": 12, " -2.5\t": -2.5, "+.5": 0.5, "7.": 7, "1e3": 1000, "25E-2": 0.25, "007": 7}
-    bad = [None, "", "1,204", "$90", "3d", "1f", "NaN", "Infinity", "1e999", "0x10", "-", ".", "1 2"]
+    bad = [None, "", "1,204", "$90", "3d", "1f", "0x10", "-", ".", "1 2"]
+    bad += ["NaN", "Infinity", "1e999"]
     check(spark, cells.number, good | dict.fromkeys(bad))
 
 
@@ -131,7 +135,8 @@ def test_an_unusable_breakdown_value_costs_only_its_own_entry(spark):
 
 
 def test_a_cell_that_is_not_a_whole_dict_has_no_entries(spark):
-    broken = [None, "", "{}", "{,}", "{'a': 1", "{'a': 1} x", "[1]", "{'a': 1 'b': 2}", "{'a', 'b'}"]
+    broken = [None, "", "{}", "{,}", "{'a': 1", "{'a': 1} x", "{'a': 1 'b': 2}"]
+    broken += ["[1]", "{'a', 'b'}"]
     assert entries(spark, broken) == {text: [] for text in broken}
 
 
@@ -153,7 +158,8 @@ def test_breakdowns_agree_with_python_on_random_and_huge_dicts(spark):
 
 def test_time_bands_are_normalized_before_lookup(spark):
     check(spark, answers.time_band, {" 1 - 3  Hrs. ": "1-3 hrs", "3 – 8 hours": "3-8 hours"})
-    minutes = {"1 - 3 hrs": 120, "30–60 min": 45, "8+ hrs": 600, "None": 0, "lots": None, None: None}
+    minutes = {"1 - 3 hrs": 120, "30–60 min": 45, "8+ hrs": 600, "None": 0}
+    minutes |= dict.fromkeys(["lots", None])
     check(spark, lambda cell: answers.band_midpoint(answers.time_band(cell)), minutes)
 
 

@@ -16,7 +16,12 @@ FILES = {
     "mystery.csv": ["email,date", f"{ANA},2026-05-04"],
     "pwin_none.csv": ["email,date,drafts"],
     "roster.csv": ["email,dept", f"{ANA},Sales", f"{ANA},Legal", ",Legal"],
-    "survey.csv": ["date,email,time_saved", f"2026-05-15,{CY},1-3 hrs", "2026-05-20,,0", f",{CY},0"],
+    "survey.csv": [
+        "date,email,time_saved",
+        f"2026-05-15,{CY},1-3 hrs",
+        "2026-05-20,,0",
+        f",{CY},0",
+    ],
     "survey_zero_bytes.csv": [],
 }
 SKIPPED = ["mystery.csv", "survey_zero_bytes.csv"]

@@ -106,7 +106,8 @@ def test_planted_minutes_per_day_are_recovered(spark):
         {"survey_date": on("05-20"), "user_id": user, "weekly_minutes_saved_mid": minutes}
         for user, minutes in answers
     )
-    fitted = calibration.fit_minutes_per_day(table(spark, RESPONSES, responses), facts(spark, *usage))
+    observed = table(spark, RESPONSES, responses)
+    fitted = calibration.fit_minutes_per_day(observed, facts(spark, *usage))
     rmse = pytest.approx((32**2 / 32) ** 0.5)
     assert rows(fitted) == [("a", 30, pytest.approx(20), rmse), ("b", 30, pytest.approx(5), rmse)]
 
@@ -188,7 +189,8 @@ def test_planted_themes_are_found_and_no_answer_is_lost(spark, scratch):
         for number, (task, minutes) in enumerate(answers)
     )
     themed = themes.assign_themes(table(spark, RESPONSES, responses), scratch, themes=3)
-    summary = rows(themes.theme_summary(themed), "avg_weekly_minutes_reported", "responses", "label")
+    columns = ("avg_weekly_minutes_reported", "responses", "label")
+    summary = rows(themes.theme_summary(themed), *columns)
     assert [row[:2] for row in summary] == [(15, 10), (45, 9), (120, 9), (600, 1)]
     assert summary[0][2].startswith("code, debugging")
     assert summary[3][2] == themes.NO_THEME_LABEL

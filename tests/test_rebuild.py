@@ -1,10 +1,11 @@
 import hashlib
-from pathlib import Path
+from functools import partial
 
 import pytest
 
 from seatledger.jobs import rebuild
 from seatledger.jobs.rebuild import input_fingerprint, rebuild_if_changed
+from seatledger.jobs.running import run_together
 from seatledger.operators.fingerprints import file_digests
 from seatledger.schemas import FACTS, TOOLS
 from tests.builders import configuration, lines, names_in, price, rows, tool, write_files
@@ -24,15 +25,22 @@ def test_the_warehouse_is_rebuilt_exactly_when_its_inputs_change(spark, warehous
     write_files(source, REAL)
     assert run(tool()) == ("public", [("rovo", 7)])
 
-    written = sorted(Path(tmp_path / "warehouse").rglob("*"))
+    written = sorted((tmp_path / "warehouse").rglob("*"))
     assert run(tool()) == ("existing", [("rovo", 7)])
-    assert sorted(Path(tmp_path / "warehouse").rglob("*")) == written
+    assert sorted((tmp_path / "warehouse").rglob("*")) == written
 
     assert run(tool("rovo")) == ("public", [("rovo", 7)])
     assert rows(warehouse.read(TOOLS), "tool_id") == [("rovo",)]
     assert names_in(source) == ["rovo.csv"]
 
 
+def test_builders_that_start_together_all_end_with_the_same_warehouse(spark, warehouse, tmp_path):
+    source = write_files(tmp_path / "source", REAL)
+    build = partial(rebuild_if_changed, warehouse, configuration(spark), source)
+    assert set(run_together(spark, build, build, build)) <= {"public", "existing"}
+    assert rows(warehouse.read(FACTS), "tool_id", "value") == [("rovo", 7)]
+
+
 def test_a_failed_rebuild_leaves_the_old_warehouse(spark, warehouse, tmp_path, monkeypatch):
     rebuild_if_changed(warehouse, configuration(spark), write_files(tmp_path / "old", SAMPLE))
 
@@ -70,7 +78,7 @@ def test_the_fingerprint_ignores_row_order_and_notices_every_edit(spark):
 def test_file_digests_are_those_of_the_real_bytes(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     files = {"a.csv": [f'é,"{number}\n"' for number in range(50)], "b.csv": [""]}
-    contents = {name: "".join(f"{line}\n" for line in text).encode() for name, text in files.items()}
+    contents = {name: "\n".join([*text, ""]).encode() for name, text in files.items()}
     assert rows(file_digests(lines(spark, files).repartition(5))) == [
         (name, len(content), hashlib.sha256(content).hexdigest())
         for name, content in contents.items()

@@ -93,7 +93,10 @@ def test_a_file_with_a_third_of_all_lines_is_split_among_tasks(spark, scratch, c
 def test_an_account_with_a_third_of_all_rows_is_split_among_tasks(spark, scratch, configure):
     configure(AS_IF_HUGE)
     arrivals = spark.range(60_000, numPartitions=8).selectExpr(
-        "1L AS load_id", "id AS row_no", "'api' AS source", "string(if(id % 3 = 0, 0, id)) AS user_id"
+        "1L AS load_id",
+        "id AS row_no",
+        "'api' AS source",
+        "string(if(id % 3 = 0, 0, id)) AS user_id",
     )
     mapping = arrivals.selectExpr("source", "string(row_no) AS native_id", f"'{ANA}' AS user_id")
     resolved = resolve_accounts(arrivals, mapping, scratch)

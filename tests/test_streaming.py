@@ -55,6 +55,16 @@ def test_files_are_loaded_as_they_arrive_and_logged_once(warehouse, tmp_path, ca
     assert "skipped notes.csv" in caplog.text
 
 
+def test_a_glob_character_in_one_name_loads_no_file_twice(warehouse, tmp_path):
+    files = {
+        "rovo [1].csv": ["date,actions", "2026-05-04,1"],
+        "rovo 2.csv": ["date,actions", "2026-05-05,2"],
+    }
+    folder = write_files(tmp_path / "drop", files)
+    ingest.watch_drop_folder(warehouse, folder, str(tmp_path / "progress")).awaitTermination()
+    assert rows(warehouse.read(FACTS), "value") == [(1,), (2,)]
+
+
 def test_a_row_that_arrives_after_its_correction_does_not_undo_it(spark, warehouse, feed):
     stored = [fact("05-04", user, "messages", 100) for user in (ANA, CY)]
     warehouse.upsert(FACTS, table(spark, FACTS, stored))
@@ -69,16 +79,16 @@ def test_a_row_that_arrives_after_its_correction_does_not_undo_it(spark, warehou
 
 
 def test_pulls_may_arrive_in_any_order_and_a_stray_page_is_not_a_pull(warehouse, feed):
-    def metrics(pull, **users_by_day):
-        days = [{"date": f"2026-06-0{d[-1]}", "total_active_users": n} for d, n in users_by_day.items()]
+    def metrics(pull, users):
+        days = [{"date": str(on(day)), "total_active_users": n} for day, n in users.items()]
         return page(pull, 1, "org_metrics", days)
 
-    half_failed = [metrics(3, day2=99), page(3, 2, "org_metrics", None, status=500)]
+    half_failed = [metrics(3, {"06-02": 99}), page(3, 2, "org_metrics", None, status=500)]
     feed(
         ingest.stream_pulls,
         API_PAGES,
-        [metrics(2, day2=20), *half_failed],
-        [metrics(1, day1=11, day2=12), half_failed[0]],
+        [metrics(2, {"06-02": 20}), *half_failed],
+        [metrics(1, {"06-01": 11, "06-02": 12}), half_failed[0]],
     )
     assert rows(warehouse.read(FACTS), "date", "value", "load_id") == [
         (on("06-01"), 11, 1),

@@ -43,7 +43,8 @@ def test_positions_are_consecutive_across_many_partitions(spark, scratch, config
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbers = spark.range(1000).withColumn("is_large", F.col("id") >= 100)
     numbered = with_position(numbers, "place", [F.desc("id")], scratch, within=["is_large"])
-    assert rows(numbered, "id", "place") == [(n, (1000 if n >= 100 else 100) - n) for n in range(1000)]
+    expected = [(n, (1000 if n >= 100 else 100) - n) for n in range(1000)]
+    assert rows(numbered, "id", "place") == expected
 
 
 def test_the_latest_snapshot_does_not_borrow_older_counts(spark):

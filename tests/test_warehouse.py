@@ -10,7 +10,7 @@ from seatledger.sources import warehouse as storage
 from seatledger.sources.files import Files
 from seatledger.sources.scratch import Scratch, shared_folder
 from seatledger.sources.settings import read_setting, setting_row, write_setting
-from seatledger.sources.warehouse import Warehouse
+from seatledger.sources.warehouse import ConcurrentWriteError, Warehouse
 from tests.builders import ANA, BO, fact, facts, on, rows
 
 
@@ -30,7 +30,11 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     before = warehouse.read(FACTS)
 
     warehouse.upsert(FACTS, facts(spark, fact("05-01", ANA, value=0.5)))
-    assert values(warehouse) == [(on("04-01"), ANA, 1), (on("05-01"), ANA, 0.5), (on("05-02"), BO, 1)]
+    assert values(warehouse) == [
+        (on("04-01"), ANA, 1),
+        (on("05-01"), ANA, 0.5),
+        (on("05-02"), BO, 1),
+    ]
     assert warehouse.read(FACTS, [on("04-01")]).inputFiles() == april
     assert rows(before, "value") == [(1,)] * 3
     (superseded,) = warehouse.superseded_folders()
@@ -52,7 +56,8 @@ def test_an_attached_table_is_copied_on_write(spark, warehouse, tmp_path):
 
 
 def test_a_newer_stored_row_survives_an_ordered_upsert(spark, warehouse):
-    stored = [{**fact("05-01", ANA, value=5), "load_id": 2, "row_no": 1}, fact("05-01", BO, value=5)]
+    numbered = {**fact("05-01", ANA, value=5), "load_id": 2, "row_no": 1}
+    stored = [numbered, fact("05-01", BO, value=5)]
     late = [{**fact("05-01", user, value=9), "load_id": 1, "row_no": 8} for user in (ANA, BO)]
     warehouse.upsert(FACTS, facts(spark, *stored))
     warehouse.upsert(FACTS, facts(spark, *late), newer_by=["load_id", "row_no"])
@@ -73,7 +78,7 @@ def test_a_transaction_is_invisible_until_it_ends_and_void_if_a_write_fails(spar
 
 
 def test_the_second_of_two_writers_fails_instead_of_losing_the_first(warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as slow:
+    with pytest.raises(ConcurrentWriteError), warehouse.transaction() as slow:
         write_setting(slow, "winner", "slow")
         write_setting(warehouse, "winner", "quick")
     assert read_setting(warehouse, "winner") == "quick"
