@@ -7,7 +7,7 @@ name wins, just as if they had been loaded one by one in name order.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -45,15 +45,15 @@ class ParsedFiles:
 
 
 def parse_files(lines: DataFrame, scratch: Scratch) -> ParsedFiles:
-    """Read every file by its own header, once, and report the files that cannot be loaded."""
+    """Resolve every file's header and report the files that cannot be loaded. Records are lazy."""
     layouts = scratch.store(file_layouts(lines))
     loadable = layouts.where(F.col("fault").isNull())
-    routes, size = loadable.agg(F.sort_array(F.collect_set("route")), F.sum("lines")).first()
-    records, _ = run_together(
+    (routes, size), _ = run_together(
         lines.sparkSession,
-        lambda: scratch.store(typed_records(_evened_out(lines, size or 0), layouts, routes)),
+        lambda: loadable.agg(F.sort_array(F.collect_set("route")), F.sum("lines")).first(),
         lambda: warn_of(refused_files(layouts), "skipped {file_name}: {fault}"),
     )
+    records = typed_records(_evened_out(lines, size or 0), layouts, routes)
     return ParsedFiles(layouts, frozenset(routes), records)
 
 
@@ -61,6 +61,7 @@ def prepare_lines(lines: DataFrame, loaded_at: datetime, scratch: Scratch) -> Lo
     """Everything that the files add to a warehouse, with one outcome per file."""
     spark = lines.sparkSession
     parsed = parse_files(lines, scratch)
+    parsed = replace(parsed, records=scratch.store(parsed.records))
 
     def shape_facts() -> DataFrame | None:
         tools = parsed.routes.intersection(TOOL_ROUTES)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger("seatledger")
 
-# A log is read by people, so it names this many problems of one kind and counts the rest.
+# A log is read by people, so it names only so many problems. The jobs' tables have them all.
 MAX_LOGGED_ROWS = 20
 
 
@@ -29,4 +29,4 @@ def warn_of(problems: DataFrame, template: str) -> None:
     for row in rows[:MAX_LOGGED_ROWS]:
         logger.warning(template.format(**row.asDict()))
     if len(rows) > MAX_LOGGED_ROWS:
-        logger.warning("and %d more of this kind", problems.count() - MAX_LOGGED_ROWS)
+        logger.warning("further problems of this kind are not logged")

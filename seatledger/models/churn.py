@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -16,7 +16,7 @@ from seatledger.operators.activity import latest_month, personal_use, value_of
 from seatledger.sources.scratch import Scratch
 
 _MONTH_SIGNALS = ("days", "volume", "quiet_days")
-_HISTORY_SIGNALS = ("previous_days", "was_active", "recent_months", "is_new")
+_HISTORY_SIGNALS = ("usual_days", "usual_volume", "previous_days", "recent_months", "is_new")
 _TOOL_BUCKETS = 256
 _REGULARIZATION = 1e-3
 
@@ -30,8 +30,8 @@ def backtest_churn(facts: DataFrame, scratch: Scratch) -> DataFrame:
     The latest month supplies only ``churned``. It has no influence on ``risk``.
     """
     held_out = latest_month(facts).first()["month"] or date.max
-    previous = date.fromordinal(held_out.replace(day=1).toordinal() - 1).replace(day=1)
-    return churn_risks(scratch.store(user_month_signals(facts)), previous)
+    previous = (held_out - timedelta(days=1)).replace(day=1)
+    return churn_risks(scratch.store(user_month_signals(facts)), previous, scratch)
 
 
 def user_month_signals(facts: DataFrame) -> DataFrame:
@@ -55,24 +55,36 @@ def user_month_signals(facts: DataFrame) -> DataFrame:
 
     return months.select(
         "*",
+        F.avg("days").over(history).alias("usual_days"),
+        F.avg("volume").over(history).alias("usual_volume"),
         or_zero(F.max("days").over(history.rangeBetween(-1, -1))).alias("previous_days"),
-        months_active(-1).alias("was_active"),
         months_active(-6).alias("recent_months"),
         (months_active(Window.unboundedPreceding) == 0).alias("is_new"),
         (months_active(1, 1) == 0).alias("churned"),
     )
 
 
-def churn_risks(signals: DataFrame, month: date) -> DataFrame:
+def churn_risks(signals: DataFrame, month: date, scratch: Scratch) -> DataFrame:
     """The probability that each user active in ``month`` is gone in the next.
 
-    A logistic regression learns it from the earlier months, whose outcomes are known by then.
+    A logistic regression learns it from the earlier months, whose outcomes are known by then. Pass
+    the latest month to get a forecast.
     """
+    # Tools report at different grains, so a month's signals are taken relative to the user's peers.
+    peers = signals.groupBy("month", "tool_id").agg(
+        *(F.avg(name).alias(f"peer_{name}") for name in _MONTH_SIGNALS),
+        F.bool_and("churned").alias("all_left"),
+    )
+    relative = signals.join(scratch.store(peers), ["month", "tool_id"]).withColumns(
+        {name: F.col(name) - F.col(f"peer_{name}") for name in _MONTH_SIGNALS}
+    )
     hashed = FeatureHasher(numFeatures=_TOOL_BUCKETS, inputCols=["tool_id"], outputCol="tool")
     inputs = [*_MONTH_SIGNALS, *_HISTORY_SIGNALS, "tool"]
     assembled = VectorAssembler(inputCols=inputs, outputCol="features")
-    rows = assembled.transform(hashed.transform(signals))
-    examples = _training_rows(rows.where(F.col("month") < month))
+    rows = assembled.transform(hashed.transform(relative))
+
+    # A tool that loses everyone at once has a gap in its data, which teaches nothing about churn.
+    examples = rows.where((F.col("month") < month) & ~F.col("all_left"))
     scored = rows.where(F.col("month") == month)
 
     total, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
@@ -84,10 +96,3 @@ def churn_risks(signals: DataFrame, month: date) -> DataFrame:
         risk = F.lit((churned + 1) / (total + 2))
     risk = F.round(risk, _RISK_DIGITS).alias("risk")
     return scored.select("month", "tool_id", "user_id", risk, "churned")
-
-
-def _training_rows(earlier: DataFrame) -> DataFrame:
-    """Leave out the months after which a tool lost everyone: that is missing data, not churn."""
-    tool_month = ["month", "tool_id"]
-    observed = earlier.where(~F.col("churned")).select(*tool_month).distinct()
-    return earlier.join(observed, tool_month, "left_semi")

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from seatledger.sources.routes import CSV_SUFFIX
 
-# A row's SHA-256 digest is added up in pieces of this many hex digits, which fit a bigint.
-_PIECE_DIGITS = 15
-_PIECES = 3
+# Each row is hashed with this many different seeds, for 64 bits apiece.
+_HASHES_PER_ROW = 3
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:
@@ -26,21 +25,19 @@ def csv_lines(lines: DataFrame) -> DataFrame:
 def fingerprint(tables: Mapping[str, DataFrame]) -> str:
     """One 64-digit hex digest of the rows of several named tables.
 
-    The rows' own digests are summed, which every task can do for its share. So the result is the
-    same in any row order and partitioning, and only a few numbers per table are collected.
+    The rows' own hashes are summed, which every task can do for its share. So the result is the
+    same in any row order and partitioning, and only a few numbers per table are collected. It
+    detects change; it is no defence against a forger.
     """
-    digests = (
-        rows.select(F.lit(name).alias("table"), F.sha2(F.to_json(F.struct("*")), 256).alias("row"))
+    texts = (
+        rows.select(F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("row"))
         for name, rows in tables.items()
     )
-    pieces = (
-        F.conv(F.substring("row", 1 + piece * _PIECE_DIGITS, _PIECE_DIGITS), 16, 10)
-        for piece in range(_PIECES)
-    )
+    hashes = (F.xxhash64(F.lit(seed), "row") for seed in range(_HASHES_PER_ROW))
     sums = (
-        reduce(DataFrame.unionByName, digests)
+        reduce(DataFrame.unionByName, texts)
         .groupBy("table")
-        .agg(F.count("*"), *(F.sum(piece.cast("decimal(28, 0)")) for piece in pieces))
+        .agg(F.count("*"), *(F.sum(value.cast("decimal(28, 0)")) for value in hashes))
     )
     summary = "\n".join(sorted(" ".join(map(str, row)) for row in sums.collect()))
     return hashlib.sha256(summary.encode()).hexdigest()

@@ -24,18 +24,20 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return grouped.select(*(name if name in key else f"_last.{name}" for name in rows.columns))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the stored rows whose key is not among them."""
-    return stored.join(incoming.select(*key), list(key), "left_anti").unionByName(incoming)
-
-
-def merge_newer(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    newer_by: Sequence[str] = (),
+    may_broadcast: bool = True,
 ) -> DataFrame:
-    """Like ``upsert``, but of two rows with one key the one greater in ``order`` stays.
+    """The incoming rows, one per key, and the stored rows whose key is not among them.
 
-    Only the contested keys are aggregated, so a small batch does not shuffle the stored rows.
+    With ``newer_by``, of two rows with one key the one greater in those columns stays. Only the
+    contested keys are compared, so a batch small enough to broadcast never shuffles the rest.
     """
-    contested = stored.join(incoming.select(*key), list(key), "left_semi")
-    untouched = stored.join(incoming.select(*key), list(key), "left_anti")
-    return untouched.unionByName(keep_last(contested.unionByName(incoming), key, order))
+    keys = incoming.select(*key) if may_broadcast else incoming.select(*key).hint("merge")
+    if newer_by:
+        contested = stored.join(keys, list(key), "left_semi")
+        incoming = keep_last(contested.unionByName(incoming), key, newer_by)
+    return stored.join(keys, list(key), "left_anti").unionByName(incoming)

@@ -7,7 +7,9 @@ serves any number of files and layouts, and nothing about them is collected.
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,11 @@ def route_of(file_name: Column) -> Column:
 
 def of_routes(lines: DataFrame, *routes: str) -> DataFrame:
     """The lines of the files that have one of these routes."""
-    return lines.where(route_of(F.col("file_name")).isin(*routes))
+    # Parquet can skip row groups by a literal prefix, though not by a case-blind one.
+    name = F.col("file_name")
+    initials = sorted({letter for route in routes for letter in (route[0], route[0].upper())})
+    plausible = reduce(operator.or_, map(name.startswith, initials))
+    return lines.where(plausible & route_of(name).isin(*routes))
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:

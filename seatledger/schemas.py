@@ -16,12 +16,14 @@ class Table:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
     A table with ``monthly_by`` is stored in one partition per calendar month of that date column.
+    ``sliced_by`` names key columns with few values, of which one load has only some combinations.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     monthly_by: str | None = None
+    sliced_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -47,6 +49,7 @@ FACTS = Table(
     },
     key=("date", "tool_id", "user_id", "metric", "source"),
     monthly_by="date",
+    sliced_by=("date", "tool_id", "source"),
 )
 
 USERS = Table(

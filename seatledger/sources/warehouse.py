@@ -19,14 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import in_months, month_of
-from seatledger.operators.keyed import merge_newer, upsert
+from seatledger.operators.keyed import upsert
 from seatledger.schemas import Table
 from seatledger.sources.files import Files, base_name, literal_path
+from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table, table_path
 
 # Appending to a table that is spread over this many folders rewrites it into one.
 MAX_FOLDERS = 32
 
+# Spark judges a broadcast by compressed size, and fact keys compress twentyfold or more. A batch
+# with more rows than this is joined by a shuffle, however small its files are.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the warehouse during this one's transaction, which is therefore void."""
@@ -140,19 +145,11 @@ class Warehouse:
         than once, so store it first if it is costly.
         """
         rows = _conformed(table, rows)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            stored = stored.select(*table.columns)
-            if newer_by:
-                return merge_newer(stored, rows, table.key, newer_by)
-            return upsert(stored, rows, table.key)
-
         with self.transaction() as view:
-            if not table.monthly_by:
-                view.replace(table, merged(view.read(table)))
-            elif touched := months_in(rows, table.monthly_by):
-                written = self._write(table, merged(view.read(table, touched)))
-                view._contents(table).months.update(written.months)
+            if table.monthly_by:
+                view._upsert_months(table, rows, newer_by)
+            else:
+                view.replace(table, upsert(view.read(table), rows, table.key, newer_by))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version no longer uses.
@@ -223,6 +220,23 @@ class Warehouse:
         attached = self._scan(table.ddl, [contents.attached]).where(still_current)
         return rows.unionByName(attached.withColumn("month", month_of(day)))
 
+    def _upsert_months(self, table: Table, rows: DataFrame, newer_by: Sequence[str]) -> None:
+        size, months = rows.agg(F.count("*"), F.collect_set(month_of(table.monthly_by))).first()
+        if not months:
+            return
+        stored = self.read(table, months).drop("month")
+        with Scratch(self.spark) as scratch:
+            if size <= MAX_BROADCAST_KEYS:
+                merged = upsert(stored, rows, table.key, newer_by)
+            else:
+                # Even a large load covers few of a month's slices. The others skip the shuffle.
+                slices = scratch.store(rows.select(*table.sliced_by).distinct())
+                covered = stored.join(slices, slices.columns, "left_semi")
+                merged = stored.join(slices, slices.columns, "left_anti").unionByName(
+                    upsert(covered, rows, table.key, newer_by, may_broadcast=False)
+                )
+            self._contents(table).months.update(self._write(table, merged).months)
+
     def _write(self, table: Table, rows: DataFrame) -> _Contents:
         """Write rows into a folder of their own, which no other writer can disturb."""
         # The letter keeps Spark from reading this partition value as a number.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seatledger.functions.calendar import in_months
 from seatledger.operators.activity import personal_use, with_week
 from seatledger.operators.people import with_department
 from seatledger.operators.seats import seat_use
@@ -19,6 +20,7 @@ WEEKLY_MEMBERS = Table(
     {"week": "date", "tool_id": "string", "user_id": "string"},
     key=("week", "tool_id", "user_id"),
     monthly_by="week",
+    sliced_by=("week", "tool_id"),
 )
 
 WEEKLY_USERS = Table(
@@ -59,7 +61,7 @@ def track_weekly_users(
                 .groupBy(*WEEKLY_USERS.key)
                 .agg(F.count("*").alias("wau"))
             )
-            kept = draft.read(WEEKLY_USERS).where(~F.trunc("week", "month").isin(months))
+            kept = draft.read(WEEKLY_USERS).where(~in_months(F.col("week"), months))
             draft.replace(WEEKLY_USERS, kept.unionByName(fresh))
 
     sightings = with_week(personal_use(facts)).select(*WEEKLY_MEMBERS.columns)

@@ -82,7 +82,7 @@ FILES = {
 @pytest.fixture(scope="module")
 def records(spark):
     with Scratch(spark) as scratch:
-        yield parse_files(lines(spark, FILES), scratch).records
+        yield scratch.store(parse_files(lines(spark, FILES), scratch).records)
 
 
 @pytest.fixture(scope="module")

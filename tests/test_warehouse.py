@@ -18,12 +18,19 @@ def values(warehouse, months=None):
     return rows(warehouse.read(FACTS, months), "date", "user_id", "value")
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffle":
+        monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 0)
+
+
 def test_absent_tables_are_empty_and_have_their_schema(warehouse):
     assert warehouse.read(USERS).dtypes == list(USERS.columns.items())
     assert warehouse.read(FACTS).columns == [*FACTS.columns, "month"]
     assert values(warehouse) == []
 
 
+@pytest.mark.usefixtures("either_join")
 def test_an_upsert_rewrites_only_the_months_it_touches(spark, warehouse):
     warehouse.upsert(FACTS, facts(spark, fact("04-01", ANA), fact("05-01", ANA), fact("05-02", BO)))
     april = warehouse.read(FACTS, [on("04-01")]).inputFiles()
@@ -55,6 +62,7 @@ def test_an_attached_table_is_copied_on_write(spark, warehouse, tmp_path):
     assert {path: path.read_bytes() for path in original.iterdir()} == untouched
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_newer_stored_row_survives_an_ordered_upsert(spark, warehouse):
     numbered = {**fact("05-01", ANA, value=5), "load_id": 2, "row_no": 1}
     stored = [numbered, fact("05-01", BO, value=5)]
