@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from seatledger import __version__
-from seatledger.jobs.api_pulls import silent_sources
+from seatledger.jobs.api_pulls import source_outcomes
 from seatledger.jobs.export import export_kpis
 from seatledger.jobs.fact_batches import load_batches
 from seatledger.jobs.ingest import ingest
@@ -62,7 +63,7 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
     _show(args, "Files", report.files.orderBy("file_name"))
     if report.pulls is not None:
         _show(args, "API pulls", report.pulls.orderBy("pull_id"))
-        _show(args, "APIs skipped for want of pages", silent_sources(report.pulls))
+        _show(args, "APIs", source_outcomes(report.pulls))
     return INPUT_REFUSED if report.refused_anything() else 0
 
 
@@ -105,6 +106,15 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(args, "Result", Kpis.of_warehouse(warehouse).sql(args.statement, args.parameters))
 
 
+def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run one of the named analyses."""
+    result = args.query(warehouse.spark, warehouse.root)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        _show(args, args.query.__doc__, result)
+
+
 def _show(args: argparse.Namespace, title: str, rows: DataFrame) -> None:
     print(title)
     rows.show(args.rows, truncate=False)
@@ -114,6 +124,14 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text[:7]}-01")
 
 
+def _named_query(name: str) -> Callable:
+    try:
+        module, function = name.split(".")
+        return pkgutil.resolve_name(f"seatledger.plans.{module}:{function}")
+    except (AttributeError, ImportError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"seatledger.plans has no query {name}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seatledger", description=__doc__)
     parser.add_argument("--version", action="version", version=__version__)
@@ -159,4 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_sql)
     option("statement")
     option("parameters", nargs="*", help="values for the statement's ? markers")
+
+    option = command(_query)
+    option("query", type=_named_query, help="its name in seatledger.plans, as value.payback_period")
+    option("--out", help="a new folder to write the result to as Parquet, instead of printing it")
     return parser

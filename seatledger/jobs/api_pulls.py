@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import moment, utc_now
+from seatledger.functions.numeric import or_zero
 from seatledger.jobs.loads import Load, run_loads
 from seatledger.jobs.running import run_together, warn_of
 from seatledger.operators import api_pages
@@ -29,7 +30,8 @@ def load_pulls(
     """Load all sound pulls, later ones winning, and return one outcome per pull and source."""
     preparation = partial(prepare_pulls, pages, lookback_days, loaded_at or utc_now())
     (outcomes,) = run_loads(warehouse, preparation)
-    warn_of(silent_sources(outcomes), "skipped {source}: no pages have landed")
+    silent = source_outcomes(outcomes).where(F.col("outcome") == "skipped")
+    warn_of(silent, "skipped {source}: no pages have landed")
     return outcomes
 
 
@@ -58,8 +60,16 @@ def prepare_pulls(
     return Load(facts, journal={INGEST_LOG: log.select(*INGEST_LOG.columns)}, outcomes=outcomes)
 
 
-def silent_sources(outcomes: DataFrame) -> DataFrame:
-    """The API sources that have no pull among the outcomes."""
+def source_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Per API: ``failed`` if any of its pulls did, ``skipped`` if it has none, else ``loaded``."""
     sources = [(connector.source,) for connector in CONNECTORS]
+    totals = outcomes.groupBy("source").agg(
+        F.count("*").alias("pulls"),
+        F.count_if(F.col("outcome") == "failed").alias("failed_pulls"),
+        F.sum("rows_loaded").alias("rows_loaded"),
+    )
+    failed = F.col("failed_pulls")
+    outcome = F.when(failed > 0, "failed").when(failed == 0, "loaded").otherwise("skipped")
+    counts = (or_zero(name).alias(name) for name in totals.columns[1:])
     known = local_table(outcomes.sparkSession, sources, "source string")
-    return known.join(outcomes.select("source").distinct(), "source", "left_anti")
+    return known.join(totals, "source", "left").select("source", outcome.alias("outcome"), *counts)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import in_months
+from seatledger.operators.activity import of_months
 from seatledger.operators.sketches import daily_user_sketches
-from seatledger.schemas import FACTS, Table
+from seatledger.schemas import Table
 from seatledger.sources.warehouse import Warehouse
 
 USER_SKETCHES = Table(
@@ -19,13 +21,16 @@ USER_SKETCHES = Table(
 )
 
 
-def store_user_sketches(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
+def store_user_sketches(
+    warehouse: Warehouse, facts: DataFrame, months: Collection[date] | None = None
+) -> None:
     """Sketch all facts or, after a load, only the months that it touched.
 
     A sketch cannot forget a user, so restated months are sketched anew rather than added to.
     """
-    sketches = daily_user_sketches(warehouse.read(FACTS, months))
-    if months is not None:
+    if months is None:
+        sketches = daily_user_sketches(facts)
+    else:
         kept = warehouse.read(USER_SKETCHES).where(~in_months(F.col("date"), months))
-        sketches = kept.unionByName(sketches)
+        sketches = kept.unionByName(daily_user_sketches(of_months(facts, months)))
     warehouse.replace(USER_SKETCHES, sketches)

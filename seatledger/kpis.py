@@ -74,10 +74,15 @@ class Kpis:
         return cls(snapshot.read, float(rate))
 
     @classmethod
-    def of_folder(
-        cls, spark: SparkSession, folder: str, hourly_rate: float = registry.DEFAULT_HOURLY_RATE
-    ) -> Kpis:
-        """The views over a folder of Parquet tables that has its configuration beside the data."""
+    def of_folder(cls, spark: SparkSession, folder: str) -> Kpis:
+        """The views over a warehouse's root, or over a folder of ``<name>.parquet`` tables.
+
+        The latter has its configuration tables beside the data, and the default hourly rate.
+        """
+        warehouse = Warehouse(spark, folder)
+        if warehouse.table_names():
+            return cls.of_warehouse(warehouse)
+        hourly_rate = registry.DEFAULT_HOURLY_RATE
 
         def read(table: Table) -> DataFrame:
             if table is TOOLS:

@@ -1,5 +1,7 @@
 """Named queries: functions of ``(spark, folder)`` over a folder of ``<table>.parquet`` inputs.
 
+An analysis that reads only stored tables also takes the root of a warehouse as its folder.
+
 A query never writes to its folder. One that runs a load does so as a trial, on a copy-on-write
 warehouse in scratch space, and returns what that warehouse then holds.
 

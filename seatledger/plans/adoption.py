@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.jobs.summaries import USER_SKETCHES, store_user_sketches
 from seatledger.kpis import Kpis
 from seatledger.operators import adoption, engagement, sketches
-from seatledger.plans.trial import trial_warehouse
-from seatledger.schemas import FACTS
+from seatledger.plans.trial import empty_warehouse
 from seatledger.sources.scratch import Scratch
-from seatledger.sources.tables import read_table
 
 
 def fact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +38,12 @@ def mau_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Exact active users of the last 1, 7 and 30 days, for every day and tool."""
-    return adoption.rolling_active_users(read_table(spark, folder, FACTS))
+    return adoption.rolling_active_users(Kpis.of_folder(spark, folder).facts)
 
 
 def tool_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many people use two tools in the same month, which points to duplicate licences."""
-    return adoption.tool_overlap(read_table(spark, folder, FACTS))
+    return adoption.tool_overlap(Kpis.of_folder(spark, folder).facts)
 
 
 def engagement_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +53,7 @@ def engagement_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def engagement_depth_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, sessions and actions per active user, by tool and week."""
-    return engagement.weekly_depth(read_table(spark, folder, FACTS))
+    return engagement.weekly_depth(Kpis.of_folder(spark, folder).facts)
 
 
 def department_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,11 +69,11 @@ def department_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active users per week, month and quarter, answered from stored daily sketches."""
-    warehouse = trial_warehouse(spark, folder, FACTS)
-    store_user_sketches(warehouse)
+    warehouse = empty_warehouse(spark)
+    store_user_sketches(warehouse, Kpis.of_folder(spark, folder).facts)
     return sketches.estimated_active_users(warehouse.read(USER_SKETCHES))
 
 
 def approx_message_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and upper percentiles of messages per user, by tool and month."""
-    return sketches.message_percentiles(read_table(spark, folder, FACTS))
+    return sketches.message_percentiles(Kpis.of_folder(spark, folder).facts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.jobs.api_pulls import load_pulls
+from seatledger.jobs.api_pulls import load_pulls, source_outcomes
 from seatledger.operators.api_pages import CODING_USAGE, CONVERSATION_LOG, ORG_METRICS
 from seatledger.plans.trial import trial_warehouse
 from seatledger.schemas import API_PAGES, FACTS, INGEST_LOG, USERS
@@ -30,3 +30,8 @@ def api_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of each pull in a trial load of all pages."""
     warehouse = trial_warehouse(spark, folder, FACTS, USERS, INGEST_LOG)
     return load_pulls(warehouse, read_table(spark, folder, API_PAGES))
+
+
+def payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The same trial load summed up per API, including those for which nothing has landed."""
+    return source_outcomes(api_payload_ingest(spark, folder))

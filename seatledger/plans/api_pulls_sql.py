@@ -88,3 +88,11 @@ API_PAYLOAD_INGEST = f"""
            min(date) AS min_date, max(date) AS max_date
     FROM pulls LEFT JOIN ({PULLED_FACTS}) USING (pull_id, source) GROUP BY pull_id, source, failed
 """
+
+PAYLOAD_INGEST = f"""
+    SELECT source, coalesce(min(pulls.outcome), 'skipped') AS outcome, count(pull_id) AS pulls,
+           count(*) FILTER (pulls.outcome = 'failed') AS failed_pulls,
+           coalesce(sum(rows_loaded), 0)::BIGINT AS rows_loaded
+    FROM (VALUES ('openai_api'), ('claude_code_api'), ('copilot_api')) apis (source)
+    LEFT JOIN ({API_PAYLOAD_INGEST}) pulls USING (source) GROUP BY source
+"""

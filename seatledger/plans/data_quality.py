@@ -6,22 +6,29 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.kpis import Kpis
 from seatledger.operators import audit
+from seatledger.operators.registry import measurement_catalog
 from seatledger.plans.defaults import LOADED_AT
-from seatledger.schemas import FACTS, INGEST_LOG
-from seatledger.sources.tables import read_table
+from seatledger.schemas import INGEST_LOG
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How recent each source's data and last load are."""
-    return audit.source_freshness(read_table(spark, folder, INGEST_LOG))
+    return Kpis.of_folder(spark, folder).freshness
 
 
 def stale_sources(spark: SparkSession, folder: str, as_of: datetime = LOADED_AT) -> DataFrame:
     """The sources that nobody has loaded for more than 35 days."""
-    return audit.stale_sources(read_table(spark, folder, INGEST_LOG), as_of)
+    return audit.stale_sources(Kpis.of_folder(spark, folder).table(INGEST_LOG), as_of)
 
 
 def source_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where several sources report the same usage, and how much they disagree."""
-    return audit.source_overlaps(read_table(spark, folder, FACTS))
+    return audit.source_overlaps(Kpis.of_folder(spark, folder).facts)
+
+
+def tool_measurement_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """How each tool is measured, and whether any source really delivers its usage."""
+    kpis = Kpis.of_folder(spark, folder)
+    return audit.with_observed_sources(measurement_catalog(kpis.tools), kpis.facts)

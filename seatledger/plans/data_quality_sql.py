@@ -1,6 +1,6 @@
 """The results of ``data_quality`` in DuckDB SQL."""
 
-from seatledger.plans.common_sql import MONTH
+from seatledger.plans.common_sql import MONTH, TOOLS
 
 SOURCE_FRESHNESS = """
     SELECT source, max(max_date) AS latest_data_date, max(ingested_at) AS last_ingested_at,
@@ -23,3 +23,9 @@ SOURCE_OVERLAP_AUDIT = f"""
           FROM fact_usage_daily GROUP BY ALL)
     GROUP BY ALL HAVING shared_facts > 0
 """
+
+TOOL_MEASUREMENT_CATALOG = f"""
+    SELECT tool_id, display_name, vendor, data_quality, licensed_seats,
+           count(DISTINCT source) AS sources, max(date) AS latest_data_date
+    FROM ({TOOLS}) LEFT JOIN fact_usage_daily USING (tool_id) GROUP BY ALL
+"""

@@ -4,31 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.kpis import Kpis
 from seatledger.models.calibration import fit_minutes_per_day
 from seatledger.models.churn import backtest_churn
 from seatledger.models.segments import segment_users
 from seatledger.models.themes import assign_themes, theme_summary
-from seatledger.schemas import FACTS, RESPONSES
+from seatledger.schemas import RESPONSES
 from seatledger.sources.scratch import Scratch
-from seatledger.sources.tables import read_table
 
 
 def fit_multipliers_from_survey(spark: SparkSession, folder: str) -> DataFrame:
     """Each tool's minutes saved per day of use, fitted to what respondents report."""
-    responses = read_table(spark, folder, RESPONSES)
-    return fit_minutes_per_day(responses, read_table(spark, folder, FACTS))
+    kpis = Kpis.of_folder(spark, folder)
+    return fit_minutes_per_day(kpis.table(RESPONSES), kpis.facts)
 
 
 def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's risk of leaving a tool, beside what happened in the held-out latest month."""
-    return backtest_churn(read_table(spark, folder, FACTS), Scratch(spark))
+    return backtest_churn(Kpis.of_folder(spark, folder).facts, Scratch(spark))
 
 
 def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
     """People grouped by the tools they use, to target training and licence bundles."""
-    return segment_users(read_table(spark, folder, FACTS), Scratch(spark))
+    return segment_users(Kpis.of_folder(spark, folder).facts, Scratch(spark))
 
 
 def survey_task_themes(spark: SparkSession, folder: str) -> DataFrame:
     """The kinds of task that respondents say are helped most, with the time saved on each."""
-    return theme_summary(assign_themes(read_table(spark, folder, RESPONSES), Scratch(spark)))
+    responses = Kpis.of_folder(spark, folder).table(RESPONSES)
+    return theme_summary(assign_themes(responses, Scratch(spark)))

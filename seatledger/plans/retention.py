@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.kpis import Kpis
 from seatledger.operators import retention
 from seatledger.operators.identities import follow_renames
-from seatledger.schemas import FACTS, USER_MAPPING
+from seatledger.schemas import USER_MAPPING
 from seatledger.sources.scratch import Scratch
-from seatledger.sources.tables import read_table
 
 
 def retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,20 +18,20 @@ def retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_churn_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Each tool's monthly change in users, as new, retained, returned and churned people."""
-    return retention.churn_flows(read_table(spark, folder, FACTS))
+    return retention.churn_flows(Kpis.of_folder(spark, folder).facts)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's first-time users of a tool, followed through all later months."""
-    return retention.cohort_retention(read_table(spark, folder, FACTS))
+    return retention.cohort_retention(Kpis.of_folder(spark, folder).facts)
 
 
 def identity_chain_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The present address behind every former one, over any number of renames."""
-    return follow_renames(read_table(spark, folder, USER_MAPPING), Scratch(spark))
+    return follow_renames(Kpis.of_folder(spark, folder).table(USER_MAPPING), Scratch(spark))
 
 
 def retention_across_renames(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention by person, so that a change of address does not count as churn."""
     renames = identity_chain_resolution(spark, folder)
-    return retention.retention_by_person(read_table(spark, folder, FACTS), renames)
+    return retention.retention_by_person(Kpis.of_folder(spark, folder).facts, renames)

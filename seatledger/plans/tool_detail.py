@@ -10,7 +10,7 @@ from seatledger.kpis import Kpis
 from seatledger.operators import seats, tool_usage
 from seatledger.operators.members import enabled_members
 from seatledger.plans.defaults import CHAT_WORKSPACE, PERIOD_END
-from seatledger.schemas import FACTS, MEMBER_EXPORT
+from seatledger.schemas import MEMBER_EXPORT
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import read_table
 
@@ -19,13 +19,13 @@ def monthly_message_total(
     spark: SparkSession, folder: str, tool_id: str = CHAT_WORKSPACE
 ) -> DataFrame:
     """A tool's messages per month."""
-    facts = read_table(spark, folder, FACTS)
+    facts = Kpis.of_folder(spark, folder).facts
     return tool_usage.monthly_total(facts, tool_id, "messages", "messages")
 
 
 def credits_monthly(spark: SparkSession, folder: str, tool_id: str = CHAT_WORKSPACE) -> DataFrame:
     """The credits that a tool consumes per month."""
-    facts = read_table(spark, folder, FACTS)
+    facts = Kpis.of_folder(spark, folder).facts
     return tool_usage.monthly_total(facts, tool_id, "credits_used", "credits")
 
 
@@ -33,12 +33,12 @@ def messages_by_category(
     spark: SparkSession, folder: str, tool_id: str = CHAT_WORKSPACE
 ) -> DataFrame:
     """A tool's messages per month and category."""
-    return tool_usage.messages_by_category(read_table(spark, folder, FACTS), tool_id)
+    return tool_usage.messages_by_category(Kpis.of_folder(spark, folder).facts, tool_id)
 
 
 def power_users(spark: SparkSession, folder: str, tool_id: str = CHAT_WORKSPACE) -> DataFrame:
     """A tool's messages and its number of heavy users, per month."""
-    return tool_usage.power_users(read_table(spark, folder, FACTS), tool_id)
+    return tool_usage.power_users(Kpis.of_folder(spark, folder).facts, tool_id)
 
 
 def top_users(spark: SparkSession, folder: str, tool_id: str = CHAT_WORKSPACE) -> DataFrame:
@@ -51,13 +51,13 @@ def model_family_usage(
     spark: SparkSession, folder: str, tool_id: str = CHAT_WORKSPACE
 ) -> DataFrame:
     """A tool's all-time messages per model family, ranked."""
-    facts = read_table(spark, folder, FACTS)
+    facts = Kpis.of_folder(spark, folder).facts
     return tool_usage.breakdown_ranking(facts, tool_id, "model_messages", "model", Scratch(spark))
 
 
 def feature_usage(spark: SparkSession, folder: str, tool_id: str = CHAT_WORKSPACE) -> DataFrame:
     """The all-time use of a tool's built-in features and connectors, ranked."""
-    facts = read_table(spark, folder, FACTS)
+    facts = Kpis.of_folder(spark, folder).facts
     return tool_usage.breakdown_ranking(facts, tool_id, "tool_usage", "feature", Scratch(spark))
 
 

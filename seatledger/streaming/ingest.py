@@ -19,7 +19,7 @@ from seatledger.sources.files import FileInfo
 from seatledger.sources.routes import CSV_SUFFIX
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
-from seatledger.streaming.micro_batches import start
+from seatledger.streaming.micro_batches import FILES_OF_ANY_AGE, start
 
 # The pulls that a stream has dealt with. A page that lands again later, without the rest of its
 # pull, must not pass for a whole pull.
@@ -48,7 +48,7 @@ def watch_drop_folder(
     listing = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_COLUMNS)
-        .load(folder, pathGlobFilter=f"*{CSV_SUFFIX}")
+        .load(folder, pathGlobFilter=f"*{CSV_SUFFIX}", **FILES_OF_ANY_AGE)
         .select("path", "length", F.unix_millis("modificationTime"))
         .toDF(*FileInfo._fields)
     )

@@ -9,12 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.schemas import Table
 
+# By default Spark ignores a file that is a week older than the newest one it has seen, as a copy
+# that kept its modification time easily is.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_landed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl)
+    reader = spark.readStream.schema(table.ddl).options(**FILES_OF_ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

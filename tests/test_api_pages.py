@@ -2,7 +2,7 @@
 
 from datetime import timedelta, timezone
 
-from seatledger.jobs.api_pulls import load_pulls, silent_sources
+from seatledger.jobs.api_pulls import load_pulls, source_outcomes
 from seatledger.operators.api_pages import CODING_USAGE, CONVERSATION_LOG, ORG_METRICS, failed_pulls
 from seatledger.schemas import FACTS, INGEST_LOG, USERS
 from tests.builders import ANA, BO, CY, PULLED_AT, on, page, pages, rows
@@ -127,5 +127,9 @@ def test_a_failed_pull_blocks_no_other_and_later_pulls_win(spark, warehouse, cap
     assert rows(warehouse.read(FACTS), "metric", "value") == [("active", 1), ("sessions", 4)]
     assert rows(warehouse.read(USERS), "user_id", "department") == [(ANA, "(unmapped)")]
     assert rows(warehouse.read(INGEST_LOG), "file_or_run") == [(label,), (label,)]
-    assert rows(silent_sources(outcomes)) == [("copilot_api",)]
+    assert rows(source_outcomes(outcomes)) == [
+        ("claude_code_api", "failed", 3, 1, 4),
+        ("copilot_api", "skipped", 0, 0, 0),
+        ("openai_api", "loaded", 1, 0, 0),
+    ]
     assert "pull 3 of claude_code_api failed" in caplog.text

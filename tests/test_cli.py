@@ -60,6 +60,9 @@ def test_from_raw_input_to_report_sql_and_export(spark, run, warehouse, tmp_path
     assert "|Chat|2.0 " in run("report", "--month", "2026-04")[1]
     question = "SELECT value_expected_usd FROM kpi_roi_monthly WHERE month = ?"
     assert "425.0" in run("sql", question, "2026-04-01")[1]
+    assert "churned_users" in run("query", "retention.user_churn_flows")[1]
+    run("query", "value.quarterly_summary", "--out", tmp_path / "quarters")
+    assert rows(spark.read.parquet(str(tmp_path / "quarters")), "active_users") == [(2,)]
     assert run("export", "--out", tmp_path / "out")[0] == 0
     assert len(list((tmp_path / "out").glob("*/*.csv"))) == 9
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seatledger.functions import csv_text
 from seatledger.jobs.drop_folder import scan_folder
 from seatledger.sources.csv_files import list_csv_files, read_lines
+from seatledger.sources.scratch import Scratch
 from tests.builders import ANA, BO, rows, write_files
 
 
@@ -35,9 +36,18 @@ def test_awkward_names_survive_and_hidden_files_show_as_empty(spark, tmp_path, s
 
 @pytest.mark.parametrize("block_bytes", [23, 200, 1 << 20])
 def test_records_are_whole_wherever_the_blocks_are_cut(
-    spark, tmp_path, scratch, configure, block_bytes
+    spark, tmp_path, scratch, configure, monkeypatch, block_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    def store(frame):
+        """Cut the CSV text into tiny blocks, but not the Parquet tables made from it."""
+        reads_text = frame.inputFiles()[0].endswith(".csv")
+        configure({"spark.sql.files.maxPartitionBytes": block_bytes if reads_text else "128m"})
+        stored = Scratch.store(scratch, frame)
+        if reads_text:
+            assert stored.select("chunk").distinct().count() >= 1000 // block_bytes
+        return stored
+
+    monkeypatch.setattr(scratch, "store", store)
     chance = random.Random(block_bytes)
     texts = {
         "noise.csv": "".join(chance.choices('aaa,,""\n', k=1500)) + 'a"a\n',

@@ -26,6 +26,15 @@ def export(spark, *records):
     return table(spark, MEMBER_EXPORT, numbered)
 
 
+def test_a_period_is_split_at_month_ends_unless_it_is_inverted(spark):
+    periods = export(spark, member("2026-01-15", "2026-03-10"), member("2026-03-10", "2026-01-15"))
+    assert rows(members.period_months(periods), "month", "overlap_days") == [
+        (on("01-01"), 17),
+        (on("02-01"), 28),
+        (on("03-01"), 10),
+    ]
+
+
 def test_a_period_is_long_from_its_forty_first_day_after_the_start(spark):
     both = export(
         spark,

@@ -49,10 +49,9 @@ def test_sketches_stay_small_and_accurate_for_many_users(spark):
 
 
 def test_sketching_a_restated_month_forgets_its_former_users(spark, warehouse):
-    warehouse.upsert(FACTS, facts(spark, fact("04-01", ANA), fact("05-01", BO)))
-    store_user_sketches(warehouse)
-    warehouse.upsert(FACTS, facts(spark, fact("05-01", BO, value=0)))
-    store_user_sketches(warehouse, [on("05-01")])
+    store_user_sketches(warehouse, facts(spark, fact("04-01", ANA), fact("05-01", BO)))
+    restated = facts(spark, fact("04-01", ANA), fact("05-01", BO, value=0))
+    store_user_sketches(warehouse, restated, [on("05-01")])
     assert rows(warehouse.read(USER_SKETCHES), "date") == [(on("04-01"),)]
 
 

@@ -1,5 +1,7 @@
 """Every stream is stopped and resumed between deliveries, and replays its last micro-batch."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -55,6 +57,14 @@ def test_files_are_loaded_as_they_arrive_and_logged_once(warehouse, tmp_path, ca
     assert "skipped notes.csv" in caplog.text
 
 
+def test_a_file_that_kept_an_old_modification_time_is_still_loaded(warehouse, tmp_path):
+    for day, modified in ((1, time.time()), (2, 86_400)):
+        folder = write_files(tmp_path / "drop", {f"rovo{day}.csv": ["day,users", f"5/{day}/26,1"]})
+        os.utime(f"{folder}/rovo{day}.csv", (modified, modified))
+        ingest.watch_drop_folder(warehouse, folder, str(tmp_path / "progress")).awaitTermination()
+    assert rows(warehouse.read(FACTS), "date") == [(on("05-01"),), (on("05-02"),)]
+
+
 def test_a_glob_character_in_one_name_loads_no_file_twice(warehouse, tmp_path):
     files = {
         "rovo [1].csv": ["date,actions", "2026-05-04,1"],
