@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from seatledger import __version__
 from seatledger.jobs.api_pulls import source_outcomes
 from seatledger.jobs.export import export_kpis
-from seatledger.jobs.fact_batches import load_batches
+from seatledger.jobs.fact_batches import load_batches, preview_batches
 from seatledger.jobs.ingest import ingest
 from seatledger.jobs.initialize import initialize
 from seatledger.jobs.rebuild import rebuild_if_changed
@@ -22,11 +22,13 @@ from seatledger.jobs.running import logger
 from seatledger.kpis import Kpis
 from seatledger.operators.api_pages import LOOKBACK_DAYS
 from seatledger.operators.registry import measurement_catalog
-from seatledger.schemas import API_PAGES, FACT_BATCHES
+from seatledger.schemas import API_PAGES, FACT_BATCHES, FACTS
 from seatledger.session import build_session
 from seatledger.sources.configuration import ConfigurationError, read_configuration
+from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
-from seatledger.streaming.ingest import watch_drop_folder
+from seatledger.streaming.ingest import stream_batches, stream_pulls, watch_drop_folder
+from seatledger.streaming.micro_batches import read_landed
 
 INPUT_REFUSED = 1
 BAD_CONFIGURATION = 2
@@ -69,12 +71,23 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _upsert(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge batches of shaped facts into the fact table."""
-    load_batches(warehouse, warehouse.spark.read.schema(FACT_BATCHES.ddl).parquet(args.batches))
+    batches = warehouse.spark.read.schema(FACT_BATCHES.ddl).parquet(args.batches)
+    if args.preview:
+        impact = preview_batches(warehouse.read(FACTS), batches, Scratch(warehouse.spark))
+        _show(args, "What the load would change", impact.orderBy("month", "tool_id", "metric"))
+    else:
+        load_batches(warehouse, batches)
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load the drop folder's files as they arrive."""
-    watch_drop_folder(warehouse, args.drop_dir, args.progress_dir, args.every).awaitTermination()
+    """Load CSV files, API pages or fact batches as they arrive in a folder."""
+    if args.drop_dir:
+        job, arrivals = watch_drop_folder, args.drop_dir
+    elif args.api_pages:
+        job, arrivals = stream_pulls, read_landed(warehouse.spark, args.api_pages, API_PAGES)
+    else:
+        job, arrivals = stream_batches, read_landed(warehouse.spark, args.batches, FACT_BATCHES)
+    job(warehouse, arrivals, args.progress_dir, args.every).awaitTermination()
 
 
 def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -137,18 +150,18 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(metavar="command", required=True)
 
-    def command(run: Callable, configured: bool = False) -> Callable:
+    def command(run: Callable, configured: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument("--warehouse", required=True, help="folder of the stored tables")
         options.add_argument("--rows", type=int, default=200, help="rows to print of each table")
         if configured:
             options.add_argument("--config", required=True, help="folder of the configuration")
-        return options.add_argument
+        return options
 
     command(_init, configured=True)
 
-    option = command(_ingest, configured=True)
+    option = command(_ingest, configured=True).add_argument
     option("--drop-dir", required=True, help="folder of the CSV files")
     option("--archive-dir", help="where loaded files go (default: archive/ in the drop folder)")
     option("--no-archive", action="store_true", help="do not move loaded files")
@@ -156,29 +169,33 @@ def _parser() -> argparse.ArgumentParser:
     option("--skip-apis", action="store_true", help="ignore --api-pages in this run")
     option("--days", type=int, default=LOOKBACK_DAYS, help="days of each pull to load")
 
-    option = command(_upsert)
+    option = command(_upsert).add_argument
     option("--batches", required=True, help="Parquet table of fact batches")
+    option("--preview", action="store_true", help="only show what would change")
 
-    option = command(_watch)
-    option("--drop-dir", required=True, help="folder of the CSV files")
-    option("--progress-dir", required=True, help="where the stream saves its progress")
-    option("--every", help='keep running, at an interval such as "5 minutes"')
+    watch = command(_watch)
+    watch.add_argument("--progress-dir", required=True, help="where the stream saves its progress")
+    watch.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    option = watch.add_mutually_exclusive_group(required=True).add_argument
+    option("--drop-dir", help="folder in which CSV files arrive")
+    option("--api-pages", help="folder in which Parquet files of API pages land")
+    option("--batches", help="folder in which Parquet files of fact batches land")
 
-    option = command(_rebuild, configured=True)
+    option = command(_rebuild, configured=True).add_argument
     option("--source-dir", required=True, help="folder of all CSV files")
     option("--fallback-dir", help="sample files to use while the source folder has none")
 
-    option = command(_report)
+    option = command(_report).add_argument
     option("--month", type=_month, help="as yyyy-MM (default: the latest with any usage)")
 
-    option = command(_export)
+    option = command(_export).add_argument
     option("--out", required=True, help="folder for the CSV tables")
 
-    option = command(_sql)
+    option = command(_sql).add_argument
     option("statement")
     option("parameters", nargs="*", help="values for the statement's ? markers")
 
-    option = command(_query)
+    option = command(_query).add_argument
     option("query", type=_named_query, help="its name in seatledger.plans, as value.payback_period")
     option("--out", help="a new folder to write the result to as Parquet, instead of printing it")
     return parser

@@ -23,7 +23,7 @@ def fit_minutes_per_day(responses: DataFrame, facts: DataFrame) -> DataFrame:
     """Non-negative least squares of reported monthly minutes on that month's days with each tool.
 
     Every response with a time band is an observation, also one from somebody who used nothing.
-    One aggregate reduces them to the normal equations, whose size depends on the tools alone.
+    Spark reduces them to the normal equations, one per tool, and only those are collected.
     """
     spark, respondent = facts.sparkSession, ["month", "user_id"]
     observations = responses.select(
@@ -42,25 +42,22 @@ def fit_minutes_per_day(responses: DataFrame, facts: DataFrame) -> DataFrame:
         tools = tool_ids(tool_days)
         if not tools:
             return local_table(spark, [], _RESULT)
-        days = [F.col("days")[place] for place in range(len(tools))]
-        minutes = F.col("minutes")
-        sums = (
-            observations.join(day_vectors(tool_days, respondent, tools), respondent, "left")
-            .agg(
-                F.array(*(F.array(*(F.sum(a * b) for b in days)) for a in days)).alias("gram"),
-                F.array(*(F.sum(a * minutes) for a in days)).alias("moments"),
-                F.array(*(F.count_if(a > 0) for a in days)).alias("users"),
-                F.sum(minutes * minutes).alias("squares"),
-                F.count("*").alias("size"),
-            )
-            .first()
+        own, minutes = F.col("own_days"), F.col("minutes")
+        products = (F.sum(own * F.col("days")[place]) for place in range(len(tools)))
+        equations = (
+            observations.join(day_vectors(tool_days, respondent, tools), respondent)
+            .select("days", minutes, F.posexplode("days").alias("place", "own_days"))
+            .where(own > 0)
+            .groupBy("place")
+            .agg(F.array(*products), F.sum(own * minutes), F.count("*"))
         )
+        _, gram, moments, counts = map(np.array, zip(*sorted(equations.collect()), strict=True))
 
-    gram, moments = np.array(sums["gram"], dtype=float), np.array(sums["moments"])
     weights = non_negative_least_squares(gram, moments)
-    squared_error = sums["squares"] - 2 * weights @ moments + weights @ gram @ weights
-    rmse = math.sqrt(max(squared_error, 0.0) / sums["size"])
-    rows = zip(tools, sums["users"], weights.tolist(), [rmse] * len(tools), strict=True)
+    squares, size = observations.agg(F.sum(minutes * minutes), F.count("*")).first()
+    squared_error = squares - 2 * weights @ moments + weights @ gram @ weights
+    rmse = math.sqrt(max(squared_error, 0.0) / size)
+    rows = zip(tools, counts.tolist(), weights.tolist(), [rmse] * len(tools), strict=True)
     return local_table(spark, rows, _RESULT)
 
 

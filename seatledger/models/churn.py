@@ -5,8 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +16,11 @@ from seatledger.sources.scratch import Scratch
 
 _MONTH_SIGNALS = ("days", "volume", "quiet_days")
 _HISTORY_SIGNALS = ("usual_days", "usual_volume", "previous_days", "recent_months", "is_new")
-_TOOL_BUCKETS = 256
 _REGULARIZATION = 1e-3
 
-# Sums over tasks are added in arrival order. Risks are shown to fewer digits than that can move.
-_RISK_DIGITS = 6
+# Sums over tasks are added in arrival order, which moves their last digits. Learned figures are cut
+# to this many, so that every run gives the same risks.
+_DIGITS = 4
 
 
 def backtest_churn(facts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -72,27 +71,35 @@ def churn_risks(signals: DataFrame, month: date, scratch: Scratch) -> DataFrame:
     """
     # Tools report at different grains, so a month's signals are taken relative to the user's peers.
     peers = signals.groupBy("month", "tool_id").agg(
-        *(F.avg(name).alias(f"peer_{name}") for name in _MONTH_SIGNALS),
+        *(F.round(F.avg(name), _DIGITS).alias(f"peer_{name}") for name in _MONTH_SIGNALS),
         F.bool_and("churned").alias("all_left"),
     )
-    relative = signals.join(scratch.store(peers), ["month", "tool_id"]).withColumns(
-        {name: F.col(name) - F.col(f"peer_{name}") for name in _MONTH_SIGNALS}
-    )
-    hashed = FeatureHasher(numFeatures=_TOOL_BUCKETS, inputCols=["tool_id"], outputCol="tool")
-    inputs = [*_MONTH_SIGNALS, *_HISTORY_SIGNALS, "tool"]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features")
-    rows = assembled.transform(hashed.transform(relative))
+    rows = signals.join(scratch.store(peers), ["month", "tool_id"])
 
     # A tool that loses everyone at once has a gap in its data, which teaches nothing about churn.
     examples = rows.where((F.col("month") < month) & ~F.col("all_left"))
+    risk = _learn_risk(examples).alias("risk")
     scored = rows.where(F.col("month") == month)
-
-    total, churned = examples.agg(F.count("*"), F.count_if("churned")).first()
-    if 0 < churned < total:
-        labelled = examples.select("features", F.col("churned").cast("int").alias("label"))
-        model = LogisticRegression(regParam=_REGULARIZATION).fit(labelled)
-        scored, risk = model.transform(scored), vector_to_array("probability")[1]
-    else:
-        risk = F.lit((churned + 1) / (total + 2))
-    risk = F.round(risk, _RISK_DIGITS).alias("risk")
     return scored.select("month", "tool_id", "user_id", risk, "churned")
+
+
+def _learn_risk(examples: DataFrame) -> Column:
+    tools, total, churned = examples.agg(
+        F.sort_array(F.collect_set("tool_id")), F.count("*"), F.count_if("churned")
+    ).first()
+    if not 0 < churned < total:
+        return F.lit((churned + 1) / (total + 2))
+
+    features = [
+        *(F.col(name) - F.col(f"peer_{name}") for name in _MONTH_SIGNALS),
+        *(F.col(name).cast("double") for name in _HISTORY_SIGNALS),
+        *((F.col("tool_id") == tool).cast("double") for tool in tools),
+    ]
+    labelled = examples.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("churned").cast("int").alias("label"),
+    )
+    model = LogisticRegression(regParam=_REGULARIZATION).fit(labelled)
+    weights = model.coefficients.toArray().round(_DIGITS).tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DIGITS)))))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.models.profiles import day_vectors, tool_ids
-from seatledger.operators.activity import active_dates, personal_use
+from seatledger.operators.activity import active_dates
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table
 
@@ -25,14 +25,15 @@ def segment_users(
     A profile has the logarithm of one plus the days of use for each tool, so that using a tool at
     all matters more than the difference between much and very much.
     """
-    tools = tool_ids(personal_use(facts))
+    per_tool = active_dates(facts).groupBy("user_id", "tool_id")
+    tool_days = scratch.store(per_tool.agg(F.count("*").alias("days")))
+    tools = tool_ids(tool_days)
     if not tools:
         return local_table(facts.sparkSession, [], _RESULT)
-    tool_days = active_dates(facts).withColumn("days", F.lit(1))
     users = scratch.store(day_vectors(tool_days, ["user_id"], tools))
     users = users.withColumn("profile", F.transform("days", lambda days: F.log1p(days)))
-
     users = users.withColumn("features", array_to_vector(F.col("profile")))
+
     learner = KMeans(k=segments, seed=seed, predictionCol="segment")
     users = learner.fit(users).transform(users)
     means = _mean_profiles(users, len(tools))

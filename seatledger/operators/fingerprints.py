@@ -16,6 +16,8 @@ from seatledger.sources.routes import CSV_SUFFIX
 # Each row is hashed with this many different seeds, for 64 bits apiece.
 _HASHES_PER_ROW = 3
 
+_LINES_PER_PIECE = 256
+
 
 def csv_lines(lines: DataFrame) -> DataFrame:
     """The lines of the files that count as input; half-downloaded ones and the like do not."""
@@ -43,27 +45,39 @@ def fingerprint(tables: Mapping[str, DataFrame]) -> str:
     return hashlib.sha256(summary.encode()).hexdigest()
 
 
+def file_contents(lines: DataFrame) -> DataFrame:
+    """Each file's bytes as consecutive pieces of ``content``, in order and in one partition.
+
+    All tasks share the joining of lines into pieces, which leaves little for the file's own task.
+    """
+    ordered_lines = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    text = F.concat(F.array_join(ordered_lines, "\n"), F.lit("\n"))
+    return (
+        lines.groupBy("file_name", F.floor(F.col("line_no") / _LINES_PER_PIECE).alias("piece"))
+        .agg(text.cast("binary").alias("content"))
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "piece")
+        .select("file_name", "content")
+    )
+
+
 def file_digests(lines: DataFrame) -> DataFrame:
     """Each file's size and SHA-256 digest, as ``sha256sum`` would print it for the real file.
 
-    SHA-256 is sequential by definition, so each file's lines stream through one task, in constant
+    SHA-256 is sequential by definition, so each file's bytes stream through one task, in constant
     memory. Change detection does not need this; ``fingerprint`` has no such bottleneck.
     """
 
-    def digest_sorted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for file_name, file_rows in groupby(rows, key=lambda row: row[0]):
+        for file_name, pieces in groupby(rows, key=lambda row: row[0]):
             digest, size = hashlib.sha256(), 0
-            for _, content in file_rows:
+            for _, content in pieces:
                 digest.update(content)
                 size += len(content)
             yield pa.record_batch(
                 {"file_name": [file_name], "size_bytes": [size], "sha256": [digest.hexdigest()]}
             )
 
-    return (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.concat("line", F.lit("\n")).cast("binary").alias("content"))
-        .mapInArrow(digest_sorted_lines, "file_name string, size_bytes bigint, sha256 string")
-    )
+    columns = "file_name string, size_bytes bigint, sha256 string"
+    return file_contents(lines).mapInArrow(digest_files, columns)

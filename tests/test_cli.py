@@ -75,6 +75,21 @@ def test_archiving_and_apis_can_be_left_out(spark, run, tmp_path):
     assert names_in(drop) == ["roster.csv"]
 
 
+def test_a_preview_stores_nothing_and_watching_does(spark, run, warehouse, tmp_path):
+    landed = tmp_path / "batches"
+    batches(spark, batch_row(1, 1, "05-04", BO, "60")).write.parquet(str(landed))
+    assert "60.0" in run("upsert", "--batches", landed, "--preview")[1]
+    assert warehouse.table_names() == []
+    assert run("watch", "--batches", landed, "--progress-dir", tmp_path / "progress")[0] == 0
+    assert rows(warehouse.read(FACTS), "value") == [(60,)]
+
+
+def test_rebuild_says_what_it_did(spark, run, tmp_path):
+    config = write_configuration(spark, tmp_path / "config", tool())
+    options = ("--config", config, "--source-dir", tmp_path / "no files yet")
+    assert [run("rebuild", *options) for _ in range(2)] == [(0, "public\n"), (0, "existing\n")]
+
+
 def test_a_bad_configuration_has_its_own_status(spark, run, tmp_path):
     config = write_configuration(spark, tmp_path / "config", tool(data_quality="guess"))
     assert run("init", "--config", config)[0] == 2
