@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from seatledger import __version__
 from seatledger.jobs.api_pulls import source_outcomes
+from seatledger.jobs.compact import compact_facts
 from seatledger.jobs.export import export_kpis
 from seatledger.jobs.fact_batches import load_batches, preview_batches
 from seatledger.jobs.ingest import ingest
@@ -96,6 +97,11 @@ def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(rebuild_if_changed(warehouse, configuration, args.source_dir, args.fallback_dir))
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite months of facts sorted by tool and user."""
+    compact_facts(warehouse, args.months or None)
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show one month's adoption and return."""
     report = MonthlyReport(Kpis.of_warehouse(warehouse), args.month)
@@ -185,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--source-dir", required=True, help="folder of all CSV files")
     option("--fallback-dir", help="sample files to use while the source folder has none")
 
+    option = command(_compact).add_argument
+    option("months", type=_month, nargs="*", help="as yyyy-MM (default: all)")
+
     option = command(_report).add_argument
     option("--month", type=_month, help="as yyyy-MM (default: the latest with any usage)")
 

@@ -1,0 +1,22 @@
+"""Put stored facts into the order in which the KPIs read them best.
+
+Loads add facts day by day, which scatters each user's month over many files. Sorted by tool and
+user, the same rows compress better, a filter on the tool skips whole files, and each task can
+reduce a user's month to one row before the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import date
+
+from seatledger.schemas import FACTS
+from seatledger.sources.warehouse import Warehouse
+
+# The last columns let the range partitioning cut even the busiest account into several files.
+_ORDER = ("month", "tool_id", "user_id", "metric", "date")
+
+
+def compact_facts(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
+    """Rewrite some months, by default all, sorted and in evenly sized files. No row changes."""
+    warehouse.replace_months(FACTS, warehouse.read(FACTS, months).orderBy(*_ORDER))

@@ -127,6 +127,11 @@ class Warehouse:
         with self.transaction() as view:
             view._draft[table.name] = self._write(table, rows)
 
+    def replace_months(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of the months that they touch; other months stay."""
+        with self.transaction() as view:
+            view._contents(table).months.update(self._write(table, rows).months)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that is not monthly."""
         if table.monthly_by:
@@ -235,7 +240,7 @@ class Warehouse:
                 merged = stored.join(slices, slices.columns, "left_anti").unionByName(
                     upsert(covered, rows, table.key, newer_by, may_broadcast=False)
                 )
-            self._contents(table).months.update(self._write(table, merged).months)
+            self.replace_months(table, merged)
 
     def _write(self, table: Table, rows: DataFrame) -> _Contents:
         """Write rows into a folder of their own, which no other writer can disturb."""

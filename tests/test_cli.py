@@ -50,6 +50,7 @@ def test_from_raw_input_to_report_sql_and_export(spark, run, warehouse, tmp_path
     assert "copilot_api:last7d" in printed
     assert (names_in(drop), len(names_in(f"{drop}/archive"))) == (["junk.csv"], 1)
     assert run("upsert", "--batches", tmp_path / "batches")[0] == 0
+    assert run("compact", "2026-04", "2026-05")[0] == 0
     assert rows(warehouse.read(FACTS), "source", "value") == [
         ("chatgpt_export", 12),
         ("copilot_api", 3),

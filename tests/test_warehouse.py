@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from seatledger.jobs.compact import compact_facts
 from seatledger.schemas import FACTS, SETTINGS, USERS
 from seatledger.sources import warehouse as storage
 from seatledger.sources.files import Files
@@ -72,6 +73,21 @@ def test_a_newer_stored_row_survives_an_ordered_upsert(spark, warehouse):
     assert values(warehouse) == [(on("05-01"), ANA, 5), (on("05-01"), BO, 9)]
 
 
+@pytest.mark.parametrize("open_files", [0, 16])
+def test_compaction_orders_a_month_and_changes_no_row(spark, warehouse, configure, open_files):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": open_files})
+    usage = [fact(day, user) for day in ("04-30", "05-01", "05-02") for user in (BO, ANA)]
+    warehouse.upsert(FACTS, facts(spark, *usage).repartition(4))
+    before, april = warehouse.read(FACTS), warehouse.read(FACTS, [on("04-01")]).inputFiles()
+
+    compact_facts(warehouse, [on("05-01")])
+    assert rows(warehouse.read(FACTS)) == rows(before)
+    assert warehouse.read(FACTS, [on("04-01")]).inputFiles() == april
+    may = warehouse.read(FACTS, [on("05-01")])
+    assert len(may.inputFiles()) == 1
+    assert [row.user_id for row in may.collect()] == [ANA, ANA, BO, BO]
+
+
 def test_a_transaction_is_invisible_until_it_ends_and_void_if_a_write_fails(spark, warehouse):
     write_setting(warehouse, "colour", "red")
     failing = facts(spark, fact("05-01", ANA)).withColumn("value", F.raise_error("lost"))
