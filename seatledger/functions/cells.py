@@ -84,6 +84,7 @@ def identity(email: Column) -> Column:
 
 def number(cell: Column) -> Column:
     """The cell as a finite double. ``1,204``, ``$90``, ``3d`` and ``NaN`` are not numbers."""
+    # A huge exponent casts to infinity. In an array it can be dropped without casting twice.
     parsed = F.array(trimmed(cell).try_cast("double"))
     finite = F.get(F.array_remove(F.array_remove(parsed, math.inf), -math.inf), 0)
     return F.when(cell.rlike(rf"\A{_PADDING}{_NUMBER}{_PADDING}\z"), finite)
