@@ -136,3 +136,19 @@ def test_seats_turn_idle_as_the_stream_moves_on(warehouse, feed):
         (BO, on("01-15"), on("04-02"), False),
         (CY, None, None, True),
     ]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    landing = write_files(tmp_path / "landing", {})
+    arrivals = read_landed(spark, landing, FACT_BATCHES)
+    query = ingest.stream_batches(warehouse, arrivals, str(tmp_path / "progress"), "1 second")
+    try:
+        for load in (1, 2):
+            delivery = table(spark, FACT_BATCHES, [batch_row(load, 1, "05-04", ANA, str(load))])
+            delivery.write.mode("append").parquet(landing)
+            deadline = time.monotonic() + 120
+            while rows(warehouse.read(FACTS), "value") != [(load,)]:
+                assert not query.awaitTermination(1)
+                assert time.monotonic() < deadline
+    finally:
+        query.stop()
