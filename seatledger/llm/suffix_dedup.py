@@ -69,7 +69,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     search = _SuffixSearch(min_bytes, _hot_anchors(docs, _SuffixSearch(min_bytes)))
     found = find_repeats(docs, search, text_bytes(docs) * search.expansion)
     marked = with_bounds(docs, Workspace(docs.sparkSession).store(found), "left")
-    return map_batches(marked, _cut, f"doc_id long, n_bytes long, removed {SPANS_TYPE}, kept binary")
+    ddl = f"doc_id long, n_bytes long, removed {SPANS_TYPE}, kept binary"
+    return map_batches(marked, _cut, ddl)
 
 
 def equal_groups(
@@ -142,17 +143,13 @@ class _SuffixSearch(RepeatSearch):
         return keys
 
     def combine(self, pieces: Pieces) -> tuple[Pieces, Spans]:
-        """Of equal segments the earliest goes on, and those of later documents are removed."""
-        rows = np.arange(len(pieces.start)) * self.width
+        """Of equal segments those of the first document go on, and the others are removed."""
+        rows = np.arange(len(pieces.start))
         leading = _content_hashes(pieces.content)
-        members, heads = equal_groups(_numbers(pieces), rows, leading, self.width)
-        later = _after_first_document(pieces.doc_id[members], heads)
-        earliest = members[~later][run_heads(np.cumsum(heads)[~later])]
-        stays = np.ones(len(rows), bool)
-        stays[members], stays[earliest] = False, True
-        lengths = _window_counts(pieces)[members[later]] + self.depth - 1
-        removed = pieces.spans(members[later], lengths)
-        return self._split_hot(pieces.take(np.flatnonzero(stays))), removed
+        members, heads = equal_groups(_numbers(pieces), rows * self.width, leading, self.width)
+        later = members[_after_first_document(pieces.doc_id[members], heads)]
+        removed = pieces.spans(later, _window_counts(pieces)[later] + self.depth - 1)
+        return self._split_hot(pieces.take(np.delete(rows, later))), removed
 
     def finish(self, pieces: Pieces) -> Spans:
         """Sort the suffixes of the segments that share an anchor, some anchors at a time."""
@@ -253,7 +250,8 @@ def _hot_anchors(docs: DataFrame, search: _SuffixSearch) -> np.ndarray:
 
     def count(batches: Batches) -> Batches:
         for pieces in search.pieces(batches):
-            keys, counts = np.unique(search.keys(search.combine(pieces)[0]), return_counts=True)
+            _, different = np.unique(_content_hashes(pieces.content), return_index=True)
+            keys, counts = np.unique(search.keys(pieces)[different], return_counts=True)
             yield pa.record_batch({"anchor": keys.view(np.int64), "segments": counts})
 
     sample = docs.where(F.col("doc_id").isNotNull()).sample(HOT_SAMPLE, seed=0)
