@@ -31,6 +31,9 @@ _OWN_FEATURES = 1 + len(_STEM_BYTES)
 _CUE_RISK = 8.0
 _CUE_EVIDENCE = 9.0
 
+# Every token has some small marginal. Up to this it is left out, or length alone would add up.
+_BACKGROUND = 0.02
+
 _TRAINING_BATCH_BYTES = 1 << 18
 
 
@@ -87,13 +90,17 @@ def fit_toxicity(
         labels = work.store(labels.select("doc_id", "label", marked.alias("spans")))
         totals = labels.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
         sample = _sample(docs, labels, max_documents, max_bytes)
+    return _fit(sample, np.array(totals), annotated=spans is not None)
+
+
+def _fit(sample: list[Row], totals: np.ndarray, annotated: bool) -> ToxicityModel:
     texts = Texts.of(pa.array([row.text for row in sample], pa.string()))
     labelled = np.array([row.label for row in sample], np.int64)
     batches = [_Tokens.of(chunk) for chunk in texts.chunks(_TRAINING_BATCH_BYTES)]
     bounds = offsets_of([len(tokens.texts) for tokens in batches])
     parts = [(tokens, slice(*ends)) for tokens, ends in zip(batches, zip(bounds, bounds[1:]))]
 
-    if spans:
+    if annotated:
         tags = [_inside_spans(tokens, sample[rows]) for tokens, rows in parts]
     else:
         tags = _tags_from_cues([(tokens, labelled[rows]) for tokens, rows in parts])
@@ -102,7 +109,7 @@ def fit_toxicity(
     evidence = np.zeros((len(sample), 3))
     for tokens, rows in parts:
         evidence[rows] = _evidence(tokens.words, tagger.marginals(tokens.slots, tokens.linked))
-    due = np.array(totals) * len(sample) / max(sum(totals), 1)
+    due = totals * len(sample) / max(totals.sum(), 1)
     weights = due[labelled] / np.bincount(labelled)[labelled]
     return ToxicityModel(tagger, _fit_logistic(evidence, labelled, weights))
 
@@ -195,7 +202,7 @@ def _tags_from_cues(batches: list[tuple[_Tokens, np.ndarray]]) -> list[np.ndarra
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     """Per text: a constant, and the logarithms of its expected toxic tokens and of its length."""
-    expected = sums(marginals, words.offsets)
+    expected = sums(np.maximum(marginals - _BACKGROUND, 0), words.offsets)
     columns = [np.ones(len(expected)), np.log(0.3 + expected), np.log1p(words.counts / 100)]
     return np.column_stack(columns)
 
