@@ -11,22 +11,16 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.cells import let, number
 
-# How deep lists, tuples and dicts may nest inside one value before the cell counts as malformed.
-_MAX_NESTING = 8
-
 _SPACE = r"\p{IsWhite_Space}*+"
 _STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-
-
-def _container(depth: int) -> str:
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf"""[\[({{](?:[^'"\[\](){{}}]++|{_STRING}{inner})*+[\])}}]"""
-
-
-_VALUE = rf"{_STRING}|[\w.+-]++|{_container(_MAX_NESTING)}"
+_VALUE = rf"{_STRING}|[\w.+-]++"
 _ENTRY = rf"{_SPACE}({_STRING}|\d++){_SPACE}:{_SPACE}({_VALUE}){_SPACE}(?:,|(?=\}}))"
 _WHOLE_DICT = rf"\A{_SPACE}\{{(?:{_ENTRY})*+{_SPACE}\}}{_SPACE}\z"
 
+# A cell cut at its brackets, leaving alone those in strings; and a cell that opens two or more.
+_BRACKET_OR_TEXT = rf"""(?:[^'"\[\](){{}}]++|{_STRING})++|(?s:.)"""
+_NESTED = r"\A(?:[^\[({]*+[\[({]){2}"
+
 # The start of an escape such as \xa0, which JSON spells with four digits.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x"
 
@@ -37,6 +31,29 @@ def breakdown_measures(cell: Column, prefix: Column) -> Column:
     A repeated key has its last value, even if that drops it. ``True`` is 1. A missing, cut-off or
     non-dict cell gives an empty array.
     """
+    flat = F.when(cell.rlike(_NESTED), _without_containers(cell)).otherwise(cell)
+    return let(flat, lambda text: _flat_measures(text, prefix))
+
+
+def _without_containers(cell: Column) -> Column:
+    """The cell with ``None`` in place of each list, tuple or dict inside it, however deep."""
+
+    def step(state: Column, token: Column) -> Column:
+        opens, closes = token.isin(*"[({"), token.isin(*"])}")
+        depth = state["depth"] + opens.cast("int")
+        text = (
+            F.when(depth <= 1, F.concat(state["text"], token))
+            .when((depth == 2) & opens, F.concat(state["text"], F.lit(" None ")))
+            .otherwise(state["text"])
+        )
+        return F.struct((depth - closes.cast("int")).alias("depth"), text.alias("text"))
+
+    tokens = F.regexp_extract_all(cell, F.lit(_BRACKET_OR_TEXT), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(tokens, start, step, lambda state: state["text"])
+
+
+def _flat_measures(cell: Column, prefix: Column) -> Column:
     keys = F.transform(F.regexp_extract_all(cell, F.lit(_ENTRY), 1), _key_text)
     values = F.regexp_extract_all(cell, F.lit(_ENTRY), 2)
     entries = F.transform(

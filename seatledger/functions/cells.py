@@ -28,8 +28,8 @@ BLANK_EMAILS = ("nan", "none")
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_CLOCK = r"\d{1,2}(?::?\d{2}){1,2}(?:[.,]\d++)?(?: ?[AaPp][Mm])?"
-_ZONE = r"(?: ?[A-Za-z/_]++)?(?: ?[+-]\d{1,2}(?::?\d{2})?)?"
+# A time starts with an hour, perhaps run together with minutes and seconds. The rest is ignored.
+_TIME = r"(?:2[0-4]|[01]?\d)(?:\d\d){0,2}(?!\d)(?s:.*+)"
 
 # The ways to write a day: its shape, and the formats to try for that shape, in order.
 _DAY_SPELLINGS = {
@@ -44,10 +44,8 @@ _DAY_SPELLINGS = {
 }
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
 _NOT_YEAR_ZERO = r"(?!0000|[^:]*[/ ]0000\b)"
-_DATE_CELL = (
-    rf"\A{_PADDING}{_NOT_YEAR_ZERO}({'|'.join(_DAY_SPELLINGS)})"
-    rf"(?:[ T]{_CLOCK}{_ZONE})?{_PADDING}\z"
-)
+_DAY = "|".join(_DAY_SPELLINGS)
+_DATE_CELL = rf"\A{_PADDING}{_NOT_YEAR_ZERO}({_DAY})(?:[ T]{_TIME}|{_PADDING})\z"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -32,7 +32,8 @@ def number(cell: str) -> str:
 
 
 def day(cell: str) -> str:
-    text = rf"regexp_replace({trimmed(cell)}, '[ T]\d\d?:\d\d.*', '')"
+    time = r"(T\d\d?| \d\d?:\d\d| \d\d? ?[AaPp]\.?[Mm]).*"
+    text = f"regexp_replace({trimmed(cell)}, '{time}', '')"
     formats = "'%Y-%m-%d', '%Y-%m', '%m/%d/%Y', '%d/%m/%Y', '%b %d, %Y', '%d %b %Y'"
     return rf"""(CASE
         WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d\d')

@@ -67,6 +67,13 @@ def test_every_spelling_of_a_day_keeps_the_written_day(spark):
         "3/4/2026 2:05 PM",
         "20260304T101500",
         "Mar 4, 2026 14:05",
+        "3/4/2026 3 PM",
+        "3/4/2026 3:00 p.m.",
+        "3/4/2026 3:00\N{NARROW NO-BREAK SPACE}PM",
+        "2026-03-04T10",
+        "2026-03-04 10:00:00 +0000 UTC",
+        "2026-03-04 10:00:00 (UTC)",
+        "2026-03-04T10:00:00+02:00[Europe/Paris]",
     ]
     others = {
         "2026-03": date(2026, 3, 1),
@@ -134,6 +141,15 @@ def test_an_unusable_breakdown_value_costs_only_its_own_entry(spark):
     assert entries(spark, expected) == expected
 
 
+def test_a_value_may_nest_to_any_depth(spark):
+    def nested(opened: int, closed: int) -> str:
+        return "{'a': 5, 'b': " + "[" * opened + "1" + "]" * closed + ", 'c': 2}"
+
+    expected = {nested(depth, depth): [("a", 5), ("c", 2)] for depth in (9, 50, 5000)}
+    expected |= {nested(50, 49): [], nested(49, 50): []}
+    assert entries(spark, expected) == expected
+
+
 def test_a_cell_that_is_not_a_whole_dict_has_no_entries(spark):
     broken = [None, "", "{}", "{,}", "{'a': 1", "{'a': 1} x", "{'a': 1 'b': 2}"]
     broken += ["[1]", "{'a', 'b'}"]
