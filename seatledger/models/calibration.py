@@ -70,5 +70,5 @@ def non_negative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndar
             step = (moments[place] - row @ weights) / row[place]
             weights[place] = max(0.0, weights[place] + step)
         if np.allclose(weights, before, rtol=1e-12, atol=1e-12):
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the fit has not converged after {_MAX_SWEEPS} sweeps")

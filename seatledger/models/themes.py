@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Normalizer, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatledger.functions.numeric import rounded
@@ -14,12 +15,14 @@ from seatledger.sources.scratch import Scratch
 
 THEMES = 8
 
-# The theme and label of answers that have no word in common with the vocabulary.
+# The theme and label of answers that have no word in common with any other.
 NO_THEME = -1
 NO_THEME_LABEL = "(other)"
 
-# The model's dimensions. Its covariance matrix has the square of this many entries.
-VOCABULARY_SIZE = 1000
+# Each step of the power iteration spreads a word's position one answer further. A few directions
+# beyond the number of themes make it converge sooner.
+_POWER_STEPS = 12
+_SPARE_DIRECTIONS = 6
 
 _LABEL_WORDS = 4
 
@@ -30,30 +33,33 @@ def assign_themes(
     """The responses that name a task, with the answer's distinct ``words`` and its ``theme``.
 
     Answers are a few words long, and two about the same kind of work often share none. So they are
-    first projected onto the main directions in which words occur together (latent semantic
-    analysis), and clustered there.
+    clustered along the main directions in which words occur together (regularized spectral
+    clustering). Those are found by power iteration on tables, so every word counts, however large
+    the vocabulary.
     """
     words = F.regexp_extract_all(F.lower("top_task"), F.lit(r"\p{L}{2,}"), 0)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     answered = responses.where(F.col("top_task").rlike(r"\S"))
-    answers = scratch.store(answered.withColumn("words", F.array_except(words, stop_words)))
-
-    recurring = _word_counts(answers).where(F.col("count") > 1).orderBy(F.desc("count"), "word")
-    vocabulary = [row["word"] for row in recurring.take(VOCABULARY_SIZE)]
-    if not vocabulary:
+    bag = F.sort_array(F.array_except(words, stop_words))
+    answers = scratch.store(answered.withColumn("words", bag))
+    bags = answers.groupBy(F.xxhash64("words").alias("bag"), "words").count()
+    mentions = scratch.store(bags.select("bag", "count", F.explode("words").alias("word")))
+
+    axes = [f"axis_{number}" for number in range(themes + _SPARE_DIRECTIONS)]
+    positions = _word_positions(mentions, axes, seed, scratch)
+    if positions is None:
         return answers.withColumn("theme", F.lit(NO_THEME))
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "bag").transform(answers)
-    known = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    steps = [
-        Normalizer(inputCol="bag", outputCol="unit_bag"),
-        PCA(k=min(themes, len(vocabulary)), inputCol="unit_bag", outputCol="topics"),
-        Normalizer(inputCol="topics", outputCol="direction"),
-        KMeans(k=themes, seed=seed, featuresCol="direction", predictionCol="cluster"),
-    ]
-    clustered = Pipeline(stages=steps).fit(vectors.where(known)).transform(vectors)
-    theme = F.when(known, F.col("cluster")).otherwise(NO_THEME)
-    return clustered.select(*answers.columns, theme.alias("theme"))
+    placed = scratch.store(_bag_positions(mentions, positions, axes).drop("words"))
+    directions = Normalizer(inputCol="topics", outputCol="direction").transform(
+        placed.withColumn("topics", array_to_vector(_main_directions(placed, axes, themes)))
+    )
+    clustering = KMeans(k=themes, seed=seed, featuresCol="direction", weightCol="count")
+    assigned = clustering.fit(directions).transform(directions).select("bag", "prediction")
+    return (
+        answers.withColumn("bag", F.xxhash64("words"))
+        .join(scratch.store(assigned), "bag", "left")
+        .select(*answers.columns, F.coalesce("prediction", F.lit(NO_THEME)).alias("theme"))
+    )
 
 
 def theme_summary(themed: DataFrame) -> DataFrame:
@@ -80,3 +86,44 @@ def theme_summary(themed: DataFrame) -> DataFrame:
 
 def _word_counts(answers: DataFrame, *by: str) -> DataFrame:
     return answers.select(*by, F.explode("words").alias("word")).groupBy(*by, "word").count()
+
+
+def _word_positions(
+    mentions: DataFrame, axes: list[str], seed: int, scratch: Scratch
+) -> DataFrame | None:
+    """Start each recurring word at random, and repeatedly move it to the mean of its answers.
+
+    The mean is damped by the average word's count. Otherwise two answers that share a rare word,
+    and none with the rest, would make as strong a direction as a whole theme.
+    """
+    recurring = mentions.groupBy("word").agg(F.sum("count").alias("uses")).where("uses > 1")
+    damping = recurring.agg(F.avg("uses")).first()[0]
+    if damping is None:
+        return None
+    drawn = {axis: F.xxhash64(F.lit(f"{seed} {axis}"), "word") / 2.0**63 for axis in axes}
+    positions = scratch.store(recurring.withColumns(drawn))
+    uses = F.sum("count")
+    means = [(F.sum(F.col("count") * F.col(axis)) / (uses + damping)).alias(axis) for axis in axes]
+    for _ in range(_POWER_STEPS):
+        spread = _bag_positions(mentions, positions, axes).withColumn("word", F.explode("words"))
+        positions = scratch.store(spread.groupBy("word").agg(*means))
+    return positions
+
+
+def _bag_positions(mentions: DataFrame, positions: DataFrame, axes: list[str]) -> DataFrame:
+    """Each distinct answer's recurring words, and the mean of their positions."""
+    bags = mentions.join(positions, "word").groupBy("bag", "count")
+    return bags.agg(F.collect_list("word").alias("words"), *(F.avg(a).alias(a) for a in axes))
+
+
+def _main_directions(placed: DataFrame, axes: list[str], count: int) -> Column:
+    """A position's coordinates along the strongest directions of all, each scaled alike."""
+    products = [f"sum(count * {one} * {other})" for one in axes for other in axes]
+    gram = np.reshape(placed.selectExpr(*products).first(), (len(axes), len(axes)))
+    directions, strengths, _ = np.linalg.svd(gram)
+    kept = np.flatnonzero(strengths[:count] > 1e-12 * strengths[0])
+    coordinates = (
+        " + ".join(f"{weight!r}D * {axis}" for weight, axis in zip(weights, axes))
+        for weights in (directions[:, kept] / np.sqrt(strengths[kept])).T.tolist()
+    )
+    return F.array(*map(F.expr, coordinates))

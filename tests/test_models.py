@@ -195,6 +195,21 @@ def test_planted_themes_are_found_and_no_answer_is_lost(spark, scratch):
     assert summary[3][2] == themes.NO_THEME_LABEL
 
 
+def test_themes_planted_in_thousands_of_equally_common_words_are_found(spark, scratch):
+    # The answers are made up: each takes five words from one of three vocabularies of 1,728.
+    chance, endings = random.Random(0), list(itertools.product("bcdfghjklmpq", repeat=3))
+    responses = [
+        {
+            "user_id": start,
+            "top_task": " ".join(start + "".join(end) for end in chance.sample(endings, 5)),
+        }
+        for start in "xyz" * 3000
+    ]
+    themed = themes.assign_themes(table(spark, RESPONSES, responses), scratch, themes=3)
+    found = rows(themed.groupBy("theme", "user_id").count(), "theme", "count")
+    assert found == [(0, 3000), (1, 3000), (2, 3000)]
+
+
 def test_models_accept_tables_with_nothing_to_learn_from(spark, scratch):
     idle = facts(spark, fact("05-01", CY, value=0))
     lone_answer = table(spark, RESPONSES, [{"user_id": ANA, "top_task": "drafting"}])
