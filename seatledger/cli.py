@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from seatledger import __version__
 from seatledger.jobs.api_pulls import source_outcomes
-from seatledger.jobs.compact import compact_facts
+from seatledger.jobs.dashboard import publish_dashboard
 from seatledger.jobs.export import export_kpis
 from seatledger.jobs.fact_batches import load_batches, preview_batches
+from seatledger.jobs.identities import backfill_identities, load_mapping
 from seatledger.jobs.ingest import ingest
 from seatledger.jobs.initialize import initialize
+from seatledger.jobs.problems import PROBLEMS
 from seatledger.jobs.rebuild import rebuild_if_changed
 from seatledger.jobs.report import MonthlyReport
 from seatledger.jobs.running import logger
@@ -28,7 +32,12 @@ from seatledger.session import build_session
 from seatledger.sources.configuration import ConfigurationError, read_configuration
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
-from seatledger.streaming.ingest import stream_batches, stream_pulls, watch_drop_folder
+from seatledger.streaming.ingest import (
+    FILES_PER_BATCH,
+    stream_batches,
+    stream_pulls,
+    watch_drop_folder,
+)
 from seatledger.streaming.micro_batches import read_landed
 
 INPUT_REFUSED = 1
@@ -82,12 +91,14 @@ def _upsert(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load CSV files, API pages or fact batches as they arrive in a folder."""
+    landed = partial(read_landed, warehouse.spark, files_per_batch=FILES_PER_BATCH)
     if args.drop_dir:
         job, arrivals = watch_drop_folder, args.drop_dir
     elif args.api_pages:
-        job, arrivals = stream_pulls, read_landed(warehouse.spark, args.api_pages, API_PAGES)
+        job = partial(stream_pulls, landing_dir=args.api_pages)
+        arrivals = landed(args.api_pages, API_PAGES)
     else:
-        job, arrivals = stream_batches, read_landed(warehouse.spark, args.batches, FACT_BATCHES)
+        job, arrivals = stream_batches, landed(args.batches, FACT_BATCHES)
     job(warehouse, arrivals, args.progress_dir, args.every).awaitTermination()
 
 
@@ -97,9 +108,23 @@ def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(rebuild_if_changed(warehouse, configuration, args.source_dir, args.fallback_dir))
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rewrite months of facts sorted by tool and user."""
-    compact_facts(warehouse, args.months or None)
+def _identities(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the mapping from account ids and former addresses to people."""
+    spark = warehouse.spark
+    if args.seed.endswith(".csv"):
+        seed = spark.read.csv(args.seed, header=True, escape='"')
+    else:
+        seed = spark.read.parquet(args.seed)
+    pages = spark.read.schema(API_PAGES.ddl).parquet(args.api_pages) if args.api_pages else None
+    load_mapping(warehouse, seed, pages)
+    if args.backfill:
+        backfill_identities(warehouse)
+
+
+def _problems(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show what loads have refused or warned about, newest first."""
+    problems = warehouse.read(PROBLEMS).orderBy("reported_at", "kind", "subject", ascending=False)
+    _deliver(args, "Problems", problems)
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -120,6 +145,12 @@ def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(args, f"Written to {args.out}", written.drop("header"))
 
 
+def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write the tables of every dashboard page as CSV."""
+    headline = publish_dashboard(Kpis.of_warehouse(warehouse), args.out, **_choices(args))
+    _show(args, f"Written to {args.out}", headline)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Answer SQL over the tables and KPI views."""
     _show(args, "Result", Kpis.of_warehouse(warehouse).sql(args.statement, args.parameters))
@@ -127,11 +158,22 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run one of the named analyses."""
-    result = args.query(warehouse.spark, warehouse.root)
+    choices = _choices(args)
+    if unknown := choices.keys() - inspect.signature(args.query).parameters.keys():
+        raise ConfigurationError(f"{args.query.__name__} takes no {', '.join(sorted(unknown))}")
+    _deliver(args, args.query.__doc__, args.query(warehouse.spark, warehouse.root, **choices))
+
+
+def _choices(args: argparse.Namespace) -> dict:
+    given = {name: vars(args).get(name) for name in ("month", "tool_id", "as_of", "inputs")}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _deliver(args: argparse.Namespace, title: str, rows: DataFrame) -> None:
     if args.out:
-        result.write.parquet(args.out)
+        rows.write.parquet(args.out)
     else:
-        _show(args, args.query.__doc__, result)
+        _show(args, title, rows)
 
 
 def _show(args: argparse.Namespace, title: str, rows: DataFrame) -> None:
@@ -191,8 +233,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--source-dir", required=True, help="folder of all CSV files")
     option("--fallback-dir", help="sample files to use while the source folder has none")
 
-    option = command(_compact).add_argument
-    option("months", type=_month, nargs="*", help="as yyyy-MM (default: all)")
+    option = command(_identities).add_argument
+    option("--seed", required=True, help="CSV or Parquet with source, native_id and user_id")
+    option("--api-pages", help="Parquet table of landed API pages, for the user directory")
+    option("--backfill", action="store_true", help="move stored facts to the present addresses")
+
+    to_parquet = "a new folder to write all rows to as Parquet, instead of printing some"
+    command(_problems).add_argument("--out", help=to_parquet)
 
     option = command(_report).add_argument
     option("--month", type=_month, help="as yyyy-MM (default: the latest with any usage)")
@@ -204,7 +251,13 @@ def _parser() -> argparse.ArgumentParser:
     option("statement")
     option("parameters", nargs="*", help="values for the statement's ? markers")
 
-    option = command(_query).add_argument
-    option("query", type=_named_query, help="its name in seatledger.plans, as value.payback_period")
-    option("--out", help="a new folder to write the result to as Parquet, instead of printing it")
+    dashboard, query = command(_dashboard).add_argument, command(_query).add_argument
+    dashboard("--out", required=True, help="folder for the CSV tables")
+    query("query", type=_named_query, help="its name in seatledger.plans, as value.payback_period")
+    query("--inputs", help="folder of the further tables that the analysis reads")
+    query("--out", help=to_parquet)
+    for option in (dashboard, query):
+        option("--month", type=_month, help="as yyyy-MM")
+        option("--tool", dest="tool_id", help="the tool to look at in detail")
+        option("--as-of", type=datetime.fromisoformat, help="a day or a moment in UTC")
     return parser

@@ -1,7 +1,13 @@
-"""Load landed API pages. Fetching them is left to whatever holds the vendors' credentials."""
+"""Load landed API pages. Fetching them is left to whatever holds the vendors' credentials.
+
+Every page gets a receipt, published together with its pull's log row. A run parses only the pulls
+that have a page without one, and it parses those whole, so a pull whose pages land over time ends
+up complete.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -11,15 +17,18 @@ from pyspark.sql import functions as F
 from seatledger.functions.calendar import moment, utc_now
 from seatledger.functions.numeric import or_zero
 from seatledger.jobs.loads import Load, run_loads
-from seatledger.jobs.running import run_together, warn_of
+from seatledger.jobs.problems import problems_of
+from seatledger.jobs.running import logger, run_together
 from seatledger.operators import api_pages
 from seatledger.operators.api_pages import CONNECTORS, LOOKBACK_DAYS
 from seatledger.operators.keyed import keep_last
-from seatledger.schemas import FACTS, INGEST_LOG
+from seatledger.schemas import API_PAGES, FACTS, INGEST_LOG, Table
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table
 from seatledger.sources.warehouse import Warehouse
 
+PAGE_RECEIPTS = Table("page_receipts", dict.fromkeys(API_PAGES.key, "bigint"), key=API_PAGES.key)
+
 
 def load_pulls(
     warehouse: Warehouse,
@@ -27,37 +36,52 @@ def load_pulls(
     lookback_days: int = LOOKBACK_DAYS,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Load all sound pulls, later ones winning, and return one outcome per pull and source."""
-    preparation = partial(prepare_pulls, pages, lookback_days, loaded_at or utc_now())
+    """Load the new sound pulls, later ones winning, and return one outcome per pull and source."""
+    preparation = partial(prepare_pulls, warehouse, pages, lookback_days, loaded_at or utc_now())
     (outcomes,) = run_loads(warehouse, preparation)
-    silent = source_outcomes(outcomes).where(F.col("outcome") == "skipped")
-    warn_of(silent, "skipped {source}: no pages have landed")
+    for api in source_outcomes(outcomes).where(F.col("outcome") == "skipped").collect():
+        logger.warning("skipped %s: no new pages have landed", api.source)
     return outcomes
 
 
 def prepare_pulls(
-    pages: DataFrame, lookback_days: int, loaded_at: datetime, scratch: Scratch
+    warehouse: Warehouse,
+    pages: DataFrame,
+    lookback_days: int,
+    loaded_at: datetime,
+    scratch: Scratch,
+    history: Callable[[], DataFrame] | None = None,
 ) -> Load:
-    """The load for some pages. Failed pulls are reported and add nothing."""
-    spark = pages.sparkSession
+    """The load for the pulls that have a new page. Failed pulls are problems and add nothing.
+
+    Pages of those pulls that were dealt with earlier are read again from ``history``, by default
+    from ``pages``. A pull fails if one of them is gone, since the rest would give too small counts.
+    """
+    pages, fresh, may_be_late = _pending(warehouse, pages, history, scratch)
     states = scratch.store(api_pages.pull_states(pages))
     pulled = scratch.store(api_pages.pulled_facts(pages, states, lookback_days))
     lineage = {
         "ingested_at": moment(loaded_at),
+        "feed": F.lit("pulls"),
         "load_id": F.col("pull_id"),
         "row_no": F.lit(None).cast("bigint"),
     }
     latest = keep_last(pulled, FACTS.key, ["pull_id"]).withColumns(lineage)
-    facts, outcomes, _ = run_together(
-        spark,
+    facts, outcomes = run_together(
+        warehouse.spark,
         lambda: scratch.store(latest.select(*FACTS.columns)),
         lambda: scratch.store(api_pages.pull_outcomes(states, pulled, lookback_days)),
-        lambda: warn_of(states.where("failed"), "pull {pull_id} of {source} failed"),
     )
     log = outcomes.where(F.col("rows_loaded") > 0).withColumns(
         {"file_or_run": F.col("run_label"), "ingested_at": moment(loaded_at)}
     )
-    return Load(facts, journal={INGEST_LOG: log.select(*INGEST_LOG.columns)}, outcomes=outcomes)
+    return Load(
+        facts,
+        journal={INGEST_LOG: log.select(*INGEST_LOG.columns), PAGE_RECEIPTS: fresh},
+        problems=problems_of(states.where("failed"), "failed_pull", "pull_id", "source"),
+        outcomes=outcomes,
+        may_be_late=may_be_late,
+    )
 
 
 def source_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -73,3 +97,32 @@ def source_outcomes(outcomes: DataFrame) -> DataFrame:
     counts = (or_zero(name).alias(name) for name in totals.columns[1:])
     known = local_table(outcomes.sparkSession, sources, "source string")
     return known.join(totals, "source", "left").select("source", outcome.alias("outcome"), *counts)
+
+
+def _pending(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    history: Callable[[], DataFrame] | None,
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame, bool]:
+    """The pages to parse, the keys of the new ones, and whether a later pull was loaded before."""
+    key = list(PAGE_RECEIPTS.key)
+    if PAGE_RECEIPTS.name not in warehouse.table_names():
+        return pages, pages.select(key).distinct(), False
+    receipts = warehouse.read(PAGE_RECEIPTS)
+    fresh = scratch.store(pages.select(key).join(receipts, key, "left_anti").distinct())
+    oldest, newest_loaded = run_together(
+        warehouse.spark,
+        lambda: fresh.agg(F.min("pull_id")).first()[0],
+        lambda: receipts.agg(F.max("pull_id")).first()[0],
+    )
+    # This bound reaches the scan, which then skips the old pages unread.
+    recent = F.col("pull_id") >= F.lit(oldest)
+    new_pages = pages.where(recent).join(fresh, key, "left_semi")
+    if None in (oldest, newest_loaded) or oldest > newest_loaded:
+        return new_pages, fresh, False
+    landed = (history() if history else pages).where(recent)
+    earlier = receipts.where(recent).join(fresh, "pull_id", "left_semi")
+    # A page that is gone has no body here, which fails its pull.
+    earlier_pages = earlier.join(landed.join(fresh, "pull_id", "left_semi"), key, "left")
+    return new_pages.unionByName(earlier_pages), fresh, True

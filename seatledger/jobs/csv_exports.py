@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from seatledger.functions.calendar import moment, utc_now
 from seatledger.functions.numeric import or_zero
 from seatledger.jobs.loads import Load, run_loads
-from seatledger.jobs.running import run_together, warn_of
+from seatledger.jobs.problems import problems_of
+from seatledger.jobs.running import run_together
 from seatledger.operators.audit import load_span
 from seatledger.operators.diagnostics import record_warnings
 from seatledger.operators.exports import export_facts, export_source
 from seatledger.operators.keyed import keep_last
 from seatledger.operators.layouts import file_layouts, refused_files, typed_records
+from seatledger.operators.members import recorded_statuses
 from seatledger.operators.people import is_person, roster_users
 from seatledger.operators.responses import is_response, shaped_responses
 from seatledger.schemas import DROP_LINES, FACTS, INGEST_LOG
-from seatledger.sources.routes import ROSTER, SURVEY, TOOL_ROUTES
+from seatledger.sources.routes import ROSTER, ROUTES, SURVEY, TOOL_ROUTES
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 
@@ -43,17 +45,24 @@ class ParsedFiles:
     routes: frozenset[str]
     records: DataFrame
 
+    def refusals(self) -> DataFrame:
+        """The files that cannot be loaded, as problems."""
+        return problems_of(refused_files(self.layouts), "skipped_file", "file_name", "fault")
+
+    def warnings(self) -> DataFrame:
+        """What is wrong with the records of the others, as problems."""
+        names = {"file_name": "subject", "value": "detail"}
+        return record_warnings(self.records).withColumnsRenamed(names)
+
 
 def parse_files(lines: DataFrame, scratch: Scratch) -> ParsedFiles:
-    """Resolve every file's header and report the files that cannot be loaded. Records are lazy."""
-    layouts = scratch.store(file_layouts(lines))
-    loadable = layouts.where(F.col("fault").isNull())
-    (routes, size), _ = run_together(
-        lines.sparkSession,
-        lambda: loadable.agg(F.sort_array(F.collect_set("route")), F.sum("lines")).first(),
-        lambda: warn_of(refused_files(layouts), "skipped {file_name}: {fault}"),
+    """Resolve every file's header. The records are lazy."""
+    layouts, size = run_together(
+        lines.sparkSession, lambda: scratch.store(file_layouts(lines)), lines.count
     )
-    records = typed_records(_evened_out(lines, size or 0), layouts, routes)
+    loadable = layouts.where(F.col("fault").isNull())
+    routes = sorted(loadable.agg(F.collect_set("route")).first()[0])
+    records = typed_records(_evened_out(lines, size), layouts, routes)
     return ParsedFiles(layouts, frozenset(routes), records)
 
 
@@ -67,17 +76,20 @@ def prepare_lines(lines: DataFrame, loaded_at: datetime, scratch: Scratch) -> Lo
         tools = parsed.routes.intersection(TOOL_ROUTES)
         return scratch.store(export_facts(parsed.records, tools)) if tools else None
 
-    file_facts, _ = run_together(spark, shape_facts, lambda: _warn_of_records(parsed.records))
+    file_facts, warned = run_together(spark, shape_facts, lambda: scratch.store(parsed.warnings()))
     facts, outcomes = run_together(
         spark,
         lambda: None if file_facts is None else scratch.store(_winners(file_facts, loaded_at)),
         lambda: scratch.store(_outcomes(parsed, file_facts)),
     )
+    lists_members = any("status" in ROUTES[route].aliases for route in parsed.routes)
     return Load(
         facts=facts,
         roster=roster_users(parsed.records) if ROSTER in parsed.routes else None,
         responses=shaped_responses(parsed.records) if SURVEY in parsed.routes else None,
+        members=recorded_statuses(parsed.records) if lists_members else None,
         journal={INGEST_LOG: _log_rows(outcomes, loaded_at)},
+        problems=parsed.refusals().unionByName(warned),
         outcomes=outcomes.drop("min_date", "max_date"),
     )
 
@@ -100,17 +112,10 @@ def _evened_out(lines: DataFrame, size: int) -> DataFrame:
     return lines.repartition(min(cores, math.ceil(size / _MIN_LINES_PER_TASK)), *DROP_LINES.key)
 
 
-def _warn_of_records(records: DataFrame) -> None:
-    values = record_warnings(records).groupBy("kind", "value")
-    counted = values.agg(F.sum("occurrences").alias("times"), F.min("file_name").alias("file"))
-    commonest = counted.orderBy(F.desc("times"), "kind", "value")
-    warn_of(commonest, "{kind} {value!r}: {times} times, first in {file}")
-
-
 def _winners(file_facts: DataFrame, loaded_at: datetime) -> DataFrame:
     sourced = file_facts.withColumn("source", export_source(F.col("tool_id")))
-    unnumbered = F.lit(None).cast("bigint")
-    lineage = {"ingested_at": moment(loaded_at), "load_id": unnumbered, "row_no": unnumbered}
+    unset = {name: F.lit(None).cast(FACTS.columns[name]) for name in ("feed", "load_id", "row_no")}
+    lineage = {"ingested_at": moment(loaded_at), **unset}
     return keep_last(sourced, FACTS.key, ["file_name"]).withColumns(lineage).select(*FACTS.columns)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import moment, utc_now
@@ -29,6 +31,9 @@ FILE_RECEIPTS = Table(
     key=FileInfo._fields,
 )
 
+# A rename is a round trip to the file system and hardly any work, so many are under way at once.
+_CONCURRENT_MOVES = 16
+
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The raw cells of a folder's loadable files, for a look at them without loading anything."""
@@ -99,10 +104,16 @@ def archive_loaded(warehouse: Warehouse, folder: str, archive_dir: str | None) -
     in_folder = F.regexp_replace("path", "/[^/]*$", "") == files.qualified(folder)
     if receipts.where(in_folder).isEmpty():
         return
-    listing = _listing(warehouse.spark, list_csv_files(warehouse.spark, folder))
-    for receipt in listing.join(receipts, list(FILE_RECEIPTS.key)).collect():
+
+    def archive(receipt: Row) -> None:
         name = f"{receipt.loaded_at:%Y%m%dT%H%M%S%f}_{base_name(receipt.path)}"
         files.move(receipt.path, f"{archive_dir}/{name}")
+
+    listing = _listing(warehouse.spark, list_csv_files(warehouse.spark, folder))
+    due = listing.join(receipts, list(FILE_RECEIPTS.key)).hint("rebalance")
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        for some in batched(due.toLocalIterator(), 100 * _CONCURRENT_MOVES):
+            list(pool.map(archive, some))
     warehouse.replace(FILE_RECEIPTS, receipts.where(~in_folder))
 
 

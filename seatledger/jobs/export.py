@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,26 +40,37 @@ CSV_DIALECT = {
 
 
 def export_kpis(kpis: Kpis, out_dir: str) -> DataFrame:
-    """Write each exported view to ``<out_dir>/<view>/`` and return its header and row count.
+    """Write each exported view with ``export_tables``, and return its header and row count."""
+    with Scratch(kpis.facts.sparkSession) as scratch:
+        kpis = with_shared_views(kpis, scratch)
+        return export_tables({name: kpis.view(name) for name in EXPORTED_VIEWS}, out_dir)
+
+
+def with_shared_views(kpis: Kpis, scratch: Scratch) -> Kpis:
+    """Store the three views that others build on, which saves passes over the facts."""
+    shared = copy.copy(kpis)
+    shared.adoption, shared.hours_saved, shared.engaged_user_months = run_together(
+        kpis.facts.sparkSession,
+        lambda: scratch.store(shared.adoption),
+        lambda: scratch.store(shared.hours_saved),
+        lambda: scratch.store(shared.engaged_user_months),
+    )
+    return shared
 
-    All tables are written and read back before the first is put in place, so a failed run leaves
-    the earlier export as it was. Replaced tables move to ``<out_dir>/_history/<time>/``.
-    """
-    spark, kpis = kpis.facts.sparkSession, copy.copy(kpis)
-    run_dir = f"{out_dir}/_history/{utc_now():%Y%m%dT%H%M%S%f}"
-    with Scratch(spark) as scratch:
-        # These three feed two exported views each; storing them saves a pass over the facts apiece.
-        kpis.adoption, kpis.hours_saved, kpis.engaged_user_months = run_together(
-            spark,
-            lambda: scratch.store(kpis.adoption),
-            lambda: scratch.store(kpis.hours_saved),
-            lambda: scratch.store(kpis.engaged_user_months),
-        )
-        writes = (partial(_write_view, kpis, name, run_dir) for name in EXPORTED_VIEWS)
-        written = run_together(spark, *writes)
 
+def export_tables(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each table as ``<out_dir>/<name>/<name>.csv`` and return its header and row count.
+
+    A table too large for one file goes on in ``<name>-2.csv`` and so on. All tables are written and
+    read back before the first is put in place, so a failed run leaves the earlier export as it was.
+    Replaced tables move to ``<out_dir>.history/<time>/``.
+    """
+    spark = next(iter(tables.values())).sparkSession
     files = Files(spark)
-    for name in EXPORTED_VIEWS:
+    run_dir = f"{files.qualified(out_dir)}.history/{utc_now():%Y%m%dT%H%M%S%f}"
+    writes = (partial(_write_table, rows, name, run_dir) for name, rows in tables.items())
+    written = run_together(spark, *writes)
+    for name in tables:
         if files.exists(f"{out_dir}/{name}"):
             files.move(f"{out_dir}/{name}", f"{run_dir}/{name}")
         files.move(f"{run_dir}/{name}.new", f"{out_dir}/{name}")
@@ -71,8 +83,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return reader.csv(literal_path(path), mode="FAILFAST")
 
 
-def _write_view(kpis: Kpis, name: str, run_dir: str) -> tuple[str, str, int]:
-    rows, path = kpis.view(name), f"{run_dir}/{name}.new"
+def _write_table(rows: DataFrame, name: str, run_dir: str) -> tuple[str, str, int]:
+    path, files = f"{run_dir}/{name}.new", Files(rows.sparkSession)
     # Rebalancing gives one file while a table is small, and more only when it needs them.
     rows.hint("rebalance").write.options(**CSV_DIALECT).csv(path)
+    for number, part in enumerate(files.list_files(path, ".csv"), start=1):
+        files.move(part.path, f"{path}/{name}{f'-{number}' if number > 1 else ''}.csv")
     return name, ",".join(rows.columns), read_export(rows.sparkSession, path, rows.schema).count()

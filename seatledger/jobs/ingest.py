@@ -21,7 +21,7 @@ from seatledger.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The outcome of each file, and of each pull unless the APIs were left out."""
+    """The outcome of each file, and of each new pull unless the APIs were left out."""
 
     files: DataFrame
     pulls: DataFrame | None = None
@@ -44,13 +44,13 @@ def ingest(
     """Initialize the warehouse, then load the drop folder and, if given, the landed API pages.
 
     Files and pulls have different sources and never replace each other's facts. So they are
-    prepared side by side and merged in one rewrite of the months they touch.
+    prepared side by side and merged in one rewrite of the partitions they touch.
     """
     loaded_at = loaded_at or utc_now()
     initialize(warehouse, configuration)
     preparations = [partial(prepare_folder, warehouse, drop_dir, archive_dir, loaded_at)]
     if pages is not None:
-        preparations.append(partial(prepare_pulls, pages, lookback_days, loaded_at))
+        preparations.append(partial(prepare_pulls, warehouse, pages, lookback_days, loaded_at))
     outcomes = run_loads(warehouse, *preparations)
     archive_loaded(warehouse, drop_dir, archive_dir)
     return IngestReport(*outcomes)

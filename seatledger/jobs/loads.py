@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from seatledger.jobs.problems import record_problems
 from seatledger.jobs.running import run_together
-from seatledger.operators.keyed import upsert
+from seatledger.operators.keyed import Recency, upsert
 from seatledger.operators.people import unmapped_users
-from seatledger.schemas import FACTS, RESPONSES, USERS, Table
+from seatledger.schemas import FACTS, MEMBERS, RESPONSES, USERS, Table
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 
+# Load numbers of different feeds say nothing about each other.
+_WITHIN_FEED = Recency(("load_id", "row_no"), within=("feed",))
+
 
 @dataclass(frozen=True)
 class Load:
     """What one piece of input adds to a warehouse, with one row per key in each table.
 
     ``journal`` has the rows to append to the log and to other records of what has been loaded.
-    ``outcomes`` is for the caller and is not stored.
+    ``outcomes`` is for the caller and is not stored. ``may_be_late`` says that the facts' own feed
+    may already have corrected some of them, and those corrections must then stay.
     """
 
     facts: DataFrame | None = None
     roster: DataFrame | None = None
     responses: DataFrame | None = None
+    members: DataFrame | None = None
     journal: dict[Table, DataFrame] = field(default_factory=dict)
+    problems: DataFrame | None = None
     outcomes: DataFrame | None = None
+    may_be_late: bool = False
 
 
 def run_loads(warehouse: Warehouse, *preparations: Callable[[Scratch], Load]) -> list[DataFrame]:
@@ -41,30 +49,36 @@ def run_loads(warehouse: Warehouse, *preparations: Callable[[Scratch], Load]) ->
         return run_together(spark, partial(apply_loads, warehouse, *loads), *keeping)[1:]
 
 
-def apply_loads(warehouse: Warehouse, *loads: Load, newer_by: Sequence[str] = ()) -> None:
-    """Store loads that share no key, rewriting each touched month of facts only once.
+def apply_loads(warehouse: Warehouse, *loads: Load) -> None:
+    """Store loads that share no key, rewriting each touched partition of facts only once.
 
     The data is published first and the journal second. Upserts can be repeated without harm and
     appends cannot, so a run that stops anywhere is finished by simply running it again.
-    ``newer_by`` is passed on to the upsert of the facts.
     """
     facts = _union(load.facts for load in loads)
     roster = _union(load.roster for load in loads)
     responses = _union(load.responses for load in loads)
+    members = _union(load.members for load in loads)
+    problems = _union(load.problems for load in loads)
     with warehouse.transaction() as draft:
         steps = [partial(_store_users, draft, roster, facts)]
         if facts is not None:
-            steps.append(partial(draft.upsert, FACTS, facts, newer_by))
+            recency = _WITHIN_FEED if any(load.may_be_late for load in loads) else None
+            steps.append(partial(draft.upsert, FACTS, facts, recency))
         if responses is not None:
             steps.append(partial(draft.upsert, RESPONSES, responses))
+        if members is not None:
+            steps.append(partial(draft.upsert, MEMBERS, members, Recency(("period_end",))))
         run_together(warehouse.spark, *steps)
 
     with warehouse.transaction() as draft:
-        appends = (
+        steps = [
             partial(draft.append, table, _union(load.journal.get(table) for load in loads))
             for table in {table for load in loads for table in load.journal}
-        )
-        run_together(warehouse.spark, *appends)
+        ]
+        if problems is not None:
+            steps.append(partial(record_problems, draft, problems))
+        run_together(warehouse.spark, *steps)
 
 
 def register_users(warehouse: Warehouse, seen: DataFrame) -> None:

@@ -8,7 +8,7 @@ from seatledger.jobs.csv_exports import load_lines
 from seatledger.jobs.initialize import initialize
 from seatledger.operators.fingerprints import fingerprint
 from seatledger.sources.configuration import Configuration
-from seatledger.sources.csv_files import list_csv_files, read_lines
+from seatledger.sources.csv_files import list_csv_files, raw_lines, read_lines
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.settings import (
     HOURLY_RATE,
@@ -43,16 +43,17 @@ def rebuild_if_changed(
         files, mode = list_csv_files(spark, fallback_dir), BUILT_FROM_FALLBACK
 
     with Scratch(spark) as scratch:
-        # One reading serves both steps, so the stored fingerprint is that of what was loaded.
-        lines = read_lines(spark, files, scratch)
+        # The fingerprint is taken first: a file that changes meanwhile causes another rebuild.
         sizes = local_table(spark, [(f.name, f.size) for f in files], "name string, size bigint")
-        current = input_fingerprint(configuration, lines=lines, sizes=sizes)
+        current = input_fingerprint(
+            configuration, lines=raw_lines(spark, files, scratch), sizes=sizes
+        )
         if read_setting(warehouse, SOURCE_FINGERPRINT) == current:
             return REUSED
         try:
             with warehouse.transaction(from_empty=True) as fresh:
                 initialize(fresh, configuration)
-                load_lines(fresh, lines)
+                load_lines(fresh, read_lines(spark, files, scratch))
                 write_setting(fresh, SOURCE_FINGERPRINT, current)
         except ConcurrentWriteError:
             # Losing a race to a builder with the same inputs is as good as winning it.

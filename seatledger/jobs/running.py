@@ -1,4 +1,4 @@
-"""What all jobs share: running independent steps side by side, and logging problems."""
+"""What all jobs share: running independent steps side by side, and a log."""
 
 from __future__ import annotations
 
@@ -8,25 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 logger = logging.getLogger("seatledger")
 
-# A log is read by people, so it names only so many problems. The jobs' tables have them all.
-MAX_LOGGED_ROWS = 20
-
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, to keep the cluster busy, and return their results."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
-
-
-def warn_of(problems: DataFrame, template: str) -> None:
-    """Log a table of problems, filling ``template`` with each row's columns."""
-    rows = problems.take(MAX_LOGGED_ROWS + 1)
-    for row in rows[:MAX_LOGGED_ROWS]:
-        logger.warning(template.format(**row.asDict()))
-    if len(rows) > MAX_LOGGED_ROWS:
-        logger.warning("further problems of this kind are not logged")

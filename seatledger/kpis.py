@@ -15,6 +15,7 @@ from seatledger.operators import (
     audit,
     engagement,
     hours,
+    members,
     registry,
     responses,
     retention,
@@ -24,6 +25,8 @@ from seatledger.schemas import (
     CORE_TABLES,
     FACTS,
     INGEST_LOG,
+    MEMBER_EXPORT,
+    MEMBERS,
     MULTIPLIER_ENTRIES,
     MULTIPLIERS,
     RESPONSES,
@@ -89,6 +92,8 @@ class Kpis:
                 return registry.registered_tools(read_table(spark, folder, TOOL_REGISTRY))
             if table is MULTIPLIERS:
                 return registry.multiplier_rows(read_table(spark, folder, MULTIPLIER_ENTRIES))
+            if table is MEMBERS:
+                return members.member_statuses(read_table(spark, folder, MEMBER_EXPORT))
             if table is SETTINGS:
                 return setting_row(spark, HOURLY_RATE, hourly_rate)
             return read_table(spark, folder, table)

@@ -7,7 +7,7 @@ so conversation titles and other content are skipped by the parser and never rea
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,6 +43,7 @@ _CODING_DAY = (
 _ORG_DAY = "date: string, total_active_users: double, total_engaged_users: double"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_OF_BODY = "nothing follows the body"
 _FACT = ("pull_id", "date", "user_id", "metric")
 _PLACE = ("page_no", "position")
 
@@ -58,11 +59,26 @@ class Connector:
 
     def facts(self, pages: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
         """The facts of this API's sound pulls, one per pull, date, user and metric."""
-        return self.shape(pages, lookback_days).join(failed_pulls(pages), "pull_id", "left_anti")
-
-
-def failed_pulls(pages: DataFrame) -> DataFrame:
-    """The pull_ids that have a page with an error status or without a valid JSON body."""
+        failed = failed_pulls(pages, self.endpoints)
+        return self.shape(pages, lookback_days).join(failed, "pull_id", "left_anti")
+
+
+def failed_pulls(pages: DataFrame, endpoints: Collection[str] | None = None) -> DataFrame:
+    """The pull_ids that have a page with an error status or without a valid JSON body.
+
+    With ``endpoints``, only the pulls that have a page of those are judged. Other endpoints' bodies
+    are then read only if, and as far as, some pull mixes the two.
+    """
+    if endpoints is not None:
+        own = F.col("endpoint").isin(*endpoints)
+        pulls = pages.groupBy("pull_id").agg((F.bool_or(own) & F.bool_or(~own)).alias("mixed"))
+        mixed = pulls.where("mixed").select("pull_id")
+        first, last = mixed.agg(F.min("pull_id"), F.max("pull_id")).first()
+        failed = failed_pulls(pages.where(own))
+        if first is None:
+            return failed
+        others = failed_pulls(pages.where(~own & F.col("pull_id").between(first, last)))
+        return failed.union(others.intersect(mixed)).distinct()
     return pages.where(~_is_sound()).select("pull_id").distinct()
 
 
@@ -88,6 +104,11 @@ def pulled_facts(pages: DataFrame, states: DataFrame, lookback_days: int) -> Dat
     return reduce(DataFrame.unionByName, per_api).join(failed, "pull_id", "left_anti")
 
 
+def directory_entries(pages: DataFrame) -> DataFrame:
+    """Each ``id`` and ``email`` that the directory's pages list, with its place in its pull."""
+    return _records(pages, "users", _DIRECTORY_ENTRY)
+
+
 def pull_outcomes(states: DataFrame, facts: DataFrame, lookback_days: int) -> DataFrame:
     """Per pull and source, whether it loaded, and the number and date range of its facts."""
     failed = F.col("failed")
@@ -137,8 +158,7 @@ def _conversation_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
 
 
 def _directory(pages: DataFrame) -> DataFrame:
-    entries = _records(pages, "users", _DIRECTORY_ENTRY)
-    complete = entries.where((F.col("id") != "") & (F.col("email") != ""))
+    complete = directory_entries(pages).where((F.col("id") != "") & (F.col("email") != ""))
     keyed = complete.select("pull_id", _account_key().alias("key"), "email", *_PLACE)
     return keep_last(keyed, ["pull_id", "key"], _PLACE).drop(*_PLACE)
 
@@ -203,10 +223,10 @@ def _pull_day() -> Column:
 
 def _is_sound() -> Column:
     # Spark's JSON functions stop after the first value and overlook what follows. Only a body that
-    # is one whole JSON value lets the parser reach the marker placed behind it.
-    framed = F.concat(F.lit('{"body":'), "body", F.lit(',"whole":true}'))
-    whole = F.from_json(framed, "whole boolean", _STRICT_JSON)["whole"]
-    return (F.col("http_status") == 200) & whole.eqNullSafe(True)
+    # is one whole JSON value makes the marker placed behind it the second of exactly two items.
+    framed = F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]'))
+    rest = F.slice(F.from_json(framed, "array<string>", _STRICT_JSON), 2, 2)
+    return (F.col("http_status") == 200) & rest.eqNullSafe(F.array(F.lit(_END_OF_BODY)))
 
 
 CONVERSATION_LOG = Connector(

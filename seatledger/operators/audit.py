@@ -75,12 +75,3 @@ def restatements(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(new == old).alias("unchanged"),
         F.sum(new - or_zero(old)).alias("net_change"),
     )
-
-
-def with_observed_sources(catalog: DataFrame, facts: DataFrame) -> DataFrame:
-    """Beside how each tool is said to be measured: how many sources deliver, and up to when."""
-    per_source = facts.groupBy("tool_id", "source").agg(F.max("date").alias("date"))
-    observed = per_source.groupBy("tool_id").agg(
-        F.count("*").alias("sources"), F.max("date").alias("latest_data_date")
-    )
-    return catalog.join(observed, "tool_id", "left").withColumn("sources", or_zero("sources"))

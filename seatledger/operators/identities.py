@@ -31,16 +31,7 @@ def resolve_accounts(batches: DataFrame, mapping: DataFrame, scratch: Scratch) -
 
     Account ids match within their own source, whatever their case and padding.
     """
-    accounts = mapping.select(
-        "source",
-        identity(F.col("native_id")).alias("account"),
-        identity(F.col("user_id")).alias("mapped"),
-        "native_id",
-    ).where((F.col("account") != ORG_LEVEL) & (F.col("mapped") != ORG_LEVEL))
-    # Stored, the directory is broadcast while it is small. Beyond that, Spark can split a hot
-    # account's rows among tasks, which it cannot do in a join with a fresh aggregate.
-    directory = scratch.store(keep_last(accounts, ["source", "account"], ["native_id"]))
-
+    directory = _account_directory(mapping, scratch)
     rows = batches.select(
         "load_id", "row_no", "source", identity(F.col("user_id")).alias("account")
     ).distinct()
@@ -94,6 +85,37 @@ def follow_renames(mapping: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def present_addresses(facts: DataFrame, mapping: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``source`` and ``user_id`` in the facts that stands for another, ``present`` address.
+
+    An account id is looked up within its source, and the result followed through all its renames.
+    """
+    renames = follow_renames(mapping, scratch).select("address", "current_user_id")
+    return (
+        facts.where(F.col("user_id") != ORG_LEVEL)
+        .select("source", "user_id")
+        .distinct()
+        .withColumn("account", identity(F.col("user_id")))
+        .join(_account_directory(mapping, scratch), ["source", "account"], "left")
+        .withColumn("address", F.coalesce("mapped", "user_id"))
+        .join(renames, "address", "left")
+        .select("source", "user_id", F.coalesce("current_user_id", "address").alias("present"))
+        .where("present != user_id")
+    )
+
+
+def _account_directory(mapping: DataFrame, scratch: Scratch) -> DataFrame:
+    accounts = mapping.select(
+        "source",
+        identity(F.col("native_id")).alias("account"),
+        identity(F.col("user_id")).alias("mapped"),
+        "native_id",
+    ).where((F.col("account") != ORG_LEVEL) & (F.col("mapped") != ORG_LEVEL))
+    # Stored, the directory is broadcast while it is small. Beyond that, Spark can split a hot
+    # account's rows among tasks, which it cannot do in a join with a fresh aggregate.
+    return scratch.store(keep_last(accounts, ["source", "account"], ["native_id"]))
+
+
 def _jump(pointers: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.select(
         F.col("address").alias("target"),

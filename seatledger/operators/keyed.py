@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class Recency(NamedTuple):
+    """Which of two rows with one key is the newer: the one that is greater in ``order``.
+
+    The order means something only between rows that agree in the columns ``within``.
+    """
+
+    order: tuple[str, ...]
+    within: tuple[str, ...] = ()
+
+
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in the ``order`` columns.
 
@@ -28,16 +39,19 @@ def upsert(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
-    newer_by: Sequence[str] = (),
+    recency: Recency | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
     """The incoming rows, one per key, and the stored rows whose key is not among them.
 
-    With ``newer_by``, of two rows with one key the one greater in those columns stays. Only the
-    contested keys are compared, so a batch small enough to broadcast never shuffles the rest.
+    With ``recency``, a stored row that is strictly newer stays instead. Only the contested keys are
+    compared, so a batch small enough to broadcast never shuffles the rest.
     """
-    keys = incoming.select(*key) if may_broadcast else incoming.select(*key).hint("merge")
-    if newer_by:
-        contested = stored.join(keys, list(key), "left_semi")
-        incoming = keep_last(contested.unionByName(incoming), key, newer_by)
-    return stored.join(keys, list(key), "left_anti").unionByName(incoming)
+    keys = incoming if may_broadcast else incoming.hint("merge")
+    if recency:
+        same = [*key, F.struct(F.lit(0), *recency.within).alias("_within")]
+        rivals = stored.select("*", same[-1]).join(keys.select(same), [*key, "_within"], "semi")
+        both = rivals.drop("_within").withColumn("_arriving", F.lit(False))
+        both = both.unionByName(incoming.withColumn("_arriving", F.lit(True)))
+        incoming = keep_last(both, key, [*recency.order, "_arriving"]).drop("_arriving")
+    return stored.join(keys.select(*key), list(key), "left_anti").unionByName(incoming)

@@ -29,7 +29,7 @@ _READERS = {
 }
 
 # Roles for which an absent column means something other than a column of missing cells.
-_TELLING_WHEN_ABSENT = ("date", "email", "name", "department", "app", "users", "actions")
+_TELLING_WHEN_ABSENT = ("date", "email", "name", "department", "app", "users", "actions", "status")
 
 
 def route_of(file_name: Column) -> Column:
@@ -48,20 +48,27 @@ def of_routes(lines: DataFrame, *routes: str) -> DataFrame:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per CSV file: its route, length and header, and the position that plays each role.
+    """One row per CSV file: its route and header, and the position that plays each role.
 
-    ``fault`` says why the file cannot be loaded, and is null if it can.
+    ``fault`` says why the file cannot be loaded, and is null if it can. A null line stands for a
+    record whose quoted cell is never closed.
     """
-    line = F.col("line")
-    first_line = F.min(F.when(~csv_text.is_empty_line(line), F.struct("line_no", line)))
+    line, lines = F.col("line"), lines.where(F.col("file_name").endswith(CSV_SUFFIX))
+    filled = ~csv_text.is_empty_line(line)
+    # Finding the headers' numbers first leaves only a few lines per file to be sorted.
+    first = F.coalesce(F.min(F.when(filled, F.col("line_no"))), F.min("line_no"))
+    deepest = lines.groupBy("file_name").agg(first.alias("first")).agg(F.max("first")).scalar()
     files = (
-        lines.where(F.col("file_name").endswith(CSV_SUFFIX))
+        lines.where(F.col("line_no") <= deepest)
         .groupBy("file_name")
-        .agg(first_line.alias("header"), F.count("*").alias("lines"))
+        .agg(
+            F.min(F.when(filled, F.struct("line_no", line))).alias("header"),
+            F.bool_or(line.isNull()).alias("unclosed"),
+        )
         .select(
             "file_name",
             route_of(F.col("file_name")).alias("route"),
-            "lines",
+            "unclosed",
             F.col("header.line_no").alias("header_line"),
             csv_text.header_names(F.col("header.line")).alias("headers"),
         )
@@ -200,6 +207,7 @@ def _fault() -> Column:
     )
     return (
         F.when(F.col("route").isNull(), f"the name starts with none of: {', '.join(ROUTES)}")
+        .when(F.col("unclosed"), "the file ends inside a quoted cell")
         .when(F.col("headers").isNull(), "the file is empty")
         .otherwise(F.concat(header_fault, F.lit("; found: "), F.array_join("names", ", ")))
     )

@@ -16,7 +16,7 @@ from seatledger.operators import periods
 from seatledger.operators.exports import seat_snapshots
 from seatledger.operators.keyed import keep_last
 from seatledger.operators.measures import counter_measures, model_and_feature_measures, to_long
-from seatledger.schemas import ORG_LEVEL
+from seatledger.schemas import MEMBERS, ORG_LEVEL
 from seatledger.sources.routes import COUNTERS
 
 _ROW = ("file_name", "row_no")
@@ -104,17 +104,28 @@ def seat_counts(export: DataFrame) -> DataFrame:
     return seat_snapshots(ends, "file_name")
 
 
-def enabled_members(export: DataFrame) -> DataFrame:
-    """The user_ids whose seat is enabled according to their most recent row."""
+def member_statuses(export: DataFrame) -> DataFrame:
+    """Whether each member's seat is ``enabled`` according to their most recent row."""
     rows = export.select(
         cells.identity(F.col("email")).alias("user_id"),
-        cells.day(F.col("period_end")).alias("end"),
+        cells.day(F.col("period_end")).alias("period_end"),
         *_ROW,
-        (cells.keyword("user_status") == "enabled").alias("enabled"),
+        F.col("user_status").alias("status"),
     )
-    latest = keep_last(rows, ["user_id"], ["end", *_ROW])
-    is_holder = F.col("end").isNotNull() & F.col("enabled") & (F.col("user_id") != ORG_LEVEL)
-    return latest.where(is_holder).select("user_id")
+    return _latest_statuses(rows)
+
+
+def recorded_statuses(records: DataFrame) -> DataFrame:
+    """``member_statuses`` for the typed records of CSV files that have a status column."""
+    names = {"anchor": "period_end", "line_no": "row_no"}
+    return _latest_statuses(records.where("has_status").withColumnsRenamed(names))
+
+
+def _latest_statuses(rows: DataFrame) -> DataFrame:
+    order, enabled = ["period_end", *_ROW], cells.keyword("status").eqNullSafe("enabled")
+    dated = rows.where(F.col("period_end").isNotNull() & (F.col("user_id") != ORG_LEVEL))
+    statuses = dated.select("user_id", *order, enabled.alias("enabled"))
+    return keep_last(statuses, MEMBERS.key, order).select(*MEMBERS.columns)
 
 
 def _typed(export: DataFrame, *number_columns: str) -> DataFrame:

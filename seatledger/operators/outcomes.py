@@ -1,10 +1,6 @@
 """Usage joined to business outcomes, for the tools that hours saved alone would undersell.
 
-Outcomes come from other systems, as these tables:
-
-- bids: ``owner_id``, ``opened``, ``closed``, ``won``
-- contracts: ``owner_id``, ``opened``, ``closed``
-- suggestions: ``user_id``, ``date``, ``shown``
+Outcomes come from other systems, as the tables ``BIDS``, ``AGREEMENTS`` and ``SUGGESTIONS``.
 
 All results have the columns ``month``, ``tool_id``, ``kpi``, ``cohort``, ``cases`` and ``value``.
 They compare groups that chose for themselves whether to use a tool, so they do not prove cause.
@@ -16,78 +12,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import month_of
-from seatledger.functions.numeric import or_zero, ratio
+from seatledger.functions.cells import identity
 from seatledger.operators.activity import active_dates, reconciled
+from seatledger.operators.people import is_person
+from seatledger.schemas import ORG_LEVEL
 
 
-def bid_win_rates(bids: DataFrame, facts: DataFrame, tool_id: str = "pwin") -> DataFrame:
-    """The share of each month's decided bids that were won, with and without generated drafts."""
-    won = F.col("won").cast("int")
-    return _by_assistance(bids, facts, tool_id, "drafts", "win_rate", won)
+def outcome_kpis(
+    facts: DataFrame,
+    bids: DataFrame,
+    agreements: DataFrame,
+    suggestions: DataFrame,
+    renames: DataFrame,
+) -> DataFrame:
+    """Three monthly figures in one table. ``renames`` is the result of ``follow_renames``.
+
+    ``win_rate`` is the share of decided bids that were won, by whether their owner generated drafts
+    while they were open. ``cycle_days`` is the mean time that agreements took, by whether their
+    owner had any reviewed meanwhile. For ``acceptance_rate`` see ``acceptance_rates``.
+    """
+    won, days = F.col("won").cast("int"), F.datediff("closed", "opened")
+    drafts = _of_metric(facts, "pwin", "drafts")
+    reviews = _of_metric(facts, "icertis", "agreements_ai_reviewed")
+    win_rates = _labelled(by_assistance(bids, won, drafts, renames), "pwin", "win_rate")
+    cycles = _labelled(by_assistance(agreements, days, reviews, renames), "icertis", "cycle_days")
+    return win_rates.unionByName(cycles).unionByName(acceptance_rates(suggestions, facts))
 
 
-def contract_cycle_times(
-    contracts: DataFrame, facts: DataFrame, tool_id: str = "icertis"
+def by_assistance(
+    cases: DataFrame, outcome: Column, use: DataFrame, renames: DataFrame
 ) -> DataFrame:
-    """The mean days that each month's signed contracts took, with and without an AI review."""
-    days = F.datediff("closed", "opened")
-    return _by_assistance(contracts, facts, tool_id, "agreements_ai_reviewed", "cycle_days", days)
+    """Mean outcomes by closing month, and by whether the owner has ``use`` while a case was open.
 
+    The cohorts are ``assisted``, ``unassisted`` and ``no owner``. People are followed through their
+    renames. Copies count once, and a case without an outcome or without dates in order not at all.
 
-def acceptance_rates(
-    suggestions: DataFrame, facts: DataFrame, tool_id: str = "copilot"
-) -> DataFrame:
-    """Per month, accepted suggestions as a share of those shown; ``cases`` are the ones shown."""
-    user_day = ["user_id", "date"]
-    shown = suggestions.dropna().groupBy(*user_day).agg(F.sum("shown").alias("shown"))
-    accepted = reconciled(_of_metric(facts, tool_id, "accepted_suggestions"))
-    months = (
-        shown.join(accepted.select(*user_day, "value"), user_day, "left")
-        .groupBy(month_of("date").alias("month"), F.lit("all").alias("cohort"))
-        .agg(
-            F.sum("shown").cast("bigint").alias("cases"),
-            ratio(or_zero(F.sum("value")), F.sum("shown")).alias("value"),
-        )
-    )
-    return _labelled(months, tool_id, "acceptance_rate")
+    Each person has one row of distinct days of use, so the join never multiplies cases. And cases
+    are summed by their dates first, so the calendar bounds what even the busiest owner brings.
+    """
 
+    def by_person(rows: DataFrame) -> DataFrame:
+        known = renames.select(F.col("address").alias("user_id"), "current_user_id")
+        person = F.coalesce("current_user_id", "user_id")
+        return rows.join(known, "user_id", "left").withColumn("user_id", person)
 
-def outcome_kpis(
-    facts: DataFrame, bids: DataFrame, contracts: DataFrame, suggestions: DataFrame
-) -> DataFrame:
-    """Win rates, contract cycle times and suggestion acceptance in one table."""
+    days = by_person(active_dates(use)).groupBy("user_id").agg(F.collect_set("date").alias("days"))
+    opened, closed = F.col("opened"), F.col("closed")
+    totals = (
+        cases.where((opened <= closed) & outcome.isNotNull())
+        .distinct()
+        .groupBy(identity(F.col("owner_id")).alias("user_id"), opened, closed)
+        .agg(F.count("*").alias("cases"), F.sum(outcome).alias("total"))
+    )
+    cohort = (
+        F.when(F.col("user_id") == ORG_LEVEL, "no owner")
+        .when(F.exists("days", lambda day: day.between(opened, closed)), "assisted")
+        .otherwise("unassisted")
+    )
     return (
-        bid_win_rates(bids, facts)
-        .unionByName(contract_cycle_times(contracts, facts))
-        .unionByName(acceptance_rates(suggestions, facts))
+        by_person(totals)
+        .join(days, "user_id", "left")
+        .groupBy(month_of(closed).alias("month"), cohort.alias("cohort"))
+        .agg(F.sum("cases").alias("cases"), (F.sum("total") / F.sum("cases")).alias("value"))
     )
 
 
-def _by_assistance(
-    cases: DataFrame, facts: DataFrame, tool_id: str, metric: str, kpi: str, outcome: Column
+def acceptance_rates(
+    suggestions: DataFrame, facts: DataFrame, tool_id: str = "copilot"
 ) -> DataFrame:
-    """Mean outcomes by closing month and by whether the owner used the tool while a case was open.
+    """Per month, accepted suggestions as a share of those shown; ``cases`` are the ones shown.
 
-    Each owner has one row of distinct days of use, so the join never multiplies cases. And cases
-    are summed by their dates first, so the calendar bounds what even the busiest owner brings.
+    Only days with both figures count, since a missing one is unknown rather than zero. A day's
+    accepted suggestions are held between none and all of those shown. The cohorts ``users`` and
+    ``organization`` are kept apart, because the second includes the first.
     """
-    use = (
-        active_dates(_of_metric(facts, tool_id, metric))
-        .groupBy(F.col("user_id").alias("owner_id"))
-        .agg(F.collect_list("date").alias("days_of_use"))
-    )
-    opened, closed = F.col("opened"), F.col("closed")
-    assisted = F.exists("days_of_use", lambda day: day.between(opened, closed))
-    cohort = F.when(assisted, "assisted").otherwise("unassisted")
+    user_day = ["user_id", "date"]
+    shown = suggestions.where("shown > 0").groupBy(user_day).agg(F.sum("shown").alias("shown"))
+    reported = reconciled(_of_metric(facts, tool_id, "accepted_suggestions"))
+    accepted = F.least(F.greatest("value", F.lit(0)), "shown")
     months = (
-        cases.where((opened <= closed) & outcome.isNotNull())
-        .groupBy("owner_id", opened, closed)
-        .agg(F.count("*").alias("cases"), F.sum(outcome).alias("total"))
-        .join(use, "owner_id", "left")
-        .groupBy(month_of(closed).alias("month"), cohort.alias("cohort"))
-        .agg(F.sum("cases").alias("cases"), (F.sum("total") / F.sum("cases")).alias("value"))
+        shown.join(reported, user_day)
+        .groupBy("month", F.when(is_person(), "users").otherwise("organization").alias("cohort"))
+        .agg(F.sum("shown").alias("cases"), (F.sum(accepted) / F.sum("shown")).alias("value"))
     )
-    return _labelled(months, tool_id, kpi)
+    return _labelled(months, tool_id, "acceptance_rate")
 
 
 def _of_metric(facts: DataFrame, tool_id: str, metric: str) -> DataFrame:

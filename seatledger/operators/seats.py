@@ -55,6 +55,7 @@ def shelfware(
     ``members`` lists the user_ids that hold a seat of ``member_tool_id``. Other tools publish no
     member list, so anyone who appears in their facts is taken to hold a seat.
     """
+    as_of = date(as_of.year, as_of.month, as_of.day)
     used_on = F.when((F.col("value") > 0) & (F.col("date") <= as_of), F.col("date"))
     seen = facts.where(is_person()).select(
         "tool_id",
@@ -85,7 +86,8 @@ def shelfware(
 def seat_use(facts: DataFrame) -> DataFrame:
     """Per tool and user_id, the first and last day of use and the last day with any fact.
 
-    Minima and maxima do not care about order or repeats, so this also runs on a stream as it is.
+    Minima and maxima do not care about order or repeats, so the results for any pieces of the facts
+    can be put together by ``merged_use``.
     """
     used_on = F.when(F.col("value") > 0, F.col("date"))
     return facts.groupBy("tool_id", "user_id").agg(
@@ -95,11 +97,20 @@ def seat_use(facts: DataFrame) -> DataFrame:
     )
 
 
+def merged_use(use: DataFrame) -> DataFrame:
+    """One row per seat from any number of ``seat_use`` rows."""
+    return use.groupBy("tool_id", "user_id").agg(
+        F.min("first_used").alias("first_used"),
+        F.max("last_used").alias("last_used"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def idle_seats(use: DataFrame, idle_after_days: int = IDLE_AFTER_DAYS) -> DataFrame:
-    """The personal rows of ``seat_use``, marked ``idle`` as of the latest day in all of them."""
+    """The people's seats in ``seat_use`` rows, marked ``idle`` as of the latest day in all rows."""
     today = use.agg(F.max("last_seen")).scalar()
     idle = F.coalesce(F.datediff(today, "last_used") >= idle_after_days, F.lit(True))
-    seats = use.where(is_person())
+    seats = merged_use(use.where(is_person()))
     return seats.select("tool_id", "user_id", "first_used", "last_used", idle.alias("idle"))
 
 

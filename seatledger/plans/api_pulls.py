@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.jobs.api_pulls import load_pulls, source_outcomes
+from seatledger.jobs.identities import load_mapping
 from seatledger.operators.api_pages import CODING_USAGE, CONVERSATION_LOG, ORG_METRICS
-from seatledger.plans.trial import trial_warehouse
-from seatledger.schemas import API_PAGES, FACTS, INGEST_LOG, USERS
+from seatledger.plans.trial import empty_warehouse, trial_warehouse
+from seatledger.schemas import API_PAGES, FACTS, INGEST_LOG, USER_MAPPING, USERS
 from seatledger.sources.tables import read_table
 
 
@@ -35,3 +36,11 @@ def api_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The same trial load summed up per API, including those for which nothing has landed."""
     return source_outcomes(api_payload_ingest(spark, folder))
+
+
+def user_mapping_load(spark: SparkSession, folder: str) -> DataFrame:
+    """A new warehouse's identity mapping, filled from the seed table and the user directory."""
+    warehouse = empty_warehouse(spark)
+    seed, pages = (read_table(spark, folder, table) for table in (USER_MAPPING, API_PAGES))
+    load_mapping(warehouse, seed, pages)
+    return warehouse.read(USER_MAPPING)

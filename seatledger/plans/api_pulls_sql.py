@@ -96,3 +96,14 @@ PAYLOAD_INGEST = f"""
     FROM (VALUES ('openai_api'), ('claude_code_api'), ('copilot_api')) apis (source)
     LEFT JOIN ({API_PAYLOAD_INGEST}) pulls USING (source) GROUP BY source
 """
+
+USER_MAPPING_LOAD = f"""
+    SELECT DISTINCT ON (source, native_id) source, native_id, {identity("email")} AS user_id, origin
+    FROM (SELECT source, native_id, user_id AS email, 'seed' AS origin, []::BIGINT[] AS place
+          FROM user_mapping
+          UNION ALL
+          SELECT 'openai_api', record ->> '$.id', record ->> '$.email', 'directory',
+                 [pull_id, page_no, place]
+          FROM ({_records("users")}))
+    WHERE native_id <> '' AND user_id <> '' ORDER BY place DESC
+"""

@@ -1,6 +1,7 @@
 """The results of ``batches`` in DuckDB SQL."""
 
 from seatledger.plans.common_sql import MONTH, identity, number
+from seatledger.plans.retention_sql import IDENTITY_CHAIN_RESOLUTION
 from seatledger.plans.value_sql import ROI_MONTHLY
 
 _KEY = "date, tool_id, user_id, metric, source"
@@ -56,6 +57,21 @@ FACT_UPSERT = f"""
     FROM ({KEEP_LAST_PER_KEY}) incoming FULL JOIN fact_usage_daily stored USING ({_KEY})
 """
 
+IDENTITY_BACKFILL = f"""
+    WITH accounts AS (
+        SELECT DISTINCT ON (source, account) source, {identity("native_id")} AS account,
+               {identity("user_id")} AS email
+        FROM user_mapping WHERE account <> '' AND email <> '' ORDER BY native_id DESC)
+    SELECT DISTINCT ON ({_KEY}) {_KEY}, value, ingested_at
+    FROM (
+        SELECT * REPLACE (
+            if(user_id = '', '', coalesce(current_user_id, email, user_id)) AS user_id)
+        FROM (SELECT *, {identity("user_id")} AS account FROM ({FACT_UPSERT}))
+        LEFT JOIN accounts USING (source, account)
+        LEFT JOIN ({IDENTITY_CHAIN_RESOLUTION}) ON address = coalesce(email, user_id))
+    ORDER BY ingested_at DESC NULLS LAST, value DESC
+"""
+
 INGEST_AUDIT_LOG = f"""
     SELECT * REPLACE (rows_loaded::BIGINT AS rows_loaded) FROM ingest_log
     UNION ALL

@@ -1,4 +1,7 @@
-"""Queries on CSV files that have landed as a table of lines."""
+"""Queries on CSV files that have landed as a table of lines.
+
+Files that cannot be loaded go to a table of problems in scratch space, and the log says where.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.jobs.csv_exports import load_lines, parse_files
+from seatledger.jobs.problems import record_problems
 from seatledger.jobs.rebuild import input_fingerprint
-from seatledger.jobs.running import warn_of
 from seatledger.operators import diagnostics, exports, fingerprints, layouts, responses
-from seatledger.plans.trial import trial_warehouse
+from seatledger.plans.trial import empty_warehouse, trial_warehouse
 from seatledger.schemas import DROP_LINES, INGEST_LOG, RESPONSES, USERS
 from seatledger.sources.configuration import read_configuration
 from seatledger.sources.routes import CHAT_ROUTES, ROSTER, SURVEY, TOOL_ROUTES
@@ -71,10 +74,11 @@ def copilot_export_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rovo_export_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Organization-level active users and actions from per-app trend exports."""
-    records = _records(spark, folder, "rovo")
-    lower_bounds = exports.app_trend_days(records).where("lacks_overall")
-    warn_of(lower_bounds, "{file_name} has no overall row for {date}; its users are a lower bound")
+    """Organization-level active users and actions from per-app trend exports.
+
+    A date without an overall row is recorded as a problem: its users are only a lower bound.
+    """
+    records = _records(spark, folder, "rovo", warn=True)
     return exports.export_facts(records, ["rovo"]).drop("tool_id")
 
 
@@ -116,8 +120,11 @@ def _lines(spark: SparkSession, folder: str, *routes: str) -> DataFrame:
     return layouts.of_routes(read_table(spark, folder, DROP_LINES), *routes)
 
 
-def _records(spark: SparkSession, folder: str, *routes: str) -> DataFrame:
-    return parse_files(_lines(spark, folder, *routes), Scratch(spark)).records
+def _records(spark: SparkSession, folder: str, *routes: str, warn: bool = False) -> DataFrame:
+    parsed = parse_files(_lines(spark, folder, *routes), Scratch(spark))
+    problems = parsed.refusals().unionByName(parsed.warnings()) if warn else parsed.refusals()
+    record_problems(empty_warehouse(spark), problems)
+    return parsed.records
 
 
 def _facts(spark: SparkSession, folder: str, *routes: str) -> DataFrame:

@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.functions.calendar import utc_now
 from seatledger.kpis import Kpis
-from seatledger.operators import audit
+from seatledger.operators import audit, coverage
 from seatledger.operators.registry import measurement_catalog
-from seatledger.plans.defaults import LOADED_AT
 from seatledger.schemas import INGEST_LOG
+from seatledger.sources.scratch import Scratch
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +19,9 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return Kpis.of_folder(spark, folder).freshness
 
 
-def stale_sources(spark: SparkSession, folder: str, as_of: datetime = LOADED_AT) -> DataFrame:
-    """The sources that nobody has loaded for more than 35 days."""
-    return audit.stale_sources(Kpis.of_folder(spark, folder).table(INGEST_LOG), as_of)
+def stale_sources(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    """The sources that nobody has loaded for more than 35 days, by default as of now."""
+    return audit.stale_sources(Kpis.of_folder(spark, folder).table(INGEST_LOG), as_of or utc_now())
 
 
 def source_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +30,12 @@ def source_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tool_measurement_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """How each tool is measured, and whether any source really delivers its usage."""
+    """How each tool is said to be measured, and how many seats it has."""
+    return measurement_catalog(Kpis.of_folder(spark, folder).tools)
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How each tool was really measured each month, and what spend the ROI figures leave out."""
     kpis = Kpis.of_folder(spark, folder)
-    return audit.with_observed_sources(measurement_catalog(kpis.tools), kpis.facts)
+    delivered = coverage.delivered_months(kpis.facts, kpis.current_multipliers)
+    return coverage.coverage_gaps(Scratch(spark).store(delivered), kpis.tool_mentions, kpis.tools)

@@ -1,6 +1,7 @@
 """The results of ``data_quality`` in DuckDB SQL."""
 
 from seatledger.plans.common_sql import MONTH, TOOLS
+from seatledger.plans.value_sql import ROI_MONTHLY, SURVEY_TOOL_MENTIONS
 
 SOURCE_FRESHNESS = """
     SELECT source, max(max_date) AS latest_data_date, max(ingested_at) AS last_ingested_at,
@@ -8,11 +9,6 @@ SOURCE_FRESHNESS = """
     FROM ingest_log GROUP BY ALL
 """
 
-STALE_SOURCES = f"""
-    SELECT source, last_ingested_at FROM ({SOURCE_FRESHNESS})
-    WHERE last_ingested_at < TIMESTAMP '2026-06-15' - INTERVAL 35 DAY
-"""
-
 SOURCE_OVERLAP_AUDIT = f"""
     SELECT {MONTH} AS month, tool_id, metric, count(*) AS facts,
            count(*) FILTER (len(reports) > 1) AS shared_facts,
@@ -25,7 +21,32 @@ SOURCE_OVERLAP_AUDIT = f"""
 """
 
 TOOL_MEASUREMENT_CATALOG = f"""
-    SELECT tool_id, display_name, vendor, data_quality, licensed_seats,
-           count(DISTINCT source) AS sources, max(date) AS latest_data_date
-    FROM ({TOOLS}) LEFT JOIN fact_usage_daily USING (tool_id) GROUP BY ALL
+    SELECT tool_id, display_name, vendor, data_quality, licensed_seats FROM ({TOOLS})
+"""
+
+COVERAGE_GAPS = f"""
+    WITH facts AS (SELECT *, {MONTH} AS month FROM fact_usage_daily),
+    calendar AS (
+        SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+        FROM facts),
+    grid AS (
+        SELECT *, licensed_seats * monthly_cost_per_seat + monthly_flat_cost AS licences
+        FROM ({TOOLS}), calendar),
+    delivered AS (SELECT DISTINCT month, tool_id, source FROM facts),
+    missing AS (
+        SELECT g.month, g.tool_id, source
+        FROM grid g JOIN delivered d ON d.tool_id = g.tool_id AND d.month < g.month
+        EXCEPT FROM delivered)
+    SELECT month, tool_id, grid.data_quality,
+           CASE WHEN last_user <> '' THEN 'user' WHEN days > 0 THEN 'organization'
+                WHEN mentions > 0 THEN 'survey' ELSE 'none' END AS coverage,
+           coalesce(days, 0) AS days_with_data, coalesce(sources, '') AS missing_sources,
+           if(roi.month IS NULL, licences, 0) AS unreported_cost_usd
+    FROM grid
+    LEFT JOIN (SELECT month, tool_id, count(DISTINCT date) AS days, max(user_id) AS last_user
+               FROM facts GROUP BY ALL) USING (month, tool_id)
+    LEFT JOIN (SELECT month, tool_id, string_agg(source, ',' ORDER BY source) AS sources
+               FROM missing GROUP BY ALL) USING (month, tool_id)
+    LEFT JOIN ({SURVEY_TOOL_MENTIONS}) USING (month, tool_id)
+    LEFT JOIN ({ROI_MONTHLY}) roi USING (month, tool_id)
 """

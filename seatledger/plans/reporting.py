@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,6 @@ from seatledger.jobs.export import export_kpis
 from seatledger.jobs.report import MonthlyReport, listing
 from seatledger.kpis import Kpis
 from seatledger.operators import activity, reports
-from seatledger.plans.defaults import SETTLED_MONTH
 from seatledger.sources.scratch import Scratch
 
 ADOPTION_PAGE = """
@@ -55,11 +54,21 @@ def kpi_slices(
     return listing(Kpis.of_folder(spark, folder), view, month)
 
 
-def sql_over_kpis(spark: SparkSession, folder: str, month: date = SETTLED_MONTH) -> DataFrame:
-    """A month's departments beside their tool's engagement and retention, asked in SQL."""
-    return Kpis.of_folder(spark, folder).sql(ADOPTION_PAGE, {"month": month})
+def sql_over_kpis(spark: SparkSession, folder: str, month: date | None = None) -> DataFrame:
+    """A month's departments beside their tool's engagement and retention, asked in SQL.
+
+    Retention needs the following month too, so the default is the last month but one. No other
+    month is read. Afterwards the views stay available by name, over all months.
+    """
+    kpis = Kpis.of_folder(spark, folder)
+    if month is None:
+        month = (activity.latest_month(kpis.facts).first()[0] or date.today()) - timedelta(days=1)
+    month = month.replace(day=1)
+    page = kpis.of_months([month, month + timedelta(days=31)]).sql(ADOPTION_PAGE, {"month": month})
+    kpis.register()
+    return page
 
 
 def curated_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Export the KPI tables as CSV, by default into scratch space, and describe each."""
-    return export_kpis(Kpis.of_folder(spark, folder), out_dir or Scratch(spark).folder)
+    return export_kpis(Kpis.of_folder(spark, folder), out_dir or f"{Scratch(spark).folder}/export")

@@ -36,14 +36,6 @@ MONTHLY_KPI_REPORT = f"""
 
 KPI_SLICES = DEPARTMENT_MONTHLY
 
-SQL_OVER_KPIS = f"""
-    SELECT d.*, e.active_users AS tool_active_users, avg_active_days, messages_per_active_user,
-           retention_rate
-    FROM ({DEPARTMENT_MONTHLY}) d JOIN ({ENGAGEMENT_MONTHLY}) e USING (month, tool_id)
-    LEFT JOIN ({RETENTION_MONTHLY}) USING (month, tool_id)
-    WHERE month = DATE '2026-04-01'
-"""
-
 _EXPORTED = {
     "kpi_adoption_monthly": ADOPTION_MONTHLY,
     "kpi_engagement_monthly": ENGAGEMENT_MONTHLY,

@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatledger.kpis import Kpis
 from seatledger.operators import seats, tool_usage
-from seatledger.operators.members import enabled_members
-from seatledger.plans.defaults import CHAT_WORKSPACE, PERIOD_END
-from seatledger.schemas import MEMBER_EXPORT
+from seatledger.schemas import MEMBERS
+from seatledger.sources.routes import CHAT_WORKSPACE
 from seatledger.sources.scratch import Scratch
-from seatledger.sources.tables import read_table
 
 
 def monthly_message_total(
@@ -69,10 +68,11 @@ def latest_seat_snapshot(
     return seats.latest_seat_snapshot(kpis.facts, kpis.tools, tool_id)
 
 
-def shelfware_seats(spark: SparkSession, folder: str, as_of: date = PERIOD_END) -> DataFrame:
-    """The seats that nobody has used for 60 days, with what each costs a month."""
+def shelfware_seats(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """The seats unused for 60 days, by default as of the latest fact, with what each costs."""
     kpis = Kpis.of_folder(spark, folder)
-    members = enabled_members(read_table(spark, folder, MEMBER_EXPORT))
+    as_of = as_of or kpis.facts.agg(F.max("date")).first()[0] or date.today()
+    members = kpis.table(MEMBERS).where("enabled")
     return seats.shelfware(kpis.facts, kpis.tools, kpis.users, members, CHAT_WORKSPACE, as_of)
 
 

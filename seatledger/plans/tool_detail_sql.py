@@ -1,15 +1,6 @@
 """The results of ``tool_detail`` in DuckDB SQL."""
 
-from seatledger.plans.common_sql import (
-    LAST_MONTH,
-    PERSONAL_USE,
-    RECONCILED,
-    TOOLS,
-    day,
-    identity,
-    rounded,
-    trimmed,
-)
+from seatledger.plans.common_sql import LAST_MONTH, PERSONAL_USE, RECONCILED, rounded
 
 _FACTS = f"SELECT * FROM ({RECONCILED}) WHERE tool_id = 'chatgpt'"
 
@@ -72,26 +63,6 @@ LATEST_SEAT_SNAPSHOT = f"""
           QUALIFY rank() OVER (ORDER BY date DESC) = 1)
 """
 
-SHELFWARE_SEATS = f"""
-    WITH members AS (
-        SELECT DISTINCT ON (user_id) user_id, lower({trimmed("user_status")}) AS status
-        FROM (SELECT *, {identity("email")} AS user_id, {day("period_end")} AS ended
-              FROM workspace_export)
-        WHERE ended IS NOT NULL ORDER BY ended DESC, file_name DESC, row_no DESC),
-    holders AS (
-        SELECT 'chatgpt' AS tool_id, user_id FROM members WHERE status = 'enabled'
-        UNION SELECT tool_id, user_id FROM fact_usage_daily WHERE tool_id <> 'chatgpt'),
-    used AS (
-        SELECT tool_id, user_id, max(date) AS last_used
-        FROM ({PERSONAL_USE}) WHERE date <= DATE '2026-05-31' GROUP BY ALL)
-    SELECT tool_id, user_id, coalesce(department, '(unmapped)') AS department, last_used,
-           (DATE '2026-05-31' - last_used)::INT AS idle_days,
-           monthly_cost_per_seat AS monthly_cost_usd
-    FROM holders JOIN ({TOOLS}) USING (tool_id)
-    LEFT JOIN used USING (tool_id, user_id) LEFT JOIN dim_user USING (user_id)
-    WHERE user_id <> '' AND (idle_days IS NULL OR idle_days >= 60)
-"""
-
 ROSTER_DRIFT_USAGE = f"""
     SELECT f.user_id,
            CASE WHEN u.user_id IS NULL THEN 'unknown' WHEN NOT active THEN 'leaver'

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.kpis import Kpis
-from seatledger.operators import hours, returns
-from seatledger.schemas import MULTIPLIERS, RESPONSES
+from seatledger.operators import coverage, hours, identities, outcomes, returns
+from seatledger.schemas import AGREEMENTS, BIDS, MULTIPLIERS, RESPONSES, SUGGESTIONS, USER_MAPPING
+from seatledger.sources.scratch import Scratch
+from seatledger.sources.tables import read_table
 
 
 def hours_saved_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +77,20 @@ def survey_model_calibration(spark: SparkSession, folder: str) -> DataFrame:
     kpis = Kpis.of_folder(spark, folder)
     responses = kpis.table(RESPONSES)
     return hours.model_against_responses(responses, kpis.facts, kpis.current_multipliers)
+
+
+def survey_fallback_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The code assistant's use and hours saved as respondents report them, and what is unseen."""
+    kpis = Kpis.of_folder(spark, folder)
+    return coverage.self_reported_hours(kpis.table(RESPONSES), kpis.facts, kpis.current_multipliers)
+
+
+def tool_outcome_kpis(spark: SparkSession, folder: str, inputs: str | None = None) -> DataFrame:
+    """Win rates, agreement cycle times and suggestion acceptance, beside the use of the tools.
+
+    The three outcome tables are read from the folder ``inputs``, by default the same one.
+    """
+    kpis = Kpis.of_folder(spark, folder)
+    tables = (read_table(spark, inputs or folder, one) for one in (BIDS, AGREEMENTS, SUGGESTIONS))
+    renames = identities.follow_renames(kpis.table(USER_MAPPING), Scratch(spark))
+    return outcomes.outcome_kpis(kpis.facts, *tables, renames)

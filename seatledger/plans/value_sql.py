@@ -8,9 +8,11 @@ from seatledger.plans.common_sql import (
     RECONCILED,
     TOOLS,
     WEEK,
+    identity,
     rounded,
 )
 from seatledger.plans.configuration_sql import MULTIPLIER_CURRENT, MULTIPLIER_LOAD
+from seatledger.plans.retention_sql import IDENTITY_CHAIN_RESOLUTION
 
 
 def _counted_facts(multipliers: str) -> str:
@@ -161,3 +163,60 @@ SURVEY_MODEL_CALIBRATION = f"""
            coalesce(abs(divergence) > 0.3, false) AS recalibrate
     FROM answers LEFT JOIN model USING (month, user_id) GROUP BY month
 """
+
+SURVEY_FALLBACK_HOURS = f"""
+    WITH answers AS (
+        SELECT DISTINCT ON (month, user_id) {_RESPONSE_MONTH} AS month, user_id,
+               copilot_days_per_week * 4.33 AS days
+        FROM fact_survey WHERE user_id <> '' AND copilot_days_per_week BETWEEN 0 AND 7
+        ORDER BY survey_date DESC),
+    marked AS (
+        SELECT *, if(EXISTS (FROM ({PERSONAL_USE}) f WHERE tool_id = 'copilot'
+                             AND f.user_id = a.user_id AND f.month = a.month), 0, days) AS unseen
+        FROM answers a)
+    SELECT month, count(*) AS respondents, count(*) FILTER (days > 0) AS reported_users,
+           sum(days) AS reported_days,
+           sum(days * minutes_saved_conservative) / 60 AS hours_conservative,
+           sum(days * minutes_saved_expected) / 60 AS hours_expected,
+           count(*) FILTER (unseen > 0) AS unseen_users,
+           sum(unseen * minutes_saved_conservative) / 60 AS unseen_hours_conservative,
+           sum(unseen * minutes_saved_expected) / 60 AS unseen_hours_expected
+    FROM marked LEFT JOIN ({MULTIPLIER_CURRENT}) ON tool_id = 'copilot' AND metric = 'active_days'
+    GROUP BY month
+"""
+
+TOOL_OUTCOME_KPIS = f"""
+    WITH renames AS ({IDENTITY_CHAIN_RESOLUTION}),
+    cases AS (
+        SELECT bid_id, 'pwin' AS tool_id, 'drafts' AS metric, 'win_rate' AS kpi, owner_id, opened,
+               closed, won::INT AS outcome
+        FROM bids
+        UNION
+        SELECT agreement_id, 'icertis', 'agreements_ai_reviewed', 'cycle_days', owner_id, opened,
+               closed, closed - opened
+        FROM agreements),
+    owned AS (
+        SELECT *, coalesce(current_user_id, email) AS person
+        FROM (SELECT *, {identity("owner_id")} AS email FROM cases)
+        LEFT JOIN renames ON address = email
+        WHERE opened <= closed AND outcome IS NOT NULL),
+    used AS (
+        SELECT *, coalesce(current_user_id, user_id) AS person
+        FROM ({PERSONAL_USE}) LEFT JOIN renames ON address = user_id)
+    SELECT date_trunc('month', closed)::DATE AS month, tool_id, kpi,
+           CASE WHEN person = '' THEN 'no owner'
+                WHEN EXISTS (FROM used u WHERE u.person = o.person AND u.tool_id = o.tool_id
+                             AND u.metric = o.metric AND u.date BETWEEN opened AND closed)
+                    THEN 'assisted'
+                ELSE 'unassisted' END AS cohort,
+           count(*) AS cases, avg(outcome) AS value
+    FROM owned o GROUP BY ALL
+    UNION ALL
+    SELECT {MONTH}, 'copilot', 'acceptance_rate', if(user_id = '', 'organization', 'users'),
+           sum(shown)::BIGINT, sum(least(greatest(accepted, 0), shown)) / sum(shown)
+    FROM (SELECT date, user_id, sum(shown) AS shown
+          FROM suggestions_shown WHERE shown > 0 GROUP BY ALL)
+    JOIN (SELECT date, user_id, max(value) AS accepted FROM fact_usage_daily
+          WHERE tool_id = 'copilot' AND metric = 'accepted_suggestions' GROUP BY ALL)
+    USING (date, user_id) GROUP BY ALL
+"""

@@ -15,15 +15,13 @@ UNMAPPED = "(unmapped)"
 class Table:
     """A table's name, its columns with their SQL types, and the columns that identify a row.
 
-    A table with ``monthly_by`` is stored in one partition per calendar month of that date column.
-    ``sliced_by`` names key columns with few values, of which one load has only some combinations.
+    A table with ``dated_by`` is stored in partitions by that date column and by ``tool_id``.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
-    monthly_by: str | None = None
-    sliced_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -32,8 +30,8 @@ class Table:
 
 # Stored tables
 
-# load_id and row_no tell where in a numbered feed (fact batches, API pulls) a value came from, so
-# that a stream can recognize a row that arrives after its own correction. Other facts have neither.
+# feed, load_id and row_no tell which numbered feed a value came from and where in it, so that a row
+# that arrives after its own correction is recognized. Facts from files have none of the three.
 FACTS = Table(
     "fact_usage_daily",
     {
@@ -44,12 +42,12 @@ FACTS = Table(
         "source": "string",
         "value": "double",
         "ingested_at": "timestamp_ntz",
+        "feed": "string",
         "load_id": "bigint",
         "row_no": "bigint",
     },
     key=("date", "tool_id", "user_id", "metric", "source"),
-    monthly_by="date",
-    sliced_by=("date", "tool_id", "source"),
+    dated_by="date",
 )
 
 USERS = Table(
@@ -65,9 +63,10 @@ USERS = Table(
     key=("user_id",),
 )
 
+# origin says whether a row came from a seed file or from a vendor's directory.
 USER_MAPPING = Table(
     "user_mapping",
-    {"source": "string", "native_id": "string", "user_id": "string"},
+    {"source": "string", "native_id": "string", "user_id": "string", "origin": "string"},
     key=("source", "native_id"),
 )
 
@@ -126,6 +125,13 @@ MULTIPLIERS = Table(
     key=("tool_id", "metric", "version"),
 )
 
+# What the chat workspace's latest export says about each member's seat.
+MEMBERS = Table(
+    "workspace_members",
+    {"user_id": "string", "period_end": "date", "enabled": "boolean"},
+    key=("user_id",),
+)
+
 SETTINGS = Table("config_kv", {"key": "string", "value": "string"}, key=("key",))
 
 CORE_TABLES = (FACTS, USERS, USER_MAPPING, RESPONSES, INGEST_LOG, TOOLS, MULTIPLIERS, SETTINGS)
@@ -215,3 +221,30 @@ MEMBER_EXPORT = Table(
     },
     key=("file_name", "row_no"),
 )
+
+
+# Business outcomes, which other systems record
+
+AGREEMENTS = Table(
+    "agreements",
+    {"agreement_id": "bigint", "owner_id": "string", "opened": "date", "closed": "date"},
+    key=("agreement_id",),
+)
+
+BIDS = Table(
+    "bids",
+    {
+        "bid_id": "bigint",
+        "owner_id": "string",
+        "opened": "date",
+        "closed": "date",
+        "won": "boolean",
+    },
+    key=("bid_id",),
+)
+
+SUGGESTIONS = Table(
+    "suggestions_shown",
+    {"date": "date", "user_id": "string", "editor": "string", "shown": "bigint"},
+    key=("date", "user_id", "editor"),
+)

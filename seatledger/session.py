@@ -12,8 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Facts compress to a few bytes each, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # A task that writes a year or so of monthly partitions need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Listing a few hundred folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A load has hundreds of generated classes, and a stream needs them again in each micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds artifacts, and a class loader per session makes all code generation slower.

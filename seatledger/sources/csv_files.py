@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seatledger.functions.csv_text import keeps_quote_open, opens_quote
-from seatledger.functions.numeric import or_zero
 from seatledger.operators.numbering import chunk_shifts
 from seatledger.schemas import DROP_LINES
 from seatledger.sources.files import PLAIN_LOCAL_FILES, FileInfo, Files, literal_path
@@ -30,33 +29,45 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[FileInfo]:
 
 
 def read_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch) -> DataFrame:
-    """The files' lines, numbered from 1 in each file, with every quoted line break rejoined.
+    """The files' records, each numbered by the line, from 1, on which it starts.
 
     The files are read once, into ``scratch``, so the result stays valid after they are archived.
-    A file that is empty, or that Spark takes for hidden, shows as one empty line numbered 0.
+    A file that is empty, or that Spark takes for hidden, shows as one empty line numbered 0. One
+    that ends inside a quoted cell cannot be cut into records, and shows as one null line.
     """
     placeholders = [(file.name, 0, "") for file in files if not _is_readable(file)]
-    lines = local_table(spark, placeholders, DROP_LINES.ddl)
-    paths = [literal_path(file.path) for file in files if _is_readable(file)]
-    if not paths:
-        return lines
-
-    text = scratch.store(_scan_text(spark, paths))
-    blocks = chunk_shifts(text, ["file_name"], F.bool_or("opens").alias("wraps"))
+    unread = local_table(spark, placeholders, DROP_LINES.ddl)
+    if len(placeholders) == len(files):
+        return unread
+    text = _scan_text(spark, files).withColumn("opens", opens_quote(F.col("line")))
+    text = scratch.store(text.withColumn("keeps", keeps_quote_open(F.col("line"))))
     file_wraps = F.bool_or("wraps").over(Window.partitionBy("file_name"))
-    numbered = text.join(scratch.store(blocks.withColumn("wraps", file_wraps)), _BLOCK)
-    numbered = numbered.withColumn("line_no", F.col("serial") + F.col("shift"))
+    blocks = chunk_shifts(text, ["file_name"], F.bool_or("opens").alias("wraps"))
+    lines = _numbered(text, scratch.store(blocks.withColumn("wraps", file_wraps)))
+
+    # Only a line with a quote can begin or end a wrapped record, and only its flags are shuffled.
+    quoted = lines.where("wraps AND (opens OR NOT keeps)").drop("line")
+    wrapped = scratch.store(_wrapped_records(quoted))
+    if not wrapped.isEmpty():
+        lines = _rejoined(lines, wrapped, scratch)
+    return unread.unionByName(lines.select(*DROP_LINES.columns))
 
-    plain = numbered.where(~F.col("wraps")).select(*DROP_LINES.columns)
-    rejoined = scratch.store(_rejoin_wrapped_records(numbered.where("wraps")))
-    return lines.unionByName(plain).unionByName(rejoined)
+
+def raw_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch) -> DataFrame:
+    """The files' numbered lines just as they are, straight from the files: no text is stored."""
+    if not any(map(_is_readable, files)):
+        return local_table(spark, [], DROP_LINES.ddl)
+    text = _scan_text(spark, files)
+    blocks = scratch.store(chunk_shifts(text, ["file_name"]))
+    return _numbered(text, blocks).select(*DROP_LINES.columns)
 
 
 def _is_readable(file: FileInfo) -> bool:
     return file.size > 0 and not file.name.startswith(("_", "."))
 
 
-def _scan_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _scan_text(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
+    paths = [literal_path(file.path) for file in files if _is_readable(file)]
     # The metadata column has the name as a URI spells it, where "+" stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     text = spark.read.options(**PLAIN_LOCAL_FILES).text(paths, lineSep="\n")
@@ -65,49 +76,72 @@ def _scan_text(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("chunk"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
-        opens_quote(F.col("value")).alias("opens"),
     )
 
 
-def _rejoin_wrapped_records(lines: DataFrame) -> DataFrame:
-    """Group lines into records: a record ends with the first line that ends outside quotes.
+def _numbered(text: DataFrame, blocks: DataFrame) -> DataFrame:
+    return text.join(blocks, _BLOCK).withColumn("line_no", F.col("serial") + F.col("shift"))
+
+
+def _wrapped_records(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that spans lines; null if it never ends.
 
     A block cannot know whether it begins inside a quoted cell, so each is worked out for both
-    cases. Chaining those one-row summaries along the file then settles which case holds.
+    cases. Chaining those one-row summaries along the file then settles which case holds, and where
+    a record that runs out of its block ends.
     """
     along_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     along_file = Window.partitionBy("file_name").orderBy("chunk")
 
-    def sum_before(value: Column, window: WindowSpec) -> Column:
-        return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
-
     def by_case(begun_outside: str, begun_inside: str) -> Column:
         return F.when(F.col("begins_inside"), F.col(begun_inside)).otherwise(F.col(begun_outside))
 
-    lines = _chain_quotes(lines.withColumn("keeps", keeps_quote_open(F.col("line"))), along_block)
+    def unless(is_open: str) -> Column:
+        return F.when(~F.col(is_open), F.col("line_no"))
+
+    def next_one(value: Column, keys: Sequence[str], order: str) -> Column:
+        backwards = Window.partitionBy(*keys).orderBy(F.desc(order))
+        return F.min(value).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+    lines = _chain_quotes(lines, along_block)
     blocks = lines.groupBy(*_BLOCK).agg(
         F.max_by("opens", "line_no").alias("opens"),
         F.max_by("keeps", "line_no").alias("keeps"),
-        F.count_if(~F.col("opens")).alias("ends_if_outside"),
-        F.count_if(~F.col("keeps")).alias("ends_if_inside"),
+        F.min(unless("opens")).alias("end_if_outside"),
+        F.min(unless("keeps")).alias("end_if_inside"),
     )
-    ends_before = sum_before(by_case("ends_if_outside", "ends_if_inside"), along_file)
+    later_end = next_one(by_case("end_if_outside", "end_if_inside"), ["file_name"], "chunk")
     blocks = (
         _chain_quotes(blocks, along_file)
         .withColumn("begins_inside", F.lag("opens", default=False).over(along_file))
-        .select(*_BLOCK, "begins_inside", ends_before.alias("ends_before"))
+        .select(*_BLOCK, "begins_inside", later_end.alias("later_end"))
     )
-
-    ends_record = (~by_case("opens", "keeps")).cast("int")
-    record_no = F.col("ends_before") + sum_before(ends_record, along_block) + 1
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    was_open = F.coalesce(F.lag("is_open").over(along_block), "begins_inside")
+    last = F.coalesce(next_one(unless("is_open"), _BLOCK, "line_no"), "later_end")
     return (
         lines.join(blocks, _BLOCK)
-        .withColumn("record_no", record_no)
-        .groupBy("file_name", "record_no")
+        .withColumn("is_open", by_case("opens", "keeps"))
+        .withColumns({"was_open": was_open, "last": last})
+        .where("is_open AND NOT was_open")
+        .select("file_name", F.col("line_no").alias("first"), "last")
+    )
+
+
+def _rejoined(lines: DataFrame, wrapped: DataFrame, scratch: Scratch) -> DataFrame:
+    """Join the lines of each wrapped record. Of a file with an endless one, nothing is gathered."""
+    unclosed = wrapped.where("last IS NULL").select("file_name")
+    members = wrapped.select("*", F.explode(F.sequence("first", "last")).alias("line_no"))
+    lines = lines.select(*DROP_LINES.columns).join(unclosed, "file_name", "left_anti")
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    records = (
+        lines.join(members, list(DROP_LINES.key))
+        .groupBy("file_name", "first")
         .agg(F.array_join(pieces["line"], "\n").alias("line"))
-        .withColumnRenamed("record_no", "line_no")
+        .withColumnRenamed("first", "line_no")
+        .unionByName(unclosed.withColumn("line_no", F.lit(0)), allowMissingColumns=True)
     )
+    plain = lines.join(members, list(DROP_LINES.key), "left_anti")
+    return plain.unionByName(scratch.store(records))
 
 
 def _chain_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:

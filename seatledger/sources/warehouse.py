@@ -3,6 +3,9 @@
 A write never touches existing data. It adds new folders and then publishes the next version of
 that file, so readers see whole loads only and a job that dies midway changes nothing. Schedule one
 writing job at a time: of two that overlap, the later one fails when it finds its version taken.
+
+A dated table has a partition for each tool and day, and a change rewrites only those it touches.
+While a tool's whole month is smaller than one good file, its days share a partition.
 """
 
 from __future__ import annotations
@@ -10,19 +13,20 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import in_months, month_of
-from seatledger.operators.keyed import upsert
+from seatledger.operators.keyed import Recency, upsert
 from seatledger.schemas import Table
 from seatledger.sources.files import Files, base_name, literal_path
-from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table, table_path
 
 # Appending to a table that is spread over this many folders rewrites it into one.
@@ -32,22 +36,47 @@ MAX_FOLDERS = 32
 # with more rows than this is joined by a shuffle, however small its files are.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A tool's month is cut into days once it has more rows than this, which is some ten megabytes.
+MAX_UNCUT_ROWS = 2_000_000
+
+_PARTITION_COLUMNS = ("month", "tool", "day")
+_ALL_DAYS = 0
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the warehouse during this one's transaction, which is therefore void."""
 
 
+class _Partition(NamedTuple):
+    """``tool`` is the CRC-32 of the tool_id, which suits a folder name whatever the id holds."""
+
+    month: date
+    tool: int
+    day: int
+
+    @classmethod
+    def of_folder(cls, folder: str) -> _Partition:
+        month, tool, day = (name.partition("=")[2] for name in folder.split("/")[-3:])
+        return cls(date.fromisoformat(month), int(tool), int(day))
+
+    @property
+    def uncut(self) -> _Partition:
+        return self._replace(day=_ALL_DAYS)
+
+
 @dataclass
 class _Contents:
-    """Where one table's current rows are. Paths of own data are relative to the root.
+    """A table's current rows: ``attached`` plus all ``folders``, which are relative to the root.
 
-    ``months`` has the folder of each month of a monthly table, and supersedes the rows that
-    ``attached`` has for that month. Other tables are ``attached`` plus all their ``folders``.
+    A dated table has a folder per partition. Those supersede the rows that ``attached`` has for the
+    same tool and month.
     """
 
     attached: str | None = None
     folders: list[str] = field(default_factory=list)
-    months: dict[str, str] = field(default_factory=dict)
+
+    def partitions(self) -> dict[_Partition, str]:
+        return {_Partition.of_folder(folder): folder for folder in self.folders}
 
 
 class Warehouse:
@@ -74,11 +103,11 @@ class Warehouse:
     def read(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the result. Absent tables are empty.
 
-        A monthly table has the further column ``month``, on which filters prune partitions.
+        A dated table has the further column ``month``, on which filters prune partitions.
         ``months`` narrows it to those months without even listing the others.
         """
         contents = self._tables().get(table.name, _Contents())
-        if table.monthly_by:
+        if table.dated_by:
             return self._read_months(table, contents, months)
         paths = [f"{self.root}/{folder}" for folder in contents.folders]
         return self._scan(table.ddl, paths + [contents.attached] if contents.attached else paths)
@@ -125,36 +154,45 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
         with self.transaction() as view:
-            view._draft[table.name] = self._write(table, rows)
-
-    def replace_months(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the months that they touch; other months stay."""
-        with self.transaction() as view:
-            view._contents(table).months.update(self._write(table, rows).months)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that is not monthly."""
-        if table.monthly_by:
-            raise ValueError(f"{table.name} is stored by month; use upsert")
+            view._draft[table.name] = _Contents(folders=self._write(table, rows))
+
+    def append(
+        self, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows to a table that is not dated. ``fold`` condenses it whenever it is rewritten."""
+        if table.dated_by:
+            raise ValueError(f"{table.name} is stored by date; use upsert")
         with self.transaction() as view:
             if len(view._contents(table).folders) >= MAX_FOLDERS:
-                view.replace(table, view.read(table).unionByName(_conformed(table, rows)))
+                whole = view.read(table).unionByName(_conformed(table, rows))
+                view.replace(table, fold(whole) if fold else whole)
             else:
-                view._contents(table).folders += self._write(table, rows).folders
+                view._contents(table).folders += self._write(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
+    def upsert(self, table: Table, rows: DataFrame, recency: Recency | None = None) -> None:
         """Insert ``rows``, one per key, in place of the stored rows with the same keys.
 
-        With ``newer_by``, a stored row that is greater in those columns stays instead. Of a monthly
-        table only the months that ``rows`` touch are read and written. ``rows`` is evaluated more
-        than once, so store it first if it is costly.
+        With ``recency``, a stored row that is newer stays instead. ``rows`` is evaluated more than
+        once, so store it first if it is costly.
         """
         rows = _conformed(table, rows)
         with self.transaction() as view:
-            if table.monthly_by:
-                view._upsert_months(table, rows, newer_by)
-            else:
-                view.replace(table, upsert(view.read(table), rows, table.key, newer_by))
+            if not table.dated_by:
+                view.replace(table, upsert(view.read(table), rows, table.key, recency))
+                return
+            arriving = _rows_per_day(table, rows)
+            small = arriving.total() <= MAX_BROADCAST_KEYS
+            view._rewrite(table, arriving, lambda old: upsert(old, rows, table.key, recency, small))
+
+    def rewrite(
+        self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass the partitions with the days and tools of ``touched`` through ``change``.
+
+        The change may add, alter and drop rows, but not move one to another day or tool.
+        """
+        with self.transaction() as view:
+            view._rewrite(table, _rows_per_day(table, touched), change)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version no longer uses.
@@ -162,15 +200,12 @@ class Warehouse:
         The library never deletes them, since a running query may still read them. Give this list
         to the storage's retention job while no load is running.
         """
-        current = {
-            f"{self.root}/{folder}"
-            for contents in self._tables().values()
-            for folder in (*contents.folders, *contents.months.values())
-        }
-        partly_current = {folder.rsplit("/", 1)[0] for folder in current}
+        tables = self._tables().values()
+        current = {f"{self.root}/{folder}" for contents in tables for folder in contents.folders}
+        partly_current = {folder.rpartition("/month=")[0] for folder in current}
         superseded = []
         for write in self._files.glob(self.root, "*/write=*"):
-            folders = self._files.glob(write, "month=*") if write in partly_current else [write]
+            folders = self._partition_folders(write) if write in partly_current else [write]
             superseded += [folder for folder in folders if folder not in current]
         return superseded
 
@@ -207,53 +242,71 @@ class Warehouse:
     def _read_months(
         self, table: Table, contents: _Contents, months: Iterable[date] | None
     ) -> DataFrame:
-        own = {date.fromisoformat(month): folder for month, folder in contents.months.items()}
-        wanted = set(own if months is None else months)
+        own = contents.partitions()
+        if months is None:
+            return self._read_partitions(table, contents, own, F.lit(True))
+        months = set(months)
+        wanted = [partition for partition in own if partition.month in months]
+        in_range = in_months(F.col(table.dated_by), months)
+        return self._read_partitions(table, contents, wanted, in_range)
+
+    def _read_partitions(
+        self, table: Table, contents: _Contents, wanted: Iterable[_Partition], of_attached: Column
+    ) -> DataFrame:
+        """Some of a table's own partitions, and its current attached rows that meet a condition."""
+        own = contents.partitions()
         rows = self._scan(
             f"{table.ddl}, month date",
-            [f"{self.root}/{own[month]}" for month in sorted(wanted & own.keys())],
+            [f"{self.root}/{own[partition]}" for partition in sorted(own.keys() & wanted)],
             basePath=f"{self.root}/{table.name}",
         ).select(*table.columns, "month")
         if contents.attached is None:
             return rows
-
-        day = F.col(table.monthly_by)
-        if months is None:
-            still_current = ~month_of(day).isin(list(own))
-        else:
-            still_current = in_months(day, wanted - own.keys())
-        attached = self._scan(table.ddl, [contents.attached]).where(still_current)
-        return rows.unionByName(attached.withColumn("month", month_of(day)))
-
-    def _upsert_months(self, table: Table, rows: DataFrame, newer_by: Sequence[str]) -> None:
-        size, months = rows.agg(F.count("*"), F.collect_set(month_of(table.monthly_by))).first()
-        if not months:
+        attached = self._scan(table.ddl, [contents.attached]).where(of_attached)
+        current = attached.where(~_in_tool_months(table, own))
+        return rows.unionByName(current.withColumn("month", month_of(table.dated_by)))
+
+    def _rewrite(
+        self, table: Table, arriving: Counter, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if not arriving:
             return
-        stored = self.read(table, months).drop("month")
-        with Scratch(self.spark) as scratch:
-            if size <= MAX_BROADCAST_KEYS:
-                merged = upsert(stored, rows, table.key, newer_by)
-            else:
-                # Even a large load covers few of a month's slices. The others skip the shuffle.
-                slices = scratch.store(rows.select(*table.sliced_by).distinct())
-                covered = stored.join(slices, slices.columns, "left_semi")
-                merged = stored.join(slices, slices.columns, "left_anti").unionByName(
-                    upsert(covered, rows, table.key, newer_by, may_broadcast=False)
-                )
-            self.replace_months(table, merged)
-
-    def _write(self, table: Table, rows: DataFrame) -> _Contents:
-        """Write rows into a folder of their own, which no other writer can disturb."""
+        contents = self._contents(table)
+        cut = {partition.uncut for partition in contents.partitions() if partition.day != _ALL_DAYS}
+        touched = {day if day.uncut in cut else day.uncut for day in arriving}
+        months = in_months(F.col(table.dated_by), {partition.month for partition in touched})
+        of_attached = months & _in_tool_months(table, touched)
+        stored = self._read_partitions(table, contents, touched, of_attached).drop("month")
+
+        sizes = Counter()
+        for day, size in (arriving + _rows_per_day(table, stored)).items():
+            sizes[day.uncut] += size
+        cut |= {partition for partition, size in sizes.items() if size > MAX_UNCUT_ROWS}
+        written = self._write(table, change(stored), cut)
+        kept = (folder for place, folder in contents.partitions().items() if place not in touched)
+        contents.folders = [*kept, *written]
+
+    def _write(self, table: Table, rows: DataFrame, cut: Collection[_Partition] = ()) -> list[str]:
+        """Write rows into a folder of their own, which no other writer can disturb.
+
+        Rebalancing gives a partition as many files as its size calls for. Sorted by user, the rows
+        compress well, and a task can sum a user's rows before it shuffles them.
+        """
         # The letter keeps Spark from reading this partition value as a number.
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         path, rows = f"{self.root}/{folder}", _conformed(table, rows)
-        if not table.monthly_by:
+        if not table.dated_by:
             rows.write.parquet(path)
-            return _Contents(folders=[folder])
-        by_month = rows.withColumn("month", month_of(table.monthly_by))
-        by_month.write.partitionBy("month").parquet(path)
-        parts = map(base_name, self._files.glob(path, "month=*"))
-        return _Contents(months={part.removeprefix("month="): f"{folder}/{part}" for part in parts})
+            return [folder]
+        places = _partition_columns(table)
+        places["day"] = F.when(_in_tool_months(table, cut), places["day"]).otherwise(_ALL_DAYS)
+        placed = rows.withColumns(places).hint("rebalance", *_PARTITION_COLUMNS)
+        ordered = placed.sortWithinPartitions(*_PARTITION_COLUMNS, "user_id")
+        ordered.write.partitionBy(*_PARTITION_COLUMNS).parquet(path)
+        return [f"{folder}/{'/'.join(at.split('/')[-3:])}" for at in self._partition_folders(path)]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return self._files.glob(write, "/".join(f"{name}=*" for name in _PARTITION_COLUMNS))
 
 
 def months_in(rows: DataFrame, day_column: str) -> list[date]:
@@ -261,6 +314,24 @@ def months_in(rows: DataFrame, day_column: str) -> list[date]:
     return sorted(rows.agg(F.collect_set(month_of(day_column))).first()[0])
 
 
+def _partition_columns(table: Table) -> dict[str, Column]:
+    values = month_of(table.dated_by), F.crc32("tool_id"), F.dayofmonth(table.dated_by)
+    return dict(zip(_PARTITION_COLUMNS, values, strict=True))
+
+
+def _rows_per_day(table: Table, rows: DataFrame) -> Counter:
+    """The number of rows of each tool and day, a list that the calendar keeps short."""
+    counts = rows.groupBy(*_partition_columns(table).values()).count().collect()
+    return Counter({_Partition(*place): size for *place, size in counts})
+
+
+def _in_tool_months(table: Table, partitions: Iterable[_Partition]) -> Column:
+    """Whether a row has the tool and month of one of the partitions."""
+    keys = {f"{((at.month.year * 12 + at.month.month) << 32) + at.tool}L" for at in partitions}
+    month = f"bigint(year({table.dated_by}) * 12 + month({table.dated_by}))"
+    return F.expr(f"shiftleft({month}, 32) + crc32(tool_id) IN ({', '.join(sorted(keys)) or -1})")
+
+
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
     return rows.selectExpr(*casts)

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seatledger.functions.calendar import in_months
 from seatledger.operators.activity import personal_use, with_week
 from seatledger.operators.people import with_department
-from seatledger.operators.seats import seat_use
+from seatledger.operators.seats import merged_use, seat_use
 from seatledger.schemas import USERS, Table
 from seatledger.sources.scratch import Scratch
-from seatledger.sources.warehouse import Warehouse, months_in
+from seatledger.sources.warehouse import Warehouse
 from seatledger.streaming.micro_batches import start
 
 WEEKLY_MEMBERS = Table(
     "weekly_members",
     {"week": "date", "tool_id": "string", "user_id": "string"},
     key=("week", "tool_id", "user_id"),
-    monthly_by="week",
-    sliced_by=("week", "tool_id"),
+    dated_by="week",
 )
 
 WEEKLY_USERS = Table(
@@ -29,6 +27,7 @@ WEEKLY_USERS = Table(
     key=("week", "tool_id", "department"),
 )
 
+# A seat may have several rows; ``merged_use`` and ``idle_seats`` put them together.
 SEAT_USE = Table(
     "seat_use",
     {
@@ -38,7 +37,6 @@ SEAT_USE = Table(
         "last_used": "date",
         "last_seen": "date",
     },
-    key=("tool_id", "user_id"),
 )
 
 
@@ -48,21 +46,27 @@ def track_weekly_users(
     """Keep ``WEEKLY_USERS``, the exact active users per week, tool and department, current.
 
     Without a watermark, Spark's state store would hold every user of every week for ever. So the
-    members live in a monthly table instead, and a micro-batch recounts just the months it touches.
+    members live in a table instead. A micro-batch adds those that are new to their week and tool,
+    and recounts just those weeks and tools.
     """
+    member_key, week_key = list(WEEKLY_MEMBERS.key), ["week", "tool_id"]
 
     def recount(batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
-            members = scratch.store(batch.distinct())
-            draft.upsert(WEEKLY_MEMBERS, members)
-            months = months_in(members, "week")
-            fresh = (
-                with_department(draft.read(WEEKLY_MEMBERS, months), draft.read(USERS))
-                .groupBy(*WEEKLY_USERS.key)
-                .agg(F.count("*").alias("wau"))
-            )
-            kept = draft.read(WEEKLY_USERS).where(~in_months(F.col("week"), months))
-            draft.replace(WEEKLY_USERS, kept.unionByName(fresh))
+            seen = scratch.store(batch.distinct())
+            weeks = [row.week for row in seen.select("week").distinct().collect()]
+
+            def members() -> DataFrame:
+                months = {week.replace(day=1) for week in weeks}
+                return draft.read(WEEKLY_MEMBERS, months).where(F.col("week").isin(weeks))
+
+            new = scratch.store(seen.join(members(), member_key, "left_anti"))
+            if new.isEmpty():
+                return
+            draft.upsert(WEEKLY_MEMBERS, new)
+            grown = members().join(new.select(week_key).distinct(), week_key, "left_semi")
+            placed = with_department(grown, draft.read(USERS)).groupBy(*WEEKLY_USERS.key)
+            draft.upsert(WEEKLY_USERS, scratch.store(placed.agg(F.count("*").alias("wau"))))
 
     sightings = with_week(personal_use(facts)).select(*WEEKLY_MEMBERS.columns)
     return start(sightings, recount, checkpoint_dir, every)
@@ -73,12 +77,12 @@ def track_seat_use(
 ) -> StreamingQuery:
     """Keep ``SEAT_USE``, each user's first and last use of each tool, current.
 
-    The state is one row per seat, and only the seats that a micro-batch saw are passed on. Being
-    idle depends on the latest date overall, so ``idle_seats`` derives it when the table is read.
+    The table is the only state. A micro-batch appends a row for each seat that it saw, and every so
+    often the rows are folded. Replays and backfills are harmless, since only minima and maxima
+    count. Being idle depends on the latest date overall, so ``idle_seats`` derives it on reading.
     """
 
-    def store(changed: DataFrame) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            warehouse.upsert(SEAT_USE, scratch.store(changed))
+    def store(batch: DataFrame) -> None:
+        warehouse.append(SEAT_USE, seat_use(batch), fold=merged_use)
 
-    return start(seat_use(facts), store, checkpoint_dir, every, output_mode="update")
+    return start(facts, store, checkpoint_dir, every)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,17 +11,16 @@ from seatledger.jobs.api_pulls import prepare_pulls
 from seatledger.jobs.drop_folder import FILE_RECEIPTS, prepare_files
 from seatledger.jobs.loads import Load, apply_loads
 from seatledger.operators.api_pages import LOOKBACK_DAYS
-from seatledger.operators.batches import ARRIVAL_ORDER, latest_facts
-from seatledger.schemas import Table
+from seatledger.operators.batches import latest_facts
+from seatledger.schemas import API_PAGES
 from seatledger.sources.files import FileInfo
 from seatledger.sources.routes import CSV_SUFFIX
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 from seatledger.streaming.micro_batches import FILES_OF_ANY_AGE, start
 
-# The pulls that a stream has dealt with. A page that lands again later, without the rest of its
-# pull, must not pass for a whole pull.
-PULL_RECEIPTS = Table("pull_receipts", {"pull_id": "bigint"}, key=("pull_id",))
+# A backlog is worked off this many files at a time, oldest first.
+FILES_PER_BATCH = 10_000
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -34,6 +31,7 @@ def watch_drop_folder(
     """Load CSV files as they arrive. They must arrive whole and under names not used before.
 
     The stream carries only the files' names, because each file has to be read by its own header.
+    Skipped files and warnings go to the warehouse's table of problems.
     """
     spark = warehouse.spark
 
@@ -48,6 +46,7 @@ def watch_drop_folder(
     listing = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_COLUMNS)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .load(folder, pathGlobFilter=f"*{CSV_SUFFIX}", **FILES_OF_ANY_AGE)
         .select("path", "length", F.unix_millis("modificationTime"))
         .toDF(*FileInfo._fields)
@@ -66,8 +65,7 @@ def stream_batches(
 
     def merge(rows: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
-            load = Load(facts=scratch.store(latest_facts(rows)))
-            apply_loads(warehouse, load, newer_by=ARRIVAL_ORDER)
+            apply_loads(warehouse, Load(scratch.store(latest_facts(rows)), may_be_late=True))
 
     return start(batches, merge, checkpoint_dir, every)
 
@@ -78,15 +76,19 @@ def stream_pulls(
     checkpoint_dir: str,
     every: str | None = None,
     lookback_days: int = LOOKBACK_DAYS,
+    landing_dir: str | None = None,
 ) -> StreamingQuery:
-    """Load a stream of API pages. A pull's pages must arrive together; pulls may in any order."""
+    """Load a stream of API pages, in whatever order the pulls arrive.
+
+    When a further page of a known pull arrives, the pull is loaded again, with its earlier pages
+    from ``landing_dir``. Without them it goes, like any failed pull, to the table of problems.
+    """
+    spark = warehouse.spark
+    history = landing_dir and (lambda: spark.read.schema(API_PAGES.ddl).parquet(landing_dir))
 
     def load(arrived: DataFrame) -> None:
-        unseen = arrived.join(warehouse.read(PULL_RECEIPTS), "pull_id", "left_anti")
-        with Scratch(warehouse.spark) as scratch:
-            prepared = prepare_pulls(unseen, lookback_days, utc_now(), scratch)
-            receipts = prepared.outcomes.select("pull_id").distinct()
-            prepared = replace(prepared, journal={**prepared.journal, PULL_RECEIPTS: receipts})
-            apply_loads(warehouse, prepared, newer_by=ARRIVAL_ORDER)
+        with Scratch(spark) as scratch:
+            prepared = prepare_pulls(warehouse, arrived, lookback_days, utc_now(), scratch, history)
+            apply_loads(warehouse, prepared)
 
     return start(pages, load, checkpoint_dir, every)

@@ -1,8 +1,10 @@
 """API pages. All payloads, including the conversation title and the broken ones, are made up."""
 
+import re
 from datetime import timedelta, timezone
 
 from seatledger.jobs.api_pulls import load_pulls, source_outcomes
+from seatledger.jobs.problems import PROBLEMS
 from seatledger.operators.api_pages import CODING_USAGE, CONVERSATION_LOG, ORG_METRICS, failed_pulls
 from seatledger.schemas import FACTS, INGEST_LOG, USERS
 from tests.builders import ANA, BO, CY, PULLED_AT, on, page, pages, rows
@@ -19,6 +21,7 @@ def conversations(spark, *records):
 
 def test_one_bad_page_fails_its_pull(spark):
     bad = [None, "", "<html>", '{"data": [', '{"data": []} x', "{'data': []}", '{"a": NaN}', "1,2"]
+    bad += ['{"data": []},"has_more":false', '{"data": []}]', "{},0] x"]
     good = ["{}", "[]", "null", ' {"a": 1, "a": 2}\n']
     landed = [page(pull, 1, "users", body) for pull, body in enumerate(bad + good)]
     landed += [page(50, 1, "users", []), page(50, 2, "anything", [], status=429)]
@@ -132,4 +135,47 @@ def test_a_failed_pull_blocks_no_other_and_later_pulls_win(spark, warehouse, cap
         ("copilot_api", "skipped", 0, 0, 0),
         ("openai_api", "loaded", 1, 0, 0),
     ]
-    assert "pull 3 of claude_code_api failed" in caplog.text
+    assert "1 of failed_pull, such as 3: claude_code_api" in caplog.text
+
+
+def active_users(pull: int, number: int, day: str, users: int) -> dict:
+    return page(pull, number, "org_metrics", [{"date": str(on(day)), "total_active_users": users}])
+
+
+def test_a_second_run_parses_and_logs_only_the_new_pulls(spark, warehouse):
+    landed = [active_users(5, 1, "06-01", 5), page(6, 1, "org_metrics", None, status=500)]
+    load_pulls(warehouse, pages(spark, *landed))
+    # If the old bodies were parsed again, these would fail.
+    spoiled = [{**old, "body": "not JSON"} for old in landed]
+    assert load_pulls(warehouse, pages(spark, *spoiled)).isEmpty()
+
+    for new in (active_users(7, 1, "06-02", 7), active_users(4, 1, "06-01", 4)):
+        spoiled.append(new)
+        outcomes = load_pulls(warehouse, pages(spark, *spoiled))
+        assert rows(outcomes, "pull_id", "outcome") == [(new["pull_id"], "loaded")]
+    assert rows(warehouse.read(FACTS), "value") == [(5,), (7,)]
+    assert (warehouse.read(INGEST_LOG).count(), warehouse.read(PROBLEMS).count()) == (3, 1)
+
+
+def test_a_pull_that_grows_is_loaded_again_whole_or_not_at_all(spark, warehouse):
+    one, two, three = (
+        page(1, number, "conversations", [{"user_email": ANA, "created_at": ago(hours=1)}])
+        for number in (1, 2, 3)
+    )
+    for landed, outcome in (([one], "loaded"), ([one, two], "loaded"), ([three], "failed")):
+        assert rows(load_pulls(warehouse, pages(spark, *landed)), "outcome") == [(outcome,)]
+    assert rows(warehouse.read(FACTS), "metric", "value") == [("active", 1), ("conversations", 2)]
+
+
+def test_one_api_reads_no_body_of_another(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    landed = pages(spark, active_users(1, 1, "06-01", 5), page(2, 1, "users", []))
+    landed.write.parquet(str(tmp_path / "pages"))
+    facts = ORG_METRICS.facts(spark.read.parquet(str(tmp_path / "pages")))
+    scans = re.findall("FileScan.*body.*", facts._jdf.queryExecution().executedPlan().toString())
+    assert scans and all("EqualTo(endpoint,org_metrics)" in scan for scan in scans)
+
+
+def test_a_bad_page_of_another_endpoint_still_fails_its_pull(spark):
+    landed = [active_users(pull, 1, "06-01", 5) for pull in (1, 2)] + [page(1, 2, "billing", "?")]
+    assert rows(ORG_METRICS.facts(pages(spark, *landed)), "pull_id") == [(2,)]

@@ -1,10 +1,14 @@
+from datetime import datetime
+
 import pytest
 
 from seatledger.cli import main
+from seatledger.jobs.ingest import ingest
 from seatledger.schemas import FACTS
 from tests.builders import (
     ANA,
     BO,
+    CY,
     batch_row,
     batches,
     configuration,
@@ -50,7 +54,6 @@ def test_from_raw_input_to_report_sql_and_export(spark, run, warehouse, tmp_path
     assert "copilot_api:last7d" in printed
     assert (names_in(drop), len(names_in(f"{drop}/archive"))) == (["junk.csv"], 1)
     assert run("upsert", "--batches", tmp_path / "batches")[0] == 0
-    assert run("compact", "2026-04", "2026-05")[0] == 0
     assert rows(warehouse.read(FACTS), "source", "value") == [
         ("chatgpt_export", 12),
         ("copilot_api", 3),
@@ -68,6 +71,34 @@ def test_from_raw_input_to_report_sql_and_export(spark, run, warehouse, tmp_path
     assert len(list((tmp_path / "out").glob("*/*.csv"))) == 9
 
 
+def test_analyses_take_their_dates_from_the_caller_or_the_present(spark, run, warehouse, tmp_path):
+    export = [
+        "email,period_start,period_end,messages,user_status",
+        f"{ANA},2020-01-01,2020-01-31,200,enabled",
+        f"{BO},2020-01-01,2020-01-31,5,enabled",
+        f"{BO},2020-04-01,2020-04-30,0,deleted",
+    ]
+    drop = write_files(tmp_path / "drop", {"chatgpt.csv": export, "junk.csv": ["x"]})
+    ingest(warehouse, configuration(spark), drop, loaded_at=datetime(2020, 5, 1))
+
+    assert "chatgpt_export" in run("query", "data_quality.stale_sources")[1]
+    assert "chatgpt_export" not in run("query", "data_quality.stale_sources", "--as-of=20200502")[1]
+    unused = run("query", "tool_detail.shelfware_seats")[1]
+    assert ANA in unused and BO not in unused
+    assert ANA not in run("query", "tool_detail.shelfware_seats", "--as-of", "2020-02-15")[1]
+    assert ANA not in run("query", "tool_detail.top_users", "--tool", "claude")[1]
+    assert "2020-01-01" in run("query", "reporting.sql_over_kpis", "--month", "2020-01")[1]
+    assert run("query", "value.roi_monthly", "--tool", "claude")[0] == 2
+    assert "junk.csv" in run("problems")[1]
+
+    write_files(tmp_path, {"seed.csv": ["source,native_id,user_id", f"rename,{ANA},{CY}"]})
+    assert run("identities", "--seed", tmp_path / "seed.csv", "--backfill")[0] == 0
+    assert CY in run("dashboard", "--out", tmp_path / "pages", "--month", "2020-01")[1]
+    assert CY in (tmp_path / "pages/tool_top_users/tool_top_users.csv").read_text()
+    pages_written = {path.name.split("_")[0] for path in (tmp_path / "pages").iterdir()}
+    assert pages_written == {"overview", "adoption", "efficiency", "tool", "methodology"}
+
+
 def test_archiving_and_apis_can_be_left_out(spark, run, tmp_path):
     config = write_configuration(spark, tmp_path / "config", tool())
     drop = write_files(tmp_path / "drop", {"roster.csv": ["email", ANA]})

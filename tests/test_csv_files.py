@@ -58,11 +58,12 @@ def test_records_are_whole_wherever_the_blocks_are_cut(
         (tmp_path / name).write_text(text)
 
     cells = csv_text.split_record(F.col("line"))
-    expected = [
-        (name, number, record or [""])
-        for name, text in texts.items()
-        for number, record in enumerate(csv.reader(io.StringIO(text)), start=1)
-    ]
+    expected = []
+    for name, text in texts.items():
+        reader, first_line = csv.reader(io.StringIO(text)), 1
+        for record in reader:
+            expected.append((name, first_line, record or [""]))
+            first_line = reader.line_num + 1
     assert rows(read(spark, tmp_path, scratch).withColumn("line", cells)) == expected
 
 

@@ -68,7 +68,7 @@ def test_good_files_are_loaded_and_archived_and_bad_ones_stay(warehouse, folders
         ("survey_zero_bytes.csv", "survey", "skipped", None),
     ]
     assert [name for name, reason in rows(outcomes, "file_name", "reason") if reason] == SKIPPED
-    assert "skipped mystery.csv" in caplog.text
+    assert "2 of skipped_file, such as mystery.csv" in caplog.text
     assert "bad_date" in caplog.text
     assert_loaded_exactly_once(warehouse, *folders)
 

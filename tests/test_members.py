@@ -120,4 +120,4 @@ def test_a_members_latest_dated_row_decides_whether_they_hold_a_seat(spark):
         member(None, None, user_status="enabled", email=CY),
         member(None, "2026-05-31", user_status="enabled", email=" "),
     )
-    assert rows(members.enabled_members(history)) == [(ANA,)]
+    assert rows(members.member_statuses(history).where("enabled"), "user_id") == [(ANA,)]

@@ -8,6 +8,7 @@ from seatledger.jobs.rebuild import input_fingerprint, rebuild_if_changed
 from seatledger.jobs.running import run_together
 from seatledger.operators.fingerprints import file_digests
 from seatledger.schemas import FACTS, TOOLS
+from seatledger.sources.scratch import Scratch
 from tests.builders import configuration, lines, names_in, price, rows, tool, write_files
 
 SAMPLE = {"icertis.csv": ["date,ai_reviews", "2026-05-04,8"]}
@@ -34,6 +35,15 @@ def test_the_warehouse_is_rebuilt_exactly_when_its_inputs_change(spark, warehous
     assert names_in(source) == ["rovo.csv"]
 
 
+def test_unchanged_input_is_not_copied(spark, warehouse, tmp_path, monkeypatch):
+    source = write_files(tmp_path / "source", REAL)
+    rebuild_if_changed(warehouse, configuration(spark), source)
+    stored, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda *a: stored.extend(a[1].columns) or store(*a))
+    assert rebuild_if_changed(warehouse, configuration(spark), source) == "existing"
+    assert stored and "line" not in stored
+
+
 def test_builders_that_start_together_all_end_with_the_same_warehouse(spark, warehouse, tmp_path):
     source = write_files(tmp_path / "source", REAL)
     build = partial(rebuild_if_changed, warehouse, configuration(spark), source)

@@ -10,7 +10,7 @@ from seatledger.jobs.initialize import initialize
 from seatledger.kpis import VIEWS, Kpis
 from seatledger.operators.identities import resolve_accounts
 from seatledger.operators.layouts import file_layouts, typed_records
-from seatledger.plans import batches, tool_detail
+from seatledger.plans import batches, june_2026, tool_detail
 from seatledger.plans.reporting import ADOPTION_PAGE
 from seatledger.schemas import FACTS
 from tests.builders import ANA, configuration, fact, facts, on, rows
@@ -66,6 +66,13 @@ def test_a_month_in_sql_prunes_every_scan_of_the_facts(spark, warehouse):
         assert all("2026-04-01" in filters for filters in pruning)
 
 
+def test_the_adoption_page_bounds_the_dates_in_every_scan_of_plain_tables(spark, folder):
+    scans = re.findall("FileScan.*fact_usage_daily.*", plan(june_2026.sql_over_kpis(spark, folder)))
+    bounds = "GreaterThanOrEqual(date,2026-04-01), LessThanOrEqual(date,2026-05-31)"
+    assert scans and all(bounds in scan for scan in scans)
+    assert spark.table("kpi_adoption_monthly").select("month").distinct().count() > 2
+
+
 def test_top_users_are_cut_before_the_shuffle_by_month(spark, folder):
     assert re.search("WindowGroupLimit.*Partial", plan(tool_detail.top_users(spark, folder)))
 

@@ -2,12 +2,16 @@
 
 import os
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from seatledger.jobs.api_pulls import load_pulls
+from seatledger.jobs.problems import PROBLEMS
 from seatledger.operators.seats import idle_seats
 from seatledger.schemas import API_PAGES, FACT_BATCHES, FACTS, INGEST_LOG, USERS
+from seatledger.sources import warehouse as storage
 from seatledger.streaming import activity, ingest
 from seatledger.streaming.micro_batches import read_landed
 from tests.builders import ANA, BO, CY, batch_row, fact, on, page, rows, table, write_files
@@ -54,7 +58,7 @@ def test_files_are_loaded_as_they_arrive_and_logged_once(warehouse, tmp_path, ca
     assert rows(warehouse.read(USERS), "user_id", "department") == [(ANA, "Bids")]
     logged = rows(warehouse.read(INGEST_LOG), "file_or_run")
     assert logged == [("pwin 1.csv",), ("pwin 2.csv",), ("roster.csv",)]
-    assert "skipped notes.csv" in caplog.text
+    assert "skipped_file, such as notes.csv" in caplog.text
 
 
 def test_a_file_that_kept_an_old_modification_time_is_still_loaded(warehouse, tmp_path):
@@ -107,6 +111,29 @@ def test_pulls_may_arrive_in_any_order_and_a_stray_page_is_not_a_pull(warehouse,
     assert warehouse.read(INGEST_LOG).count() == 2
 
 
+@pytest.mark.parametrize("can_look_back", [True, False])
+def test_a_pull_split_over_two_triggers_ends_whole_or_reported(
+    warehouse, feed, tmp_path, can_look_back
+):
+    first, second = (
+        page(1, n, "org_metrics", [{"date": f"2026-06-0{n}", "total_active_users": n}])
+        for n in (1, 2)
+    )
+    landing_dir = str(tmp_path / "landing") if can_look_back else None
+    feed(partial(ingest.stream_pulls, landing_dir=landing_dir), API_PAGES, [first], [second])
+    stored = rows(warehouse.read(FACTS), "value"), rows(warehouse.read(PROBLEMS), "kind")
+    assert stored == (([(1,), (2,)], []) if can_look_back else ([(1,)], [("failed_pull",)]))
+
+
+def test_a_streamed_correction_replaces_a_pulled_value(spark, warehouse, feed):
+    pulled = page(7, 1, "org_metrics", [{"date": "2026-06-01", "total_active_users": 1}])
+    load_pulls(warehouse, table(spark, API_PAGES, [pulled]))
+    correction = batch_row(1, 1, "06-01", "", "99", "active_users")
+    correction |= {"tool_id": "copilot", "source": "copilot_api"}
+    feed(ingest.stream_batches, FACT_BATCHES, [correction])
+    assert rows(warehouse.read(FACTS), "value") == [(99,)]
+
+
 def test_a_user_counts_once_a_week_however_late_or_often_seen(spark, warehouse, feed):
     warehouse.replace(USERS, table(spark, USERS, [{"user_id": ANA, "department": "Legal"}]))
     feed(
@@ -138,6 +165,18 @@ def test_seats_turn_idle_as_the_stream_moves_on(warehouse, feed):
     ]
 
 
+def test_a_backfill_by_another_stream_never_lowers_the_last_use(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    for day in ("05-30", "01-15", "02-01"):
+        table(spark, FACTS, [fact(day, ANA)]).write.parquet(str(tmp_path / day))
+        landed = read_landed(spark, str(tmp_path / day), FACTS)
+        activity.track_seat_use(warehouse, landed, str(tmp_path / f"{day} done")).awaitTermination()
+    used = rows(warehouse.read(activity.SEAT_USE), "first_used", "last_used")
+    assert used == [(on("01-15"), on("05-30"))]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     landing = write_files(tmp_path / "landing", {})
     arrivals = read_landed(spark, landing, FACT_BATCHES)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from seatledger.operators import audit, outcomes, seats, tool_usage
 from seatledger.operators.numbering import with_position
-from seatledger.schemas import INGEST_LOG, USERS
+from seatledger.schemas import BIDS, INGEST_LOG, SUGGESTIONS, USERS
 from seatledger.sources.tables import local_table
 from tests.builders import ANA, BO, CY, fact, facts, kpis, on, rows, table, tool
 
@@ -131,21 +131,27 @@ def test_a_case_is_assisted_if_its_owner_used_the_tool_while_it_was_open(spark):
         fact("05-05", BO, "agreements_ai_reviewed", 1, "icertis"),
         fact("05-04", ANA, "accepted_suggestions", 10, "copilot"),
         fact("05-04", ANA, "accepted_suggestions", 12, "copilot", "api"),
+        fact("05-05", ANA, "accepted_suggestions", 99, "copilot"),
     )
     cases = [
-        (ANA, on("04-20"), on("05-10"), True),
-        (ANA, on("04-21"), on("05-11"), True),
-        (BO, on("05-01"), on("05-05"), False),
-        (None, on("05-01"), on("05-09"), None),
-        (CY, on("05-01"), None, True),
+        *[(1, " Former@example.com", on("04-20"), on("05-10"), True)] * 2,
+        (2, ANA, on("04-21"), on("05-11"), True),
+        (3, BO, on("05-01"), on("05-05"), False),
+        (4, None, on("05-01"), on("05-09"), None),
+        (5, CY, on("05-01"), None, True),
+        (6, CY, on("05-09"), on("05-01"), True),
     ]
-    bids = local_table(spark, cases, "owner_id string, opened date, closed date, won boolean")
-    shown = [(ANA, on("05-04"), 30), (BO, on("05-04"), 18), (BO, None, 5)]
-    suggestions = local_table(spark, shown, "user_id string, date date, shown int")
-    assert rows(outcomes.outcome_kpis(usage, bids, bids, suggestions).drop("month", "tool_id")) == [
-        ("acceptance_rate", "all", 48, 0.25),
+    bids = local_table(spark, cases, BIDS.ddl)
+    shown = [("05-04", ANA, "a", 30), ("05-04", ANA, "b", 18), ("05-04", ANA, "c", -5)]
+    shown += [("05-05", ANA, "a", 2), ("05-04", BO, "a", 500)]
+    suggestions = local_table(spark, [(on(day), *rest) for day, *rest in shown], SUGGESTIONS.ddl)
+    renames = spark.createDataFrame([("former@example.com", ANA)], ["address", "current_user_id"])
+    figures = outcomes.outcome_kpis(usage, bids, bids, suggestions, renames)
+    assert rows(figures.drop("month", "tool_id")) == [
+        ("acceptance_rate", "users", 50, 0.28),
         ("cycle_days", "assisted", 1, 4),
-        ("cycle_days", "unassisted", 3, 16),
+        ("cycle_days", "no owner", 1, 8),
+        ("cycle_days", "unassisted", 2, 20),
         ("win_rate", "assisted", 1, 1),
         ("win_rate", "unassisted", 2, 0.5),
     ]

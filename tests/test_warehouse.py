@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from seatledger.jobs.compact import compact_facts
+from seatledger.operators.keyed import Recency
 from seatledger.schemas import FACTS, SETTINGS, USERS
 from seatledger.sources import warehouse as storage
 from seatledger.sources.files import Files
@@ -69,23 +69,30 @@ def test_a_newer_stored_row_survives_an_ordered_upsert(spark, warehouse):
     stored = [numbered, fact("05-01", BO, value=5)]
     late = [{**fact("05-01", user, value=9), "load_id": 1, "row_no": 8} for user in (ANA, BO)]
     warehouse.upsert(FACTS, facts(spark, *stored))
-    warehouse.upsert(FACTS, facts(spark, *late), newer_by=["load_id", "row_no"])
+    warehouse.upsert(FACTS, facts(spark, *late), Recency(("load_id", "row_no")))
     assert values(warehouse) == [(on("05-01"), ANA, 5), (on("05-01"), BO, 9)]
 
 
-@pytest.mark.parametrize("open_files", [0, 16])
-def test_compaction_orders_a_month_and_changes_no_row(spark, warehouse, configure, open_files):
-    configure({"spark.sql.maxConcurrentOutputFileWriters": open_files})
-    usage = [fact(day, user) for day in ("04-30", "05-01", "05-02") for user in (BO, ANA)]
-    warehouse.upsert(FACTS, facts(spark, *usage).repartition(4))
-    before, april = warehouse.read(FACTS), warehouse.read(FACTS, [on("04-01")]).inputFiles()
+def test_a_restated_fact_leaves_the_files_of_other_days_and_tools(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_UNCUT_ROWS", 3)
+    odd_tool = [fact("05-01", ANA, tool="a/b=%"), fact("05-02", ANA, tool="a/b=%")]
+    warehouse.upsert(FACTS, facts(spark, fact("05-01", ANA), fact("05-02", ANA), *odd_tool))
+    assert len(warehouse.read(FACTS).inputFiles()) == 2
+    warehouse.upsert(FACTS, facts(spark, fact("05-02", BO), fact("05-03", BO)))
+    before = set(warehouse.read(FACTS).inputFiles())
+    assert len(before) == 4
 
-    compact_facts(warehouse, [on("05-01")])
-    assert rows(warehouse.read(FACTS)) == rows(before)
-    assert warehouse.read(FACTS, [on("04-01")]).inputFiles() == april
-    may = warehouse.read(FACTS, [on("05-01")])
-    assert len(may.inputFiles()) == 1
-    assert [row.user_id for row in may.collect()] == [ANA, ANA, BO, BO]
+    warehouse.upsert(FACTS, facts(spark, fact("05-02", BO, value=7)))
+    (replaced,) = before - set(warehouse.read(FACTS).inputFiles())
+    assert "/day=2/" in replaced
+    assert sorted(value for *_, value in values(warehouse)) == [1, 1, 1, 1, 1, 7]
+
+
+def test_files_follow_the_size_of_the_data_and_are_sorted_by_user(spark, warehouse):
+    usage = [fact(f"05-{day:02}", user) for day in range(1, 11) for user in (BO, ANA)]
+    warehouse.upsert(FACTS, facts(spark, *usage).repartition(4))
+    assert len(warehouse.read(FACTS).inputFiles()) == 1
+    assert [row.user_id for row in warehouse.read(FACTS).collect()] == [ANA] * 10 + [BO] * 10
 
 
 def test_a_transaction_is_invisible_until_it_ends_and_void_if_a_write_fails(spark, warehouse):
