@@ -6,9 +6,11 @@ on the full sets. Buckets are neither capped nor expanded into pairs:
 1. Documents with equal sets collapse into one.
 2. Each document is compared with one *leader*, the most central document of its buckets. That
    settles most of a large group of near copies with one comparison each.
-3. Buckets that still hold different groups are screened tile by tile on sketches of the signatures.
-4. The documents that pass are compared exactly, again in tiles, which return a spanning forest.
-5. The links are closed into connected components.
+3. Where a bucket is still crowded, as a shared passage makes it, the documents with too many
+   shingles of their own to reach the threshold with anyone leave it. That takes linear time.
+4. Buckets that still hold different groups are screened tile by tile on sketches of the signatures.
+5. The documents that pass are compared exactly, again in tiles, which return a spanning forest.
+6. The links are closed into connected components.
 """
 
 from __future__ import annotations
@@ -77,6 +79,13 @@ class Similarity:
                 }
             )
 
+    def shingles(self, batches: Batches) -> Batches:
+        """A row per document and shingle."""
+        for rows, texts in text_chunks(batches):
+            sets = list(shingle_sets(texts, self.shingle_words))
+            ids = np.repeat(rows["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+            yield pa.record_batch({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+
     def screen(self, tile: pa.RecordBatch) -> list[tuple]:
         """The members whose sketch agrees well enough with that of a member with another label."""
         least = self.hashing.least_agreement(self.threshold)
@@ -175,11 +184,13 @@ def _links(
     )
     texts = work.store(docs.join(broadcast_if_small(led), "doc_id", "left_semi"))
 
-    def confirmed(groups: DataFrame, compare) -> DataFrame:
-        planned = plan_tiles(groups, SHINGLES_PER_BLOCK, work)
-        return map_tiles(planned.join(narrowed(texts, groups, "doc_id"), "doc_id"), compare, _LINK)
+    def confirmed(groups: DataFrame, compare, block: int) -> DataFrame:
+        groups = work.store(groups)
+        tiles = plan_tiles(groups, block, work).join(narrowed(texts, groups, "doc_id"), "doc_id")
+        return map_tiles(tiles, compare, _LINK)
 
-    stars = work.store(confirmed(work.store(_followings(led)), similarity.links_to_leader))
+    stars = confirmed(_followings(led), similarity.links_to_leader, SHINGLES_PER_BLOCK)
+    stars = work.store(stars)
     buckets = work.store(
         members.join(broadcast_if_small(stars), "doc_id", "left").select(
             F.col("bucket").alias("group"),
@@ -190,11 +201,13 @@ def _links(
             "n_shingles",
         )
     )
+    buckets = _thinned(buckets, texts, similarity, work)
     sketches = narrowed(signed.select("doc_id", "sketch"), led, "doc_id")
     tiles = plan_tiles(buckets, SKETCHES_PER_BLOCK, work).join(sketches, "doc_id")
     # Suspects regroup by hub. A pair's many buckets mostly have one, so a text travels few times.
     suspects = map_tiles(tiles, similarity.screen, ["group", "doc_id", "label", "weight"])
-    return stars.union(confirmed(work.store(suspects.distinct()), similarity.spanning_links))
+    forest = confirmed(suspects.distinct(), similarity.spanning_links, SHINGLES_PER_BLOCK)
+    return stars.union(forest)
 
 
 def _bucket_members(signed: DataFrame, work: Workspace) -> DataFrame:
@@ -225,6 +238,37 @@ def _followings(led: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(
+    buckets: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """Take the documents that provably have no partner there out of the crowded buckets.
+
+    A shingle that no other document of the crowd has adds to every union and to no intersection.
+    So a document's own such shingles, and the fewest that a partner can have, bound its similarity.
+    """
+    labels = buckets.groupBy("group").agg(F.count_distinct("label").alias("labels"))
+    crowded = work.store(labels.where(F.col("labels") > SKETCHES_PER_BLOCK))
+    if crowded.isEmpty():
+        return buckets
+    marked = buckets.join(broadcast_if_small(crowded), "group", "left")
+    crowd = work.store(marked.where("labels IS NOT NULL").select("doc_id", "n_shingles").distinct())
+    texts = texts.join(broadcast_if_small(crowd), "doc_id", "left_semi")
+    private = (
+        map_batches(texts, similarity.shingles, "doc_id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    crowd = work.store(crowd.join(private, "doc_id", "left").fillna(0, "own"))
+    fewest = crowd.agg(F.min("own")).first()[0]
+    bound = (F.col("n_shingles") - F.col("own")) / (F.col("n_shingles") + fewest)
+    bounds = broadcast_if_small(crowd.select("doc_id", bound.alias("bound")))
+    stays = F.col("labels").isNull() | (F.col("bound") >= similarity.threshold - 1e-9)
+    return work.store(marked.join(bounds, "doc_id", "left").where(stays).select(buckets.columns))
+
+
 class _Overlaps:
     """Exact intersections of one set with many. Shingles that only one set has are set aside."""
 

@@ -68,10 +68,29 @@ def test_tiny_tiles_and_no_broadcasts_change_nothing(spark, monkeypatch, no_broa
     assert found(documents(spark, families())) == brute_force(families())
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_in_pairs(spark, monkeypatch):
+    passage = prose(0, 160)
+    texts = {n: f"{passage} {prose(100 + n, 65)}" for n in range(150)}
+    texts[150] = with_edits(texts[7], 0, 1)
+    screened = set()
+
+    def recording(members, block_weight, work):
+        if block_weight == 20:
+            sizes = members.groupBy("group").count().collect()
+            screened.update(row["count"] for row in sizes)
+        return plan_tiles(members, block_weight, work)
+
+    monkeypatch.setattr(module, "SKETCHES_PER_BLOCK", 20)
+    monkeypatch.setattr(module, "plan_tiles", recording)
+    assert found(documents(spark, texts)) == brute_force(texts)
+    assert brute_force(texts)[150][1] == 7 and max(screened) <= 21
+
+
 def test_the_threshold_itself_links(spark):
     first, second = (prose(seed, 104).split() for seed in (0, 1))
     texts = dict(enumerate(map(" ".join, [first, first[:79], second, second[:78]])))
-    assert by_id(near_duplicates(documents(spark, texts)), "component_id") == {0: 0, 1: 0, 2: 2, 3: 3}
+    groups = near_duplicates(documents(spark, texts))
+    assert by_id(groups, "component_id") == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
 def test_long_texts_are_compared_whole(spark):
