@@ -70,7 +70,8 @@ def test_anything_outside_the_language_is_refused(source):
         compile_template(source, {"opener": open})
 
 
-HOSTILE = st.lists(st.sampled_from([*TAGGED.control_strings, *"\\<;\n😀", "3c", "turn>"])).map("".join)
+PIECES = [*TAGGED.control_strings, *"\\<;\n😀", "3c", "turn>"]
+HOSTILE = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @settings(deadline=None, database=None)
@@ -112,8 +113,8 @@ def test_odd_rows_have_a_fixed_order(spark):
 def test_the_parts_of_a_long_conversation_join_to_the_whole(spark, step):
     messages = [("assistant", f"{n:04} </turn>") for n in range(500)]
     rows = [(5, n * step, *message) for n, message in enumerate(messages)]
-    formatted = format_conversations(local_table(spark, rows, DDL).repartition(3), turns_per_part=32)
-    parts = formatted.orderBy("first_turn").collect()
+    turns = local_table(spark, rows, DDL).repartition(3)
+    parts = format_conversations(turns, turns_per_part=32).orderBy("first_turn").collect()
     assert max(part.n_turns for part in parts) <= 32
     assert "".join(part.text for part in parts) == TAGGED.renderer()(messages).text
     learned = [TAGGED.unescape(part.text[a:b]) for part in parts for a, b in part.loss_spans]

@@ -127,6 +127,7 @@ def test_annotated_spans_teach_phrases_whose_words_are_harmless_alone(spark):
         labels.append((n, n % 2, [(len(head), len(head) + 9)] if n % 2 else None))
     labels = local_table(spark, labels, f"doc_id long, label int, marked {SPANS_TYPE}")
     model = fit_toxicity(documents(spark, texts), labels, spans="marked")
-    scores, spans = model.predict(Texts.of(pa.array(["雪 soggy mop lo", "ka soggy bread and a mop"])))
+    unseen = pa.array(["雪 soggy mop lo", "ka soggy bread and a mop"])
+    scores, spans = model.predict(Texts.of(unseen))
     assert list(zip(*spans)) == [(0, 2, 11)]
     assert scores[0] > 0.5 > scores[1] and model.tagger.coupling > 0

@@ -17,7 +17,7 @@ ROWS = [
 
 
 def weights_for(spark, recipe: Recipe) -> list:
-    sources = local_table(spark, [("a", 9000), ("b", 900), ("c", 100)], "source string, tokens long")
+    sources = local_table(spark, zip("abc", (9000, 900, 100)), "source string, tokens long")
     return source_weights(sources, recipe).orderBy("source").collect()
 
 

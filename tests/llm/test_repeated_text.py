@@ -35,8 +35,8 @@ def runs(flags: list[bool]) -> list[tuple[int, int]]:
 def expected_bytes(texts: dict, width: int) -> dict:
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     return {
-        doc_id: (len(flags), runs(flags), bytes(b for b, cut in zip(data[doc_id], flags) if not cut))
-        for doc_id, flags in removed_flags(data, width, own_repeats=False).items()
+        n: (len(flags), runs(flags), bytes(byte for byte, cut in zip(data[n], flags) if not cut))
+        for n, flags in removed_flags(data, width, own_repeats=False).items()
     }
 
 
