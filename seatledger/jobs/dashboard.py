@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +73,14 @@ def publish_dashboard(
 def _tool_page(kpis: Kpis, tool_id: str, month: date | None, scratch: Scratch) -> dict:
     facts, spark = kpis.facts, kpis.facts.sparkSession
     of_month = activity.of_months(facts, [month] if month else [])
+    ranking = partial(breakdown_ranking, facts, tool_id, scratch=scratch)
     # These are stored: the rankings need it, and the headline reads the others too.
     steps = {
         "tool_seats": lambda: scratch.store(seats.latest_seat_snapshot(facts, kpis.tools, tool_id)),
         "tool_messages": lambda: scratch.store(tool_usage.power_users(of_month, tool_id)),
         "tool_top_users": lambda: scratch.store(top_users(of_month, kpis.users, tool_id)),
-        "tool_models": lambda: breakdown_ranking(facts, tool_id, "model_messages", "model", scratch),
-        "tool_features": lambda: breakdown_ranking(facts, tool_id, "tool_usage", "feature", scratch),
+        "tool_models": partial(ranking, "model_messages", "model"),
+        "tool_features": partial(ranking, "tool_usage", "feature"),
     }
     return dict(zip(steps, run_together(spark, *steps.values()), strict=True)) | {
         "tool_categories": tool_usage.messages_by_category(facts, tool_id),
