@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import months_through, quarter_of
 from seatledger.functions.numeric import or_zero, ratio, relative_gain, rounded
-from seatledger.operators.activity import latest_month, personal_use, with_month
+from seatledger.operators.activity import personal_use, with_month
 from seatledger.operators.hours import ESTIMATES
 from seatledger.operators.registry import DEFAULT_HOURLY_RATE, monthly_licence_cost
 
@@ -107,9 +107,9 @@ def payback(
     timeline = (
         with_month(facts)
         .groupBy("tool_id")
-        .agg(F.min("month").alias("first_month"))
+        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+        .withColumn("last_month", F.max("last_month").over(Window.partitionBy()))
         .join(tools, "tool_id")
-        .withColumn("last_month", latest_month(facts).scalar())
         .select(
             "tool_id",
             "first_month",

@@ -19,7 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -27,7 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="seatledger-"))
+    made = tempfile.mkdtemp(prefix="seatledger-")
+    location = spark._jvm.org.apache.hadoop.fs.Path(f"file:{made}")
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 

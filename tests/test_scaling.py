@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seatledger.jobs.initialize import initialize
 from seatledger.kpis import VIEWS, Kpis
-from seatledger.operators.identities import resolve_accounts
+from seatledger.operators.identities import follow_renames, resolve_accounts
 from seatledger.operators.layouts import file_layouts, typed_records
 from seatledger.plans import batches, june_2026, tool_detail
 from seatledger.plans.reporting import ADOPTION_PAGE
@@ -111,6 +112,23 @@ def test_an_account_with_a_third_of_all_rows_is_split_among_tasks(spark, scratch
     assert "skew=true" in plan(resolved)
 
 
+def test_an_address_that_a_third_of_all_renames_reach_is_split(spark, scratch, configure):
+    configure(AS_IF_HUGE)
+    renames = spark.range(1, 60_000, numPartitions=8).selectExpr(
+        "'rename' AS source", "string(id) AS native_id", "string(if(id % 3 = 0, 0, -id)) AS user_id"
+    )
+    plans = []
+
+    def store(pointers: DataFrame) -> DataFrame:
+        pointers.collect()
+        plans.append(plan(pointers))
+        return scratch.store(pointers)
+
+    resolved = follow_renames(renames, SimpleNamespace(store=store))
+    assert resolved.where("current_user_id = '0'").count() == 19_999
+    assert plans[0].count("skew=true") == plans[0].count("SortMergeJoin") > 0
+
+
 def test_results_depend_neither_on_partitioning_nor_on_repeated_sources(spark, folder, configure):
     names = ("kpi_roi_monthly", "kpi_engagement_monthly", "kpi_retention_monthly")
     expected = [rows(Kpis.of_folder(spark, folder).view(name)) for name in names]
