@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from seatledger.llm.arrays import mix, run_heads
 from seatledger.llm.frames import Batches, map_batches, shuffle_partitions
-from seatledger.llm.spans import BOUNDS_DDL, Spans
+from seatledger.llm.spans import SPAN_ROWS_DDL, Spans
 
 # Bytes of unpacked pieces that a task holds before it sends them, and that a bucket aims at.
 BUFFER_BYTES = 32 << 20
@@ -80,7 +80,7 @@ class RepeatSearch(ABC):
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch, piece_bytes: float) -> DataFrame:
-    """Run a search over documents with distinct ids, giving rows of ``doc_id`` and ``bounds``.
+    """Search documents with distinct ids, giving rows of ``doc_id``, ``start``, ``end``.
 
     ``piece_bytes`` estimates the size of all pieces, and only sets the number of buckets. Every
     task reads its input in a fixed order, so one that is run again sends the very same parcels.
@@ -100,7 +100,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch, piece_bytes: float) -> D
     for stride in further:
         forward = partial(_forward, search, n_buckets, stride)
         parcels = map_batches(shuffled(parcels), forward, _PARCEL_DDL)
-    return map_batches(shuffled(parcels), partial(_receive, search), BOUNDS_DDL)
+    return map_batches(shuffled(parcels), partial(_receive, search), SPAN_ROWS_DDL)
 
 
 def _strides(n_buckets: int) -> list[int]:
@@ -141,7 +141,7 @@ def _receive(search: RepeatSearch, batches: Batches) -> Batches:
     for _, parcels in groupby(_parcels(batches), itemgetter(0)):
         for item in _combined(search, map(_unpack, parcels), hold=True):
             found = item if isinstance(item, Spans) else search.finish(item)
-            yield found.merged().to_bounds()
+            yield found.merged().to_rows()
 
 
 def _combined(

@@ -1,7 +1,4 @@
-"""Half-open ranges of bytes or words in documents, in tasks and as a DataFrame column.
-
-In a DataFrame, the column ``bounds`` lists a document's ranges flat: start, end, start, end.
-"""
+"""Half-open ranges of bytes or words in documents: in tasks, as rows, and as a column."""
 
 from __future__ import annotations
 
@@ -13,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.llm.arrays import list_array, offsets_of, run_heads
+from seatledger.llm.arrays import list_array, offsets_of
 
-BOUNDS_DDL = "doc_id long, bounds array<int>"
+SPAN_ROWS_DDL = "doc_id long, start int, end int"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
@@ -33,10 +30,9 @@ class Spans(NamedTuple):
 
     @classmethod
     def of_bounds(cls, bounds: pa.ListArray) -> Spans:
-        """The ranges of a ``bounds`` column, owned by the index of their row."""
-        flat = bounds.flatten().to_numpy().astype(np.int64)
-        counts = bounds.value_lengths().fill_null(0).to_numpy() // 2
-        return cls(np.repeat(np.arange(len(bounds)), counts), flat[0::2], flat[1::2])
+        """The ranges in the column that ``with_bounds`` adds, owned by the index of their row."""
+        packed, counts = bounds.flatten().to_numpy(), bounds.value_lengths().fill_null(0).to_numpy()
+        return cls(np.repeat(np.arange(len(bounds)), counts), packed >> 32, packed & 0xFFFFFFFF)
 
     def merged(self) -> Spans:
         """The maximal runs that the ranges cover, by owner and start. Ranges that touch join."""
@@ -49,12 +45,10 @@ class Spans(NamedTuple):
         starts, ends = starts[np.r_[True, gap]], ends[np.r_[gap, True]]
         return Spans(owners[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
 
-    def to_bounds(self) -> pa.RecordBatch:
-        """One row of ``BOUNDS_DDL`` per document, given ranges sorted by owner."""
-        firsts = np.flatnonzero(run_heads(self.owner))
-        flat = np.column_stack([self.start, self.end]).ravel().astype(np.int32)
-        bounds = list_array(np.r_[2 * firsts, len(flat)], flat)
-        return pa.record_batch({"doc_id": self.owner[firsts], "bounds": bounds})
+    def to_rows(self) -> pa.RecordBatch:
+        """One row of ``SPAN_ROWS_DDL`` per range."""
+        columns = [self.owner, self.start.astype(np.int32), self.end.astype(np.int32)]
+        return pa.record_batch(columns, ["doc_id", "start", "end"])
 
     def to_column(self, n_rows: int) -> pa.ListArray:
         """A column of ``SPANS_TYPE``, given ranges sorted by the index of their row."""
@@ -69,7 +63,11 @@ class Spans(NamedTuple):
         return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
 
 
-def with_bounds(docs: DataFrame, bounds: DataFrame, how: str) -> DataFrame:
-    """Join each document to all its ranges, of which it has no more than it has bytes."""
-    gathered = bounds.groupBy("doc_id").agg(F.flatten(F.collect_list("bounds")).alias("bounds"))
+def with_bounds(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join each document to all its ranges, whose number its own length bounds.
+
+    The column ``bounds`` lists them, each as one long with the start in its upper half.
+    """
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    gathered = spans.groupBy("doc_id").agg(F.collect_list(packed).alias("bounds"))
     return docs.join(gathered, "doc_id", how)

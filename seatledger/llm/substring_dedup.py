@@ -69,7 +69,8 @@ def remove_repeated_words(
     with Workspace(spark) as temporary:
         near = temporary.store(find_repeats(docs, _Anchors(min_words, period), 24 * n_anchors))
         candidates = with_bounds(docs, near, "inner")
-        found = find_repeats(candidates, _Windows(min_words), 32 * _total_length(near))
+        n_windows = near.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+        found = find_repeats(candidates, _Windows(min_words), 32 * n_windows)
         marked = with_bounds(docs, Workspace(spark).store(found), "left")
     ddl = f"doc_id long, n_words long, n_removed long, removed {SPANS_TYPE}, text binary"
     return map_batches(marked, _cut, ddl).withColumn("text", F.col("text").cast("string"))
@@ -145,12 +146,6 @@ class _Windows(RepeatSearch):
         return pieces.take(earliest), pieces.spans(later, self.width)
 
 
-def _total_length(bounds: DataFrame) -> int:
-    """The summed lengths of all ranges. Folding ``start, end`` pairs by subtraction gives them."""
-    length = F.aggregate("bounds", F.lit(0).cast("long"), lambda total, bound: bound - total)
-    return bounds.agg(F.sum(length)).first()[0] or 0
-
-
 def _cut(batches: Batches) -> Batches:
     for rows, texts in text_chunks(batches):
         removed = Spans.of_bounds(rows["bounds"]).merged()

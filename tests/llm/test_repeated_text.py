@@ -101,18 +101,16 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     assert found_bytes(documents(spark, [])) == found_words(documents(spark, [])) == {}
 
 
-def through_parcels(search, texts: dict, n_buckets: int = 3) -> tuple[pa.Table, Spans]:
+def through_parcels(search, texts: dict, n_buckets: int = 3) -> Spans:
     """Both sides of the shuffle in this process, with a sending task per document."""
     rows = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
     tasks = (repeats._send(search, n_buckets, 1, iter([rows[n : n + 1]])) for n in range(len(rows)))
     sent = [batch for task in tasks for batch in task]
     if not sent:
-        return None, Spans.joined([])
-    parcels, found = pa.Table.from_batches(sent).sort_by("bucket"), []
-    for batch in repeats._receive(search, iter(parcels.to_batches())):
-        spans = Spans.of_bounds(batch["bounds"])
-        found.append(spans._replace(owner=batch["doc_id"].to_numpy()[spans.owner]))
-    return parcels, Spans.joined(found).merged()
+        return Spans.joined([])
+    parcels = pa.Table.from_batches(sent).sort_by("bucket").to_batches()
+    found = repeats._receive(search, iter(parcels))
+    return Spans.joined([Spans(*map(np.array, batch.columns)) for batch in found]).merged()
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -121,7 +119,7 @@ def test_any_texts_at_any_depth_with_overflowing_buffers(texts, depth):
     texts = dict(enumerate([*texts, "".join(texts)]))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(repeats, "BUFFER_BYTES", 200)
-        _, found = through_parcels(suffix_dedup._SuffixSearch(depth), texts)
+        found = through_parcels(suffix_dedup._SuffixSearch(depth), texts)
     expected = expected_bytes(texts, depth)
     assert list(zip(*found)) == [(n, *run) for n in texts for run in expected[n][1]]
 
