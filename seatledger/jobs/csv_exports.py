@@ -57,12 +57,10 @@ class ParsedFiles:
 
 def parse_files(lines: DataFrame, scratch: Scratch) -> ParsedFiles:
     """Resolve every file's header. The records are lazy."""
-    layouts, size = run_together(
-        lines.sparkSession, lambda: scratch.store(file_layouts(lines)), lines.count
-    )
+    layouts = scratch.store(file_layouts(lines))
     loadable = layouts.where(F.col("fault").isNull())
-    routes = sorted(loadable.agg(F.collect_set("route")).first()[0])
-    records = typed_records(_evened_out(lines, size), layouts, routes)
+    routes, size = loadable.agg(F.sort_array(F.collect_set("route")), F.max("all_lines")).first()
+    records = typed_records(_evened_out(lines, size or 0), layouts, routes)
     return ParsedFiles(layouts, frozenset(routes), records)
 
 

@@ -51,13 +51,14 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per CSV file: its route and header, and the position that plays each role.
 
     ``fault`` says why the file cannot be loaded, and is null if it can. A null line stands for a
-    record whose quoted cell is never closed.
+    record whose quoted cell is never closed. ``all_lines`` counts the lines of all the files.
     """
     line, lines = F.col("line"), lines.where(F.col("file_name").endswith(CSV_SUFFIX))
     filled = ~csv_text.is_empty_line(line)
     # Finding the headers' numbers first leaves only a few lines per file to be sorted.
     first = F.coalesce(F.min(F.when(filled, F.col("line_no"))), F.min("line_no"))
-    deepest = lines.groupBy("file_name").agg(first.alias("first")).agg(F.max("first")).scalar()
+    sizes = lines.groupBy("file_name").agg(first.alias("first"), F.count("*").alias("lines"))
+    deepest, total = (sizes.agg(figure).scalar() for figure in (F.max("first"), F.sum("lines")))
     files = (
         lines.where(F.col("line_no") <= deepest)
         .groupBy("file_name")
@@ -69,6 +70,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             "file_name",
             route_of(F.col("file_name")).alias("route"),
             "unclosed",
+            total.alias("all_lines"),
             F.col("header.line_no").alias("header_line"),
             csv_text.header_names(F.col("header.line")).alias("headers"),
         )

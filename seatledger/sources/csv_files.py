@@ -48,9 +48,13 @@ def read_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch)
     # Only a line with a quote can begin or end a wrapped record, and only its flags are shuffled.
     quoted = lines.where("wraps AND (opens OR NOT keeps)").drop("line")
     wrapped = scratch.store(_wrapped_records(quoted))
-    if not wrapped.isEmpty():
-        lines = _rejoined(lines, wrapped, scratch)
-    return unread.unionByName(lines.select(*DROP_LINES.columns))
+    lines = lines.select(*DROP_LINES.columns)
+    begun, ended = wrapped.agg(F.count("first"), F.count("last")).first()
+    if ended < begun:
+        unclosed = wrapped.where("last IS NULL").select("file_name", F.lit(0).alias("line_no"))
+        lines = lines.join(unclosed, "file_name", "left_anti")
+        unread = unread.unionByName(unclosed, allowMissingColumns=True)
+    return unread.unionByName(_rejoined(lines, wrapped, scratch) if ended else lines)
 
 
 def raw_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch) -> DataFrame:
@@ -128,17 +132,15 @@ def _wrapped_records(lines: DataFrame) -> DataFrame:
 
 
 def _rejoined(lines: DataFrame, wrapped: DataFrame, scratch: Scratch) -> DataFrame:
-    """Join the lines of each wrapped record. Of a file with an endless one, nothing is gathered."""
-    unclosed = wrapped.where("last IS NULL").select("file_name")
-    members = wrapped.select("*", F.explode(F.sequence("first", "last")).alias("line_no"))
-    lines = lines.select(*DROP_LINES.columns).join(unclosed, "file_name", "left_anti")
+    """Join the lines of each wrapped record into one. All other lines pass by as they are."""
+    # Stored, so that Spark judges a broadcast by the number of lines and not of records.
+    members = scratch.store(wrapped.withColumn("line_no", F.explode(F.sequence("first", "last"))))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     records = (
         lines.join(members, list(DROP_LINES.key))
         .groupBy("file_name", "first")
         .agg(F.array_join(pieces["line"], "\n").alias("line"))
         .withColumnRenamed("first", "line_no")
-        .unionByName(unclosed.withColumn("line_no", F.lit(0)), allowMissingColumns=True)
     )
     plain = lines.join(members, list(DROP_LINES.key), "left_anti")
     return plain.unionByName(scratch.store(records))

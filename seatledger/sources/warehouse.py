@@ -279,8 +279,9 @@ class Warehouse:
         stored = self._read_partitions(table, contents, touched, of_attached).drop("month")
 
         sizes = Counter()
-        for day, size in (arriving + _rows_per_day(table, stored)).items():
-            sizes[day.uncut] += size
+        if any(partition.day == _ALL_DAYS for partition in touched):
+            for day, size in (arriving + _rows_per_day(table, stored)).items():
+                sizes[day.uncut] += size
         cut |= {partition for partition, size in sizes.items() if size > MAX_UNCUT_ROWS}
         written = self._write(table, change(stored), cut)
         kept = (folder for place, folder in contents.partitions().items() if place not in touched)
