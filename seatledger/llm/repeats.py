@@ -121,11 +121,13 @@ def _forward(search: RepeatSearch, n_buckets: int, stride: int, batches: Batches
 def _deal(
     search: RepeatSearch, n_buckets: int, stride: int, items: Iterable[Pieces | Spans]
 ) -> Batches:
+    """Pack items into parcels, each for some bucket in the right stretch of ``stride`` buckets."""
     for item in _combined(search, items):
-        if not len(item.start):
+        doc_ids, starts, _ = item
+        if not len(doc_ids):
             continue
         # Where the bucket is free to choose, the first document at hand spreads the load.
-        spread = int(mix(item[0][:1].view(np.uint64) + np.uint64(item.start[0]))[0])
+        spread = int(mix((doc_ids[:1] + starts[:1]).view(np.uint64))[0])
         if isinstance(item, Spans):
             parcels = [(spread % n_buckets, _pack_numbers(item.merged()), None)]
         else:
@@ -156,14 +158,20 @@ def _combined(
         buffer.append(item)
         added += item.nbytes
         if added >= BUFFER_BYTES:
-            buffer, added = [Pieces.joined(buffer)], 0
-            buffer[0], settled = search.combine(buffer[0])
-            yield settled
+            added = 0
+            yield _combine_in_place(search, buffer)
             if not hold:
                 yield buffer.pop()
     if buffer:
-        buffer = [Pieces.joined(buffer)]
-        yield from reversed(search.combine(buffer.pop()))
+        yield _combine_in_place(search, buffer)
+        yield buffer.pop()
+
+
+def _combine_in_place(search: RepeatSearch, buffer: list[Pieces]) -> Spans:
+    """Leave in a buffer just the pieces still of interest. No second copy of them stays alive."""
+    buffer[:] = [Pieces.joined(buffer)]
+    buffer[0], settled = search.combine(buffer[0])
+    return settled
 
 
 def _parcels(batches: Batches) -> Iterator[tuple]:
