@@ -2,13 +2,14 @@ import random
 
 from seatledger.operators.identities import follow_renames, resolve_accounts
 from seatledger.operators.retention import retention_by_person
-from seatledger.schemas import USER_MAPPING
 from seatledger.sources.tables import local_table
 from tests.builders import ANA, BO, CY, batch_row, batches, fact, facts, on, rows
 
+MAPPING_DDL = "source string, native_id string, user_id string"
+
 
 def renames(spark, links: dict):
-    return local_table(spark, [("rename", *link) for link in links.items()], USER_MAPPING.ddl)
+    return local_table(spark, [("rename", *link) for link in links.items()], MAPPING_DDL)
 
 
 def test_accounts_resolve_in_one_step_within_their_source(spark, scratch):
@@ -22,7 +23,7 @@ def test_accounts_resolve_in_one_step_within_their_source(spark, scratch):
     ]
     arrived = [batch_row(1, n, None, user, None) for n, user in enumerate([" Id-1", "ID-2", None])]
     resolved = resolve_accounts(
-        batches(spark, *arrived, arrived[0]), local_table(spark, mapping, USER_MAPPING.ddl), scratch
+        batches(spark, *arrived, arrived[0]), local_table(spark, mapping, MAPPING_DDL), scratch
     )
     assert rows(resolved, "row_no", "user_id", "resolved_by") == [
         (0, ANA, "mapping"),
