@@ -95,8 +95,14 @@ def text_bytes(docs: DataFrame) -> int:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], ddl: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, idle, while the JVM may need the memory for its next stage.
+        pa.default_memory_pool().release_unused()
+
     _show_package_to_workers(rows.sparkSession)
-    return rows.mapInArrow(function, ddl)
+    return rows.mapInArrow(run, ddl)
 
 
 def map_columns(function: Callable[..., pa.Array], ddl: str, *columns: Column | str) -> Column:

@@ -130,10 +130,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """The rows of a task a few at a time, each time with the contents of their ``text`` column."""
     for batch in batches:
         done = 0
-        for chunk in Texts.of(batch["text"]).chunks():
+        for chunk in Texts.of(batch["text"]).chunks(size):
             yield batch.slice(done, len(chunk)), chunk
             done += len(chunk)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import uuid
 import zlib
 from dataclasses import dataclass
@@ -37,7 +36,7 @@ from pyspark.sql import functions as F
 from seatledger.llm.arrays import list_array, offsets_of, slices_of
 from seatledger.llm.frames import Batches, broadcast_if_small, ids_and_texts, map_batches
 from seatledger.llm.texts import text_chunks
-from seatledger.llm.tokenizing import Encoder, encoder_for
+from seatledger.llm.tokenizing import Encoder
 from seatledger.sources.files import Files, literal_path
 
 # The dictionary is for short documents, and is trained on documents of this size at most.
@@ -45,6 +44,8 @@ SHORT_DOCUMENT_BYTES = 8192
 
 _INDEX_DDL = "doc_id long, shard int, offset long, size long, n_tokens long, start_in_shard long"
 _IDS_PER_BATCH = 1 << 20
+# The more text is encoded at once, the smaller the share of its words that must be looked up.
+_ENCODING_BYTES = 1 << 22
 
 
 def write_tokens(
@@ -66,8 +67,8 @@ def write_tokens(
     """
     spark, docs = docs.sparkSession, ids_and_texts(docs)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_type = Encoder(definition).id_type
-    if not 0 <= end_id <= np.iinfo(id_type).max:
+    encoder = Encoder(definition)
+    if not 0 <= end_id <= np.iinfo(encoder.id_type).max:
         raise ValueError(f"end_id {end_id} does not fit this tokenizer's ids")
     folder = Files(spark).qualified(folder)
     system, root = _locate(folder)
@@ -75,7 +76,7 @@ def write_tokens(
         raise FileExistsError(folder)
     system.create_dir(root)
 
-    serialize = partial(_serialized, spark.sparkContext.broadcast(definition), end_id)
+    serialize = partial(_serialized, spark.sparkContext.broadcast(encoder), end_id)
     dictionary = _train_dictionary(docs, serialize, dictionary_bytes, dictionary_documents)
     _write_file(f"{folder}/dictionary.zdict", dictionary)
 
@@ -92,7 +93,7 @@ def write_tokens(
     manifest = {
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
-        "id_type": id_type.str,
+        "id_type": encoder.id_type.str,
         "end_id": end_id,
     }
     _write_file(f"{folder}/manifest.json", json.dumps(manifest, indent=2).encode())
@@ -146,12 +147,10 @@ class TokenStore:
         return partial(_read_frames, self.folder, self.dictionary, self.manifest["id_type"])
 
 
-def _serialized(definition: Broadcast, end_id: int, texts: list[bytes]) -> tuple[list[bytes], int]:
-    """Each text's ids with the end id, and the bytes per id. Spark supplies the parallelism."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = encoder_for(definition.value)
-    end = np.array(end_id, encoder.id_type).tobytes()
-    return [ids + end for ids in encoder.encode(texts)], len(end)
+def _serialized(encoder: Broadcast, end_id: int, texts: list[bytes]) -> tuple[list[bytes], int]:
+    """Each text's ids with the end id, and the bytes per id."""
+    end = np.array(end_id, encoder.value.id_type).tobytes()
+    return [ids + end for ids in encoder.value.encode(texts)], len(end)
 
 
 def _train_dictionary(docs: DataFrame, serialize, size: int, n_documents: int) -> bytes:
@@ -174,7 +173,7 @@ def _write_shard(folder: str, serialize, dictionary: bytes, batches: Batches) ->
     Each attempt writes under a name of its own and renames at its end. All attempts write the same
     bytes, so it does not matter which comes last.
     """
-    chunks = text_chunks(batches)
+    chunks = text_chunks(batches, _ENCODING_BYTES)
     first = next(chunks, None)
     if first is None:
         return

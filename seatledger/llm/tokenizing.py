@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
-from itertools import batched, chain, filterfalse
+import os
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The words that one worker process remembers; each takes about 130 bytes.
+from seatledger.llm.texts import Texts
+
+# The words that one encoder remembers; each takes about 130 bytes.
 MAX_CACHED_WORDS = 1_200_000
 
 # Normalizers that treat each word on its own, and split patterns that never match white space.
@@ -45,6 +49,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark supplies the parallelism.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -53,22 +60,34 @@ class Encoder:
         self._wordwise = _is_wordwise(json.loads(definition))
         self._words: dict[bytes, bytes] = {}
 
+    def __reduce__(self):
+        """Broadcast, an encoder is built once per worker, and is freed when the job is over."""
+        return Encoder, (self._definition,)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The serialized ids of each UTF-8 text."""
         if not self._wordwise:
             return [ids.tobytes() for ids in self._ids(texts)]
-        known, split = self._words, [text.split() for text in texts]
-        new = set(filterfalse(known.__contains__, chain.from_iterable(split)))
-        for words in batched(new, _WORDS_PER_CALL):
-            known.update(zip(words, self._encode_words(words)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        full = len(known) > MAX_CACHED_WORDS
-        for word in new:
-            if full or len(word) > _LONGEST_CACHED_WORD:
-                del known[word]
-        return encoded
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._recall(words.dictionary.to_numpy(zero_copy_only=False))
+        in_order = Texts.of(pa.array(ids, pa.large_binary()).take(words.indices))
+        return list(Texts(in_order.data, in_order.offsets[split.offsets.to_numpy()]))
+
+    def _recall(self, words: np.ndarray) -> list[bytes]:
+        """The serialized ids of distinct words. New ones are remembered while there is room."""
+        known = self._words
+        found = list(map(known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for places in batched(missing, _WORDS_PER_CALL):
+            new = words.take(places).tolist()
+            for place, word, ids in zip(places, new, self._encode_words(new)):
+                found[place] = ids
+                if len(known) < MAX_CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+                    known[word] = ids
+        return found
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Encode words as one text with a separator after each, which halves the cost per word.
 
         If the separator's id turns up inside a word too, they are encoded one by one.
@@ -88,12 +107,6 @@ class Encoder:
         return [np.array(encoding.ids, self.id_type) for encoding in encodings]
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The process's encoder for a tokenizer's JSON, so that its tasks share remembered words."""
-    return Encoder(definition)
-
-
 def _is_wordwise(definition: dict) -> bool:
     normalizers = _steps(definition["normalizer"], "normalizers")
     splits = _steps(definition["pre_tokenizer"], "pretokenizers")
