@@ -181,7 +181,7 @@ def _write_shard(folder: str, serialize, dictionary: bytes, batches: Batches) ->
     system, root = _locate(folder)
     attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
     shared = zstandard.ZstdCompressionDict(dictionary)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
+    compressor = zstandard.ZstdCompressor(level=2, dict_data=shared, write_checksum=True)
     n_bytes = n_ids = 0
     with system.open_output_stream(attempt, compression=None) as stream:
         for rows, texts in chain([first], chunks):

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
-from itertools import batched
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,16 @@ from seatledger.llm.texts import Texts
 
 # The words that one encoder remembers; each takes about 130 bytes.
 MAX_CACHED_WORDS = 1_200_000
+_LONGEST_CACHED_WORD = 64
 
-# Normalizers that treat each word on its own, and split patterns that never match white space.
+# Normalizers that treat each word on its own, and split patterns that drop white space.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORDWISE_SPLITS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -34,9 +33,9 @@ _WORDWISE_SPLITS = (
     },
 )
 
-_SEPARATOR = b"~"
-_WORDS_PER_CALL = 256
-_LONGEST_CACHED_WORD = 64
+# Latin, Greek and Cyrillic letters, then punctuation. The steps above change such a word character
+# by character, and cut it into these two pieces.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]*)([.,;:!?]*)")
 
 
 class Encoder:
@@ -49,15 +48,14 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # Spark supplies the parallelism.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         greatest_id = max(self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest_id < 1 << 16 else "<u4")
-        self._wordwise = _is_wordwise(json.loads(definition))
+        self._spelling = self._plain_spelling() if _is_wordwise(json.loads(definition)) else None
         self._words: dict[bytes, bytes] = {}
 
     def __reduce__(self):
@@ -66,56 +64,49 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The serialized ids of each UTF-8 text."""
-        if not self._wordwise:
-            return [ids.tobytes() for ids in self._ids(texts)]
+        if self._spelling is None:
+            return [self._encode(text) for text in texts]
         split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = split.values.view(pa.binary()).dictionary_encode()
-        ids = self._recall(words.dictionary.to_numpy(zero_copy_only=False))
+        distinct, recall = words.dictionary.to_numpy(zero_copy_only=False), self._words.get
+        ids = [recall(word) or self._learn(word) for word in distinct]
         in_order = Texts.of(pa.array(ids, pa.large_binary()).take(words.indices))
         return list(Texts(in_order.data, in_order.offsets[split.offsets.to_numpy()]))
 
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        """The serialized ids of distinct words. New ones are remembered while there is room."""
-        known = self._words
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            new = words.take(places).tolist()
-            for place, word, ids in zip(places, new, self._encode_words(new)):
-                found[place] = ids
-                if len(known) < MAX_CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-                    known[word] = ids
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode words as one text with a separator after each, which halves the cost per word.
-
-        If the separator's id turns up inside a word too, they are encoded one by one.
-        """
-        joined = (b" " + _SEPARATOR + b" ").join([*words, b""])
-        separator, ids = self._ids([_SEPARATOR, joined])
-        ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
-        if len(ends) != len(words):
-            return [word_ids.tobytes() for word_ids in self._ids(words)]
-        data, size = ids.tobytes(), self.id_type.itemsize
-        ends = (ends * size).tolist()
-        return [data[previous + size : end] for previous, end in zip([-size, *ends], ends)]
-
-    def _ids(self, texts) -> list[np.ndarray]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+    def _learn(self, word: bytes) -> bytes:
+        ids = self._encode(word)
+        if len(self._words) < MAX_CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+            self._words[word] = ids
+        return ids
+
+    def _encode(self, data: bytes) -> bytes:
+        """A plain word goes straight to the tokenizer's model, which halves its cost."""
+        text = data.decode(errors="replace")
+        if self._spelling and (plain := PLAIN_WORD.fullmatch(text)):
+            pieces = [piece.translate(self._spelling) for piece in plain.groups() if piece]
+            ids = [token.id for piece in pieces for token in self._model.tokenize(piece)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """What the tokenizer's steps before its model make of each character of a plain word."""
+        normalizer, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalize = str if normalizer is None else normalizer.normalize_str
+        characters = filter(PLAIN_WORD.fullmatch, map(chr, range(0x500)))
+        return {ord(one): split.pre_tokenize_str(normalize(one))[0][0] for one in characters}
 
 
 def _is_wordwise(definition: dict) -> bool:
     normalizers = _steps(definition["normalizer"], "normalizers")
     splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    respelling = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
     added = [token["content"] for token in definition["added_tokens"]]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and any(step in _WORDWISE_SPLITS for step in splits[:1])
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all(token.split() == [token] for token in added)
+        and all(respelling.items() <= step.items() for step in splits[1:])
+        and all(token.split() == [token] and not PLAIN_WORD.fullmatch(token) for token in added)
         and not definition["model"].get("dropout")
     )
 
