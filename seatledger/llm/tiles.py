@@ -28,24 +28,32 @@ from seatledger.llm.frames import (
 
 _TILE = ["group", "first_block", "second_block"]
 
+# A core that meets only a few other members is cut up to this much finer, to spread it over more
+# tasks. Repeating those members in each tile then at most doubles the rows.
+_FINEST_CUT = 64
+
 
 def plan_tiles(members: DataFrame, block_weight: int, work: Workspace) -> DataFrame:
     """Add ``is_core`` and ``tiles`` to stored rows of ``group``, ``doc_id``, ``label``, ``weight``.
 
     A group's core is its heaviest label. Any two members with different labels share a tile, and
-    groups with one label are left out. A tile is two blocks of about ``block_weight`` each.
+    groups with one label are left out. A tile is two blocks of up to about ``block_weight``. A
+    member heavier than that counts as one block, since it cannot be cut.
     """
+    other_weight = F.col("total") - F.col("core.weight")
+    smallest = F.lit(max(1, block_weight // _FINEST_CUT))
+    core_block = F.least(F.greatest(other_weight, smallest), F.lit(block_weight))
     groups = (
         members.groupBy("group", "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum(F.least("weight", F.lit(block_weight))).alias("weight"))
         .groupBy("group")
         .agg(F.max(F.struct("weight", "label")).alias("core"), F.sum("weight").alias("total"))
         .where("core.weight < total")
         .select(
             "group",
             F.col("core.label").alias("core_label"),
-            F.ceil((F.col("total") - F.col("core.weight")) / block_weight).alias("other_blocks"),
-            F.ceil(F.col("core.weight") / block_weight).alias("core_blocks"),
+            F.ceil(other_weight / block_weight).alias("other_blocks"),
+            F.ceil(F.col("core.weight") / core_block).alias("core_blocks"),
         )
     )
     is_core, draw = F.col("label") == F.col("core_label"), F.xxhash64("doc_id")

@@ -128,10 +128,11 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
         assert by_id(result, "component_id") == {n: low for n, low in expected.items() if low < n}
 
 
-def test_a_large_settled_group_costs_tiles_in_proportion_to_its_size(spark):
+@pytest.mark.parametrize(("block_weight", "n_tiles"), [(20, 1999), (1280, 100)])
+def test_a_large_settled_group_costs_tiles_in_proportion_to_its_size(spark, block_weight, n_tiles):
     rows = [(1, n, max(n, 1998), 1) for n in range(2000)]
     members = local_table(spark, rows, "group long, doc_id long, label long, weight long")
     with Workspace(spark) as work:
-        tiles = by_id(plan_tiles(members, 20, work), "tiles")
-    assert len(tiles.pop(1999)) == 100
+        tiles = by_id(plan_tiles(members, block_weight, work), "tiles")
+    assert len(tiles.pop(1999)) == n_tiles
     assert {len(own) for own in tiles.values()} == {1}
