@@ -115,7 +115,8 @@ class PositionalIndex:
         terms = F.posexplode("terms").alias("offset", "term")
         slots = phrases.select("phrase_id", F.size("terms").alias("length"), terms)
         vocabulary = work.store(slots.select("term").distinct())
-        frequencies = narrowed(self.postings, vocabulary, "term").groupBy("term").count()
+        counted = narrowed(self.postings, vocabulary, "term").groupBy("term").count()
+        frequencies = broadcast_if_small(work.store(counted))
         order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = slots.join(frequencies, "term", "left").select(
             *slots.columns, F.row_number().over(order).alias("rarity")
