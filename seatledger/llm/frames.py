@@ -99,7 +99,8 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], ddl: st
     def run(batches: Batches) -> Batches:
         yield from function(batches)
         # The worker lives on, idle, while the JVM may need the memory for its next stage.
-        pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     _show_package_to_workers(rows.sparkSession)
     return rows.mapInArrow(run, ddl)

@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
 Everything here is DataFrame code that runs in the JVM. The index is partitioned by document: every
-task writes the postings of its own documents, sorted by term. Building it needs no shuffle, and the
-list of the commonest word is spread over all files, like any other.
+task writes the postings of its own documents, sorted by term. No posting is shuffled to build it,
+and the list of the commonest word is spread over all files, like any other.
 
 A term is the 64-bit hash of a word, and a phrase is an array of terms.
 """
@@ -21,6 +21,7 @@ from seatledger.llm.frames import (
     ids_and_texts,
     narrowed,
     one_row_per_id,
+    shuffle_partitions,
 )
 from seatledger.sources.files import literal_path
 
@@ -30,6 +31,10 @@ WORD_PATTERN = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 # Each document ends with a posting of the empty word, whose position is its number of words.
 _END_WORD = ""
 
+# While they are sorted, postings take ten times the room of their text. Dealing the texts out to
+# small shards first moves fewer bytes than spilling the postings of a whole input block would.
+_SHARDS_PER_SHUFFLE_PARTITION = 3
+
 
 def terms_of(text: Column | str) -> Column:
     """The terms of a text's words, in order. Null has none."""
@@ -50,9 +55,9 @@ class PositionalIndex:
         texts. A row without an id has a length but matches nothing. Other columns are ignored.
         """
         words = F.concat(_words("text"), F.array(F.lit(_END_WORD)))
-        placed = one_row_per_id(ids_and_texts(docs)).select(
-            "doc_id", F.posexplode(words).alias("position", "word")
-        )
+        n_shards = _SHARDS_PER_SHUFFLE_PARTITION * shuffle_partitions(docs.sparkSession)
+        shards = one_row_per_id(ids_and_texts(docs)).repartition(n_shards, "doc_id")
+        placed = shards.select("doc_id", F.posexplode(words).alias("position", "word"))
         postings = placed.select(_term(F.col("word")).alias("term"), "doc_id", "position")
         postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
