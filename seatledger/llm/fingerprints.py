@@ -5,9 +5,12 @@ paragraphs' vectors modulo 2 ** 16. So the order of the paragraphs does not matt
 number does; an edit is applied without reading the rest of the text; and the fingerprint of a whole
 corpus is the sum of its documents'.
 
-The first 64 lanes take any value, and make equal fingerprints of different multisets all but
-impossible by accident; they are too few to stop a forger. The other 192 are 1 or -1, so the angle
-between their sums estimates that between the multisets, with an error of about 0.07 at any length.
+The first 64 lanes hash the paragraph as a whole, and make equal fingerprints of different multisets
+all but impossible by accident; they are too few to stop a forger. The other 192 are a count sketch
+of its phrases: each word, with the two after it in the paragraph, adds 1 or -1 to one lane. So a
+paragraph weighs as much as it has words, and an edited one keeps most of its vector. The angle
+between two sums estimates that between the texts' phrases, to about 0.07 at any length, as long as
+no phrase occurs 2 ** 15 times.
 
 A paragraph is a line, exactly as written. Empty lines do not count, and a null text is empty. The
 column functions work row by row, so they keep every row and touch no other column.
@@ -22,16 +25,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.llm.arrays import run_heads
+from seatledger.llm.arrays import GOLDEN, mix, run_heads
 from seatledger.llm.frames import map_columns, sum_over_partitions
-from seatledger.llm.texts import Texts
+from seatledger.llm.texts import Texts, Words
 
 WIDE_LANES = 64
-SIGN_LANES = 192
-LANES = WIDE_LANES + SIGN_LANES
+SKETCH_LANES = 192
+LANES = WIDE_LANES + SKETCH_LANES
+PHRASE_WORDS = 3
 
 _LANE = np.dtype("<u2")
-_DIGEST_BYTES = 2 * WIDE_LANES + SIGN_LANES // 8
 _PARAGRAPHS_PER_STEP = 4096
 
 
@@ -50,7 +53,7 @@ def edited(known: Column | str, inserted: Column | str, deleted: Column | str) -
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """From two fingerprints, an estimate of the cosine of their multisets, between 0 and 1.
+    """From two fingerprints, an estimate of the cosine of their texts' phrases, between 0 and 1.
 
     It is exactly 1 for equal fingerprints. Null is the fingerprint of an empty text.
     """
@@ -76,26 +79,38 @@ def corpus_fingerprint(docs: DataFrame, text: str = "text") -> bytes:
 
 
 def _vectors(texts: Texts) -> np.ndarray:
-    totals, done = np.zeros((len(texts), LANES), _LANE), 0
+    parts = [np.zeros((0, LANES), _LANE)]
     for chunk in texts.chunks():
-        lines, data = chunk.runs(chunk.data != ord("\n")), chunk.data.data
-        owners = done + lines.owners()
-        for first in range(0, len(owners), _PARAGRAPHS_PER_STEP):
-            some = slice(first, first + _PARAGRAPHS_PER_STEP)
-            bounds = zip(lines.starts[some].tolist(), lines.ends[some].tolist())
-            vectors = _paragraph_vectors(data[start:end] for start, end in bounds)
-            firsts = np.flatnonzero(run_heads(owners[some]))
-            totals[owners[some][firsts]] += np.add.reduceat(vectors, firsts, dtype=_LANE)
-        done += len(chunk)
+        paragraphs = chunk.runs(chunk.data != ord("\n"))
+        parts.append(np.hstack([_wide_sums(paragraphs), _sketches(chunk.words(), paragraphs)]))
+    return np.concatenate(parts)
+
+
+def _wide_sums(paragraphs: Words) -> np.ndarray:
+    totals = np.zeros((len(paragraphs.counts), WIDE_LANES), _LANE)
+    owners, data = paragraphs.owners(), paragraphs.data.data
+    for first in range(0, len(owners), _PARAGRAPHS_PER_STEP):
+        some = slice(first, first + _PARAGRAPHS_PER_STEP)
+        bounds = map(slice, paragraphs.starts[some].tolist(), paragraphs.ends[some].tolist())
+        digests = [hashlib.shake_128(data[span]).digest(2 * WIDE_LANES) for span in bounds]
+        vectors = np.frombuffer(b"".join(digests), _LANE).reshape(-1, WIDE_LANES)
+        firsts = np.flatnonzero(run_heads(owners[some]))
+        totals[owners[some][firsts]] += np.add.reduceat(vectors, firsts, dtype=_LANE)
     return totals
 
 
-def _paragraph_vectors(paragraphs) -> np.ndarray:
-    digests = [hashlib.shake_128(paragraph).digest(_DIGEST_BYTES) for paragraph in paragraphs]
-    table = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, _DIGEST_BYTES)
-    wide, bits = np.hsplit(table, [2 * WIDE_LANES])
-    signs = np.unpackbits(bits, axis=1).astype(_LANE) * np.uint16(2) - np.uint16(1)
-    return np.hstack([wide.view(_LANE), signs])
+def _sketches(words: Words, paragraphs: Words) -> np.ndarray:
+    """No phrase reaches beyond its paragraph, so these too are sums over the paragraphs."""
+    phrases = hashes = words.hashes()
+    ends = np.searchsorted(words.starts, paragraphs.ends)
+    remaining = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(hashes))
+    for ahead in range(1, PHRASE_WORDS):
+        phrases = mix(phrases * GOLDEN + np.roll(hashes, -ahead) * (ahead < remaining))
+    lanes = (phrases >> np.uint64(32)).astype(np.uint32) % SKETCH_LANES
+    signs = (phrases & np.uint64(1)) * 2.0 - 1
+    size = len(words.counts) * SKETCH_LANES
+    totals = np.bincount(words.owners() * SKETCH_LANES + lanes, signs, size)
+    return totals.astype(np.int64).astype(_LANE).reshape(-1, SKETCH_LANES)
 
 
 def _lanes(prints: pa.Array) -> np.ndarray:

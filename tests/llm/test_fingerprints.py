@@ -8,12 +8,29 @@ from seatledger.llm.fingerprints import corpus_fingerprint, edited, fingerprint,
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
 
 
+def split_mix(value: int) -> int:
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def word_hash(word: bytes) -> int:
+    places = range(0, len(word), 8)
+    pieces = {at: split_mix(int.from_bytes(word[at : at + 8], "little")) for at in places}
+    total = sum(split_mix(piece + at) if at else piece for at, piece in pieces.items())
+    return split_mix(total + len(word))
+
+
 def plain_fingerprint(text) -> bytes:
     total = np.zeros(256, np.int64)
     for paragraph in filter(None, (text or "").encode().split(b"\n")):
-        digest = hashlib.shake_128(paragraph).digest(152)
-        signs = [1 if bit == "1" else -1 for byte in digest[128:] for bit in f"{byte:08b}"]
-        total += [*np.frombuffer(digest[:128], "<u2").tolist(), *signs]
+        total[:64] += np.frombuffer(hashlib.shake_128(paragraph).digest(128), "<u2")
+        words = [*map(word_hash, paragraph.split()), 0, 0]
+        for phrase, *following in zip(words, words[1:], words[2:]):
+            for word in following:
+                phrase = split_mix(phrase * 0x9E3779B97F4A7C15 + word)
+            total[64 + (phrase >> 32) % 192] += 1 if phrase % 2 else -1
     return (total % 2**16).astype("<u2").tobytes()
 
 
@@ -50,6 +67,16 @@ def test_likeness_follows_the_shared_paragraphs_at_any_length(spark, length):
     assert found == pytest.approx({1: 0.75, 2: 0.5, 3: 0.25, 4: 0}, abs=0.2)
 
 
+@pytest.mark.parametrize("length", [40, 20_000])
+def test_likeness_follows_an_edit_inside_a_single_paragraph(spark, length):
+    own, other = prose(1, length).split(), prose(2, length).split()
+    cuts = {n: length - n * length // 4 for n in range(5)}
+    texts = {n: " ".join(own[:cut] + other[cut:]) for n, cut in cuts.items()}
+    alike = likeness(fingerprint("text"), fingerprint(F.lit(texts[0])))
+    found = by_id(documents(spark, texts).withColumn("alike", alike), "alike")
+    assert found == pytest.approx({0: 1, 1: 0.75, 2: 0.5, 3: 0.25, 4: 0}, abs=0.2)
+
+
 def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(spark):
     rows = [(1, lines(0, 30)), (1, lines(0, 30)), (2, None), (3, lines(30, 90))]
     whole = "\n".join(text for _, text in rows if text)
