@@ -322,8 +322,10 @@ def _partition_columns(table: Table) -> dict[str, Column]:
 
 def _rows_per_day(table: Table, rows: DataFrame) -> Counter:
     """The number of rows of each tool and day, a list that the calendar keeps short."""
-    counts = rows.groupBy(*_partition_columns(table).values()).count().collect()
-    return Counter({_Partition(*place): size for *place, size in counts})
+    days, sizes = rows.groupBy(table.dated_by, "tool_id").count(), Counter()
+    for *place, size in days.select(*_partition_columns(table).values(), "count").collect():
+        sizes[_Partition(*place)] += size
+    return sizes
 
 
 def _in_tool_months(table: Table, partitions: Iterable[_Partition]) -> Column:
