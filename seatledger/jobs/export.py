@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from seatledger.functions.calendar import utc_now
 from seatledger.jobs.running import run_together
 from seatledger.kpis import Kpis
+from seatledger.operators.adoption import against_seats
+from seatledger.operators.hours import HOURS_SAVED
 from seatledger.sources.files import Files, literal_path
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table
@@ -47,14 +49,16 @@ def export_kpis(kpis: Kpis, out_dir: str) -> DataFrame:
 
 
 def with_shared_views(kpis: Kpis, scratch: Scratch) -> Kpis:
-    """Store the three views that others build on, which saves passes over the facts."""
+    """Store the two aggregates that most views build on, which saves passes over the facts."""
     shared = copy.copy(kpis)
-    shared.adoption, shared.hours_saved, shared.engaged_user_months = run_together(
+    usage, shared.engaged_user_months = run_together(
         kpis.facts.sparkSession,
-        lambda: scratch.store(shared.adoption),
-        lambda: scratch.store(shared.hours_saved),
+        lambda: scratch.store(shared.users_and_hours),
         lambda: scratch.store(shared.engaged_user_months),
     )
+    shared.users_and_hours = usage
+    shared.adoption = against_seats(usage.where("has_adoption"), shared.tools)
+    shared.hours_saved = usage.where("has_hours").select("month", "tool_id", *HOURS_SAVED)
     return shared
 
 

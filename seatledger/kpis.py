@@ -174,9 +174,13 @@ class Kpis:
     def hours_saved(self) -> DataFrame:
         return hours.monthly_hours_saved(self.facts, self.current_multipliers)
 
+    @cached_property
+    def users_and_hours(self) -> DataFrame:
+        return hours.users_and_hours(self.facts, self.current_multipliers)
+
     @cached_property
     def scorecard(self) -> DataFrame:
-        return returns.scorecard(self.adoption, self.hours_saved, self.tools, self.hourly_rate)
+        return returns.scorecard(self.users_and_hours, self.tools, self.hourly_rate)
 
     @cached_property
     def roi(self) -> DataFrame:

@@ -81,14 +81,24 @@ def active_users(facts: DataFrame, period: str) -> DataFrame:
     Some tools report only totals. Where nobody is seen individually, the period's greatest
     organization-level ``active_users`` stands in, which is a lower bound; it may be null.
     """
-    evidence = facts.where(~is_person() | (F.col("value") > 0))
-    per_user = evidence.groupBy(period, "tool_id", "user_id").agg(
-        F.max(F.when(~is_person(), value_of("active_users"))).alias("reported")
-    )
-    counted = positive(F.count_if(is_person())).cast("double")
-    return per_user.groupBy(period, "tool_id").agg(
-        F.coalesce(counted, F.max("reported")).alias("active_users")
-    )
+    per_user = facts.where(shows_adoption()).groupBy(period, "tool_id", "user_id")
+    return per_user.agg(reported_users()).groupBy(period, "tool_id").agg(counted_users(is_person()))
+
+
+def shows_adoption() -> Column:
+    """Whether a fact is a person's use or any figure for the whole organization."""
+    return ~is_person() | (F.col("value") > 0)
+
+
+def reported_users() -> Column:
+    """For a group of facts, the greatest organization-level ``active_users``, as ``reported``."""
+    return F.max(F.when(~is_person(), value_of("active_users"))).alias("reported")
+
+
+def counted_users(is_active: Column) -> Column:
+    """For a group with a row per user, the active ones or, without any, the number ``reported``."""
+    counted = positive(F.count_if(is_active)).cast("double")
+    return F.coalesce(counted, F.max("reported")).alias("active_users")
 
 
 def user_months(facts: DataFrame) -> DataFrame:

@@ -26,9 +26,13 @@ def monthly_adoption(facts: DataFrame, tools: DataFrame) -> DataFrame:
 
     The rate may exceed 1, since a seat can change hands within a month.
     """
+    return against_seats(active_users(with_month(facts), "month"), tools)
+
+
+def against_seats(months: DataFrame, tools: DataFrame, *kept: Column | str) -> DataFrame:
+    """The columns of ``monthly_adoption``, and ``kept``, from each month's ``active_users``."""
     mau, seats = F.col("active_users"), positive(F.col("licensed_seats"))
-    months = active_users(with_month(facts), "month").join(tools, "tool_id")
-    return months.select(
+    return months.join(tools, "tool_id").select(
         "month",
         "tool_id",
         "display_name",
@@ -37,6 +41,7 @@ def monthly_adoption(facts: DataFrame, tools: DataFrame) -> DataFrame:
         rounded(ratio(mau, seats), 3).alias("activation_rate"),
         F.when(seats.isNotNull(), F.greatest(seats - mau, F.lit(0.0))).alias("seats_inactive"),
         "data_quality",
+        *kept,
     )
 
 

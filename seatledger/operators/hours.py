@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import month_of
 from seatledger.functions.numeric import or_zero, ratio, relative_gain, rounded
-from seatledger.operators.activity import reconciled, with_week
+from seatledger.operators.activity import (
+    counted_users,
+    reconciled,
+    reported_users,
+    shows_adoption,
+    with_month,
+    with_week,
+)
 from seatledger.operators.adoption import weekly_adoption
 from seatledger.operators.keyed import keep_last
 from seatledger.operators.people import is_person
@@ -25,6 +32,7 @@ from seatledger.operators.responses import monthly_hours
 from seatledger.schemas import UNMAPPED
 
 ESTIMATES = ("conservative", "expected")
+HOURS_SAVED = tuple(f"hours_saved_{name}" for name in ESTIMATES)
 
 # The metrics that count days of use rather than volume.
 DAY_METRICS = ("active", "active_days", "active_users")
@@ -48,6 +56,49 @@ def monthly_hours_saved(facts: DataFrame, multipliers: DataFrame) -> DataFrame:
     )
 
 
+def users_and_hours(facts: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """``active_users`` and ``monthly_hours_saved`` per month and tool, from one scan of the facts.
+
+    ``has_adoption`` and ``has_hours`` say which of the two a row has. A fact without a price only
+    shows that its user was active, so those are folded into one row a month before the shuffle.
+    """
+    rates = {name: f"minutes_saved_{name}" for name in ESTIMATES}
+    priced = F.coalesce(*rates.values()).isNotNull()
+    day = F.when(priced, F.col("date")).alias("date")
+    metric = F.when(priced | ~is_person(), F.col("metric")).alias("metric")
+    counted_once = (
+        with_month(facts)
+        .join(multipliers.select(*_PRICED_BY, *rates.values()), _PRICED_BY, "left")
+        .groupBy(*_TOOL_MONTH, "user_id", day, metric)
+        .agg(*(F.max(name).alias(name) for name in ("value", *rates.values())))
+    )
+
+    def minutes(estimate: str, basis: int) -> Column:
+        saved = F.when(_basis() == basis, F.col("value") * F.col(rates[estimate]))
+        return F.sum(saved).alias(f"{estimate}_{basis}")
+
+    def hours(estimate: str) -> Column:
+        best = F.coalesce(*(F.sum(f"{estimate}_{basis}") for basis in _BASES))
+        return rounded(best / 60, 1).alias(f"hours_saved_{estimate}")
+
+    return (
+        counted_once.groupBy(*_TOOL_MONTH, "user_id")
+        .agg(
+            F.bool_or(shows_adoption()).alias("shown"),
+            reported_users(),
+            *(minutes(estimate, basis) for estimate in ESTIMATES for basis in _BASES),
+        )
+        .groupBy(*_TOOL_MONTH)
+        .agg(
+            F.bool_or("shown").alias("has_adoption"),
+            counted_users(is_person() & F.col("shown")),
+            *map(hours, ESTIMATES),
+        )
+        .withColumn("has_hours", F.col("hours_saved_expected").isNotNull())
+        .where("has_adoption OR has_hours")
+    )
+
+
 def hours_by_estimate(hours: DataFrame, tools: DataFrame) -> DataFrame:
     """The registered tools' monthly hours in long form, one row for each end of the range."""
     named = hours.join(tools, "tool_id").withColumnRenamed("display_name", "tool")
@@ -165,9 +216,12 @@ def model_against_responses(
 def _usage(facts: DataFrame, multipliers: DataFrame) -> DataFrame:
     """The priced facts, counted once, with their ``basis``: 0 is the most preferred."""
     priced = facts.join(multipliers.select(*_PRICED_BY), _PRICED_BY, "left_semi")
+    return reconciled(priced).withColumn("basis", _basis())
+
+
+def _basis() -> Column:
     level = F.when(is_person(), 0).otherwise(2)
-    grain = F.when(F.col("metric").isin(*DAY_METRICS), 0).otherwise(1)
-    return reconciled(priced).withColumn("basis", level + grain)
+    return level + F.when(F.col("metric").isin(*DAY_METRICS), 0).otherwise(1)
 
 
 def _priced(usage: DataFrame, multipliers: DataFrame, *kept: str) -> DataFrame:

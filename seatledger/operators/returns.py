@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from seatledger.functions.calendar import months_through, quarter_of
 from seatledger.functions.numeric import or_zero, ratio, relative_gain, rounded
 from seatledger.operators.activity import personal_use, with_month
-from seatledger.operators.hours import ESTIMATES
+from seatledger.operators.adoption import against_seats
+from seatledger.operators.hours import ESTIMATES, HOURS_SAVED
 from seatledger.operators.registry import DEFAULT_HOURLY_RATE, monthly_licence_cost
 
 # Costs of ownership beyond the licences, in dollars.
@@ -33,29 +34,18 @@ ROI_COLUMNS = {
 
 
 def scorecard(
-    adoption: DataFrame,
-    hours: DataFrame,
-    tools: DataFrame,
-    hourly_rate: float = DEFAULT_HOURLY_RATE,
+    usage: DataFrame, tools: DataFrame, hourly_rate: float = DEFAULT_HOURLY_RATE
 ) -> DataFrame:
-    """Adoption and return side by side, for each month in which a registered tool has either.
+    """Adoption and return side by side, for each registered tool's rows of ``users_and_hours``.
 
     ``has_adoption`` and ``has_hours`` say which sides a row has. Value comes from the rounded
     hours, so that a reader can check it; ROI comes from unrounded dollars.
     """
-    adopted = adoption.select(
-        "month", "tool_id", "mau", "activation_rate", "seats_inactive", F.lit(True).alias("adopted")
-    )
-    # A full outer join gives the same rows, but keeps a month filter from reaching the scans.
-    sides = adopted.unionByName(hours, allowMissingColumns=True)
-    merged = (F.max(name).alias(name) for name in sides.columns[2:])
-    months = sides.groupBy("month", "tool_id").agg(*merged).join(tools, "tool_id")
-
-    has_hours = F.col("hours_saved_expected").isNotNull()
-    cost = F.when(has_hours, monthly_licence_cost())
+    licences = F.when(F.col("has_hours"), monthly_licence_cost()).alias("licences")
+    months = against_seats(usage, tools, "has_adoption", "has_hours", *HOURS_SAVED, licences)
+    cost = F.col("licences")
     figures = {
-        "has_adoption": F.col("adopted").isNotNull(),
-        "has_hours": has_hours,
+        "seats_inactive": F.when(F.col("has_adoption"), F.col("seats_inactive")),
         "monthly_cost_usd": rounded(cost),
         "cost_per_active_user_usd": rounded(ratio(cost, F.col("mau")), 2),
     }
@@ -63,7 +53,7 @@ def scorecard(
         value = F.col(f"hours_saved_{estimate}") * hourly_rate
         figures[f"value_{estimate}_usd"] = rounded(value)
         figures[f"roi_{estimate}"] = rounded(relative_gain(value, cost), 2)
-    return months.withColumns(figures).drop("adopted")
+    return months.withColumns(figures).drop("licences")
 
 
 def monthly_roi(scores: DataFrame) -> DataFrame:

@@ -51,6 +51,10 @@ def test_configuration_is_broadcast_because_of_its_size_not_a_hint(spark, folder
     assert "Broadcast" not in plan(Kpis.of_folder(spark, folder).hours_saved)
 
 
+def test_roi_scans_the_facts_once(spark, folder):
+    assert len(re.findall("FileScan.*fact_usage", plan(Kpis.of_folder(spark, folder).roi))) == 1
+
+
 def test_a_tools_metric_is_filtered_in_the_scan(spark, folder):
     (scan,) = re.findall("FileScan.*", plan(tool_detail.credits_monthly(spark, folder)))
     assert "EqualTo(tool_id,chatgpt), EqualTo(metric,credits_used)" in scan
