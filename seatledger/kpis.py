@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import cache, cached_property
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,9 @@ VIEWS = {
     "v_source_freshness": "freshness",
 }
 
+# A session's threads share its view names, so none may rebind them while another resolves them.
+_VIEW_NAMES = RLock()
+
 
 class Kpis:
     """Lazy DataFrames for all views. Each is planned on first use and reads only what it needs.
@@ -112,15 +116,17 @@ class Kpis:
 
     def register(self) -> None:
         """Make the tables and all views available to ``spark.sql`` by name."""
-        for table in CORE_TABLES:
-            self.table(table).createOrReplaceTempView(table.name)
-        for name in VIEWS:
-            self.view(name).createOrReplaceTempView(name)
+        named = {table.name: self.table(table) for table in CORE_TABLES}
+        named |= {name: self.view(name) for name in VIEWS}
+        with _VIEW_NAMES:
+            for name, rows in named.items():
+                rows.createOrReplaceTempView(name)
 
     def sql(self, text: str, args: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
         """Answer SQL over the tables and views, with ``:name`` or ``?`` parameters bound."""
-        self.register()
-        return self.facts.sparkSession.sql(text, args=args)
+        with _VIEW_NAMES:
+            self.register()
+            return self.facts.sparkSession.sql(text, args=args)
 
     @cached_property
     def facts(self) -> DataFrame:
