@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as functions of ``(spark, folder)``.
 
-The folder holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Where an
-operator returns texts or files, these return counts and digests by which runs can be compared.
+The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``. Where an
+operator returns texts or files, these return counts and digests by which runs can be compared. The
+reports take their rows directly.
 """
 
 from __future__ import annotations
@@ -13,19 +14,33 @@ from pyspark.sql import functions as F
 
 from seatledger.llm.decontamination import contamination
 from seatledger.llm.frames import Workspace
+from seatledger.llm.importance import Draw, HashedNgrams, importance_ranks
 from seatledger.llm.labels import held_out, training_labels
 from seatledger.llm.mixing import mix_sources
 from seatledger.llm.near_duplicates import near_duplicates
+from seatledger.llm.periodic_runs import periodic_runs
 from seatledger.llm.quality import KEEP_THRESHOLD, fit_quality
 from seatledger.llm.substring_dedup import remove_repeated_words
 from seatledger.llm.suffix_dedup import remove_repeated_bytes
 from seatledger.llm.token_store import write_tokens
 from seatledger.llm.toxicity import fit_toxicity
+from seatledger.llm.url_filter import ALLOW, BLOCK, judge_urls, parse_rules
 from seatledger.sources.files import literal_path
+from seatledger.sources.tables import local_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+URL_RULES = [
+    (ALLOW, "com/"),
+    (BLOCK, "example.com/en/"),
+    (ALLOW, "www.example.com/en/"),
+    (BLOCK, "net/es/"),
+    (BLOCK, "net/fr/"),
+]
+
+BENCHMARK_DRAW = Draw(percent=10, min_words=20, seed=2024, features=HashedNgrams(max_words=1))
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
@@ -113,5 +128,35 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_input(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits them, and the verdict."""
+    rules = parse_rules(local_table(spark, URL_RULES, "verdict string, entry string"))
+    pages = read_input(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight towards the benchmark's words, and its rank if it is drawn."""
+    docs, benchmark = (read_input(spark, folder, name) for name in ("documents", "benchmark"))
+    return importance_ranks(docs, benchmark, BENCHMARK_DRAW).drop("n_words")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's longest run, and digests of all its runs and of the words that they leave."""
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    longest = F.array_min(ranked)["run"]
+    keys = ("start", "length", "period")
+    lines = F.transform("runs", lambda run: F.printf(F.lit("%s,%s,%s\n"), *map(run.getField, keys)))
+    spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}+|[\t-\r]", " "))
+    return periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in keys),
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(spaced, 256).alias("collapsed_sha256"),
+    )
+
+
 def _at_least(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int")

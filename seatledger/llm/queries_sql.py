@@ -71,3 +71,49 @@ REPEATED_WORDS = f"""
     LEFT JOIN placed USING (doc_id) LEFT JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 """
+
+URL_VERDICTS = f"""
+    WITH rules (verdict, domain, start) AS (VALUES
+        ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+        ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+    located AS (
+        SELECT page_id, {_LOWERED} AS host, regexp_extract(rest[len(text) + 1:], '^[^?#]*') AS path
+        FROM (SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS rest,
+                     regexp_extract(rest, '^[^/?#]*') AS text
+              FROM pages))
+    SELECT DISTINCT ON (page_id) page_id, host, path, domain || start AS rule,
+           coalesce(verdict, 'allow') AS verdict
+    FROM located LEFT JOIN rules ON suffix('.' || host, '.' || domain) AND prefix(path, start)
+    ORDER BY len(rule) DESC
+"""
+
+# DuckDB has no CRC-32, so this divides the bits of a word's bytes by the polynomial one by one.
+_CRC32 = """xor(4294967295, list_reduce(
+    flatten([[('0x' || byte)::BIGINT >> n & 1 FOR n IN range(8)]
+             FOR byte IN regexp_extract_all(hex(word), '..')]),
+    lambda crc, one: xor(crc >> 1, (xor(crc, one) & 1) * 3988292384), 4294967295))
+"""
+
+IMPORTANCE_DRAW = f"""
+    WITH words AS (
+        SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, {_PLAIN_WORD})) AS word
+        FROM (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark)),
+    features AS (
+        FROM words JOIN (SELECT word, {_CRC32} % 10000 AS bucket
+                         FROM (SELECT DISTINCT word FROM words)) USING (word)),
+    gains AS (
+        SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000)
+                                       / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+        FROM (SELECT bucket, count(doc_id)::DOUBLE AS s, count(*) - s AS t
+              FROM features GROUP BY bucket)),
+    scored AS (
+        SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+               weight + floor(-1000 * ln(-ln(
+                   (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296
+               )))::BIGINT AS score
+        FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+        GROUP BY doc_id)
+    FROM scored LEFT JOIN (
+        SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+        FROM scored WHERE n_features >= 20 QUALIFY 10 * rank <= count(*) OVER ()) USING (doc_id)
+"""

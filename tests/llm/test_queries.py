@@ -17,13 +17,15 @@ from tests.comparison import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_edits
 from tests.llm.test_repeated_text import expected_bytes, found_bytes
 
+STATED = {name for name in vars(queries_sql) if not name.startswith("_")}
+
 
 @pytest.fixture(scope="module")
 def folder(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicate_groups", "repeated_words"])
+@pytest.mark.parametrize("name", [name for name in vars(queries) if name.upper() in STATED])
 def test_query_matches_its_statement(spark, folder, name):
     statement = getattr(queries_sql, name.upper())
     assert_matches_sql(getattr(queries, name)(spark, folder), statement, folder)
