@@ -110,12 +110,9 @@ def _pending(
     if PAGE_RECEIPTS.name not in warehouse.table_names():
         return pages, pages.select(key).distinct(), False
     receipts = warehouse.read(PAGE_RECEIPTS)
-    fresh = scratch.store(pages.select(key).join(receipts, key, "left_anti").distinct())
-    oldest, newest_loaded = run_together(
-        warehouse.spark,
-        lambda: fresh.agg(F.min("pull_id")).first()[0],
-        lambda: receipts.agg(F.max("pull_id")).first()[0],
-    )
+    unseen = pages.select(key).join(receipts, key, "left_anti").distinct()
+    fresh, found = scratch.measure(unseen, oldest=F.min("pull_id"))
+    oldest, newest_loaded = found["oldest"], receipts.agg(F.max("pull_id")).first()[0]
     # This bound reaches the scan, which then skips the old pages unread.
     recent = F.col("pull_id") >= F.lit(oldest)
     new_pages = pages.where(recent).join(fresh, key, "left_semi")

@@ -57,11 +57,11 @@ class ParsedFiles:
 
 def parse_files(lines: DataFrame, scratch: Scratch) -> ParsedFiles:
     """Resolve every file's header. The records are lazy."""
-    layouts = scratch.store(file_layouts(lines))
-    loadable = layouts.where(F.col("fault").isNull())
-    routes, size = loadable.agg(F.sort_array(F.collect_set("route")), F.max("all_lines")).first()
-    records = typed_records(_evened_out(lines, size or 0), layouts, routes)
-    return ParsedFiles(layouts, frozenset(routes), records)
+    routes = F.collect_set(F.when(F.col("fault").isNull(), F.col("route")))
+    layouts, found = scratch.measure(file_layouts(lines), routes=routes, size=F.max("all_lines"))
+    lines = _evened_out(lines, found["size"] or 0)
+    records = typed_records(lines, layouts, sorted(found["routes"]))
+    return ParsedFiles(layouts, frozenset(found["routes"]), records)
 
 
 def prepare_lines(lines: DataFrame, loaded_at: datetime, scratch: Scratch) -> Load:

@@ -70,11 +70,11 @@ def follow_renames(mapping: DataFrame, scratch: Scratch) -> DataFrame:
         jumped = pointers.where("NOT closed")
         for _ in range(_JUMPS_PER_PASS):
             jumped = _jump(jumped, pointers)
-        pointers = scratch.store(jumped.unionByName(pointers.where("closed")))
-        still_open = pointers.where("NOT closed").count()
-        if still_open in (0, previously_open):
+        jumped = jumped.unionByName(pointers.where("closed"))
+        pointers, left = scratch.measure(jumped, open=F.count_if(~F.col("closed")))
+        if left["open"] in (0, previously_open):
             break
-        previously_open = still_open
+        previously_open = left["open"]
 
     ends = F.col("closed")
     return pointers.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from seatledger.sources.files import literal_path
 
@@ -61,3 +61,9 @@ class Scratch:
         path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """``store`` the rows, and take aggregates of them during the write, at no further job."""
+        observation = Observation()
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        return self.store(rows.observe(observation, *named)), observation.get

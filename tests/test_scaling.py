@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -116,7 +115,9 @@ def test_an_account_with_a_third_of_all_rows_is_split_among_tasks(spark, scratch
     assert "skew=true" in plan(resolved)
 
 
-def test_an_address_that_a_third_of_all_renames_reach_is_split(spark, scratch, configure):
+def test_an_address_that_a_third_of_all_renames_reach_is_split(
+    spark, scratch, configure, monkeypatch
+):
     configure(AS_IF_HUGE)
     renames = spark.range(1, 60_000, numPartitions=8).selectExpr(
         "'rename' AS source", "string(id) AS native_id", "string(if(id % 3 = 0, 0, -id)) AS user_id"
@@ -126,9 +127,10 @@ def test_an_address_that_a_third_of_all_renames_reach_is_split(spark, scratch, c
     def store(pointers: DataFrame) -> DataFrame:
         pointers.collect()
         plans.append(plan(pointers))
-        return scratch.store(pointers)
+        return Scratch.store(scratch, pointers)
 
-    resolved = follow_renames(renames, SimpleNamespace(store=store))
+    monkeypatch.setattr(scratch, "store", store)
+    resolved = follow_renames(renames, scratch)
     assert resolved.where("current_user_id = '0'").count() == 19_999
     assert plans[0].count("skew=true") == plans[0].count("SortMergeJoin") > 0
 

@@ -152,3 +152,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+@pytest.mark.parametrize(("size", "greatest"), [(0, None), (1000, 999)])
+def test_measuring_a_stored_table_costs_no_further_job(spark, scratch, size, greatest):
+    context, group = spark.sparkContext, f"measuring {size}"
+    context.setJobGroup(group, group)
+    stored, found = scratch.measure(spark.range(size), rows=F.count("*"), greatest=F.max("id"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {"rows": size, "greatest": greatest} and stored.count() == size
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
