@@ -70,7 +70,8 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
         pages = spark.read.schema(API_PAGES.ddl).parquet(args.api_pages)
     archive_dir = None if args.no_archive else args.archive_dir or f"{args.drop_dir}/archive"
     configuration = read_configuration(spark, args.config)
-    report = ingest(warehouse, configuration, args.drop_dir, archive_dir, pages, args.days)
+    inputs = configuration, args.drop_dir, archive_dir, pages, args.days
+    report = ingest(warehouse, *inputs, resolve_identities=args.resolve_identities)
 
     _show(args, "Files", report.files.orderBy("file_name"))
     if report.pulls is not None:
@@ -216,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--api-pages", help="Parquet table of landed API pages")
     option("--skip-apis", action="store_true", help="ignore --api-pages in this run")
     option("--days", type=int, default=LOOKBACK_DAYS, help="days of each pull to load")
+    resolving = "keep stored and future facts under people's present addresses"
+    option("--resolve-identities", action="store_true", help=resolving)
 
     option = command(_upsert).add_argument
     option("--batches", required=True, help="Parquet table of fact batches")
@@ -236,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_identities).add_argument
     option("--seed", required=True, help="CSV or Parquet with source, native_id and user_id")
     option("--api-pages", help="Parquet table of landed API pages, for the user directory")
-    option("--backfill", action="store_true", help="move stored facts to the present addresses")
+    option("--backfill", action="store_true", help=resolving)
 
     to_parquet = "a new folder to write all rows to as Parquet, instead of printing some"
     command(_problems).add_argument("--out", help=to_parquet)

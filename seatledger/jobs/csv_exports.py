@@ -89,6 +89,7 @@ def prepare_lines(lines: DataFrame, loaded_at: datetime, scratch: Scratch) -> Lo
         journal={INGEST_LOG: _log_rows(outcomes, loaded_at)},
         problems=parsed.refusals().unionByName(warned),
         outcomes=outcomes.drop("min_date", "max_date"),
+        order="file_name",
     )
 
 
@@ -114,7 +115,7 @@ def _winners(file_facts: DataFrame, loaded_at: datetime) -> DataFrame:
     sourced = file_facts.withColumn("source", export_source(F.col("tool_id")))
     unset = {name: F.lit(None).cast(FACTS.columns[name]) for name in ("feed", "load_id", "row_no")}
     lineage = {"ingested_at": moment(loaded_at), **unset}
-    return keep_last(sourced, FACTS.key, ["file_name"]).withColumns(lineage).select(*FACTS.columns)
+    return keep_last(sourced, FACTS.key, ["file_name"]).withColumns(lineage)
 
 
 def _outcomes(parsed: ParsedFiles, file_facts: DataFrame | None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Fill the mapping from account ids and former addresses to people, and apply it to history."""
+"""Fill the mapping from account ids and former addresses to people, and apply it to history.
+
+The first backfill stores the mapping's closure, and every load after it resolves its facts through
+that. Closure and history only ever change together, so a reload finds the rows that it replaces.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.cells import identity, non_empty
-from seatledger.jobs.loads import register_users
+from seatledger.jobs.loads import register_users, resolves_identities
 from seatledger.jobs.problems import problems_of, record_problems
 from seatledger.operators.api_pages import CONVERSATION_LOG, directory_entries, failed_pulls
-from seatledger.operators.identities import present_addresses
+from seatledger.operators.identities import mapping_closure, resolved_facts, under_present_addresses
 from seatledger.operators.keyed import keep_last
-from seatledger.schemas import FACTS, ORG_LEVEL, USER_MAPPING
+from seatledger.schemas import FACTS, IDENTITY_CLOSURE, ORG_LEVEL, USER_MAPPING
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 
@@ -24,6 +28,8 @@ def load_mapping(warehouse: Warehouse, seed: DataFrame, pages: DataFrame | None
 
     The last entry for an id wins, and ids that are no longer listed stay. A row without a source,
     an id or an email displaces nothing; it goes to the table of problems, as do failed pulls.
+
+    A warehouse that resolves identities is backfilled in the same transaction.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
         rows = seed.select("source", "native_id", "user_id", F.lit("seed").alias("origin"))
@@ -45,22 +51,25 @@ def load_mapping(warehouse: Warehouse, seed: DataFrame, pages: DataFrame | None
         draft.upsert(USER_MAPPING, keep_last(usable, USER_MAPPING.key, _PRECEDENCE))
         account = F.concat_ws(" ", *USER_MAPPING.key)
         record_problems(draft, problems_of(rejected, "bad_mapping", account, "fault"))
+        if resolves_identities(draft):
+            backfill_identities(draft)
 
 
 def backfill_identities(warehouse: Warehouse) -> None:
-    """Move stored facts from account ids and former addresses to each person's present address.
+    """Move stored facts to each person's present address, and have all later loads do the same.
 
     Where facts then share a key, the one loaded last wins, then the greatest; they are never added
-    up. Only the partitions that hold a moved fact are rewritten.
+    up. Only the links that are new since the last backfill are applied, and only the partitions
+    that hold a moved fact are rewritten. Facts that have moved stay when their link is changed.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
-        facts, account = draft.read(FACTS), ["source", "user_id"]
-        moves = scratch.store(present_addresses(facts, draft.read(USER_MAPPING), scratch))
-
-        def moved(stored: DataFrame) -> DataFrame:
-            joined = stored.join(moves, account, "left")
-            renamed = joined.withColumn("user_id", F.coalesce("present", "user_id")).drop("present")
-            return keep_last(renamed, FACTS.key, ["ingested_at", "value"])
-
-        draft.rewrite(FACTS, facts.join(moves, account, "left_semi"), moved)
-        register_users(draft, draft.read(FACTS))
+        is_first, applied = not resolves_identities(draft), draft.read(IDENTITY_CLOSURE)
+        draft.replace(IDENTITY_CLOSURE, mapping_closure(draft.read(USER_MAPPING), scratch))
+        new_links = draft.read(IDENTITY_CLOSURE).subtract(applied)
+        new_links, found = scratch.measure(new_links, links=F.count("*"))
+        if found["links"]:
+            facts = draft.read(FACTS).withColumn("written", F.col("user_id"))
+            moving = under_present_addresses(facts, new_links).where("user_id != written")
+            draft.rewrite(FACTS, moving, lambda old: resolved_facts(old, new_links, "ingested_at"))
+        if found["links"] or is_first:
+            register_users(draft, draft.read(FACTS))

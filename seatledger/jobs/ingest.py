@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from seatledger.functions.calendar import utc_now
 from seatledger.jobs.api_pulls import prepare_pulls
 from seatledger.jobs.drop_folder import archive_loaded, prepare_folder
+from seatledger.jobs.identities import backfill_identities
 from seatledger.jobs.initialize import initialize
-from seatledger.jobs.loads import run_loads
+from seatledger.jobs.loads import resolves_identities, run_loads
 from seatledger.operators.api_pages import LOOKBACK_DAYS
 from seatledger.sources.configuration import Configuration
 from seatledger.sources.warehouse import Warehouse
@@ -40,14 +41,20 @@ def ingest(
     pages: DataFrame | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     loaded_at: datetime | None = None,
+    resolve_identities: bool = False,
 ) -> IngestReport:
     """Initialize the warehouse, then load the drop folder and, if given, the landed API pages.
 
     Files and pulls have different sources and never replace each other's facts. So they are
     prepared side by side and merged in one rewrite of the partitions they touch.
+
+    With ``resolve_identities``, a warehouse that has never been backfilled is backfilled first.
+    This load and all later ones then store their facts under people's present addresses.
     """
     loaded_at = loaded_at or utc_now()
     initialize(warehouse, configuration)
+    if resolve_identities and not resolves_identities(warehouse):
+        backfill_identities(warehouse)
     preparations = [partial(prepare_folder, warehouse, drop_dir, archive_dir, loaded_at)]
     if pages is not None:
         preparations.append(partial(prepare_pulls, warehouse, pages, lookback_days, loaded_at))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from seatledger.jobs.problems import record_problems
 from seatledger.jobs.running import run_together
+from seatledger.operators.identities import resolved_facts
 from seatledger.operators.keyed import Recency, upsert
 from seatledger.operators.people import unmapped_users
-from seatledger.schemas import FACTS, MEMBERS, RESPONSES, USERS, Table
+from seatledger.schemas import FACTS, IDENTITY_CLOSURE, MEMBERS, RESPONSES, USERS, Table
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 
@@ -26,7 +27,8 @@ class Load:
 
     ``journal`` has the rows to append to the log and to other records of what has been loaded.
     ``outcomes`` is for the caller and is not stored. ``may_be_late`` says that the facts' own feed
-    may already have corrected some of them, and those corrections must then stay.
+    may already have corrected some of them, and those corrections must then stay. ``order`` is the
+    column of the facts that tells which of two files, pulls or batches came later.
     """
 
     facts: DataFrame | None = None
@@ -37,6 +39,7 @@ class Load:
     problems: DataFrame | None = None
     outcomes: DataFrame | None = None
     may_be_late: bool = False
+    order: str = "load_id"
 
 
 def run_loads(warehouse: Warehouse, *preparations: Callable[[Scratch], Load]) -> list[DataFrame]:
@@ -54,13 +57,15 @@ def apply_loads(warehouse: Warehouse, *loads: Load) -> None:
 
     The data is published first and the journal second. Upserts can be repeated without harm and
     appends cannot, so a run that stops anywhere is finished by simply running it again.
+
+    A warehouse that ``resolves_identities`` gets the facts under people's present addresses.
     """
-    facts = _union(load.facts for load in loads)
     roster = _union(load.roster for load in loads)
     responses = _union(load.responses for load in loads)
     members = _union(load.members for load in loads)
     problems = _union(load.problems for load in loads)
-    with warehouse.transaction() as draft:
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
+        facts = _facts_to_store(draft, [load for load in loads if load.facts is not None], scratch)
         steps = [partial(_store_users, draft, roster, facts)]
         if facts is not None:
             recency = _WITHIN_FEED if any(load.may_be_late for load in loads) else None
@@ -86,6 +91,19 @@ def register_users(warehouse: Warehouse, seen: DataFrame) -> None:
     warehouse.append(USERS, unmapped_users(seen, warehouse.read(USERS)))
 
 
+def resolves_identities(warehouse: Warehouse) -> bool:
+    """Whether the warehouse's history was moved to present addresses, which loads must keep to."""
+    return IDENTITY_CLOSURE.name in warehouse.table_names()
+
+
+def _facts_to_store(warehouse: Warehouse, loads: list[Load], scratch: Scratch) -> DataFrame | None:
+    if not loads or not resolves_identities(warehouse):
+        return _union(load.facts.select(*FACTS.columns) for load in loads)
+    closure = warehouse.read(IDENTITY_CLOSURE)
+    resolved = (resolved_facts(load.facts, closure, load.order) for load in loads)
+    return scratch.store(_union(facts.select(*FACTS.columns) for facts in resolved))
+
+
 def _store_users(warehouse: Warehouse, roster: DataFrame | None, facts: DataFrame | None) -> None:
     if roster is None:
         if facts is not None:

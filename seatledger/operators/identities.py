@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatledger.functions.cells import identity, non_empty
 from seatledger.functions.numeric import or_zero
 from seatledger.operators.keyed import keep_last
-from seatledger.schemas import ORG_LEVEL
+from seatledger.schemas import FACTS, IDENTITY_CLOSURE, ORG_LEVEL
 from seatledger.sources.scratch import Scratch
 
 # The source of the mapping rows that link a former address to the next one.
@@ -85,25 +85,48 @@ def follow_renames(mapping: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def present_addresses(facts: DataFrame, mapping: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``source`` and ``user_id`` in the facts that stands for another, ``present`` address.
+def mapping_closure(mapping: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every account id and former address with its present address, as in ``IDENTITY_CLOSURE``.
 
-    An account id is looked up within its source, and the result followed through all its renames.
+    The chains are followed here, once, so that resolving facts takes two plain lookups.
     """
-    renames = follow_renames(mapping, scratch).select("address", "current_user_id")
+    renames = follow_renames(mapping, scratch).where(F.col("address") != ORG_LEVEL)
+    renames = renames.where("current_user_id != address")
+    accounts = _account_directory(mapping, scratch).withColumnRenamed("mapped", "address")
     return (
-        facts.where(F.col("user_id") != ORG_LEVEL)
-        .select("source", "user_id")
-        .distinct()
-        .withColumn("account", identity(F.col("user_id")))
-        .join(_account_directory(mapping, scratch), ["source", "account"], "left")
-        .withColumn("address", F.coalesce("mapped", "user_id"))
-        .join(renames, "address", "left")
-        .select("source", "user_id", F.coalesce("current_user_id", "address").alias("present"))
-        .where("present != user_id")
+        accounts.join(renames, "address", "left")
+        .select("source", "account", F.coalesce("current_user_id", "address"))
+        .union(renames.select(F.lit(None), "address", "current_user_id"))
+        .toDF(*IDENTITY_CLOSURE.columns)
     )
 
 
+def under_present_addresses(facts: DataFrame, closure: DataFrame) -> DataFrame:
+    """The same rows, with each ``user_id`` replaced by the address that the closure leads it to.
+
+    An account id counts only under its own ``source``, and comes before a former address. Unknown
+    ids, addresses in a loop of renames and the organization level stay.
+    """
+    accounts = closure.dropna(subset="source").toDF("source", "_account", "_by_account")
+    renames = closure.where("source IS NULL").drop("source").toDF("user_id", "_by_rename")
+    return (
+        facts.withColumn("_account", identity(F.col("user_id")))
+        .join(accounts, ["source", "_account"], "left")
+        .join(renames, "user_id", "left")
+        .withColumn("user_id", F.coalesce("_by_account", "_by_rename", "user_id"))
+        .select(facts.columns)
+    )
+
+
+def resolved_facts(facts: DataFrame, closure: DataFrame, load_order: str) -> DataFrame:
+    """One fact per key under the present addresses.
+
+    Where several ids meet in a key, the fact that is last in the column ``load_order`` wins, and
+    then the greatest. They describe the same use, so they are never added up.
+    """
+    return keep_last(under_present_addresses(facts, closure), FACTS.key, [load_order, "value"])
+
+
 def _account_directory(mapping: DataFrame, scratch: Scratch) -> DataFrame:
     accounts = mapping.select(
         "source",

@@ -57,19 +57,36 @@ FACT_UPSERT = f"""
     FROM ({KEEP_LAST_PER_KEY}) incoming FULL JOIN fact_usage_daily stored USING ({_KEY})
 """
 
-IDENTITY_BACKFILL = f"""
-    WITH accounts AS (
-        SELECT DISTINCT ON (source, account) source, {identity("native_id")} AS account,
-               {identity("user_id")} AS email
-        FROM user_mapping WHERE account <> '' AND email <> '' ORDER BY native_id DESC)
-    SELECT DISTINCT ON ({_KEY}) {_KEY}, value, ingested_at
-    FROM (
+
+def under_present_addresses(facts: str) -> str:
+    return f"""
+        WITH accounts AS (
+            SELECT DISTINCT ON (source, account) source, {identity("native_id")} AS account,
+                   {identity("user_id")} AS email
+            FROM user_mapping WHERE account <> '' AND email <> '' ORDER BY native_id DESC)
         SELECT * REPLACE (
             if(user_id = '', '', coalesce(current_user_id, email, user_id)) AS user_id)
-        FROM (SELECT *, {identity("user_id")} AS account FROM ({FACT_UPSERT}))
+        FROM (SELECT *, {identity("user_id")} AS account FROM ({facts}))
         LEFT JOIN accounts USING (source, account)
-        LEFT JOIN ({IDENTITY_CHAIN_RESOLUTION}) ON address = coalesce(email, user_id))
-    ORDER BY ingested_at DESC NULLS LAST, value DESC
+        LEFT JOIN ({IDENTITY_CHAIN_RESOLUTION}) ON address = coalesce(email, user_id)
+    """
+
+
+IDENTITY_BACKFILL = f"""
+    SELECT DISTINCT ON ({_KEY}) {_KEY}, value, ingested_at
+    FROM ({under_present_addresses(FACT_UPSERT)}) ORDER BY ingested_at DESC NULLS LAST, value DESC
+"""
+
+_ALIASES = f"""
+    SELECT source, {identity("native_id")} AS alias FROM user_mapping
+    WHERE alias <> '' AND {identity("user_id")} <> ''
+    UNION SELECT NULL, native_id FROM user_mapping WHERE source = 'rename'
+"""
+
+IDENTITY_CLOSURE = f"""
+    SELECT source, alias, user_id AS present
+    FROM ({under_present_addresses(f"SELECT *, alias AS user_id FROM ({_ALIASES})")})
+    WHERE source IS NOT NULL OR present <> alias
 """
 
 INGEST_AUDIT_LOG = f"""

@@ -70,6 +70,12 @@ USER_MAPPING = Table(
     key=("source", "native_id"),
 )
 
+# The mapping followed to its ends. An alias is an account id of one source or, with a null source,
+# a former address. A warehouse that has this table stores every fact under the present address.
+IDENTITY_CLOSURE = Table(
+    "identity_closure", {"source": "string", "alias": "string", "present": "string"}
+)
+
 RESPONSES = Table(
     "fact_survey",
     {

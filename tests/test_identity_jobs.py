@@ -1,10 +1,27 @@
 from datetime import datetime
 
+from seatledger.jobs.csv_exports import load_lines
+from seatledger.jobs.fact_batches import load_batches
 from seatledger.jobs.identities import backfill_identities, load_mapping
+from seatledger.jobs.ingest import ingest
 from seatledger.jobs.problems import PROBLEMS
-from seatledger.schemas import FACTS, USER_MAPPING, USERS
+from seatledger.schemas import FACTS, IDENTITY_CLOSURE, USER_MAPPING, USERS
 from seatledger.sources.tables import local_table
-from tests.builders import ANA, BO, CY, fact, facts, on, page, pages, rows
+from tests.builders import (
+    ANA,
+    BO,
+    CY,
+    batch_row,
+    batches,
+    configuration,
+    fact,
+    facts,
+    lines,
+    on,
+    page,
+    pages,
+    rows,
+)
 
 
 def seed(spark, *links):
@@ -53,3 +70,61 @@ def test_history_moves_to_present_addresses_without_adding_up(spark, warehouse):
     assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 2), ("loop", 1), ("u-1", 3)]
     assert warehouse.read(FACTS, [on("04-01")]).inputFiles() == april
     assert rows(warehouse.read(USERS), "user_id") == [(ANA,), ("loop",), ("u-1",)]
+
+
+def test_a_reload_after_a_backfill_or_a_later_rename_doubles_nobody(spark, warehouse):
+    def export(user: str, drafts: int) -> list[str]:
+        return ["email,date,drafts", f"{user},2026-05-04,{drafts}"]
+
+    def drafts_after(files: dict) -> list[tuple]:
+        load_lines(warehouse, lines(spark, files))
+        return rows(warehouse.read(FACTS).where("metric = 'drafts'"), "user_id", "value")
+
+    first = {"pwin_1.csv": export(ANA, 10)}
+    load_mapping(warehouse, seed(spark, ("rename", ANA, BO)))
+    assert drafts_after(first) == [(ANA, 10)]
+    backfill_identities(warehouse)
+    assert drafts_after(first) == [(BO, 10)]
+
+    load_mapping(warehouse, seed(spark, ("rename", BO, CY)))
+    renames = warehouse.read(IDENTITY_CLOSURE).where("source IS NULL")
+    assert rows(renames, "alias", "present") == [(ANA, CY), (BO, CY)]
+    assert drafts_after(first | {"pwin_2.csv": export(BO, 4)}) == [(CY, 4)]
+
+
+def test_the_last_load_wins_and_within_it_the_greatest_of_each_ids_last_row(spark, warehouse):
+    load_mapping(warehouse, seed(spark, ("export", "U-1", BO), ("rename", BO, ANA)))
+    backfill_identities(warehouse)
+    delivered = batches(
+        spark,
+        batch_row(1, 1, "05-04", ANA, "50"),
+        batch_row(2, 1, "05-04", "u-1", "90"),
+        batch_row(2, 2, "05-04", BO, "7"),
+        batch_row(2, 3, "05-04", " U-1", "3"),
+        batch_row(2, 4, "05-04", None, "8"),
+    )
+    for _ in range(2):
+        load_batches(warehouse, delivered)
+        assert rows(warehouse.read(FACTS), "user_id", "value") == [("", 8), (ANA, 7)]
+    assert rows(warehouse.read(USERS), "user_id") == [(ANA,)]
+
+
+def test_no_link_is_applied_to_history_twice(spark, warehouse):
+    load_mapping(warehouse, seed(spark, ("export", ANA, BO), ("export", BO, CY)))
+    warehouse.upsert(FACTS, facts(spark, fact("05-04", ANA)))
+    backfill_identities(warehouse)
+    written = warehouse.read(FACTS).inputFiles()
+    backfill_identities(warehouse)
+    assert warehouse.read(FACTS).inputFiles() == written
+    assert rows(warehouse.read(FACTS), "user_id") == [(BO,)]
+
+
+def test_ingest_corrects_history_before_it_resolves_a_pull(spark, warehouse, tmp_path):
+    load_mapping(warehouse, seed(spark, ("rename", BO, ANA)))
+    stored = fact("06-09", BO, "sessions", 9, "claude_code", "claude_code_api")
+    warehouse.upsert(FACTS, facts(spark, stored))
+    record = {"actor_email": BO, "core_metrics": {"num_sessions": 2}}
+    landed = pages(spark, page(1, 1, "coding_usage", [record], day="06-09"))
+    absent = str(tmp_path / "drop")
+    ingest(warehouse, configuration(spark), absent, pages=landed, resolve_identities=True)
+    assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 1), (ANA, 2)]
