@@ -32,6 +32,7 @@ from seatledger.session import build_session
 from seatledger.sources.configuration import ConfigurationError, read_configuration
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
+from seatledger.streaming.activity import track_seat_use, track_weekly_users
 from seatledger.streaming.ingest import (
     FILES_PER_BATCH,
     stream_batches,
@@ -43,6 +44,8 @@ from seatledger.streaming.micro_batches import read_landed
 INPUT_REFUSED = 1
 BAD_CONFIGURATION = 2
 
+_TRACKERS = {"weekly-users": track_weekly_users, "seat-use": track_seat_use}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -103,6 +106,12 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     job(warehouse, arrivals, args.progress_dir, args.every).awaitTermination()
 
 
+def _track(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Keep weekly users, or the use of each seat, current as facts land in a folder."""
+    facts = read_landed(warehouse.spark, args.facts, FACTS, FILES_PER_BATCH)
+    _TRACKERS[args.figure](warehouse, facts, args.progress_dir, args.every).awaitTermination()
+
+
 def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the warehouse from a folder if the files or the configuration changed."""
     configuration = read_configuration(warehouse.spark, args.config)
@@ -224,9 +233,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--batches", required=True, help="Parquet table of fact batches")
     option("--preview", action="store_true", help="only show what would change")
 
-    watch = command(_watch)
-    watch.add_argument("--progress-dir", required=True, help="where the stream saves its progress")
-    watch.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    watch, track = command(_watch), command(_track)
+    for option in (watch.add_argument, track.add_argument):
+        option("--progress-dir", required=True, help="where the stream saves its progress")
+        option("--every", help='keep running, at an interval such as "5 minutes"')
+    track.add_argument("figure", choices=_TRACKERS)
+    track.add_argument("--facts", required=True, help="folder in which Parquet files of facts land")
     option = watch.add_mutually_exclusive_group(required=True).add_argument
     option("--drop-dir", help="folder in which CSV files arrive")
     option("--api-pages", help="folder in which Parquet files of API pages land")

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seatledger.jobs.loads import resolves_identities
 from seatledger.operators.activity import personal_use, with_week
+from seatledger.operators.identities import under_present_addresses
 from seatledger.operators.people import with_department
 from seatledger.operators.seats import merged_use, seat_use
-from seatledger.schemas import USERS, Table
+from seatledger.schemas import IDENTITY_CLOSURE, UNMAPPED, USERS, Table
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 from seatledger.streaming.micro_batches import start
 
+_TOOL_WEEK = ["week", "tool_id"]
+
 WEEKLY_MEMBERS = Table(
     "weekly_members",
     {"week": "date", "tool_id": "string", "user_id": "string"},
@@ -27,6 +34,11 @@ WEEKLY_USERS = Table(
     key=("week", "tool_id", "department"),
 )
 
+# The departments under which ``WEEKLY_USERS`` counts people. Those without one are left out.
+COUNTED_DEPARTMENTS = Table(
+    "weekly_departments", {"user_id": "string", "department": "string"}, key=("user_id",)
+)
+
 # A seat may have several rows; ``merged_use`` and ``idle_seats`` put them together.
 SEAT_USE = Table(
     "seat_use",
@@ -46,30 +58,34 @@ def track_weekly_users(
     """Keep ``WEEKLY_USERS``, the exact active users per week, tool and department, current.
 
     Without a watermark, Spark's state store would hold every user of every week for ever. So the
-    members live in a table instead. A micro-batch adds those that are new to their week and tool,
-    and recounts just those weeks and tools.
+    members live in a table instead, and each micro-batch goes through ``update_weekly_users``. A
+    roster that changed while the stream was stopped is caught up with at the start.
     """
-    member_key, week_key = list(WEEKLY_MEMBERS.key), ["week", "tool_id"]
+    if WEEKLY_USERS.name in warehouse.table_names():
+        update_weekly_users(warehouse)
+    used = personal_use(facts).select("date", "tool_id", "user_id", "source", "value")
+    return start(used, lambda batch: update_weekly_users(warehouse, batch), checkpoint_dir, every)
 
-    def recount(batch: DataFrame) -> None:
-        with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
-            seen = scratch.store(batch.distinct())
-            weeks = [row.week for row in seen.select("week").distinct().collect()]
 
-            def members() -> DataFrame:
-                months = {week.replace(day=1) for week in weeks}
-                return draft.read(WEEKLY_MEMBERS, months).where(F.col("week").isin(weeks))
+def update_weekly_users(warehouse: Warehouse, facts: DataFrame | None = None) -> None:
+    """Bring ``WEEKLY_USERS`` up to date with the roster and with any new facts, in one step.
 
-            new = scratch.store(seen.join(members(), member_key, "left_anti"))
-            if new.isEmpty():
-                return
-            draft.upsert(WEEKLY_MEMBERS, new)
-            grown = members().join(new.select(week_key).distinct(), week_key, "left_semi")
-            placed = with_department(grown, draft.read(USERS)).groupBy(*WEEKLY_USERS.key)
-            draft.upsert(WEEKLY_USERS, scratch.store(placed.agg(F.count("*").alias("wau"))))
-
-    sightings = with_week(personal_use(facts)).select(*WEEKLY_MEMBERS.columns)
-    return start(sightings, recount, checkpoint_dir, every)
+    A tool's week is recounted if it gained a member, or if a member has changed department. The
+    recount replaces all its rows, which retracts the departments that have become empty. So the
+    table always equals a count from scratch, and its departments add up to the week's users.
+    """
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
+        changes = [_moved_members(draft, scratch)]
+        if facts is not None:
+            changes.append(_added_members(draft, _as_stored(draft, facts), scratch))
+        changes = [members.select(_TOOL_WEEK) for members in changes if members is not None]
+        if not changes:
+            return
+        stale, members = _with_members(draft, reduce(DataFrame.union, changes).distinct(), scratch)
+        placed = with_department(members.join(stale, _TOOL_WEEK, "left_semi"), draft.read(USERS))
+        recounted = placed.groupBy(*WEEKLY_USERS.key).agg(F.count("*").alias("wau"))
+        others = draft.read(WEEKLY_USERS).join(stale, _TOOL_WEEK, "left_anti")
+        draft.replace(WEEKLY_USERS, others.unionByName(recounted))
 
 
 def track_seat_use(
@@ -83,6 +99,46 @@ def track_seat_use(
     """
 
     def store(batch: DataFrame) -> None:
-        warehouse.append(SEAT_USE, seat_use(batch), fold=merged_use)
+        warehouse.append(SEAT_USE, seat_use(_as_stored(warehouse, batch)), fold=merged_use)
 
     return start(facts, store, checkpoint_dir, every)
+
+
+def _as_stored(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The facts under the user_ids that the warehouse's own loads would give them."""
+    if not resolves_identities(warehouse):
+        return facts
+    return under_present_addresses(facts, warehouse.read(IDENTITY_CLOSURE))
+
+
+def _added_members(warehouse: Warehouse, facts: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """Store and return the members that are new to their week and tool, if there are any."""
+    sightings = with_week(personal_use(facts)).select(*WEEKLY_MEMBERS.key).distinct()
+    seen, members = _with_members(warehouse, sightings, scratch)
+    new, found = scratch.measure(seen.join(members, seen.columns, "left_anti"), rows=F.count("*"))
+    if not found["rows"]:
+        return None
+    warehouse.upsert(WEEKLY_MEMBERS, new)
+    return new
+
+
+def _moved_members(warehouse: Warehouse, scratch: Scratch) -> DataFrame | None:
+    """Record the present departments, and return the members whose own has changed, if any has."""
+    placed = warehouse.read(USERS).where(F.col("department") != UNMAPPED)
+    present = placed.select(*COUNTED_DEPARTMENTS.columns)
+    both = present.union(warehouse.read(COUNTED_DEPARTMENTS)).groupBy(present.columns).count()
+    moved, found = scratch.measure(both.where("count = 1"), rows=F.count("*"))
+    if not found["rows"]:
+        return None
+    warehouse.replace(COUNTED_DEPARTMENTS, present)
+    return warehouse.read(WEEKLY_MEMBERS).join(moved, "user_id", "left_semi")
+
+
+def _with_members(
+    warehouse: Warehouse, rows: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, stored, and the known members of their weeks. No other month is even listed."""
+    stored, found = scratch.measure(rows, weeks=F.collect_set(F.col("week").cast("string")))
+    weeks = [date.fromisoformat(week) for week in found["weeks"]]
+    members = warehouse.read(WEEKLY_MEMBERS, {week.replace(day=1) for week in weeks})
+    return stored, members.where(F.col("week").isin(weeks))

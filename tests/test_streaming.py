@@ -10,7 +10,7 @@ import pytest
 from seatledger.jobs.api_pulls import load_pulls
 from seatledger.jobs.problems import PROBLEMS
 from seatledger.operators.seats import idle_seats
-from seatledger.schemas import API_PAGES, FACT_BATCHES, FACTS, INGEST_LOG, USERS
+from seatledger.schemas import API_PAGES, FACT_BATCHES, FACTS, IDENTITY_CLOSURE, INGEST_LOG, USERS
 from seatledger.sources import warehouse as storage
 from seatledger.streaming import activity, ingest
 from seatledger.streaming.micro_batches import read_landed
@@ -151,6 +151,34 @@ def test_a_user_counts_once_a_week_however_late_or_often_seen(spark, warehouse,
     ]
 
 
+def test_a_roster_change_retracts_the_departments_that_it_empties(spark, warehouse, feed):
+    def counts_with(departments: dict, *deliveries) -> list[tuple]:
+        roster = [{"user_id": user, "department": name} for user, name in departments.items()]
+        warehouse.replace(USERS, table(spark, USERS, roster))
+        feed(activity.track_weekly_users, FACTS, *deliveries)
+        return rows(warehouse.read(activity.WEEKLY_USERS).drop("tool_id"))
+
+    march, may = on("03-02"), on("05-04")
+    first = counts_with({}, [fact("03-02", ANA), fact("05-04", ANA)])
+    assert first == [(march, "(unmapped)", 1), (may, "(unmapped)", 1)]
+    hired = counts_with({ANA: "Eng", BO: "Eng"}, [fact("05-05", BO)])
+    assert hired == [(march, "Eng", 1), (may, "Eng", 2)]
+    without_new_facts = counts_with({ANA: "Legal", BO: None})
+    assert without_new_facts == [(march, "Legal", 1), (may, "(unmapped)", 1), (may, "Legal", 1)]
+
+
+def test_streams_count_a_person_once_under_any_of_their_addresses(spark, warehouse, feed):
+    closure = table(spark, IDENTITY_CLOSURE, [{"alias": BO, "present": ANA}])
+    warehouse.replace(IDENTITY_CLOSURE, closure)
+    seen = table(spark, FACTS, [fact("05-04", ANA), fact("05-05", BO)])
+    activity.update_weekly_users(warehouse, seen)
+    assert rows(warehouse.read(activity.WEEKLY_USERS), "wau") == [(1,)]
+
+    correction, late = batch_row(2, 1, "05-04", BO, "2"), batch_row(1, 1, "05-04", ANA, "9")
+    feed(ingest.stream_batches, FACT_BATCHES, [correction], [late])
+    assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 2)]
+
+
 def test_seats_turn_idle_as_the_stream_moves_on(warehouse, feed):
     feed(
         activity.track_seat_use,
