@@ -30,6 +30,7 @@ from seatledger.operators.registry import measurement_catalog
 from seatledger.schemas import API_PAGES, FACT_BATCHES, FACTS
 from seatledger.session import build_session
 from seatledger.sources.configuration import ConfigurationError, read_configuration
+from seatledger.sources.csv_files import WrapLimits
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 from seatledger.streaming.activity import track_seat_use, track_weekly_users
@@ -71,10 +72,11 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
     pages = None
     if args.api_pages and not args.skip_apis:
         pages = spark.read.schema(API_PAGES.ddl).parquet(args.api_pages)
-    archive_dir = None if args.no_archive else args.archive_dir or f"{args.drop_dir}/archive"
+    archive_dir = None if args.no_archive else args.archive_dir or f"{args.drop_dir}/_archive"
     configuration = read_configuration(spark, args.config)
     inputs = configuration, args.drop_dir, archive_dir, pages, args.days
-    report = ingest(warehouse, *inputs, resolve_identities=args.resolve_identities)
+    limits = WrapLimits(*args.wrap_limits)
+    report = ingest(warehouse, *inputs, resolve_identities=args.resolve_identities, limits=limits)
 
     _show(args, "Files", report.files.orderBy("file_name"))
     if report.pulls is not None:
@@ -221,11 +223,19 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_ingest, configured=True).add_argument
     option("--drop-dir", required=True, help="folder of the CSV files")
-    option("--archive-dir", help="where loaded files go (default: archive/ in the drop folder)")
+    option("--archive-dir", help="where loaded files go (default: _archive/ in the drop folder)")
     option("--no-archive", action="store_true", help="do not move loaded files")
     option("--api-pages", help="Parquet table of landed API pages")
     option("--skip-apis", action="store_true", help="ignore --api-pages in this run")
     option("--days", type=int, default=LOOKBACK_DAYS, help="days of each pull to load")
+    option(
+        "--wrap-limits",
+        type=int,
+        nargs=3,
+        default=(),
+        metavar=("LINES", "BYTES", "LOOKALIKES"),
+        help="the most that a record with line breaks may hold before its file is refused",
+    )
     resolving = "keep stored and future facts under people's present addresses"
     option("--resolve-identities", action="store_true", help=resolving)
 

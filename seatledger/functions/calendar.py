@@ -75,3 +75,9 @@ def epoch_seconds(utc_timestamp: Column) -> Column:
     """Seconds since 1970 of a zoneless timestamp that means UTC."""
     elapsed = utc_timestamp - moment(datetime(1970, 1, 1))
     return elapsed.cast("decimal(20, 6)").cast("double")
+
+
+def time_stamp(utc_timestamp: Column) -> Column:
+    """A zoneless timestamp as ``yyyyMMddTHHmmss`` and six digits of fraction, for file names."""
+    digits = F.rpad(F.regexp_replace(utc_timestamp.cast("string"), r"\D", ""), 20, "0")
+    return F.concat_ws("T", F.substring(digits, 1, 8), F.substring(digits, 9, 12))

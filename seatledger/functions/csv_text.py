@@ -32,6 +32,12 @@ def split_record(line: Column) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
+def plain_field_count(line: Column) -> Column:
+    """How many cells a line would have if no comma were quoted; null for an empty line."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(~is_empty_line(line), commas + 1)
+
+
 def header_names(line: Column) -> Column:
     """The names in a header line as written, without quotes or byte order mark."""
     return split_record(F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", ""))

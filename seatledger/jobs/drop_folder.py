@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
-from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.functions.calendar import moment, utc_now
+from seatledger.functions.calendar import moment, time_stamp, utc_now
 from seatledger.jobs.csv_exports import prepare_lines
 from seatledger.jobs.loads import Load, run_loads
 from seatledger.operators.layouts import file_layouts, raw_cells
 from seatledger.schemas import Table
-from seatledger.sources.csv_files import list_csv_files, read_lines
-from seatledger.sources.files import FileInfo, Files, base_name
+from seatledger.sources.csv_files import WrapLimits, list_csv_files, read_lines
+from seatledger.sources.files import FileInfo, Files
+from seatledger.sources.manifest import Manifest, move_files
 from seatledger.sources.scratch import Scratch
-from seatledger.sources.tables import local_table
 from seatledger.sources.warehouse import Warehouse
 
 # Files that are loaded and logged but still lie in their folder. A receipt is published together
@@ -31,14 +28,11 @@ FILE_RECEIPTS = Table(
     key=FileInfo._fields,
 )
 
-# A rename is a round trip to the file system and hardly any work, so many are under way at once.
-_CONCURRENT_MOVES = 16
 
-
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, limits: WrapLimits = WrapLimits()) -> DataFrame:
     """The raw cells of a folder's loadable files, for a look at them without loading anything."""
     scratch = Scratch(spark)
-    lines = read_lines(spark, list_csv_files(spark, folder), scratch)
+    lines = read_lines(list_csv_files(spark, folder, scratch), scratch, limits)
     return raw_cells(lines, scratch.store(file_layouts(lines)), scratch)
 
 
@@ -47,13 +41,16 @@ def ingest_folder(
     folder: str,
     archive_dir: str | None = None,
     loaded_at: datetime | None = None,
+    limits: WrapLimits = WrapLimits(),
 ) -> DataFrame:
     """Load every CSV directly in ``folder`` and return one outcome per file.
 
     A file that cannot be loaded is reported, stays in place and stops nothing. With
-    ``archive_dir``, loaded files move there; without it, the next run loads them again.
+    ``archive_dir``, loaded files move there; without it, the next run loads them again. Spark lists
+    the folder's subfolders, so keep the archive elsewhere or start its name with an underscore.
     """
-    preparation = partial(prepare_folder, warehouse, folder, archive_dir, loaded_at or utc_now())
+    loaded_at = loaded_at or utc_now()
+    preparation = partial(prepare_folder, warehouse, folder, archive_dir, loaded_at, limits)
     (outcomes,) = run_loads(warehouse, preparation)
     archive_loaded(warehouse, folder, archive_dir)
     return outcomes
@@ -64,31 +61,29 @@ def prepare_folder(
     folder: str,
     archive_dir: str | None,
     loaded_at: datetime,
+    limits: WrapLimits,
     scratch: Scratch,
 ) -> Load:
     """The load for a folder, after finishing any archiving that an earlier run left undone."""
     archive_loaded(warehouse, folder, archive_dir)
-    files = list_csv_files(warehouse.spark, folder)
-    return prepare_files(warehouse.spark, files, loaded_at, scratch, archive_dir is not None)
+    manifest = list_csv_files(warehouse.spark, folder, scratch)
+    return prepare_files(manifest, loaded_at, limits, scratch, archive_dir is not None)
 
 
 def prepare_files(
-    spark: SparkSession,
-    files: Sequence[FileInfo],
+    manifest: Manifest,
     loaded_at: datetime,
+    limits: WrapLimits,
     scratch: Scratch,
     with_receipts: bool,
 ) -> Load:
-    """The load for some files of one folder."""
-    load = prepare_lines(read_lines(spark, files, scratch), loaded_at, scratch)
+    """The load for the files of a manifest."""
+    load = prepare_lines(read_lines(manifest, scratch, limits), loaded_at, scratch)
     if not with_receipts:
         return load
     loaded = load.outcomes.where(F.col("outcome") == "loaded")
-    receipts = (
-        _listing(spark, files)
-        .join(loaded, F.substring_index("path", "/", -1) == F.col("file_name"), "left_semi")
-        .withColumn("loaded_at", moment(loaded_at))
-    )
+    receipts = manifest.files.join(loaded, "file_name", "left_semi")
+    receipts = receipts.withColumn("loaded_at", moment(loaded_at))
     return replace(load, journal={**load.journal, FILE_RECEIPTS: receipts})
 
 
@@ -97,25 +92,12 @@ def archive_loaded(warehouse: Warehouse, folder: str, archive_dir: str | None) -
 
     A file that was replaced after it was read no longer matches its receipt and stays.
     """
-    if archive_dir is None:
+    if archive_dir is None or FILE_RECEIPTS.name not in warehouse.table_names():
         return
-    files = Files(warehouse.spark)
+    folder, archive_dir = map(Files(warehouse.spark).qualified, (folder, archive_dir))
     receipts = warehouse.read(FILE_RECEIPTS)
-    in_folder = F.regexp_replace("path", "/[^/]*$", "") == files.qualified(folder)
-    if receipts.where(in_folder).isEmpty():
-        return
-
-    def archive(receipt: Row) -> None:
-        name = f"{receipt.loaded_at:%Y%m%dT%H%M%S%f}_{base_name(receipt.path)}"
-        files.move(receipt.path, f"{archive_dir}/{name}")
-
-    listing = _listing(warehouse.spark, list_csv_files(warehouse.spark, folder))
-    due = listing.join(receipts, list(FILE_RECEIPTS.key)).hint("rebalance")
-    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-        for some in batched(due.toLocalIterator(), 100 * _CONCURRENT_MOVES):
-            list(pool.map(archive, some))
-    warehouse.replace(FILE_RECEIPTS, receipts.where(~in_folder))
-
-
-def _listing(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    return local_table(spark, files, "path string, size bigint, modified bigint")
+    in_folder = F.regexp_replace("path", "/[^/]*$", "") == folder
+    name = F.concat_ws("_", time_stamp(F.col("loaded_at")), F.substring_index("path", "/", -1))
+    due = receipts.where(in_folder).withColumn("target", F.concat(F.lit(f"{archive_dir}/"), name))
+    if move_files(due, folder):
+        warehouse.replace(FILE_RECEIPTS, receipts.where(~in_folder))

@@ -17,6 +17,7 @@ from seatledger.jobs.initialize import initialize
 from seatledger.jobs.loads import resolves_identities, run_loads
 from seatledger.operators.api_pages import LOOKBACK_DAYS
 from seatledger.sources.configuration import Configuration
+from seatledger.sources.csv_files import WrapLimits
 from seatledger.sources.warehouse import Warehouse
 
 
@@ -42,6 +43,7 @@ def ingest(
     lookback_days: int = LOOKBACK_DAYS,
     loaded_at: datetime | None = None,
     resolve_identities: bool = False,
+    limits: WrapLimits = WrapLimits(),
 ) -> IngestReport:
     """Initialize the warehouse, then load the drop folder and, if given, the landed API pages.
 
@@ -55,7 +57,7 @@ def ingest(
     initialize(warehouse, configuration)
     if resolve_identities and not resolves_identities(warehouse):
         backfill_identities(warehouse)
-    preparations = [partial(prepare_folder, warehouse, drop_dir, archive_dir, loaded_at)]
+    preparations = [partial(prepare_folder, warehouse, drop_dir, archive_dir, loaded_at, limits)]
     if pages is not None:
         preparations.append(partial(prepare_pulls, warehouse, pages, lookback_days, loaded_at))
     outcomes = run_loads(warehouse, *preparations)

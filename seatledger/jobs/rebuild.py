@@ -17,7 +17,6 @@ from seatledger.sources.settings import (
     setting_row,
     write_setting,
 )
-from seatledger.sources.tables import local_table
 from seatledger.sources.warehouse import ConcurrentWriteError, Warehouse
 
 REUSED = "existing"
@@ -38,22 +37,20 @@ def rebuild_if_changed(
     ``existing``, ``public`` or ``sample``.
     """
     spark = warehouse.spark
-    files, mode = list_csv_files(spark, source_dir), BUILT_FROM_SOURCE
-    if not files and fallback_dir is not None:
-        files, mode = list_csv_files(spark, fallback_dir), BUILT_FROM_FALLBACK
-
     with Scratch(spark) as scratch:
+        manifest, mode = list_csv_files(spark, source_dir, scratch), BUILT_FROM_SOURCE
+        if not manifest.count and fallback_dir is not None:
+            manifest, mode = list_csv_files(spark, fallback_dir, scratch), BUILT_FROM_FALLBACK
+
         # The fingerprint is taken first: a file that changes meanwhile causes another rebuild.
-        sizes = local_table(spark, [(f.name, f.size) for f in files], "name string, size bigint")
-        current = input_fingerprint(
-            configuration, lines=raw_lines(spark, files, scratch), sizes=sizes
-        )
+        sizes = manifest.files.selectExpr("file_name AS name", "size")
+        current = input_fingerprint(configuration, lines=raw_lines(manifest, scratch), sizes=sizes)
         if read_setting(warehouse, SOURCE_FINGERPRINT) == current:
             return REUSED
         try:
             with warehouse.transaction(from_empty=True) as fresh:
                 initialize(fresh, configuration)
-                load_lines(fresh, read_lines(spark, files, scratch))
+                load_lines(fresh, read_lines(manifest, scratch))
                 write_setting(fresh, SOURCE_FINGERPRINT, current)
         except ConcurrentWriteError:
             # Losing a race to a builder with the same inputs is as good as winning it.

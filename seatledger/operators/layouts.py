@@ -50,9 +50,11 @@ def of_routes(lines: DataFrame, *routes: str) -> DataFrame:
 def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per CSV file: its route and header, and the position that plays each role.
 
-    ``fault`` says why the file cannot be loaded, and is null if it can. A null line stands for a
-    record whose quoted cell is never closed. ``all_lines`` counts the lines of all the files.
+    ``fault`` says why the file cannot be loaded, and is null if it can. Lines may bring a
+    ``fault`` that their reader found. ``all_lines`` counts the lines of all the files.
     """
+    if "fault" not in lines.columns:
+        lines = lines.withColumn("fault", F.lit(None).cast("string"))
     line, lines = F.col("line"), lines.where(F.col("file_name").endswith(CSV_SUFFIX))
     filled = ~csv_text.is_empty_line(line)
     # Finding the headers' numbers first leaves only a few lines per file to be sorted.
@@ -60,16 +62,16 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     sizes = lines.groupBy("file_name").agg(first.alias("first"), F.count("*").alias("lines"))
     deepest, total = (sizes.agg(figure).scalar() for figure in (F.max("first"), F.sum("lines")))
     files = (
-        lines.where(F.col("line_no") <= deepest)
+        lines.where((F.col("line_no") <= deepest) | F.col("fault").isNotNull())
         .groupBy("file_name")
         .agg(
             F.min(F.when(filled, F.struct("line_no", line))).alias("header"),
-            F.bool_or(line.isNull()).alias("unclosed"),
+            F.min("fault").alias("unreadable"),
         )
         .select(
             "file_name",
             route_of(F.col("file_name")).alias("route"),
-            "unclosed",
+            "unreadable",
             total.alias("all_lines"),
             F.col("header.line_no").alias("header_line"),
             csv_text.header_names(F.col("header.line")).alias("headers"),
@@ -209,7 +211,7 @@ def _fault() -> Column:
     )
     return (
         F.when(F.col("route").isNull(), f"the name starts with none of: {', '.join(ROUTES)}")
-        .when(F.col("unclosed"), "the file ends inside a quoted cell")
+        .when(F.col("unreadable").isNotNull(), F.col("unreadable"))
         .when(F.col("headers").isNull(), "the file is empty")
         .otherwise(F.concat(header_fault, F.lit("; found: "), F.array_join("names", ", ")))
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,13 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def show_package_to_workers(spark: SparkSession) -> None:
+    """Let a local session's workers import the library from where this process found it."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        root = str(Path(__file__).parents[1])
+        known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+        if root not in known:
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))

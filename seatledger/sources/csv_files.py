@@ -8,81 +8,119 @@ that span lines are put together again. A file of any size is read by many tasks
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seatledger.functions.csv_text import keeps_quote_open, opens_quote
+from seatledger.functions.csv_text import keeps_quote_open, opens_quote, plain_field_count
 from seatledger.operators.numbering import chunk_shifts
 from seatledger.schemas import DROP_LINES
-from seatledger.sources.files import PLAIN_LOCAL_FILES, FileInfo, Files, literal_path
+from seatledger.sources.files import PLAIN_LOCAL_FILES, literal_path
+from seatledger.sources.manifest import Manifest
 from seatledger.sources.routes import CSV_SUFFIX
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table
 
 _BLOCK = ["file_name", "chunk"]
 
+# File systems and their clients round modification times differently, by up to this many ms.
+_TIME_SLACK = 2000
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[FileInfo]:
+_LOOKALIKE_SHARE = 0.9
+
+
+@dataclass(frozen=True)
+class WrapLimits:
+    """When a record that spans lines is put down to stray quotes, and its file is refused.
+
+    Two stray quotes make one cell of all the records between them, which would be lost unnoticed.
+    So a wrapped record may have ``max_lines`` and ``max_bytes``. And if nine in ten of its lines
+    have just as many fields as the header, it may have only ``max_lookalikes`` of those.
+    """
+
+    max_lines: int = 10_000
+    max_bytes: int = 16 << 20
+    max_lookalikes: int = 20
+
+
+def list_csv_files(spark: SparkSession, folder: str, scratch: Scratch) -> Manifest:
     """The files directly in a folder whose names end in ``.csv``. A missing folder has none."""
-    return Files(spark).list_files(folder, CSV_SUFFIX)
+    return Manifest.of_folder(spark, folder, CSV_SUFFIX, scratch)
 
 
-def read_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch) -> DataFrame:
+def read_lines(
+    manifest: Manifest, scratch: Scratch, limits: WrapLimits = WrapLimits()
+) -> DataFrame:
     """The files' records, each numbered by the line, from 1, on which it starts.
 
     The files are read once, into ``scratch``, so the result stays valid after they are archived.
     A file that is empty, or that Spark takes for hidden, shows as one empty line numbered 0. One
-    that ends inside a quoted cell cannot be cut into records, and shows as one null line.
+    that cannot be cut into records has a row with the ``fault``, and its other rows mean nothing.
     """
-    placeholders = [(file.name, 0, "") for file in files if not _is_readable(file)]
-    unread = local_table(spark, placeholders, DROP_LINES.ddl)
-    if len(placeholders) == len(files):
-        return unread
-    text = _scan_text(spark, files).withColumn("opens", opens_quote(F.col("line")))
-    text = scratch.store(text.withColumn("keeps", keeps_quote_open(F.col("line"))))
-    file_wraps = F.bool_or("wraps").over(Window.partitionBy("file_name"))
-    blocks = chunk_shifts(text, ["file_name"], F.bool_or("opens").alias("wraps"))
-    lines = _numbered(text, scratch.store(blocks.withColumn("wraps", file_wraps)))
-
-    # Only a line with a quote can begin or end a wrapped record, and only its flags are shuffled.
-    quoted = lines.where("wraps AND (opens OR NOT keeps)").drop("line")
-    wrapped = scratch.store(_wrapped_records(quoted))
-    lines = lines.select(*DROP_LINES.columns)
-    begun, ended = wrapped.agg(F.count("first"), F.count("last")).first()
-    if ended < begun:
-        unclosed = wrapped.where("last IS NULL").select("file_name", F.lit(0).alias("line_no"))
-        lines = lines.join(unclosed, "file_name", "left_anti")
-        unread = unread.unionByName(unclosed, allowMissingColumns=True)
-    return unread.unionByName(_rejoined(lines, wrapped, scratch) if ended else lines)
-
-
-def raw_lines(spark: SparkSession, files: Sequence[FileInfo], scratch: Scratch) -> DataFrame:
-    """The files' numbered lines just as they are, straight from the files: no text is stored."""
-    if not any(map(_is_readable, files)):
-        return local_table(spark, [], DROP_LINES.ddl)
-    text = _scan_text(spark, files)
-    blocks = scratch.store(chunk_shifts(text, ["file_name"]))
-    return _numbered(text, blocks).select(*DROP_LINES.columns)
+    if not manifest.count:
+        return local_table(manifest.spark, [], f"{DROP_LINES.ddl}, fault string")
+    traits = {"opens": opens_quote, "keeps": keeps_quote_open, "fields": plain_field_count}
+    text, found = scratch.measure(
+        _scan_text(manifest).withColumns({name: of(F.col("line")) for name, of in traits.items()}),
+        wraps=F.bool_or("opens"),
+    )
 
+    def first(name: str, order: str) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(order)))
 
-def _is_readable(file: FileInfo) -> bool:
-    return file.size > 0 and not file.name.startswith(("_", "."))
+    summaries = F.bool_or("opens").alias("wraps"), first("fields", "serial").alias("width")
+    of_file = {"wraps": F.bool_or("wraps"), "width": first("width", "chunk")}
+    of_file = {name: value.over(Window.partitionBy("file_name")) for name, value in of_file.items()}
+    blocks = scratch.store(_blocks(text, manifest, *summaries).withColumns(of_file))
+    lines = _numbered(text, blocks.drop("fault"))
+    lines = _rejoined(lines, limits, scratch) if found["wraps"] else lines[list(DROP_LINES.columns)]
+    unread = blocks.where("chunk IS NULL OR fault IS NOT NULL")
+    placeholders = unread.selectExpr("file_name", "0L AS line_no", "'' AS line", "fault")
+    return placeholders.unionByName(lines, allowMissingColumns=True)
 
 
-def _scan_text(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    paths = [literal_path(file.path) for file in files if _is_readable(file)]
+def raw_lines(manifest: Manifest, scratch: Scratch) -> DataFrame:
+    """The files' numbered lines just as they are, straight from the files: no text is stored."""
+    if not manifest.count:
+        return local_table(manifest.spark, [], DROP_LINES.ddl)
+    text = _scan_text(manifest)
+    return _numbered(text, scratch.store(_blocks(text, manifest))).select(*DROP_LINES.columns)
+
+
+def _scan_text(manifest: Manifest) -> DataFrame:
+    """Scan the folder rather than a list of paths. Files of other depths and times stay closed."""
+    text = manifest.spark.read.options(**PLAIN_LOCAL_FILES).text(
+        literal_path(manifest.folder),
+        lineSep="\n",
+        pathGlobFilter=f"*{CSV_SUFFIX}",
+        # Otherwise a subfolder with "=" in its name would be taken for a partition.
+        recursiveFileLookup=True,
+    )
+    depth = sum(map(bool, manifest.folder.split("/"))) + 1
+    times = manifest.oldest - _TIME_SLACK, manifest.newest + _TIME_SLACK
+    wanted = F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth
+    wanted &= F.unix_millis("_metadata.file_modification_time").between(*times)
     # The metadata column has the name as a URI spells it, where "+" stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    text = spark.read.options(**PLAIN_LOCAL_FILES).text(paths, lineSep="\n")
-    return text.select(
+    return text.where(wanted).select(
         file_name.alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("chunk"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
 
 
+def _blocks(text: DataFrame, manifest: Manifest, *summaries: Column) -> DataFrame:
+    """The ``chunk_shifts`` of the manifest's files, and a row for each of them that has no text."""
+    blocks = chunk_shifts(text, ["file_name"], F.max("file_size").alias("size_read"), *summaries)
+    differs = F.coalesce("size_read", F.lit(0)) != F.col("size")
+    fault = F.when(differs & ~F.col("file_name").rlike("^[_.]"), "the file changed as it was read")
+    listed = blocks.join(manifest.files, "file_name", "right")
+    return listed.select(*blocks.columns, fault.alias("fault"))
+
+
 def _numbered(text: DataFrame, blocks: DataFrame) -> DataFrame:
     return text.join(blocks, _BLOCK).withColumn("line_no", F.col("serial") + F.col("shift"))
 
@@ -131,19 +169,37 @@ def _wrapped_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rejoined(lines: DataFrame, wrapped: DataFrame, scratch: Scratch) -> DataFrame:
-    """Join the lines of each wrapped record into one. All other lines pass by as they are."""
+def _rejoined(lines: DataFrame, limits: WrapLimits, scratch: Scratch) -> DataFrame:
+    """Join the lines of each wrapped record that is within the limits. Other lines pass by."""
+    first, last, key = F.col("first"), F.col("last"), list(DROP_LINES.key)
+    n_lines, is_sound = last - first + 1, F.isnull("fault")
+    stray = F.format_string("a stray quote seems to make one record of lines %s to %s", first, last)
+    too_wide = F.when(n_lines > limits.max_lines, stray)
+    # Only a line with a quote can begin or end a wrapped record, and only its flags are shuffled.
+    quoted = lines.where("wraps AND (opens OR NOT keeps)").drop("line")
     # Stored, so that Spark judges a broadcast by the number of lines and not of records.
-    members = scratch.store(wrapped.withColumn("line_no", F.explode(F.sequence("first", "last"))))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    members = scratch.store(
+        _wrapped_records(quoted)
+        .withColumn("fault", too_wide.when(last.isNull(), "the file ends inside a quoted cell"))
+        .withColumn("until", F.when(is_sound, last).otherwise(first))
+        .withColumn("line_no", F.explode(F.sequence(first, "until")))
+    )
+
+    # A window can spill, so a record's size and fields are known before any of it is in memory.
+    record = Window.partitionBy("file_name", first)
+    lookalikes = F.count_if(F.col("fields") == F.col("width")).over(record)
+    implausible = (lookalikes > limits.max_lookalikes) & (lookalikes >= _LOOKALIKE_SHARE * n_lines)
+    implausible |= F.sum(F.octet_length("line")).over(record) > limits.max_bytes
+    pieces = F.sort_array(F.collect_list(F.when(is_sound, F.struct("line_no", "line"))))
     records = (
-        lines.join(members, list(DROP_LINES.key))
-        .groupBy("file_name", "first")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+        lines.join(members, key)
+        .withColumn("fault", F.coalesce("fault", F.when(implausible, stray)))
+        .groupBy("file_name", first)
+        .agg(F.array_join(pieces["line"], "\n").alias("line"), F.max("fault").alias("fault"))
         .withColumnRenamed("first", "line_no")
     )
-    plain = lines.join(members, list(DROP_LINES.key), "left_anti")
-    return plain.unionByName(scratch.store(records))
+    plain = lines.join(members, key, "left_anti").select(*DROP_LINES.columns)
+    return plain.unionByName(scratch.store(records), allowMissingColumns=True)
 
 
 def _chain_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:

@@ -1,10 +1,12 @@
-"""File operations through Hadoop's API, so that any path Spark can read works here too."""
+"""File operations: through Hadoop for any path that Spark can read, and through Arrow in tasks."""
 
 from __future__ import annotations
 
 import re
 from typing import NamedTuple
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Hadoop's default local file system keeps a checksum file beside each file, and cannot name it when
@@ -36,6 +38,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and inner path of a path that Hadoop has qualified, and so not escaped."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Files:
     """The file systems that a Spark session is configured for."""
 
@@ -58,6 +67,14 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def describe(self, path: str) -> FileInfo | None:
+        """The file as it is now, or None if it is gone."""
+        system, location = self._locate(path)
+        if not system.exists(location):
+            return None
+        status = system.getFileStatus(location)
+        return FileInfo(path, status.getLen(), status.getModificationTime())
+
     def list_files(self, folder: str, suffix: str = "") -> list[FileInfo]:
         """The files directly in a folder, in name order. A missing folder has none."""
         system, location = self._locate(folder)
@@ -109,3 +126,47 @@ class Files:
         system.mkdirs(destination.getParent())
         if not system.rename(origin, destination):
             raise OSError(f"could not move {source} to {target}")
+
+
+class ArrowFiles:
+    """What tasks need of ``Files``, for qualified paths on the same file system as ``folder``."""
+
+    def __init__(self, folder: str):
+        self._system, inner = arrow_location(folder)
+        if not folder.endswith(inner):
+            raise ValueError(f"Arrow spells the paths of {folder} differently")
+        self._scheme = folder.removesuffix(inner)
+
+    @classmethod
+    def reaches(cls, folder: str) -> bool:
+        """Whether Arrow knows the folder's file system and finds the folder there."""
+        try:
+            return cls(folder).exists(folder)
+        except (OSError, ValueError, NotImplementedError):
+            return False
+
+    def exists(self, path: str) -> bool:
+        return self._system.get_file_info(self._inner(path)).type != fs.FileType.NotFound
+
+    def describe(self, path: str) -> FileInfo | None:
+        entry = self._system.get_file_info(self._inner(path))
+        return self._described(entry) if entry.is_file else None
+
+    def list_files(self, folder: str, suffix: str = "") -> list[FileInfo]:
+        entries = self._system.get_file_info(fs.FileSelector(self._inner(folder)))
+        wanted = (entry for entry in entries if entry.is_file and entry.path.endswith(suffix))
+        return sorted(map(self._described, wanted))
+
+    def move(self, source: str, target: str) -> None:
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._system.create_dir(self._inner(target).rpartition("/")[0])
+        self._system.move(self._inner(source), self._inner(target))
+
+    def _inner(self, path: str) -> str:
+        if not path.startswith(self._scheme):
+            raise ValueError(f"{path} is not on the file system {self._scheme}")
+        return path.removeprefix(self._scheme)
+
+    def _described(self, entry: fs.FileInfo) -> FileInfo:
+        return FileInfo(self._scheme + entry.path, entry.size, entry.mtime_ns // 1_000_000)

@@ -13,7 +13,9 @@ from seatledger.jobs.loads import Load, apply_loads
 from seatledger.operators.api_pages import LOOKBACK_DAYS
 from seatledger.operators.batches import latest_facts
 from seatledger.schemas import API_PAGES
+from seatledger.sources.csv_files import WrapLimits
 from seatledger.sources.files import FileInfo
+from seatledger.sources.manifest import Manifest
 from seatledger.sources.routes import CSV_SUFFIX
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
@@ -26,7 +28,11 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 
 
 def watch_drop_folder(
-    warehouse: Warehouse, folder: str, checkpoint_dir: str, every: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    checkpoint_dir: str,
+    every: str | None = None,
+    limits: WrapLimits = WrapLimits(),
 ) -> StreamingQuery:
     """Load CSV files as they arrive. They must arrive whole and under names not used before.
 
@@ -37,10 +43,11 @@ def watch_drop_folder(
 
     def load(arrivals: DataFrame) -> None:
         unseen = arrivals.join(warehouse.read(FILE_RECEIPTS), list(FILE_RECEIPTS.key), "left_anti")
-        # Spark lists files more than once when some name has a glob character in it.
-        if files := [FileInfo(*row) for row in unseen.distinct().collect()]:
-            with Scratch(spark) as scratch:
-                prepared = prepare_files(spark, files, utc_now(), scratch, with_receipts=True)
+        with Scratch(spark) as scratch:
+            # Spark lists files more than once when some name has a glob character in it.
+            manifest = Manifest.of_listing(spark, folder, unseen.distinct(), scratch)
+            if manifest.count:
+                prepared = prepare_files(manifest, utc_now(), limits, scratch, with_receipts=True)
                 apply_loads(warehouse, prepared)
 
     listing = (

@@ -52,7 +52,7 @@ def test_from_raw_input_to_report_sql_and_export(spark, run, warehouse, tmp_path
     status, printed = run("ingest", *sources, "--days", 7)
     assert status == 1
     assert "copilot_api:last7d" in printed
-    assert (names_in(drop), len(names_in(f"{drop}/archive"))) == (["junk.csv"], 1)
+    assert (names_in(drop), len(names_in(f"{drop}/_archive"))) == (["junk.csv"], 1)
     assert run("upsert", "--batches", tmp_path / "batches")[0] == 0
     assert rows(warehouse.read(FACTS), "source", "value") == [
         ("chatgpt_export", 12),

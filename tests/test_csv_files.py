@@ -9,20 +9,53 @@ from pyspark.sql import functions as F
 
 from seatledger.functions import csv_text
 from seatledger.jobs.drop_folder import scan_folder
-from seatledger.sources.csv_files import list_csv_files, read_lines
+from seatledger.sources.csv_files import WrapLimits, list_csv_files, read_lines
 from seatledger.sources.scratch import Scratch
 from tests.builders import ANA, BO, rows, write_files
 
 
 def read(spark, folder, scratch):
-    return read_lines(spark, list_csv_files(spark, str(folder)), scratch)
+    lines = read_lines(list_csv_files(spark, str(folder), scratch), scratch)
+    assert lines.dropna(subset="fault").isEmpty()
+    return lines.drop("fault")
 
 
-def test_only_top_level_names_ending_in_csv_are_listed(spark, tmp_path):
-    write_files(tmp_path, {"a.csv": [], "b.CSV": [], "c.csv.partial": []})
-    write_files(tmp_path / "old.csv", {"d.csv": []})
-    assert [file.name for file in list_csv_files(spark, str(tmp_path))] == ["a.csv"]
-    assert list_csv_files(spark, str(tmp_path / "absent")) == []
+def test_only_top_level_names_ending_in_csv_are_listed_and_read(spark, tmp_path, scratch):
+    write_files(tmp_path, {"a.csv": ["top"], "b.CSV": ["x"], "c.csv.partial": ["x"]})
+    for subfolder in ("old.csv", "year=2025"):
+        write_files(tmp_path / subfolder, {"a.csv": ["sub"], "d.csv": ["x"]})
+    assert rows(list_csv_files(spark, str(tmp_path), scratch).files, "file_name") == [("a.csv",)]
+    assert rows(read(spark, tmp_path, scratch)) == [("a.csv", 1, "top")]
+    assert list_csv_files(spark, str(tmp_path / "absent"), scratch).count == 0
+
+
+def test_a_file_that_grows_or_arrives_after_the_listing_is_not_loaded(spark, tmp_path, scratch):
+    manifest = list_csv_files(spark, write_files(tmp_path, {"a.csv": ["x"]}), scratch)
+    write_files(tmp_path, {"a.csv": ["x", "more"], "late.csv": ["x"]})
+    faults = read_lines(manifest, scratch).groupBy("file_name").agg(F.max("fault"))
+    assert rows(faults) == [("a.csv", "the file changed as it was read")]
+
+
+def test_a_wrapped_record_is_judged_by_its_lines_bytes_and_fields(spark, tmp_path, scratch):
+    def wrapping(inner: list[str]) -> list[str]:
+        return ["", "a,b,c", '1,2,"', *inner, '1,2,3"', "4,5,6"]
+
+    files = {
+        "lines.csv": wrapping(["x"] * 9),
+        "bytes.csv": wrapping(["é" * 45]),
+        "fields.csv": wrapping(["1,2,3"] * 3),
+        "lines fit.csv": wrapping(["x"] * 8),
+        "bytes fit.csv": wrapping(["x" * 89]),
+        "fields fit.csv": wrapping(["1,2,3"] * 2),
+        "prose.csv": wrapping(["one, two, three", "and so on"] * 4),
+    }
+    manifest = list_csv_files(spark, write_files(tmp_path, files), scratch)
+    lines = read_lines(manifest, scratch, WrapLimits(max_lines=10, max_bytes=100, max_lookalikes=4))
+    records = {row.file_name: row.fault or row.line for row in lines.where("line_no = 3").collect()}
+    assert records == {name: "\n".join(text[2:-1]) for name, text in files.items()} | {
+        f"{name}.csv": f"a stray quote seems to make one record of lines 3 to {last}"
+        for name, last in {"lines": 13, "bytes": 5, "fields": 7}.items()
+    }
 
 
 def test_awkward_names_survive_and_hidden_files_show_as_empty(spark, tmp_path, scratch):
@@ -40,7 +73,7 @@ def test_records_are_whole_wherever_the_blocks_are_cut(
 ):
     def store(frame):
         """Cut the CSV text into tiny blocks, but not the Parquet tables made from it."""
-        reads_text = frame.inputFiles()[0].endswith(".csv")
+        reads_text = any(path.endswith(".csv") for path in frame.inputFiles())
         configure({"spark.sql.files.maxPartitionBytes": block_bytes if reads_text else "128m"})
         stored = Scratch.store(scratch, frame)
         if reads_text:

@@ -1,10 +1,13 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from seatledger.jobs import drop_folder
 from seatledger.jobs.drop_folder import ingest_folder
 from seatledger.schemas import FACTS, INGEST_LOG, RESPONSES, USERS
-from seatledger.sources.files import Files
+from seatledger.sources.files import ArrowFiles, Files
+from seatledger.sources.manifest import Manifest, move_files
 from seatledger.sources.warehouse import Warehouse
 from tests.builders import ANA, BO, CY, names_in, on, rows, write_files
 
@@ -80,7 +83,7 @@ def test_good_files_are_loaded_and_archived_and_bad_ones_stay(warehouse, folders
         (Warehouse, "append", lambda table, *rest: table is INGEST_LOG, 3),
         (Files, "move", lambda source, target: source.endswith("claude_2.csv"), 3),
     ],
-    ids=["while storing", "before logging", "while archiving"],
+    ids=["while storing", "before logging", "while archiving through Hadoop"],
 )
 def test_a_second_run_finishes_what_a_crash_left(
     spark, warehouse, folders, monkeypatch, owner, step, is_fatal, facts_after_crash
@@ -94,6 +97,7 @@ def test_a_second_run_finishes_what_a_crash_left(
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(owner, step, crashing)
+        patch.setattr(ArrowFiles, "reaches", lambda folder: owner is not Files)
         ingest_folder(warehouse, *folders, LOADED_AT)
     assert warehouse.read(FACTS).count() == facts_after_crash
 
@@ -102,6 +106,63 @@ def test_a_second_run_finishes_what_a_crash_left(
     assert_loaded_exactly_once(restarted, *folders)
 
 
+def test_a_second_run_finishes_the_moves_of_a_lost_task(warehouse, folders, monkeypatch):
+    def losing_a_task(moves, folder):
+        move_files(moves.where("path LIKE '%/claude__.csv'"), folder)
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(drop_folder, "move_files", losing_a_task)
+        ingest_folder(warehouse, *folders, LOADED_AT)
+    assert len(names_in(folders[1])) == 2
+    ingest_folder(warehouse, *folders, LOADED_AT)
+    assert_loaded_exactly_once(warehouse, *folders)
+
+
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_moves_spare_changed_files_overwrite_nothing_and_can_be_repeated(
+    spark, tmp_path, scratch, monkeypatch, in_tasks
+):
+    assert not ArrowFiles.reaches("unknown://cluster/drop")
+    monkeypatch.setattr(ArrowFiles, "reaches", lambda folder: in_tasks)
+    folder = write_files(tmp_path, {"a 1:0.csv": ["a"], "b.csv": ["b"], "c.csv": ["c"]})
+    listed = Manifest.of_folder(spark, folder, ".csv", scratch)
+    write_files(tmp_path, {"b.csv": ["changed"], "c.csv.done": ["taken"]})
+    for _ in range(2):
+        move_files(listed.files.selectExpr("*", "path || '.done' AS target"), listed.folder)
+    assert {name: Path(folder, name).read_text().strip() for name in names_in(folder)} == {
+        "a 1:0.csv.done": "a",
+        "b.csv": "changed",
+        "c.csv.done": "taken",
+        "c.csv.done~": "c",
+    }
+
+
+def test_twenty_thousand_files_cost_no_more_calls_to_the_jvm_than_two(spark, tmp_path, monkeypatch):
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *args, **options):
+        # Commands that start with "m" release objects, whenever Python collects its garbage.
+        commands.append(not command.startswith("m"))
+        return send(command, *args, **options)
+
+    def calls_for(count: int) -> int:
+        files = {f"pwin {n}.csv": ["email,date,drafts", f"{n}@x,5/4/26,1"] for n in range(count)}
+        folder = write_files(tmp_path / f"drop {count}", files)
+        warehouse = Warehouse(spark, str(tmp_path / f"warehouse {count}"))
+        commands.clear()
+        ingest_folder(warehouse, folder, f"{folder}/_archive")
+        calls = sum(commands)
+        assert (len(names_in(folder)), len(names_in(f"{folder}/_archive"))) == (0, count)
+        assert warehouse.read(FACTS).count() == 2 * warehouse.read(INGEST_LOG).count() == 2 * count
+        return calls
+
+    monkeypatch.setattr(client, "send_command", counting)
+    few = calls_for(2)
+    assert calls_for(20_000) < few + 500
+
+
 def test_a_real_month_replaces_its_prorated_estimate_under_a_reused_name(warehouse, tmp_path):
     header, archive = "email,period_start,period_end,messages", str(tmp_path / "archive")
     may = []

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatledger.jobs.api_pulls import load_pulls
 from seatledger.jobs.drop_folder import ingest_folder
 from seatledger.jobs.problems import PROBLEMS
 from seatledger.plans.csv_exports import rovo_export_facts
 from seatledger.schemas import API_PAGES, FACTS, INGEST_LOG
+from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
 from seatledger.streaming.ingest import stream_pulls, watch_drop_folder
 from seatledger.streaming.micro_batches import read_landed
@@ -60,3 +62,27 @@ def test_a_file_that_ends_inside_a_quote_is_refused_whole_and_stays(warehouse, t
     assert names_in(drop) == ["pwin stray.csv"]
     assert rows(warehouse.read(FACTS), "user_id") == [(BO,), (BO,)]
     assert rows(warehouse.read(INGEST_LOG), "file_or_run") == [("pwin wrapped.csv",)]
+
+
+def test_two_stray_quotes_far_apart_are_reported_and_never_gathered(
+    warehouse, tmp_path, monkeypatch
+):
+    longest_lines, gathered_lines, store = [], [], Scratch.store
+
+    def watching(scratch, frame):
+        stored = store(scratch, frame)
+        if "line" in stored.columns:
+            longest_lines.append(stored.agg(F.max(F.length("line"))).first()[0])
+        if "until" in stored.columns:
+            gathered_lines.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", watching)
+    record = f"{ANA},2026-05-04,1,"
+    text = ["email,date,drafts,note", f'{record}"5 inch', *[record] * 49_999, f'{record}7"', record]
+    ingest_folder(warehouse, write_files(tmp_path / "drop", {"pwin.csv": text}))
+    assert rows(warehouse.read(PROBLEMS), "kind", "subject", "detail") == [
+        ("skipped_file", "pwin.csv", "a stray quote seems to make one record of lines 2 to 50002")
+    ]
+    assert max(longest_lines) < 50 and gathered_lines == [1]
+    assert warehouse.read(FACTS).isEmpty()
