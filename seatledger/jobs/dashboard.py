@@ -1,4 +1,8 @@
-"""Publish the data behind each page of a dashboard, under file names that never change."""
+"""Publish the data behind each page of a dashboard, under file names that never change.
+
+All tables are read off four stored aggregates, so a publication scans the facts four times: for
+users and hours, for engagement, for who was present when, and one tool's for its page.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +17,12 @@ from seatledger.functions.numeric import or_zero
 from seatledger.jobs.export import export_tables, with_shared_views
 from seatledger.jobs.running import run_together
 from seatledger.kpis import Kpis
-from seatledger.operators import activity, audit, coverage, returns, seats, tool_usage
+from seatledger.operators import audit, coverage, returns, seats, tool_usage
 from seatledger.operators.adoption import adoption_trend
 from seatledger.operators.hours import hours_by_estimate
 from seatledger.operators.registry import measurement_catalog
+from seatledger.operators.retention import retention_of_months
+from seatledger.operators.rollups import as_facts, at_grain, presence_rollup, usage_rollup
 from seatledger.operators.tool_usage import breakdown_ranking, top_users
 from seatledger.schemas import INGEST_LOG
 from seatledger.sources.routes import CHAT_WORKSPACE
@@ -38,26 +44,29 @@ def publish_dashboard(
     """
     spark = kpis.facts.sparkSession
     with Scratch(spark) as scratch:
-        kpis, delivered = run_together(
+        kpis, presence = run_together(
             spark,
             lambda: with_shared_views(kpis, scratch),
-            lambda: scratch.store(coverage.delivered_months(kpis.facts, kpis.current_multipliers)),
+            lambda: scratch.store(presence_rollup(kpis.facts)),
         )
+        weeks = at_grain(presence, "week").groupBy("week", "tool_id")
+        deliveries = at_grain(presence, "delivery")
+        delivered = coverage.months_of_deliveries(deliveries, kpis.current_multipliers)
         month = month.replace(day=1) if month else kpis.adoption.agg(F.max("month")).first()[0]
         in_month = F.col("month") == F.lit(month)
         tables = {
             "overview_totals": returns.executive_summary(kpis.scorecard).where(in_month),
             "overview_trend": adoption_trend(kpis.adoption),
             "overview_adoption": kpis.adoption.where(in_month),
-            "adoption_weekly": kpis.weekly_adoption,
+            "adoption_weekly": weeks.agg(F.count("*").alias("wau")),
             "adoption_departments": kpis.departments.where(in_month),
             "adoption_engagement": kpis.engagement.where(in_month),
-            "adoption_retention": kpis.retention,
+            "adoption_retention": retention_of_months(at_grain(presence, "month")),
             "efficiency_hours": hours_by_estimate(kpis.hours_saved, kpis.tools).where(in_month),
             "efficiency_roi": kpis.roi.where(in_month),
             "efficiency_responses": kpis.response_summary,
             "efficiency_mentions": kpis.tool_mentions,
-            **_tool_page(kpis, tool_id, month, scratch),
+            **_tool_page(kpis, tool_id, in_month, scratch),
             "methodology_multipliers": kpis.current_multipliers,
             "methodology_tools": measurement_catalog(kpis.tools),
             "methodology_gaps": coverage.coverage_gaps(delivered, kpis.tool_mentions, kpis.tools),
@@ -70,21 +79,24 @@ def publish_dashboard(
     return headline
 
 
-def _tool_page(kpis: Kpis, tool_id: str, month: date | None, scratch: Scratch) -> dict:
-    facts, spark = kpis.facts, kpis.facts.sparkSession
-    of_month = activity.of_months(facts, [month] if month else [])
-    ranking = partial(breakdown_ranking, facts, tool_id, scratch=scratch)
-    # These are stored: the rankings need it, and the headline reads the others too.
+def _tool_page(kpis: Kpis, tool_id: str, in_month: Column, scratch: Scratch) -> dict:
+    usage = usage_rollup(kpis.facts.where(F.col("tool_id") == tool_id))
+    usage = scratch.store(usage.where((F.col("grain") != "user") | in_month))
+    users, months, totals, counts = (
+        as_facts(usage, grain) for grain in ("user", "month", "total", "snapshot")
+    )
+    ranking = partial(breakdown_ranking, totals, tool_id, scratch=scratch)
+    # These are stored: the rankings need it, and the headline reads the top users too.
     steps = {
-        "tool_seats": lambda: scratch.store(seats.latest_seat_snapshot(facts, kpis.tools, tool_id)),
-        "tool_messages": lambda: scratch.store(tool_usage.power_users(of_month, tool_id)),
-        "tool_top_users": lambda: scratch.store(top_users(of_month, kpis.users, tool_id)),
+        "tool_top_users": lambda: scratch.store(top_users(users, kpis.users, tool_id)),
         "tool_models": partial(ranking, "model_messages", "model"),
         "tool_features": partial(ranking, "tool_usage", "feature"),
     }
-    return dict(zip(steps, run_together(spark, *steps.values()), strict=True)) | {
-        "tool_categories": tool_usage.messages_by_category(facts, tool_id),
-        "tool_credits": tool_usage.monthly_total(facts, tool_id, "credits_used", "credits"),
+    return dict(zip(steps, run_together(usage.sparkSession, *steps.values()), strict=True)) | {
+        "tool_seats": seats.latest_seat_snapshot(counts, kpis.tools, tool_id),
+        "tool_messages": tool_usage.power_users(users, tool_id),
+        "tool_categories": tool_usage.messages_by_category(months, tool_id),
+        "tool_credits": tool_usage.monthly_total(months, tool_id, "credits_used", "credits"),
     }
 
 

@@ -19,13 +19,14 @@ _TOOL_MONTH = ["month", "tool_id"]
 
 def delivered_months(facts: DataFrame, multipliers: DataFrame) -> DataFrame:
     """Per month and tool with facts: their sources and days, and if any is personal or priced."""
+    days = with_month(facts).groupBy(*_TOOL_MONTH, "date", "source", "metric")
+    return months_of_deliveries(days.agg(F.bool_or(is_person()).alias("personal")), multipliers)
+
+
+def months_of_deliveries(deliveries: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """``delivered_months`` from a row per tool, date, source and metric, marked if ``personal``."""
     prices = multipliers.select("tool_id", "metric", F.lit(True).alias("priced"))
-    days = (
-        with_month(facts)
-        .groupBy(*_TOOL_MONTH, "date", "source", "metric")
-        .agg(F.bool_or(is_person()).alias("personal"))
-        .join(prices, ["tool_id", "metric"], "left")
-    )
+    days = deliveries.join(prices, ["tool_id", "metric"], "left")
     return days.groupBy(_TOOL_MONTH).agg(
         F.collect_set("source").alias("sources"),
         F.size(F.collect_set("date")).cast("bigint").alias("days"),

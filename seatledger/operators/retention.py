@@ -20,7 +20,12 @@ def monthly_retention(facts: DataFrame) -> DataFrame:
 
     The latest month has no next one yet and shows 0.
     """
-    return _retention(active_months(facts)).drop("addresses")
+    return retention_of_months(active_months(facts))
+
+
+def retention_of_months(active: DataFrame) -> DataFrame:
+    """``monthly_retention`` from the distinct months, tools and user_ids with personal use."""
+    return _retention(active.select("month", "tool_id", "user_id")).drop("addresses")
 
 
 def retention_by_person(facts: DataFrame, renames: DataFrame) -> DataFrame:

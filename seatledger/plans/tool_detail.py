@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.kpis import Kpis
-from seatledger.operators import seats, tool_usage
+from seatledger.operators import rollups, seats, tool_usage
 from seatledger.schemas import MEMBERS
 from seatledger.sources.routes import CHAT_WORKSPACE
 from seatledger.sources.scratch import Scratch
@@ -68,6 +68,11 @@ def latest_seat_snapshot(
     return seats.latest_seat_snapshot(kpis.facts, kpis.tools, tool_id)
 
 
+def usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tool's usage by user and month, by month, in all and by seat snapshot, in one pass."""
+    return rollups.usage_rollup(Kpis.of_folder(spark, folder).facts)
+
+
 def shelfware_seats(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The seats unused for 60 days, by default as of the latest fact, with what each costs."""
     kpis = Kpis.of_folder(spark, folder)

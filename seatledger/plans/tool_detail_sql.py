@@ -72,3 +72,14 @@ ROSTER_DRIFT_USAGE = f"""
     FROM ({PERSONAL_USE}) f LEFT JOIN dim_user u ON u.user_id = f.user_id
     WHERE month = ({LAST_MONTH}) AND status IS NOT NULL GROUP BY ALL
 """
+
+USAGE_ROLLUP = f"""
+    WITH facts AS ({RECONCILED})
+    SELECT 'user' AS grain, tool_id, month, NULL::DATE AS snapshot_date, user_id,
+           if(summed, metric, NULL) AS metric, sum(value) FILTER (summed) AS value
+    FROM (SELECT *, metric IN ('messages', 'credits_used') AS summed FROM facts) GROUP BY ALL
+    UNION ALL SELECT 'month', tool_id, month, NULL, NULL, metric, sum(value) FROM facts GROUP BY ALL
+    UNION ALL SELECT 'total', tool_id, NULL, NULL, NULL, metric, sum(value) FROM facts GROUP BY ALL
+    UNION ALL SELECT 'snapshot', tool_id, NULL, date, NULL, metric, value
+              FROM facts WHERE user_id = '' AND starts_with(metric, 'seats_')
+"""
