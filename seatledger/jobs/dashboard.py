@@ -21,10 +21,11 @@ from seatledger.operators import audit, coverage, returns, seats, tool_usage
 from seatledger.operators.adoption import adoption_trend
 from seatledger.operators.hours import hours_by_estimate
 from seatledger.operators.registry import measurement_catalog
+from seatledger.operators.responses import dependence_answers
 from seatledger.operators.retention import retention_of_months
 from seatledger.operators.rollups import as_facts, at_grain, presence_rollup, usage_rollup
 from seatledger.operators.tool_usage import breakdown_ranking, top_users
-from seatledger.schemas import INGEST_LOG
+from seatledger.schemas import INGEST_LOG, RESPONSES
 from seatledger.sources.routes import CHAT_WORKSPACE
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import local_table
@@ -66,6 +67,7 @@ def publish_dashboard(
             "efficiency_roi": kpis.roi.where(in_month),
             "efficiency_responses": kpis.response_summary,
             "efficiency_mentions": kpis.tool_mentions,
+            "efficiency_dependence": dependence_answers(kpis.table(RESPONSES), kpis.users),
             **_tool_page(kpis, tool_id, in_month, scratch),
             "methodology_multipliers": kpis.current_multipliers,
             "methodology_tools": measurement_catalog(kpis.tools),

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.answers import band_midpoint, time_band, tool_list
 from seatledger.functions.calendar import month_of
+from seatledger.functions.cells import keyword, non_empty
 from seatledger.functions.numeric import rounded
 from seatledger.operators.keyed import keep_last
-from seatledger.operators.people import is_person
+from seatledger.operators.people import is_person, with_department
 from seatledger.schemas import RESPONSES
 from seatledger.sources.routes import SURVEY
 
 WEEKS_PER_MONTH = 4.33
 
+NO_ANSWER = "(no answer)"
+
 
 def is_response() -> Column:
     """Whether a typed record is a usable response: from a survey file, dated, and by someone."""
@@ -83,6 +86,40 @@ def tool_mentions(responses: DataFrame) -> DataFrame:
     return per_tool.agg(F.count("*").alias("mentions"))
 
 
+def dependence_answers(responses: DataFrame, users: DataFrame) -> DataFrame:
+    """How much losing the tools would slow respondents down: each answer's share, per month.
+
+    A response counts in the ``scope`` of all, in that of its user's department, and in that of each
+    tool that it names. Answers are trimmed and lowercased, but no scale is assumed. A share is of
+    all the group's responses, those without an answer included.
+    """
+
+    def group(scope: str, member: Column) -> Column:
+        return F.struct(F.lit(scope).alias("scope"), member.alias("member"))
+
+    pieces = F.transform(F.split(F.coalesce("tools_used", F.lit("")), ","), lambda one: F.trim(one))
+    groups = F.concat(
+        F.array(group("all", F.lit("all")), group("department", F.col("department"))),
+        F.transform(F.array_distinct(F.array_remove(pieces, "")), lambda one: group("tool", one)),
+    )
+    answered = with_department(responses, users).select(
+        month_of("survey_date").alias("month"),
+        F.inline(groups),
+        F.coalesce(non_empty(keyword("dependence")), F.lit(NO_ANSWER)).alias("answer"),
+        "weekly_minutes_saved_mid",
+    )
+    monthly_group = ["month", "scope", "member"]
+    answers = answered.groupBy(*monthly_group, "answer").agg(
+        F.count("*").alias("responses"),
+        F.avg("weekly_minutes_saved_mid").alias("avg_weekly_minutes"),
+    )
+    # Answers are free text, so a group may have too many of them for a window.
+    sizes = answered.groupBy(monthly_group).count()
+    share = (F.col("responses") / F.col("count")).alias("share")
+    shares = answers.join(sizes, monthly_group)
+    return shares.select(*monthly_group, "answer", "responses", share, "avg_weekly_minutes")
+
+
 def _distinct_answers(records: DataFrame, role: str) -> DataFrame:
     answered = records.where((F.col("route") == SURVEY) & F.col(role).isNotNull())
     return answered.groupBy(F.col(role).alias("answer")).agg(F.count("*").alias("responses"))

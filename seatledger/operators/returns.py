@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatledger.functions.calendar import months_through, quarter_of
+from seatledger.functions.calendar import month_of, months_through, quarter_of
 from seatledger.functions.numeric import or_zero, ratio, relative_gain, rounded
 from seatledger.operators.activity import personal_use, with_month
 from seatledger.operators.adoption import against_seats
@@ -61,6 +61,28 @@ def monthly_roi(scores: DataFrame) -> DataFrame:
     return scores.where("has_hours").select(*ROI_COLUMNS)
 
 
+def roi_with_hard_savings(
+    hours: DataFrame, ledger: DataFrame, tools: DataFrame, hourly_rate: float = DEFAULT_HOURLY_RATE
+) -> DataFrame:
+    """Unrounded ROI that counts a ledger (``tool_id``, ``date``, ``dollars``) beside hours saved.
+
+    A registered tool has a row for each month with hours or an entry. Negative and repeated entries
+    all count; those without a date or a registered tool count nowhere.
+    """
+    entries = ledger.dropna(subset="date").groupBy(month_of("date").alias("month"), "tool_id")
+    months = hours.join(entries.agg(F.sum("dollars").alias("saved")), ["month", "tool_id"], "full")
+    values = {name: or_zero(f"hours_saved_{name}") * hourly_rate for name in ESTIMATES}
+    saved, cost = or_zero("saved").cast("double"), monthly_licence_cost()
+    return months.join(tools, "tool_id").select(
+        "month",
+        "tool_id",
+        *(value.alias(f"value_{name}_usd") for name, value in values.items()),
+        saved.alias("hard_savings_usd"),
+        cost.alias("monthly_cost_usd"),
+        *(relative_gain(values[name] + saved, cost).alias(f"roi_{name}") for name in ESTIMATES),
+    )
+
+
 def executive_summary(scores: DataFrame) -> DataFrame:
     """Hours, value, spend and blended ROI over all tools, for each month that has adoption."""
     months = scores.groupBy("month").agg(F.bool_or("has_adoption").alias("listed"), *_totals())

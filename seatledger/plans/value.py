@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.kpis import Kpis
 from seatledger.operators import coverage, hours, identities, outcomes, returns
-from seatledger.schemas import AGREEMENTS, BIDS, MULTIPLIERS, RESPONSES, SUGGESTIONS, USER_MAPPING
+from seatledger.operators.responses import dependence_answers
+from seatledger.schemas import (
+    AGREEMENTS,
+    BIDS,
+    HARD_SAVINGS,
+    MULTIPLIERS,
+    RESPONSES,
+    SUGGESTIONS,
+    USER_MAPPING,
+)
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.tables import read_table
 
@@ -45,6 +54,19 @@ def roi_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return Kpis.of_folder(spark, folder).roi
 
 
+def hard_savings_roi(
+    spark: SparkSession, folder: str, inputs: str | None = None, ledger: DataFrame | None = None
+) -> DataFrame:
+    """Each tool's monthly ROI with hard savings counted beside the value of the hours saved.
+
+    Without ``ledger``, the table ``hard_savings`` is read from ``inputs`` or else from ``folder``.
+    """
+    kpis = Kpis.of_folder(spark, folder)
+    if ledger is None:
+        ledger = read_table(spark, inputs or folder, HARD_SAVINGS)
+    return returns.roi_with_hard_savings(kpis.hours_saved, ledger, kpis.tools, kpis.hourly_rate)
+
+
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's hours, value, spend and blended ROI over all tools."""
     return returns.executive_summary(Kpis.of_folder(spark, folder).scorecard)
@@ -72,6 +94,12 @@ def survey_tool_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return Kpis.of_folder(spark, folder).tool_mentions
 
 
+def survey_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much respondents depend on the tools: overall, by department and by tool named."""
+    kpis = Kpis.of_folder(spark, folder)
+    return dependence_answers(kpis.table(RESPONSES), kpis.users)
+
+
 def survey_model_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Reported against modelled hours for the same people, flagging months that are far apart."""
     kpis = Kpis.of_folder(spark, folder)

@@ -10,6 +10,7 @@ from seatledger.plans.common_sql import (
     WEEK,
     identity,
     rounded,
+    trimmed,
 )
 from seatledger.plans.configuration_sql import MULTIPLIER_CURRENT, MULTIPLIER_LOAD
 from seatledger.plans.retention_sql import IDENTITY_CHAIN_RESOLUTION
@@ -150,6 +151,39 @@ SURVEY_TOOL_MENTIONS = f"""
     GROUP BY ALL
 """
 
+SURVEY_DEPENDENCE = f"""
+    WITH memberships AS (
+        SELECT *, 'all' AS scope, 'all' AS member FROM fact_survey
+        UNION ALL SELECT s.*, 'department', coalesce(department, '(unmapped)')
+                  FROM fact_survey s LEFT JOIN dim_user USING (user_id)
+        UNION ALL SELECT *, 'tool',
+                         unnest(list_distinct([trim(name, ' ') FOR name IN split(tools_used, ',')]))
+                  FROM fact_survey),
+    answers AS (
+        SELECT {_RESPONSE_MONTH} AS month, scope, member,
+               coalesce(nullif(lower({trimmed("dependence")}), ''), '(no answer)') AS answer,
+               count(*) AS responses, avg(weekly_minutes_saved_mid) AS mean
+        FROM memberships WHERE scope <> 'tool' OR member <> '' GROUP BY ALL)
+    SELECT * EXCLUDE (mean),
+           responses / sum(responses) OVER (PARTITION BY month, scope, member) AS share,
+           mean AS avg_weekly_minutes
+    FROM answers
+"""
+
+# Reads a further table, hard_savings.
+ROI_WITH_HARD_SAVINGS = f"""
+    SELECT month, tool_id, coalesce(hours_saved_conservative, 0) * 85 AS value_conservative_usd,
+           coalesce(hours_saved_expected, 0) * 85 AS value_expected_usd,
+           coalesce(saved, 0) AS hard_savings_usd, {_LICENCE_COST} AS monthly_cost_usd,
+           (value_conservative_usd + hard_savings_usd - cost) / cost AS roi_conservative,
+           (value_expected_usd + hard_savings_usd - cost) / cost AS roi_expected
+    FROM ({HOURS_SAVED_MONTHLY})
+    FULL JOIN (SELECT {MONTH} AS month, tool_id, sum(dollars)::DOUBLE AS saved
+               FROM hard_savings WHERE date IS NOT NULL GROUP BY ALL) USING (month, tool_id)
+    JOIN (SELECT *, if({_LICENCE_COST} > 0, {_LICENCE_COST}, NULL) AS cost FROM ({TOOLS}))
+    USING (tool_id)
+"""
+
 SURVEY_MODEL_CALIBRATION = f"""
     WITH answers AS (
         SELECT {_RESPONSE_MONTH} AS month, user_id,

@@ -254,3 +254,6 @@ SUGGESTIONS = Table(
     {"date": "date", "user_id": "string", "editor": "string", "shown": "bigint"},
     key=("date", "user_id", "editor"),
 )
+
+# Money that a tool saved outright, such as cancelled outside spend. Corrections are negative.
+HARD_SAVINGS = Table("hard_savings", {"tool_id": "string", "date": "date", "dollars": "double"})
