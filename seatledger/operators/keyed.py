@@ -8,6 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.operators.bloom import split_by_keys
+
+# Spark judges a broadcast by compressed size, and fact keys compress twentyfold or more. A batch
+# with more rows than this is joined by a shuffle, however small its files are.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class Recency(NamedTuple):
     """Which of two rows with one key is the newer: the one that is greater in ``order``.
@@ -40,18 +46,23 @@ def upsert(
     incoming: DataFrame,
     key: Sequence[str],
     recency: Recency | None = None,
-    may_broadcast: bool = True,
+    n_incoming: int = 0,
 ) -> DataFrame:
     """The incoming rows, one per key, and the stored rows whose key is not among them.
 
     With ``recency``, a stored row that is strictly newer stays instead. Only the contested keys are
-    compared, so a batch small enough to broadcast never shuffles the rest.
+    compared, so a batch small enough to broadcast never shuffles the rest. Where ``n_incoming``
+    says that it is too large, a Bloom filter of its keys lets most stored rows pass the join by.
     """
-    keys = incoming if may_broadcast else incoming.hint("merge")
+    keys, spared = incoming, stored.limit(0)
+    if n_incoming > MAX_BROADCAST_KEYS:
+        keys = incoming.hint("merge")
+        stored, spared = split_by_keys(stored, incoming.select(*key), n_incoming)
     if recency:
         same = [*key, F.struct(F.lit(0), *recency.within).alias("_within")]
         rivals = stored.select("*", same[-1]).join(keys.select(same), [*key, "_within"], "semi")
         both = rivals.drop("_within").withColumn("_arriving", F.lit(False))
         both = both.unionByName(incoming.withColumn("_arriving", F.lit(True)))
         incoming = keep_last(both, key, [*recency.order, "_arriving"]).drop("_arriving")
-    return stored.join(keys.select(*key), list(key), "left_anti").unionByName(incoming)
+    kept = stored.join(keys.select(*key), list(key), "left_anti")
+    return kept.unionByName(spared).unionByName(incoming)

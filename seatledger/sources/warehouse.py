@@ -32,10 +32,6 @@ from seatledger.sources.tables import local_table, table_path
 # Appending to a table that is spread over this many folders rewrites it into one.
 MAX_FOLDERS = 32
 
-# Spark judges a broadcast by compressed size, and fact keys compress twentyfold or more. A batch
-# with more rows than this is joined by a shuffle, however small its files are.
-MAX_BROADCAST_KEYS = 1_000_000
-
 # A tool's month is cut into days once it has more rows than this, which is some ten megabytes.
 MAX_UNCUT_ROWS = 2_000_000
 
@@ -181,8 +177,8 @@ class Warehouse:
                 view.replace(table, upsert(view.read(table), rows, table.key, recency))
                 return
             arriving = _rows_per_day(table, rows)
-            small = arriving.total() <= MAX_BROADCAST_KEYS
-            view._rewrite(table, arriving, lambda old: upsert(old, rows, table.key, recency, small))
+            size = arriving.total()
+            view._rewrite(table, arriving, lambda old: upsert(old, rows, table.key, recency, size))
 
     def rewrite(
         self, table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from seatledger.operators import keyed
 from seatledger.operators.keyed import Recency
 from seatledger.schemas import FACTS, SETTINGS, USERS
 from seatledger.sources import warehouse as storage
@@ -22,7 +23,7 @@ def values(warehouse, months=None):
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, monkeypatch):
     if request.param == "shuffle":
-        monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
 
 
 def test_absent_tables_are_empty_and_have_their_schema(warehouse):
