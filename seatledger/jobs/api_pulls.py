@@ -58,8 +58,9 @@ def prepare_pulls(
     from ``pages``. A pull fails if one of them is gone, since the rest would give too small counts.
     """
     pages, fresh, may_be_late = _pending(warehouse, pages, history, scratch)
-    states = scratch.store(api_pages.pull_states(pages))
-    pulled = scratch.store(api_pages.pulled_facts(pages, states, lookback_days))
+    parsed = scratch.store(api_pages.parsed_pages(pages))
+    states = scratch.store(api_pages.pull_states(parsed))
+    pulled = scratch.store(api_pages.pulled_facts(parsed, states, lookback_days))
     lineage = {
         "ingested_at": moment(loaded_at),
         "feed": F.lit("pulls"),

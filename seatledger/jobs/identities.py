@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seatledger.functions.cells import identity, non_empty
 from seatledger.jobs.loads import register_users, resolves_identities
 from seatledger.jobs.problems import problems_of, record_problems
-from seatledger.operators.api_pages import CONVERSATION_LOG, directory_entries, failed_pulls
+from seatledger.operators import api_pages
 from seatledger.operators.identities import mapping_closure, resolved_facts, under_present_addresses
 from seatledger.operators.keyed import keep_last
 from seatledger.schemas import FACTS, IDENTITY_CLOSURE, ORG_LEVEL, USER_MAPPING
@@ -35,9 +35,10 @@ def load_mapping(warehouse: Warehouse, seed: DataFrame, pages: DataFrame | None
         rows = seed.select("source", "native_id", "user_id", F.lit("seed").alias("origin"))
         rows = rows.withColumns(dict.fromkeys(_PRECEDENCE, F.lit(None).cast("bigint")))
         if pages is not None:
-            failed, source = scratch.store(failed_pulls(pages, ["users"])), CONVERSATION_LOG.source
+            parsed = api_pages.parsed_pulls(pages, ["users"], scratch)
+            failed, source = api_pages.failed_pulls(parsed), api_pages.CONVERSATION_LOG.source
             record_problems(draft, problems_of(failed, "failed_pull", "pull_id", F.lit(source)))
-            listed = directory_entries(pages).join(failed, "pull_id", "left_anti")
+            listed = api_pages.directory_entries(parsed).join(failed, "pull_id", "left_anti")
             columns = (F.lit(source), "id", "email", F.lit("directory"), *_PRECEDENCE)
             rows = rows.union(listed.select(*columns))
         fault = (

@@ -7,6 +7,7 @@ so conversation titles and other content are skipped by the parser and never rea
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +23,7 @@ from seatledger.operators.keyed import keep_last
 from seatledger.operators.measures import measures, to_long
 from seatledger.operators.people import is_person
 from seatledger.schemas import ORG_LEVEL
+from seatledger.sources.scratch import Scratch
 
 LOOKBACK_DAYS = 30
 
@@ -30,27 +32,38 @@ ORG_METRICS_MAX_DAYS = 27
 
 _YEAR_10000 = 253_402_300_800
 
-_DIRECTORY_ENTRY = "id: string, email: string"
-_CONVERSATION = (
-    "user_id: string, owner_id: string, user_email: string, "
-    "created_at: double, last_active_at: double"
-)
-_CODING_DAY = (
-    "date: string, actor_email: string, actor: struct<email_address: string, email: string>, "
-    "core_metrics: struct<num_sessions: double, lines_of_code: struct<added: double>, "
-    "commits_by_claude_code: double>"
-)
-_ORG_DAY = "date: string, total_active_users: double, total_engaged_users: double"
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_OF_BODY = "nothing follows the body"
+# Per endpoint, the fields of a record.
+_RECORD_FIELDS = {
+    "users": "id: string, email: string",
+    "conversations": (
+        "user_id: string, owner_id: string, user_email: string, "
+        "created_at: double, last_active_at: double"
+    ),
+    "coding_usage": (
+        "date: string, actor_email: string, actor: struct<email_address: string, email: string>, "
+        "core_metrics: struct<num_sessions: double, lines_of_code: struct<added: double>, "
+        "commits_by_claude_code: double>"
+    ),
+    "org_metrics": "date: string, total_active_users: double, total_engaged_users: double",
+}
+
+# The endpoints whose pages are arrays of records. The others have that array under "data".
+_BARE_ARRAYS = ("org_metrics",)
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+_END_OF_BODY = "nothing_follows_the_body"
+_PAGE = ("pull_id", "page_no", "pulled_at", "requested_day")
 _FACT = ("pull_id", "date", "user_id", "metric")
 _PLACE = ("page_no", "position")
 
 
 @dataclass(frozen=True)
 class Connector:
-    """One vendor API: where its facts belong, and how its pages turn into facts."""
+    """One vendor API: where its facts belong, and how its ``parsed_pages`` turn into facts."""
 
     source: str
     tool_id: str
@@ -59,41 +72,73 @@ class Connector:
 
     def facts(self, pages: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
         """The facts of this API's sound pulls, one per pull, date, user and metric."""
-        failed = failed_pulls(pages, self.endpoints)
-        return self.shape(pages, lookback_days).join(failed, "pull_id", "left_anti")
+        parsed = parsed_pulls(pages, self.endpoints, Scratch(pages.sparkSession))
+        return self.shape(parsed, lookback_days).join(failed_pulls(parsed), "pull_id", "left_anti")
+
+
+def parsed_pages(pages: DataFrame, endpoints: Collection[str] = tuple(_RECORD_FIELDS)) -> DataFrame:
+    """The pages without their bodies: whether each is ``sound``, and its records.
+
+    A page is sound if its status is 200 and its body one whole JSON value. Its records are in the
+    column named for its endpoint. One parse tells both; only a body that does not fit its schema is
+    parsed again, to tell bad JSON from a field of another type. Store the result before using it.
+    """
+    own = {endpoint: F.col("endpoint") == endpoint for endpoint in endpoints}
+    read = pages.withColumns({name: F.when(own[name], _read_with_marker(name)) for name in own})
+
+    def records(endpoint: str, item: int) -> Column:
+        value = F.get(F.col(endpoint)["items"], item)
+        return value if endpoint in _BARE_ARRAYS else value["data"]
+
+    def fits(endpoint: str) -> Column:
+        intact = F.col(endpoint)["misfit"].isNull() & (F.size(F.col(endpoint)["items"]) == 2)
+        return (intact & F.get(records(endpoint, 1), 0)[_END_OF_BODY]).eqNullSafe(True)
+
+    is_json = reduce(operator.or_, map(fits, own)) | _is_one_json_value()
+    return read.select(
+        *_PAGE,
+        "endpoint",
+        ((F.col("http_status") == 200) & is_json).alias("sound"),
+        *(
+            F.when(fits(name), records(name, 0)).when(own[name], _read_leniently(name)).alias(name)
+            for name in own
+        ),
+    )
 
 
-def failed_pulls(pages: DataFrame, endpoints: Collection[str] | None = None) -> DataFrame:
-    """The pull_ids that have a page with an error status or without a valid JSON body.
+def parsed_pulls(pages: DataFrame, endpoints: Collection[str], scratch: Scratch) -> DataFrame:
+    """The stored ``parsed_pages`` of the pulls that have a page of one of these endpoints.
 
-    With ``endpoints``, only the pulls that have a page of those are judged. Other endpoints' bodies
-    are then read only if, and as far as, some pull mixes the two.
+    Other endpoints' bodies are read only if, and as far as, some pull mixes the two.
     """
-    if endpoints is not None:
-        own = F.col("endpoint").isin(*endpoints)
-        pulls = pages.groupBy("pull_id").agg((F.bool_or(own) & F.bool_or(~own)).alias("mixed"))
-        mixed = pulls.where("mixed").select("pull_id")
-        first, last = mixed.agg(F.min("pull_id"), F.max("pull_id")).first()
-        failed = failed_pulls(pages.where(own))
-        if first is None:
-            return failed
-        others = failed_pulls(pages.where(~own & F.col("pull_id").between(first, last)))
-        return failed.union(others.intersect(mixed)).distinct()
-    return pages.where(~_is_sound()).select("pull_id").distinct()
+    own = F.col("endpoint").isin(*endpoints)
+    pulls = pages.groupBy("pull_id").agg((F.bool_or(own) & F.bool_or(~own)).alias("mixed"))
+    mixed = pulls.where("mixed").select("pull_id")
+    first, last = mixed.agg(F.min("pull_id"), F.max("pull_id")).first()
+    wanted = pages.where(own)
+    if first is not None:
+        others = pages.where(~own & F.col("pull_id").between(first, last))
+        wanted = wanted.unionByName(others.join(mixed, "pull_id", "left_semi"))
+    return scratch.store(parsed_pages(wanted, endpoints))
+
+
+def failed_pulls(pages: DataFrame) -> DataFrame:
+    """The pull_ids that have one among their ``parsed_pages`` that is not sound."""
+    return pages.where("NOT sound").select("pull_id").distinct()
 
 
 def pull_states(pages: DataFrame) -> DataFrame:
-    """One row per pull and source that it has pages for, saying whether the pull ``failed``."""
+    """One row per pull and source that it has ``parsed_pages`` for, and whether it ``failed``."""
     endpoint = F.col("endpoint")
     source = F.coalesce(*(F.when(endpoint.isin(*api.endpoints), api.source) for api in CONNECTORS))
     pulls = pages.groupBy("pull_id").agg(
-        F.collect_set(source).alias("sources"), F.bool_or(~_is_sound()).alias("failed")
+        F.collect_set(source).alias("sources"), F.bool_or(~F.col("sound")).alias("failed")
     )
     return pulls.select("pull_id", F.explode("sources").alias("source"), "failed")
 
 
 def pulled_facts(pages: DataFrame, states: DataFrame, lookback_days: int) -> DataFrame:
-    """The facts of all APIs under their tool and source, given the pages' ``pull_states``."""
+    """The facts of all APIs under their tool and source, from ``parsed_pages`` and their states."""
     per_api = (
         api.shape(pages, lookback_days).withColumns(
             {"tool_id": F.lit(api.tool_id), "source": F.lit(api.source)}
@@ -106,7 +151,7 @@ def pulled_facts(pages: DataFrame, states: DataFrame, lookback_days: int) -> Dat
 
 def directory_entries(pages: DataFrame) -> DataFrame:
     """Each ``id`` and ``email`` that the directory's pages list, with its place in its pull."""
-    return _records(pages, "users", _DIRECTORY_ENTRY)
+    return _records(pages, "users")
 
 
 def pull_outcomes(states: DataFrame, facts: DataFrame, lookback_days: int) -> DataFrame:
@@ -130,7 +175,7 @@ def _conversation_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
     seconds = F.when(last_active != 0, last_active).otherwise(F.col("created_at"))
     oldest = epoch_seconds(F.col("pulled_at")) - lookback_days * SECONDS_PER_DAY
     conversations = (
-        _records(pages, "conversations", _CONVERSATION)
+        _records(pages, "conversations")
         .where((seconds >= oldest) & (seconds < _YEAR_10000))
         .select(
             "pull_id",
@@ -172,7 +217,7 @@ def _coding_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
     in_lookback = F.datediff(_pull_day(), "requested_day").between(1, lookback_days)
     written = F.col("date")
     email = F.coalesce(*map(non_empty, ["actor_email", "actor.email_address", "actor.email"]))
-    days = _records(pages.where(in_lookback), "coding_usage", _CODING_DAY).withColumns(
+    days = _records(pages.where(in_lookback), "coding_usage").withColumns(
         {
             "date": F.when(written.isNull(), F.col("requested_day")).otherwise(iso_day(written)),
             "user_id": identity(email),
@@ -188,9 +233,8 @@ def _coding_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
 
 
 def _org_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
-    """Daily active and engaged users of the whole organization. The pages are bare arrays."""
-    enveloped = pages.withColumn("body", F.concat(F.lit('{"data":'), "body", F.lit("}")))
-    days = _records(enveloped, "org_metrics", _ORG_DAY).withColumns(
+    """Daily active and engaged users of the whole organization."""
+    days = _records(pages, "org_metrics").withColumns(
         {"date": iso_day(F.col("date")), "user_id": F.lit(ORG_LEVEL)}
     )
     recent = days.where(F.datediff(_pull_day(), "date") <= min(lookback_days, ORG_METRICS_MAX_DAYS))
@@ -200,15 +244,13 @@ def _org_facts(pages: DataFrame, lookback_days: int) -> DataFrame:
     return _last_reported(recent, measured)
 
 
-def _records(pages: DataFrame, endpoint: str, record_fields: str) -> DataFrame:
-    """The records in the ``data`` array of an endpoint's pages, with their places in the pull."""
-    page = F.from_json("body", f"data array<struct<{record_fields}>>", _STRICT_JSON)
-    kept = ("pull_id", "page_no", "pulled_at", "requested_day")
+def _records(pages: DataFrame, endpoint: str) -> DataFrame:
+    """The records of an endpoint's ``parsed_pages``, with their places in the pull."""
     return (
         pages.where(F.col("endpoint") == endpoint)
-        .select(*kept, F.posexplode(page["data"]).alias("position", "record"))
+        .select(*_PAGE, F.posexplode(endpoint).alias("position", "record"))
         .where(F.col("record").isNotNull())
-        .select(*kept, "position", "record.*")
+        .select(*_PAGE, "position", "record.*")
     )
 
 
@@ -221,12 +263,29 @@ def _pull_day() -> Column:
     return F.col("pulled_at").cast("date")
 
 
-def _is_sound() -> Column:
+def _records_type(endpoint: str) -> str:
+    return f"array<struct<{_RECORD_FIELDS[endpoint]}, {_END_OF_BODY}: boolean>>"
+
+
+def _read_with_marker(endpoint: str) -> Column:
     # Spark's JSON functions stop after the first value and overlook what follows. Only a body that
     # is one whole JSON value makes the marker placed behind it the second of exactly two items.
+    kind, marker = _records_type(endpoint), f'[{{"{_END_OF_BODY}":true}}]'
+    if endpoint not in _BARE_ARRAYS:
+        kind, marker = f"struct<data: {kind}>", f'{{"data":{marker}}}'
+    framed = F.concat(F.lit('{"items":['), "body", F.lit(f",{marker}]}}"))
+    return F.from_json(framed, f"items array<{kind}>, misfit string", _STRICT_JSON)
+
+
+def _read_leniently(endpoint: str) -> Column:
+    body = F.concat(F.lit('{"data":'), "body", F.lit("}")) if endpoint in _BARE_ARRAYS else "body"
+    return F.from_json(body, f"data {_records_type(endpoint)}", _STRICT_JSON)["data"]
+
+
+def _is_one_json_value() -> Column:
     framed = F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]'))
     rest = F.slice(F.from_json(framed, "array<string>", _STRICT_JSON), 2, 2)
-    return (F.col("http_status") == 200) & rest.eqNullSafe(F.array(F.lit(_END_OF_BODY)))
+    return rest.eqNullSafe(F.array(F.lit(_END_OF_BODY)))
 
 
 CONVERSATION_LOG = Connector(

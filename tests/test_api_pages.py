@@ -3,10 +3,14 @@
 import re
 from datetime import timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from seatledger.jobs.api_pulls import load_pulls, source_outcomes
 from seatledger.jobs.problems import PROBLEMS
+from seatledger.operators import api_pages
 from seatledger.operators.api_pages import CODING_USAGE, CONVERSATION_LOG, ORG_METRICS, failed_pulls
 from seatledger.schemas import FACTS, INGEST_LOG, USERS
+from seatledger.sources.scratch import Scratch
 from tests.builders import ANA, BO, CY, PULLED_AT, on, page, pages, rows
 
 
@@ -25,7 +29,24 @@ def test_one_bad_page_fails_its_pull(spark):
     good = ["{}", "[]", "null", ' {"a": 1, "a": 2}\n']
     landed = [page(pull, 1, "users", body) for pull, body in enumerate(bad + good)]
     landed += [page(50, 1, "users", []), page(50, 2, "anything", [], status=429)]
-    assert rows(failed_pulls(pages(spark, *landed))) == [(pull,) for pull in [*range(len(bad)), 50]]
+    for endpoint in ("users", "org_metrics"):
+        parsed = api_pages.parsed_pages(pages(spark, *landed).replace("users", endpoint))
+        assert rows(failed_pulls(parsed)) == [(pull,) for pull in [*range(len(bad)), 50]]
+
+
+def test_a_body_that_fits_its_schema_is_parsed_once(spark, monkeypatch):
+    again, lenient = F.raise_error(F.lit("parsed again")), api_pages._read_leniently
+    monkeypatch.setattr(api_pages, "_is_one_json_value", lambda: again.cast("boolean"))
+    monkeypatch.setattr(api_pages, "_read_leniently", lambda of: F.coalesce(again, lenient(of)))
+    endpoints = ("users", "conversations", "coding_usage", "org_metrics")
+    landed = pages(spark, *(page(1, 1, name, [{"unknown": [1]}, {}]) for name in endpoints))
+    parsed = api_pages.parsed_pages(landed.repartition(1)).collect()
+    assert [(row.sound, len(row[row.endpoint])) for row in parsed] == [(True, 2)] * 4
+
+
+def test_a_field_of_another_type_costs_only_itself(spark):
+    logged = [{"user_email": ANA, "created_at": ago(hours=1), "last_active_at": "soon"}] * 2
+    assert conversations(spark, page(1, 1, "conversations", logged)) == [(1, on("06-10"), ANA, 2)]
 
 
 def test_accounts_resolve_through_the_same_pulls_directory(spark):
@@ -66,8 +87,9 @@ def test_repeated_records_count_but_repeated_pages_do_not(spark):
 
 def test_content_fields_are_not_in_the_plan(spark):
     logged = page(1, 1, "conversations", [{"user_email": ANA, "title": "a private matter"}])
-    facts = CONVERSATION_LOG.facts(pages(spark, logged))
-    assert "title" not in facts._jdf.queryExecution().analyzed().toString()
+    parsed = api_pages.parsed_pages(pages(spark, logged))
+    assert "title" not in parsed._jdf.queryExecution().analyzed().toString()
+    assert "private" not in str(parsed.collect())
 
 
 def test_coding_records_are_flattened_and_the_last_value_wins(spark):
@@ -167,7 +189,8 @@ def test_a_pull_that_grows_is_loaded_again_whole_or_not_at_all(spark, warehouse)
     assert rows(warehouse.read(FACTS), "metric", "value") == [("active", 1), ("conversations", 2)]
 
 
-def test_one_api_reads_no_body_of_another(spark, tmp_path, configure):
+def test_one_api_reads_no_body_of_another(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(Scratch, "store", lambda scratch, frame: frame)
     configure({"spark.sql.maxMetadataStringLength": 10_000})
     landed = pages(spark, active_users(1, 1, "06-01", 5), page(2, 1, "users", []))
     landed.write.parquet(str(tmp_path / "pages"))
