@@ -62,7 +62,7 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
-    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    def measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
         """``store`` the rows, and take aggregates of them during the write, at no further job."""
         observation = Observation()
         named = (aggregate.alias(name) for name, aggregate in aggregates.items())

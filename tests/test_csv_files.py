@@ -47,7 +47,7 @@ def test_a_wrapped_record_is_judged_by_its_lines_bytes_and_fields(spark, tmp_pat
         "lines fit.csv": wrapping(["x"] * 8),
         "bytes fit.csv": wrapping(["x" * 89]),
         "fields fit.csv": wrapping(["1,2,3"] * 2),
-        "prose.csv": wrapping(["one, two, three", "and so on"] * 4),
+        "prose.csv": wrapping(["a, b, c", "and so on"] * 4),
     }
     manifest = list_csv_files(spark, write_files(tmp_path, files), scratch)
     lines = read_lines(manifest, scratch, WrapLimits(max_lines=10, max_bytes=100, max_lookalikes=4))
