@@ -23,7 +23,6 @@ from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +32,18 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatledger.jobs.running import logger
 from seatledger.llm.arrays import list_array, offsets_of, slices_of
 from seatledger.llm.frames import Batches, broadcast_if_small, ids_and_texts, map_batches
 from seatledger.llm.texts import text_chunks
 from seatledger.llm.tokenizing import Encoder
-from seatledger.sources.files import Files, literal_path
+from seatledger.sources.files import Files, arrow_location, literal_path
 
-# The dictionary is for short documents, and is trained on documents of this size at most.
-SHORT_DOCUMENT_BYTES = 8192
+# The dictionary is for short documents. So it is trained on slices of texts of this length at most.
+SAMPLE_CHARACTERS = 4096
+
+# A dictionary takes no more than this part of the bytes of its samples.
+_SAMPLE_BYTES_PER_BYTE = 8
 
 _INDEX_DDL = "doc_id long, shard int, offset long, size long, n_tokens long, start_in_shard long"
 _IDS_PER_BATCH = 1 << 20
@@ -59,11 +62,13 @@ def write_tokens(
     """Tokenize whole texts, append ``end_id`` to each, and write them to a new folder.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library, needed on this machine only. The
-    dictionary is trained on at most ``dictionary_documents`` short documents; with too few to train
-    on, it is empty. There is a shard per range partition, sized by the session's shuffle settings.
+    dictionary is trained on at most ``dictionary_documents`` short documents and slices of long
+    ones, and shrinks to suit a small sample. A corpus of just a few lines has none, which is
+    logged. There is a shard per range partition, sized by the session's shuffle settings.
 
-    A null text is empty and gives just the end id. Every row is written, repeated ones too. Null
-    ids come first, and equal ids in the order of their texts' hashes. Other columns are ignored.
+    A null text is empty and gives just the end id, and a text of any length is one frame. Every row
+    is written, repeated ones too. Null ids come first, and equal ids in the order of their texts'
+    hashes. An empty table gives an empty store. Other columns are ignored.
     """
     spark, docs = docs.sparkSession, ids_and_texts(docs)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -71,7 +76,7 @@ def write_tokens(
     if not 0 <= end_id <= np.iinfo(encoder.id_type).max:
         raise ValueError(f"end_id {end_id} does not fit this tokenizer's ids")
     folder = Files(spark).qualified(folder)
-    system, root = _locate(folder)
+    system, root = arrow_location(folder)
     if system.get_file_info(root).type != fs.FileType.NotFound:
         raise FileExistsError(folder)
     system.create_dir(root)
@@ -153,18 +158,33 @@ def _serialized(encoder: Broadcast, end_id: int, texts: list[bytes]) -> tuple[li
     return [ids + end for ids in encoder.value.encode(texts)], len(end)
 
 
-def _train_dictionary(docs: DataFrame, serialize, size: int, n_documents: int) -> bytes:
+def _train_dictionary(docs: DataFrame, serialize, size: int, n_samples: int) -> bytes:
+    """Train on slices that are drawn evenly from all the text. A short document is one slice."""
+    if not n_samples:
+        return b""
+
     def serialized(batches: Batches) -> Batches:
         for _, texts in text_chunks(batches):
             yield pa.record_batch({"ids": serialize(list(texts))[0]})
 
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
-    short = docs.where((F.octet_length("text") <= SHORT_DOCUMENT_BYTES) & (draw < 2 * n_documents))
-    samples = map_batches(short.orderBy(draw, "text").limit(n_documents), serialized, "ids binary")
-    arrays = sorted({bytes(row.ids) for row in samples.collect()})
-    if len(arrays) < 16 or sum(map(len, arrays)) < size:
+    n_slices = F.ceil(F.length("text") / SAMPLE_CHARACTERS).cast("int")
+    draw = F.pmod(F.xxhash64("hash", "slice"), F.lit(docs.agg(F.sum(n_slices)).first()[0] or 1))
+    piece = F.substring("text", F.col("slice") * SAMPLE_CHARACTERS + 1, SAMPLE_CHARACTERS)
+    drawn = (
+        docs.where(F.col("text") != "")
+        .withColumn("hash", F.xxhash64("doc_id", "text"))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        .where(draw < 2 * n_samples)
+        .select(draw.alias("draw"), piece.alias("text"))
+    )
+    samples = map_batches(drawn.orderBy("draw", "text").limit(n_samples), serialized, "ids binary")
+    arrays = sorted(bytes(row.ids) for row in samples.collect())
+    size = min(size, sum(map(len, arrays)) // _SAMPLE_BYTES_PER_BYTE)
+    try:
+        return zstandard.train_dictionary(size, arrays, k=64, d=6).as_bytes()
+    except zstandard.ZstdError as error:
+        logger.warning("no dictionary can be trained on %d samples: %s", len(arrays), error)
         return b""
-    return zstandard.train_dictionary(size, arrays, k=64, d=6).as_bytes()
 
 
 def _write_shard(folder: str, serialize, dictionary: bytes, batches: Batches) -> Batches:
@@ -178,7 +198,7 @@ def _write_shard(folder: str, serialize, dictionary: bytes, batches: Batches) ->
     if first is None:
         return
     shard = TaskContext.get().partitionId()
-    system, root = _locate(folder)
+    system, root = arrow_location(folder)
     attempt = f"{root}/_attempt-{uuid.uuid4().hex}"
     shared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(level=2, dict_data=shared, write_checksum=True)
@@ -205,7 +225,7 @@ def _write_shard(folder: str, serialize, dictionary: bytes, batches: Batches) ->
 
 
 def _read_frames(folder: str, dictionary: bytes, id_type: str, batches: Batches) -> Batches:
-    system, root = _locate(folder)
+    system, root = arrow_location(folder)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for batch in batches:
         for first, last in slices_of(offsets_of(batch["n_tokens"].to_numpy()), _IDS_PER_BATCH):
@@ -243,20 +263,13 @@ def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shard-{shard:07d}.zst"
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and inner path of a path that Hadoop has qualified, and so not escaped."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _write_file(path: str, data: bytes) -> None:
-    system, inner = _locate(path)
+    system, inner = arrow_location(path)
     with system.open_output_stream(inner, compression=None) as stream:
         stream.write(data)
 
 
 def _read_file(path: str) -> bytes:
-    system, inner = _locate(path)
+    system, inner = arrow_location(path)
     with system.open_input_file(inner) as file:
         return file.read()
