@@ -6,8 +6,8 @@ on the full sets. Buckets are neither capped nor expanded into pairs:
 1. Documents with equal sets collapse into one.
 2. Each document is compared with one *leader*, the most central document of its buckets. That
    settles most of a large group of near copies with one comparison each.
-3. Where a bucket is still crowded, as a shared passage makes it, the documents with too many
-   shingles of their own to reach the threshold with anyone leave it. That takes linear time.
+3. Where a bucket is still crowded, as a page template makes it, an exact prefix filter finds the
+   documents that can have no partner there, and those that need not meet each other.
 4. Buckets that still hold different groups are screened tile by tile on sketches of the signatures.
 5. The documents that pass are compared exactly, again in tiles, which return a spanning forest.
 6. The links are closed into connected components.
@@ -46,6 +46,7 @@ SHINGLES_PER_BLOCK = 500_000
 
 _SIGNATURE_DDL = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch binary"
 _LINK = ["doc_id", "other_id"]
+_MEMBER = ["group", "doc_id", "label", "passive", "weight"]
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,14 @@ class Similarity:
         """A row per document and shingle."""
         for rows, texts in text_chunks(batches):
             sets = list(shingle_sets(texts, self.shingle_words))
-            ids = np.repeat(rows["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
-            yield pa.record_batch({"doc_id": ids, "shingle": np.concatenate(sets).view(np.int64)})
+            sizes = [len(shingles) for shingles in sets]
+            yield pa.record_batch(
+                {
+                    "doc_id": np.repeat(rows["doc_id"].to_numpy(), sizes),
+                    "n_shingles": np.repeat(sizes, sizes),
+                    "shingle": np.concatenate(sets).view(np.int64),
+                }
+            )
 
     def screen(self, tile: pa.RecordBatch) -> list[tuple]:
         """The members whose sketch agrees well enough with that of a member with another label."""
@@ -97,7 +104,7 @@ class Similarity:
             alike = (agreement >= least) & (labels[later] != labels[row])
             suspect[later] |= alike
             suspect[row] |= alike.any()
-        names = ("hub", "doc_id", "label", "n_shingles")
+        names = ("hub", "doc_id", "label", "passive", "n_shingles")
         return list(zip(*(tile[name].to_numpy()[suspect] for name in names)))
 
     def links_to_leader(self, tile: pa.RecordBatch) -> list[tuple]:
@@ -133,7 +140,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     A null or blank text has no shingles and is linked with nothing. Rows that share an id are one
     document, with the greatest of their texts. A row without an id is linked with nothing, has no
-    component and is kept. Other columns are ignored.
+    component and is kept. Texts of any length are compared whole, an empty table gives no rows, and
+    other columns are ignored.
     """
     return _groups(one_row_per_id(ids_and_texts(docs)), similarity)
 
@@ -185,7 +193,7 @@ def _links(
     texts = work.store(docs.join(broadcast_if_small(led), "doc_id", "left_semi"))
 
     def confirmed(groups: DataFrame, compare) -> DataFrame:
-        planned = plan_tiles(groups, SHINGLES_PER_BLOCK, work)
+        planned = _planned(groups, SHINGLES_PER_BLOCK, work)
         return map_tiles(planned.join(narrowed(texts, groups, "doc_id"), "doc_id"), compare, _LINK)
 
     stars = work.store(confirmed(work.store(_followings(led)), similarity.links_to_leader))
@@ -194,6 +202,7 @@ def _links(
             F.col("bucket").alias("group"),
             "doc_id",
             F.coalesce("other_id", "doc_id").alias("label"),
+            F.lit(0).alias("passive"),
             F.lit(1).alias("weight"),
             "hub",
             "n_shingles",
@@ -201,9 +210,9 @@ def _links(
     )
     buckets = _thinned(buckets, texts, similarity, work)
     sketches = narrowed(signed.select("doc_id", "sketch"), led, "doc_id")
-    tiles = plan_tiles(buckets, SKETCHES_PER_BLOCK, work).join(sketches, "doc_id")
+    tiles = _planned(buckets, SKETCHES_PER_BLOCK, work).join(sketches, "doc_id")
     # Suspects regroup by hub. A pair's many buckets mostly have one, so a text travels few times.
-    suspects = map_tiles(tiles, similarity.screen, ["group", "doc_id", "label", "weight"])
+    suspects = map_tiles(tiles, similarity.screen, _MEMBER)
     return stars.union(confirmed(work.store(suspects.distinct()), similarity.spanning_links))
 
 
@@ -231,17 +240,26 @@ def _followings(led: DataFrame) -> DataFrame:
         F.col("leader").alias("group"),
         "doc_id",
         (F.col("doc_id") != F.col("leader")).cast("long").alias("label"),
+        F.lit(0).alias("passive"),
         F.col("n_shingles").alias("weight"),
     )
 
 
+def _planned(members: DataFrame, block_weight: int, work: Workspace) -> DataFrame:
+    """``plan_tiles`` with all passive members under one label, since they need not meet."""
+    label = F.struct("passive", F.when(F.col("passive") == 0, F.col("label")).alias("own"))
+    relabelled = members.withColumn("own_label", F.col("label")).withColumn("label", label)
+    planned = plan_tiles(relabelled, block_weight, work)
+    return planned.drop("label").withColumnRenamed("own_label", "label")
+
+
 def _thinned(
     buckets: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """Take the documents that provably have no partner there out of the crowded buckets.
 
-    A shingle that no other document of the crowd has adds to every union and to no intersection.
-    So a document's own such shingles, and the fewest that a partner can have, bound its similarity.
+    A document of the crowd is *passive* if it follows no leader and cannot be the smaller of a
+    similar pair in the crowd. No two of those are similar, in whatever bucket they meet.
     """
     labels = buckets.groupBy("group").agg(F.count_distinct("label").alias("labels"))
     crowded = work.store(labels.where(F.col("labels") > SKETCHES_PER_BLOCK))
@@ -250,20 +268,41 @@ def _thinned(
     marked = buckets.join(broadcast_if_small(crowded), "group", "left")
     crowd = work.store(marked.where("labels IS NOT NULL").select("doc_id", "n_shingles").distinct())
     texts = texts.join(broadcast_if_small(crowd), "doc_id", "left_semi")
-    private = (
-        map_batches(texts, similarity.shingles, "doc_id long, shingle long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
+    roles = work.store(crowd.join(_prefix_roles(texts, similarity, work), "doc_id", "left"))
+    alone = F.col("label") == F.col("doc_id")
+    passive = F.col("in_crowd") & alone & ~F.col("may_be_smaller").eqNullSafe(True)
+    roles = roles.select("doc_id", "may_be_smaller", F.lit(True).alias("in_crowd"))
+    return work.store(
+        marked.join(broadcast_if_small(roles), "doc_id", "left")
+        .where("labels IS NULL OR may_be_smaller IS NOT NULL")
+        .withColumn("passive", passive.eqNullSafe(True).cast("int"))
+        .select(buckets.columns)
+    )
+
+
+def _prefix_roles(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The documents that may be similar to another of these, and whether each ``may_be_smaller``.
+
+    With shingles ordered from the rarest, the first that a similar pair shares is followed by all
+    the others. Those are t of the larger set at least, and 2t / (1 + t) of the smaller. So it lies
+    in a prefix of the one, and in a shorter prefix of the other (Xiao et al., "Efficient similarity
+    joins for near duplicate detection", 2008).
+    """
+    part, whole = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
+    shingles = map_batches(texts, similarity.shingles, "doc_id long, n_shingles long, shingle long")
+    shared = work.store(shingles.groupBy("shingle").count().where("count > 1"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    remaining, size = F.col("remaining"), F.col("n_shingles")
+    prefixes = work.store(
+        shingles.join(broadcast_if_small(shared), "shingle")
+        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+        .where(whole * remaining >= part * size)
+        .select("doc_id", "shingle", ((whole + part) * remaining >= 2 * part * size).alias("early"))
     )
-    crowd = work.store(crowd.join(private, "doc_id", "left").fillna(0, "own"))
-    fewest = crowd.agg(F.min("own")).first()[0]
-    bound = (F.col("n_shingles") - F.col("own")) / (F.col("n_shingles") + fewest)
-    bounds = broadcast_if_small(crowd.select("doc_id", bound.alias("bound")))
-    stays = F.col("labels").isNull() | (F.col("bound") >= similarity.threshold - 1e-9)
-    return work.store(marked.join(bounds, "doc_id", "left").where(stays).select(buckets.columns))
+    holders = prefixes.groupBy("shingle").agg(F.count("*").alias("n"), F.max("early").alias("any"))
+    met = broadcast_if_small(work.store(holders.where("n > 1 AND `any`").select("shingle")))
+    meeting = prefixes.join(met, "shingle")
+    return meeting.groupBy("doc_id").agg(F.max("early").alias("may_be_smaller"))
 
 
 class _Overlaps:

@@ -3,13 +3,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seatledger.llm import near_duplicates as module
 from seatledger.llm.components import connected_components
 from seatledger.llm.frames import Workspace
 from seatledger.llm.minmax_hash import MinMaxHash
 from seatledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from seatledger.llm.tiles import plan_tiles
+from seatledger.llm.tiles import map_tiles, plan_tiles
 from seatledger.sources.tables import local_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, with_edits
 
@@ -86,6 +87,28 @@ def test_a_crowd_that_only_shares_a_passage_is_not_compared_in_pairs(spark, monk
     assert brute_force(texts)[150][1] == 7 and max(screened) <= 21
 
 
+def test_templated_pages_cost_comparisons_in_proportion_to_their_number(spark, monkeypatch):
+    template, n_pages = prose(0, 160), 600
+    texts = {n: f"{template} {prose(100 + n, 40)}" for n in range(n_pages)}
+    # A near copy, and pages with so little of their own that the template is in their prefixes.
+    texts |= {-1: texts[7] + " more", **{-n: f"{template} {prose(n, 20)}" for n in (2, 3)}}
+    comparisons = []
+
+    def counting(planned, function, names):
+        tiles = planned.select("group", "is_core", F.explode("tiles")).groupBy("group", "col")
+        sizes = tiles.agg((F.count_if(~F.col("is_core")) * F.count("*")).alias("pairs"))
+        comparisons.append(sizes.agg(F.sum("pairs")).first()[0] or 0)
+        return map_tiles(planned, function, names)
+
+    monkeypatch.setattr(module, "SKETCHES_PER_BLOCK", 100)
+    monkeypatch.setattr(module, "map_tiles", counting)
+    expected = brute_force(texts)
+    assert found(documents(spark, texts)) == expected
+    assert (expected[7][1], expected[-2][1]) == (-1, -3)
+    _, screened, confirmed = comparisons
+    assert screened < 2 * MinMaxHash().bands * n_pages and confirmed < 20 * n_pages
+
+
 def test_the_threshold_itself_links(spark):
     first, second = (prose(seed, 104).split() for seed in (0, 1))
     texts = dict(enumerate(map(" ".join, [first, first[:79], second, second[:78]])))
