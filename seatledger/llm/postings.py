@@ -76,7 +76,7 @@ class PositionalIndex:
         """Every occurrence of each phrase, given as rows of a distinct ``phrase_id`` and ``terms``.
 
         An occurrence is a posting of the phrase's rarest term such that each other term stands
-        within ``slop`` words of where the phrase would put it; one word may serve two equal terms.
+        within ``slop`` words of where the phrase would put it, each on a word of its own.
         Returns ``phrase_id``, ``doc_id``, ``start`` (where the first term would stand) and
         ``distance``, the furthest that a term is out of place. An exact match has distance 0.
 
@@ -106,12 +106,11 @@ class PositionalIndex:
             )
             documents = work.store(leads.select("doc_id").distinct())
             postings = narrowed(narrowed(self.postings, documents, "doc_id"), vocabulary, "term")
+            hits = probes.join(postings, ["doc_id", "position", "term"])
             found = (
-                probes.join(postings, ["doc_id", "position", "term"])
-                .groupBy(*place, "length", "offset")
-                .agg(F.min(F.abs("shift")).alias("distance"))
+                _seated_terms(hits, [*place, "length"], slop)
                 .groupBy(*place, "length")
-                .agg(F.count("*").alias("terms"), F.max("distance").alias("distance"))
+                .agg(F.sum("slots").alias("terms"), F.max("distance").alias("distance"))
             )
             return Workspace(spark).store(found.where("terms = length").select(*place, "distance"))
 
@@ -129,6 +128,31 @@ class PositionalIndex:
         return work.store(ranked), vocabulary
 
 
+def _seated_terms(hits: DataFrame, place: list[str], slop: int) -> DataFrame:
+    """Per place and term, the ``slots`` that were hit and the least ``distance`` that seats them.
+
+    Each slot needs a word of its own. Taken in order, each can do no better than the first free one
+    within its reach. A term whose slots cannot all be seated is left out.
+    """
+    if not slop:
+        return hits.withColumns({"slots": F.lit(1), "distance": F.lit(0)})
+
+    def seats_all(reach: Column) -> Column:
+        def next_seat(taken: Column, offset: Column) -> Column:
+            free = F.filter("words", lambda word: (word > taken) & (F.abs(word - offset) <= reach))
+            return F.array_min(free)
+
+        return F.aggregate("offsets", F.lit(-slop - 1), next_seat).isNotNull()
+
+    terms = hits.groupBy(*place, "term").agg(
+        F.sort_array(F.collect_set("offset")).alias("offsets"),
+        F.collect_set(F.col("offset") + F.col("shift")).alias("words"),
+    )
+    distance = F.array_min(F.filter(F.sequence(F.lit(0), F.lit(slop)), seats_all))
+    seated = terms.withColumns({"slots": F.size("offsets"), "distance": distance})
+    return seated.dropna(subset="distance")
+
+
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 

@@ -1,4 +1,7 @@
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -82,3 +85,27 @@ def test_a_stored_index_finds_phrases_exactly_and_nearly(spark, tmp_path):
     phrases = asked.select("phrase_id", terms_of("text").alias("terms"))
     assert by_id(index.search(phrases), "start", "distance") == {1: (1, 0)}
     assert by_id(index.search(phrases, slop=2), "start", "distance") == {1: (1, 0), 2: (0, 1)}
+
+
+@pytest.mark.parametrize("slop", [0, 1, 4])
+def test_proximity_matches_trying_every_seating_of_repeated_terms(spark, tmp_path, slop):
+    rng = random.Random(0)
+    texts = {n: rng.choices(["to", "be", "or", "not"], (5, 4, 2, 1), k=n % 14) for n in range(70)}
+    texts[-1] = "to be or not".split()
+    asked = ["to be or not to be", "be be be", "or to to"]
+    counts, expected = Counter(word for words in texts.values() for word in words), {}
+    for phrase, (doc_id, words) in product(asked, texts.items()):
+        terms = phrase.split()
+        lists = [[at for at, word in enumerate(words) if word == term] for term in terms]
+        rarest = terms.index(min(terms, key=counts.get))
+        for anchor, seats in product(lists[rarest], product(*lists)):
+            place = phrase, doc_id, anchor - rarest
+            distance = max(abs(at - place[2] - offset) for offset, at in enumerate(seats))
+            if len(set(seats)) == len(seats) and distance <= expected.get(place, slop):
+                expected[place] = distance
+
+    docs = documents(spark, {n: " ".join(words) for n, words in texts.items()})
+    phrases = local_table(spark, zip(asked), "phrase_id string")
+    phrases = phrases.withColumn("terms", terms_of("phrase_id"))
+    found = PositionalIndex.build(docs, str(tmp_path / "index")).search(phrases, slop)
+    assert {row[:3]: row.distance for row in found.collect()} == expected
