@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import operator
-import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatledger.session import show_package_to_workers
 from seatledger.sources.scratch import Scratch
 
 # The most rows of a few numbers each that are ever broadcast: some tens of megabytes.
@@ -19,6 +21,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, what that setting was when each of its running writes began.
+_writes: defaultdict[SparkSession, list[str]] = defaultdict(list)
+_writes_lock = Lock()
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -30,13 +36,22 @@ class Workspace(Scratch):
     """
 
     def store(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        previous = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _releasing_shuffles(rows.sparkSession):
             return super().store(rows)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, previous)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The first of any overlapping writes switches the release on, and the last one back."""
+    with _writes_lock:
+        previous = _writes[spark]
+        previous.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, previous.pop())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -102,13 +117,13 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], ddl: st
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 
-    _show_package_to_workers(rows.sparkSession)
+    show_package_to_workers(rows.sparkSession)
     return rows.mapInArrow(run, ddl)
 
 
 def map_columns(function: Callable[..., pa.Array], ddl: str, *columns: Column | str) -> Column:
     """Apply a function of this package to Arrow columns."""
-    _show_package_to_workers(SparkSession.active())
+    show_package_to_workers(SparkSession.active())
     return F.arrow_udf(lambda *arrays: function(*arrays), ddl)(*columns)
 
 
@@ -125,13 +140,3 @@ def sum_over_partitions(
     totals = map_batches(rows, partition_total, "total binary").rdd
     arrays = totals.map(lambda row: np.frombuffer(row.total).reshape(shape))
     return np.zeros(shape) + arrays.treeAggregate(0.0, operator.add, operator.add, depth=3)
-
-
-def _show_package_to_workers(spark: SparkSession) -> None:
-    """Let a local session's workers import the library from where this process found it."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        root = str(Path(__file__).parents[2])
-        known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-        if root not in known:
-            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
