@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from seatledger.llm import ntt
 from seatledger.llm.periodic_runs import Repetition, collapse_runs, periodic_runs
-from seatledger.llm.queries import periodic_run_report
+from seatledger.llm.reports import periodic_run_report
 from seatledger.llm.texts import Texts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
 
