@@ -28,6 +28,8 @@ _PASSES = 4
 # A source's permutation is summed in 2 ** this many stripes, so that no task gets all its blocks.
 _STRIPE_BITS = 10
 
+_OF_SOURCE = ("exponent", "weight")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -36,19 +38,26 @@ class Recipe:
     ``budget`` is the number of tokens to draw, as a multiple of those in the corpus. The exponent
     falls from 1 until the weights' entropy reaches ``target_entropy`` (1 is that of equal weights),
     or until a source would be read more than ``max_epochs`` times, whichever comes first.
+    ``gap_closed`` raises the target to that part of the way from the corpus's own entropy to 1, so
+    that it means the same for any corpus.
+
+    With the defaults, a corpus that is even enough, or has one source, comes out whole.
     """
 
-    budget: float = 0.8
+    budget: float = 1.0
     target_entropy: float = 0.98
     max_epochs: float = 2.0
     block_tokens: int = 65_536
     seed: int = 0
+    gap_closed: float = 0.0
 
     def __post_init__(self):
         if not 0 < self.budget <= self.max_epochs:
             raise ValueError("budget must be positive, and no greater than max_epochs")
-        if not 0 <= self.target_entropy <= 1 or self.block_tokens < 1:
-            raise ValueError("target_entropy must be from 0 to 1, and block_tokens positive")
+        if not (0 <= self.target_entropy <= 1 and 0 <= self.gap_closed <= 1):
+            raise ValueError("target_entropy and gap_closed must be from 0 to 1")
+        if self.block_tokens < 1:
+            raise ValueError("block_tokens must be positive")
 
 
 def word_tokens(text: Column | str = "text") -> Column:
@@ -57,16 +66,24 @@ def word_tokens(text: Column | str = "text") -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None, annotate: bool = True
+    docs: DataFrame,
+    recipe: Recipe = Recipe(),
+    tokens: Column | None = None,
+    annotate: bool = True,
+    schedule: str | None = None,
 ) -> DataFrame:
     """The mixture: a row of ``docs`` (``doc_id``, ``text``, ``source``) for each time it is drawn.
 
     ``tokens`` measures a row; by default, ``word_tokens``. A row counts as one token at least. All
-    columns stay. With ``annotate``, these are added or replaced: ``n_tokens``, ``weight`` (the
-    source's), ``epoch`` (from 0) and ``progress``, the part of its source's budget that is spent
-    when the row comes. Sorting by it interleaves the sources so that any prefix has their weights.
-
-    Null is a source of its own. Rows equal in id, source and text all count, and come together.
+    columns stay. With ``annotate``, these are added or replaced: ``n_tokens``, ``exponent``,
+    ``weight`` (the source's), ``epoch`` (from 0) and ``progress``, the part of its source's budget
+    that is spent when the row comes. Sorting by it interleaves the sources so that any prefix has
+    their weights. ``schedule`` names a new folder for that order, as a Parquet table of ``doc_id``,
+    ``epoch``, ``progress`` and the number of ``copies``.
+
+    Null is a source of its own, and a null text is empty. A text of any length is drawn whole, if
+    its middle lies within the budget, or not at all. Rows equal in id, source and text all count,
+    and come together. An empty table gives no rows.
     """
     tokens = F.greatest((word_tokens() if tokens is None else tokens).cast("long"), F.lit(1))
     key = F.struct("doc_id", F.xxhash64(F.col("source").isNull(), "source", "text").alias("hash"))
@@ -80,7 +97,10 @@ def mix_sources(
         sources = work.store(units.groupBy("source").agg(F.sum("tokens").alias("tokens")))
         weights = source_weights(sources, recipe)
         draws = Workspace(docs.sparkSession).store(_draws(units, weights, recipe, work))
-    added = ["n_tokens", "weight", "epoch", "progress"] if annotate else []
+    if schedule is not None:
+        order = draws.select("key.doc_id", "epoch", "progress", "copies")
+        order.orderBy("progress", "doc_id").write.parquet(schedule)
+    added = ["n_tokens", "exponent", "weight", "epoch", "progress"] if annotate else []
     others = [name for name in docs.columns if name.lower() not in added]
     drawn = docs.select(key.alias("key"), F.struct("*").alias("row")).join(draws, "key")
     return drawn.select(*(F.col("row")[name].alias(name) for name in others), *added)
@@ -88,26 +108,30 @@ def mix_sources(
 
 def source_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``exponent``, ``weight`` and ``budget`` to a table of sources and positive ``tokens``."""
-    n_sources, total = sources.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(1))).first()
-    share = F.col("tokens") / total
-    exponent = _exponent(sources.select(share.alias("share")), n_sources, recipe)
+    n_sources, total, mean_log = sources.agg(
+        F.count("*"),
+        F.coalesce(F.sum("tokens"), F.lit(1)),
+        F.sum(F.col("tokens") * F.log("tokens")) / F.sum("tokens"),
+    ).first()
+    share, exponent = F.col("tokens") / total, 1.0
+    if n_sources > 1:
+        own, even = math.log(total) - mean_log, math.log(n_sources)
+        target = max(recipe.target_entropy * even, own + recipe.gap_closed * (even - own))
+        exponent = _exponent(sources.select(share.alias("share")), target, recipe)
     weight = F.pow(share, exponent) / (sources.agg(F.sum(F.pow(share, exponent))).first()[0] or 1)
     budget = F.round(weight * total * recipe.budget).cast("long")
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget})
 
 
-def _exponent(shares: DataFrame, n_sources: int, recipe: Recipe) -> float:
+def _exponent(shares: DataFrame, target_nats: float, recipe: Recipe) -> float:
     """The least exponent that keeps within both limits, or 1 if none does.
 
     Entropy and the smallest source's epochs both rise as the exponent falls.
     """
-    if n_sources < 2:
-        return 1.0
     powered = F.pow("share", "exponent")
     entropy = F.log(F.sum(powered)) - F.sum(powered * F.log(powered)) / F.sum(powered)
     epochs = recipe.budget * F.max(powered / F.col("share")) / F.sum(powered)
-    target = recipe.target_entropy * math.log(n_sources) + 1e-12
-    within = (entropy <= target) & (epochs <= recipe.max_epochs)
+    within = (entropy <= target_nats + 1e-12) & (epochs <= recipe.max_epochs)
     best, step, n_points = 1.0, 1.0, 2**_HALVINGS_PER_PASS
     for _ in range(_PASSES):
         step /= n_points
@@ -122,7 +146,7 @@ def _draws(units: DataFrame, weights: DataFrame, recipe: Recipe, work: Workspace
     """For each time that a unit is drawn, its ``key`` and the columns that the mixture adds."""
     # In a struct, the null source is a key like any other.
     stream = F.struct("source").alias("stream")
-    budgets = weights.select(stream, F.col("tokens").alias("supply"), "weight", "budget")
+    budgets = weights.select(stream, F.col("tokens").alias("supply"), *_OF_SOURCE, "budget")
     n_blocks = F.ceil(F.col("supply") / recipe.block_tokens)
     placed = work.store(
         units.select(stream, "key", "tokens", "copies")
@@ -136,7 +160,8 @@ def _draws(units: DataFrame, weights: DataFrame, recipe: Recipe, work: Workspace
         placed.join(visits, ["stream", "block"])
         .withColumn("progress", F.try_divide(before + F.col("tokens") / 2, "budget"))
         .where("progress < 1")
-        .select("key", F.expr("tokens div copies").alias("n_tokens"), "weight", "epoch", "progress")
+        .withColumn("n_tokens", F.expr("tokens div copies"))
+        .select("key", "copies", "n_tokens", *_OF_SOURCE, "epoch", "progress")
     )
 
 

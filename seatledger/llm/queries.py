@@ -1,8 +1,7 @@
 """The corpus operators with their production settings, as functions of ``(spark, folder)``.
 
 The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``. Where an
-operator returns texts or files, these return counts and digests by which runs can be compared. The
-reports take their rows directly.
+operator returns texts or files, these return counts and digests by which runs can be compared.
 """
 
 from __future__ import annotations
@@ -16,9 +15,8 @@ from seatledger.llm.decontamination import contamination
 from seatledger.llm.frames import Workspace
 from seatledger.llm.importance import Draw, HashedNgrams, importance_ranks
 from seatledger.llm.labels import held_out, training_labels
-from seatledger.llm.mixing import mix_sources
+from seatledger.llm.mixing import Recipe, mix_sources
 from seatledger.llm.near_duplicates import near_duplicates
-from seatledger.llm.periodic_runs import periodic_runs
 from seatledger.llm.quality import KEEP_THRESHOLD, fit_quality
 from seatledger.llm.substring_dedup import remove_repeated_words
 from seatledger.llm.suffix_dedup import remove_repeated_bytes
@@ -31,6 +29,9 @@ from seatledger.sources.tables import local_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# As many tokens as the corpus has, from sources that are at least three quarters evened out.
+EVENING_OUT = Recipe(budget=1.0, target_entropy=0.98, max_epochs=2.0, gap_closed=0.75)
+
 URL_RULES = [
     (ALLOW, "com/"),
     (BLOCK, "example.com/en/"),
@@ -124,8 +125,8 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents drawn for the default recipe, once for each epoch that takes them."""
-    return mix_sources(read_input(spark, folder, "documents"))
+    """The documents drawn for ``EVENING_OUT``, once for each epoch that takes them."""
+    return mix_sources(read_input(spark, folder, "documents"), EVENING_OUT)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,22 +142,5 @@ def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
     return importance_ranks(docs, benchmark, BENCHMARK_DRAW).drop("n_words")
 
 
-def periodic_run_report(docs: DataFrame) -> DataFrame:
-    """Each document's longest run, and digests of all its runs and of the words that they leave."""
-    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
-    longest = F.array_min(ranked)["run"]
-    keys = ("start", "length", "period")
-    lines = F.transform("runs", lambda run: F.printf(F.lit("%s,%s,%s\n"), *map(run.getField, keys)))
-    spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}+|[\t-\r]", " "))
-    return periodic_runs(docs).select(
-        "doc_id",
-        F.size("runs").cast("long").alias("n_runs"),
-        *(longest[name].alias(name) for name in keys),
-        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
-        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
-        F.sha2(spaced, 256).alias("collapsed_sha256"),
-    )
-
-
 def _at_least(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int")

@@ -1,7 +1,9 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from seatledger.llm.mixing import Recipe, mix_sources, source_weights
@@ -21,6 +23,60 @@ def weights_for(spark, recipe: Recipe) -> list:
     return source_weights(sources, recipe).orderBy("source").collect()
 
 
+def spark_hash(*values) -> np.int64:
+    """What ``xxhash64`` gives for texts and for numpy integers."""
+    state = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value.tobytes()
+        state = xxhash.xxh64_intdigest(data, state)
+    return np.uint64(state).view(np.int64)
+
+
+def plain_mixture(rows, recipe: Recipe) -> tuple[float, int, dict]:
+    """The exponent, the corpus's tokens, and the progress of each id and epoch that is drawn."""
+    sources, seed = defaultdict(dict), np.int32(recipe.seed)
+    for doc_id, text, source in rows:
+        key = np.int64(doc_id), spark_hash(np.int32(0), source, text)
+        sources[source][key] = len(text.encode().split()) + 1
+    supplies = np.array([sum(sizes.values()) for sizes in sources.values()])
+
+    def weights(exponent: float) -> np.ndarray:
+        return supplies**exponent / (supplies**exponent).sum()
+
+    def entropy(exponent: float) -> float:
+        return -weights(exponent) @ np.log(weights(exponent)) / math.log(len(supplies))
+
+    target = max(recipe.target_entropy, entropy(1) + recipe.gap_closed * (1 - entropy(1)))
+    exponent, drawn = 1.0, {}
+    for halving in range(1, 25):
+        lower = exponent - 0.5**halving
+        epochs = recipe.budget * (weights(lower) / weights(1)).max()
+        exponent = lower if entropy(lower) <= target and epochs <= recipe.max_epochs else exponent
+    budgets = np.round(weights(exponent) * supplies.sum() * recipe.budget)
+    for (source, sizes), supply, budget in zip(sources.items(), supplies, budgets):
+        spent, n_blocks = 0, math.ceil(supply / recipe.block_tokens)
+        for epoch in np.arange(math.ceil(budget / supply), dtype=np.int32):
+            blocks = (spark_hash(seed, key[0], key[1]) % n_blocks for key in sizes)
+            ranks = (spark_hash(seed, source, epoch, block) for block in blocks)
+            places = (spark_hash(seed, epoch, *key) for key in sizes)
+            for *_, key in sorted(zip(ranks, places, sizes)):
+                drawn[int(key[0]), int(epoch)] = (spent + sizes[key] / 2) / budget
+                spent += sizes[key]
+    return exponent, supplies.sum(), {draw: at for draw, at in drawn.items() if at < 1}
+
+
+@pytest.mark.parametrize("n_sources", [1, 4])
+def test_by_default_an_even_corpus_comes_out_whole(spark, n_sources):
+    rows = [(doc_id, text, str(doc_id % n_sources)) for doc_id, text, _ in ROWS]
+    assert sorted(mix_sources(local_table(spark, rows, DDL), annotate=False).collect()) == rows
+
+
+def test_a_text_beyond_its_sources_budget_is_drawn_whole_if_its_middle_is_within(spark):
+    rows = [(1, "word " * 200_000, "long"), (2, "word " * 100_000, "short")]
+    mixed = mix_sources(local_table(spark, rows, DDL), Recipe(target_entropy=1, max_epochs=1.4))
+    assert sorted(mixed.select("doc_id", "n_tokens").collect()) == [(1, 200_001), (2, 100_001)]
+
+
 def test_the_exponent_meets_the_target_entropy(spark):
     a, b, c = weights_for(spark, Recipe(budget=1, target_entropy=0.8, max_epochs=100))
     assert -sum(s.weight * math.log(s.weight, 3) for s in (a, b, c)) == pytest.approx(0.8, abs=1e-6)
@@ -73,4 +129,4 @@ def test_the_natural_mixture_of_odd_rows_is_the_input(spark):
 def test_an_empty_table_and_a_replaced_column(spark):
     mixed = mix_sources(local_table(spark, [], DDL + ", weight string"))
     assert mixed.count() == 0
-    assert mixed.columns == ["doc_id", "text", "source", "n_tokens", "weight", "epoch", "progress"]
+    assert mixed.columns == "doc_id text source n_tokens exponent weight epoch progress".split()

@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,8 +16,10 @@ from seatledger.llm.token_store import TokenStore
 from seatledger.sources.tables import local_table
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_edits
+from tests.llm.test_mixing import plain_mixture
 from tests.llm.test_repeated_text import expected_bytes, found_bytes
 
+ODD_ROWS = [*enumerate([*ODD_TEXTS, prose(0, 100_000)]), (None, "a"), (3, "one"), (3, None)]
 STATED = {name for name in vars(queries_sql) if not name.startswith("_")}
 
 
@@ -52,6 +55,17 @@ def test_held_out_precision_and_recall(spark, data_dir, query, label, rare):
     assert min(truth[predicted].mean(), predicted[truth].mean()) >= 0.9
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_mixture_is_tempered_keeps_its_size_and_matches_plain_python(spark, data_dir, size):
+    docs = pq.read_table(data_dir / size / "documents.parquet").to_pydict()
+    rows = list(zip(docs["doc_id"], docs["text"], docs["source"]))
+    exponent, total, expected = plain_mixture(rows, queries.EVENING_OUT)
+    drawn = queries.source_mixture(spark, str(data_dir / size)).drop("text").collect()
+    assert 0.1 < drawn[0].exponent < 0.9 and drawn[0].exponent == pytest.approx(exponent)
+    assert {(row.doc_id, row.epoch): row.progress for row in drawn} == pytest.approx(expected)
+    assert sum(row.n_tokens for row in drawn) == pytest.approx(total, rel=0.01)
+
+
 def write_inputs(spark, folder, texts, labels, items) -> str:
     source = F.when(F.col("doc_id") % 10 > 0, "large")
     tables = {
@@ -90,9 +104,12 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer_dir):
     expected = [(n, zlib.crc32(ids[n])) for n in kept["mixing"]]
     assert [(row.doc_id, row.ids_crc32) for row in written] == expected
     assert TokenStore.open(spark, output).index().count() == len(written)
+    schedule = pq.read_table(f"{output}.schedule").to_pydict()
+    assert sorted(schedule["doc_id"]) == kept["mixing"] != schedule["doc_id"]
+    assert schedule["progress"] == sorted(schedule["progress"])
 
 
-@pytest.mark.parametrize("texts", [[], [*enumerate(ODD_TEXTS), (None, "a"), (3, "one"), (3, None)]])
+@pytest.mark.parametrize("texts", [[], ODD_ROWS])
 def test_the_pipeline_runs_on_empty_and_odd_tables(spark, tmp_path, texts):
     written = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, texts, [], [])).collect()
     assert bool(written) == bool(texts)
