@@ -12,6 +12,7 @@ does what its operator's docstring says; an empty table passes through all of th
 from __future__ import annotations
 
 import argparse
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from seatledger.llm.decontamination import drop_contaminated
 from seatledger.llm.frames import Workspace
 from seatledger.llm.labels import training_labels
-from seatledger.llm.mixing import mix_sources
+from seatledger.llm.mixing import Recipe, mix_sources
 from seatledger.llm.near_duplicates import drop_near_duplicates
 from seatledger.llm.quality import fit_quality, keep_good
-from seatledger.llm.queries import read_input, write_and_verify_tokens
+from seatledger.llm.queries import EVENING_OUT, read_input, write_and_verify_tokens
 from seatledger.session import build_session
 
 
@@ -42,9 +43,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources. A document of a small source may come twice, under the same id."""
-    return mix_sources(docs, annotate=False)
+def mix(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    recipe: Recipe = EVENING_OUT,
+    schedule: str | None = None,
+) -> DataFrame:
+    """Even out the sources, and write the order in which to train to the folder ``schedule``.
+
+    A large source gives up documents, and those of a small one may come twice, under the same id.
+    """
+    return mix_sources(docs, recipe, annotate=False, schedule=schedule)
 
 
 def tokenize(
@@ -63,16 +73,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, recipe: Recipe = EVENING_OUT
+) -> DataFrame:
     """Apply the stages to a folder's documents, with a Parquet table between each two.
 
-    The token files go to the new folder ``output``, or else to scratch space.
+    The token files go to the new folder ``output``, or else to scratch space. They are in the order
+    of their ids; ``<output>.schedule`` lists the ids in the order of the mixture.
     """
+    output = (output or f"{Workspace(spark).folder}/tokens").rstrip("/")
+    options = {mix: {"recipe": recipe, "schedule": f"{output}.schedule"}}
     *cleaning, (_, write) = STAGES
     docs = read_input(spark, sf_dir, "documents")
     with Workspace(spark) as work:
         for _, stage in cleaning:
-            docs = work.store(stage(spark, docs, sf_dir))
+            docs = work.store(stage(spark, docs, sf_dir, **options.get(stage, {})))
         return write(spark, docs, sf_dir, output)
 
 
@@ -80,8 +95,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="the folder with the input tables")
     parser.add_argument("output", help="a new folder for the token files")
-    arguments = parser.parse_args()
-    written = run(build_session(), arguments.folder, arguments.output)
+    for name, value in asdict(EVENING_OUT).items():
+        option = f"--{name.replace('_', '-')}"
+        parser.add_argument(option, type=type(value), default=value, help=f"for mixing: {value}")
+    arguments = vars(parser.parse_args())
+    folder, output = arguments.pop("folder"), arguments.pop("output")
+    written = run(build_session(), folder, output, Recipe(**arguments))
     documents, tokens = written.agg(F.count("*"), F.sum("n_tokens")).first()
     print(f"Wrote and read back {tokens or 0} tokens of {documents} documents.")
 
