@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +17,10 @@ from seatledger.sources.files import literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Observed figures arrive as an event, which Spark may drop under heavy load. After waiting this many
+# seconds, they are computed from the stored table instead.
+_OBSERVATION_WAIT = 30
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -64,6 +70,11 @@ class Scratch:
 
     def measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
         """``store`` the rows, and take aggregates of them during the write, at no further job."""
-        observation = Observation()
-        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return self.store(rows.observe(observation, *named)), observation.get
+        observation, observed = Observation(), SimpleQueue()
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        stored = self.store(rows.observe(observation, *named))
+        Thread(target=lambda: observed.put(observation.get), daemon=True).start()
+        try:
+            return stored, observed.get(timeout=_OBSERVATION_WAIT)
+        except Empty:
+            return stored, stored.agg(*named).first().asDict()

@@ -1,8 +1,10 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from seatledger.operators import keyed
@@ -163,3 +165,9 @@ def test_measuring_a_stored_table_costs_no_further_job(spark, scratch, size, gre
     context.setLocalProperty("spark.jobGroup.id", None)
     assert found == {"rows": size, "greatest": greatest} and stored.count() == size
     assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+
+
+def test_figures_whose_event_is_lost_are_computed_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr("seatledger.sources.scratch._OBSERVATION_WAIT", 0)
+    monkeypatch.setattr(Observation, "get", property(lambda observation: time.sleep(60)))
+    assert scratch.measure(spark.range(5), rows=F.count("*"))[1] == {"rows": 5}
