@@ -17,7 +17,7 @@ from seatledger.sources.files import literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Observed figures arrive as an event, which Spark may drop under heavy load. After waiting this many
+# Observed figures arrive as an event, which Spark may drop under heavy load. After this many
 # seconds, they are computed from the stored table instead.
 _OBSERVATION_WAIT = 30
 
