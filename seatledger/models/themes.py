@@ -13,7 +13,8 @@ from seatledger.functions.numeric import rounded
 from seatledger.operators.responses import monthly_hours
 from seatledger.sources.scratch import Scratch
 
-THEMES = 8
+# Unless told their number, the search starts from this many themes and merges them.
+MAX_THEMES = 12
 
 # The theme and label of answers that have no word in common with any other.
 NO_THEME = -1
@@ -28,7 +29,7 @@ _LABEL_WORDS = 4
 
 
 def assign_themes(
-    responses: DataFrame, scratch: Scratch, themes: int = THEMES, seed: int = 0
+    responses: DataFrame, scratch: Scratch, themes: int | None = None, seed: int = 0
 ) -> DataFrame:
     """The responses that name a task, with the answer's distinct ``words`` and its ``theme``.
 
@@ -36,6 +37,9 @@ def assign_themes(
     clustered along the main directions in which words occur together (regularized spectral
     clustering). Those are found by power iteration on tables, so every word counts, however large
     the vocabulary.
+
+    Without a number of ``themes``, answers are clustered finely, and the clusters merged for as
+    long as that raises the modularity of ``theme_summary``.
     """
     words = F.regexp_extract_all(F.lower("top_task"), F.lit(r"\p{L}{2,}"), 0)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
@@ -45,30 +49,47 @@ def assign_themes(
     bags = answers.groupBy(F.xxhash64("words").alias("bag"), "words").count()
     mentions = scratch.store(bags.select("bag", "count", F.explode("words").alias("word")))
 
-    axes = [f"axis_{number}" for number in range(themes + _SPARE_DIRECTIONS)]
+    n_clusters = themes or MAX_THEMES
+    axes = [f"axis_{number}" for number in range(n_clusters + _SPARE_DIRECTIONS)]
     positions = _word_positions(mentions, axes, seed, scratch)
     if positions is None:
         return answers.withColumn("theme", F.lit(NO_THEME))
     placed = scratch.store(_bag_positions(mentions, positions, axes).drop("words"))
+    topics = _main_directions(placed, axes, n_clusters, favour_strong=not themes)
     directions = Normalizer(inputCol="topics", outputCol="direction").transform(
-        placed.withColumn("topics", array_to_vector(_main_directions(placed, axes, themes)))
+        placed.withColumn("topics", array_to_vector(topics))
     )
-    clustering = KMeans(k=themes, seed=seed, featuresCol="direction", weightCol="count")
+    clustering = KMeans(k=n_clusters, seed=seed, featuresCol="direction", weightCol="count")
     assigned = clustering.fit(directions).transform(directions).select("bag", "prediction")
+    assigned = scratch.store(assigned)
+    if not themes:
+        merged = F.lit(_merged_clusters(mentions.join(assigned, "bag"), n_clusters))
+        assigned = assigned.withColumn("prediction", merged[F.col("prediction")])
     return (
         answers.withColumn("bag", F.xxhash64("words"))
-        .join(scratch.store(assigned), "bag", "left")
+        .join(assigned, "bag", "left")
         .select(*answers.columns, F.coalesce("prediction", F.lit(NO_THEME)).alias("theme"))
     )
 
 
 def theme_summary(themed: DataFrame) -> DataFrame:
-    """Per theme, its commonest words as a label, its size, and the time its respondents save."""
+    """Per theme, its commonest words as a label, its size, and the time its respondents save.
+
+    ``modularity`` is the chance that two random uses of one word both lie in the theme, less that
+    for two uses of any words. Its sum measures the grouping: 0 is no better than chance.
+    """
     commonest = Window.partitionBy("theme").orderBy(F.desc("count"), "word")
     ranked_words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    counts = _word_counts(themed.where(F.col("theme") != NO_THEME), "theme")
+    uses, all_uses = F.col("count"), F.sum(F.sum("count")).over(Window.partitionBy())
+    modularity = F.sum("together") / all_uses - (F.sum(uses) / all_uses) ** 2
+    measures = (
+        counts.withColumn("together", uses / F.sum(uses).over(Window.partitionBy("word")) * uses)
+        .groupBy("theme")
+        .agg(rounded(modularity, 4).alias("modularity"))
+    )
     labels = (
-        _word_counts(themed.where(F.col("theme") != NO_THEME), "theme")
-        .withColumn("rank", F.row_number().over(commonest))
+        counts.withColumn("rank", F.row_number().over(commonest))
         .where(F.col("rank") <= _LABEL_WORDS)
         .groupBy("theme")
         .agg(F.array_join(ranked_words, ", ").alias("label"))
@@ -81,7 +102,33 @@ def theme_summary(themed: DataFrame) -> DataFrame:
         rounded(monthly_hours(F.sum(minutes)), 1).alias("implied_monthly_hours"),
     )
     label = F.coalesce("label", F.lit(NO_THEME_LABEL)).alias("label")
-    return sizes.join(labels, "theme", "left").select("theme", label, *sizes.columns[1:])
+    described = sizes.join(labels.join(measures, "theme"), "theme", "left")
+    return described.select("theme", label, *sizes.columns[1:], "modularity")
+
+
+def _merged_clusters(mentions: DataFrame, n_clusters: int) -> list[int]:
+    """Each cluster's theme, after always merging the two that raise the modularity most."""
+    uses = {f"in_{n}": F.expr(f"sum(if(prediction = {n}, count, 0))") for n in range(n_clusters)}
+    words = mentions.groupBy("word").agg(
+        (1 / F.sum("count")).alias("rarity"), *(value.alias(name) for name, value in uses.items())
+    )
+    together = _gram(words, list(uses), "rarity")
+    together /= together.sum()
+    surplus = together - np.outer(together.sum(axis=0), together.sum(axis=0))
+    themes = np.arange(n_clusters)
+    while True:
+        themes = np.unique(themes, return_inverse=True)[1]
+        members = np.eye(themes.max() + 1)[themes]
+        gains = np.triu(members.T @ surplus @ members, 1)
+        if gains.max() <= 0:
+            return themes.tolist()
+        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
+        themes[themes == absorbed] = kept
+
+
+def _gram(rows: DataFrame, names: list[str], weight: str) -> np.ndarray:
+    products = [f"sum({weight} * {one} * {other})" for one in names for other in names]
+    return np.reshape(rows.selectExpr(*products).first(), (len(names), len(names)))
 
 
 def _word_counts(answers: DataFrame, *by: str) -> DataFrame:
@@ -116,14 +163,16 @@ def _bag_positions(mentions: DataFrame, positions: DataFrame, axes: list[str]) -
     return bags.agg(F.collect_list("word").alias("words"), *(F.avg(a).alias(a) for a in axes))
 
 
-def _main_directions(placed: DataFrame, axes: list[str], count: int) -> Column:
-    """A position's coordinates along the strongest directions of all, each scaled alike."""
-    products = [f"sum(count * {one} * {other})" for one in axes for other in axes]
-    gram = np.reshape(placed.selectExpr(*products).first(), (len(axes), len(axes)))
-    directions, strengths, _ = np.linalg.svd(gram)
+def _main_directions(placed: DataFrame, axes: list[str], count: int, favour_strong: bool) -> Column:
+    """A position's coordinates along the strongest directions of all.
+
+    They are scaled alike or, to favour the strong ones, as by two steps of the power iteration.
+    """
+    directions, strengths, _ = np.linalg.svd(_gram(placed, axes, "count"))
     kept = np.flatnonzero(strengths[:count] > 1e-12 * strengths[0])
+    scales = strengths[kept] ** (favour_strong / _POWER_STEPS - 0.5)
     coordinates = (
         " + ".join(f"{weight!r}D * {axis}" for weight, axis in zip(weights, axes))
-        for weights in (directions[:, kept] / np.sqrt(strengths[kept])).T.tolist()
+        for weights in (directions[:, kept] * scales).T.tolist()
     )
     return F.array(*map(F.expr, coordinates))

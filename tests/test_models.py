@@ -210,6 +210,20 @@ def test_themes_planted_in_thousands_of_equally_common_words_are_found(spark, sc
     assert found == [(0, 3000), (1, 3000), (2, 3000)]
 
 
+@pytest.mark.parametrize("planted", [3, 7])
+def test_the_number_of_themes_is_found_from_the_answers(spark, scratch, planted):
+    # The answers are made up: each has three of its theme's twelve words, and one that all use.
+    chance, endings = random.Random(planted), "bcdfghjklmpq"
+    responses = [
+        {"user_id": start, "top_task": f" {start}q".join(["daily", *chance.sample(endings, 3)])}
+        for start in "stuvwxz"[:planted] * 100
+    ]
+    themed = themes.assign_themes(table(spark, RESPONSES, responses), scratch)
+    summary = themes.theme_summary(themed)
+    share = pytest.approx(0.75 * (1 / planted - 1 / planted**2), abs=1e-4)
+    assert rows(summary, "responses", "respondents", "modularity") == [(100, 1, share)] * planted
+
+
 def test_models_accept_tables_with_nothing_to_learn_from(spark, scratch):
     idle = facts(spark, fact("05-01", CY, value=0))
     lone_answer = table(spark, RESPONSES, [{"user_id": ANA, "top_task": "drafting"}])
