@@ -57,6 +57,17 @@ def test_quality_is_learned_for_held_out_documents(spark, no_broadcasts):
     assert all(0 <= row[0] <= 1 for row in docs.select(model.score()).collect())
 
 
+def test_summed_equations_give_the_weights_of_a_dense_ridge_fit(spark):
+    texts = {n: prose(n, 20 + n) if n % 4 else junk(n) for n in range(120)}
+    marks = np.array([n % 4 > 0 for n in texts], int)
+    labels = local_table(spark, zip(texts, marks.tolist()), "doc_id long, label int")
+    model = fit_quality(documents(spark, texts), labels, n_features=32, ridge=0.5)
+    features = model.features(text_statistics(Texts.of(pa.array(texts.values()))))
+    penalized = np.vstack([features, np.sqrt(0.5) * np.eye(32)])
+    weights = np.linalg.lstsq(penalized, np.r_[marks - marks.mean(), np.zeros(32)])[0]
+    assert (model.prior, model.weights) == (marks.mean(), pytest.approx(weights))
+
+
 def test_without_labels_every_score_is_one_half(spark):
     for docs in (documents(spark, ODD_ROWS), documents(spark, [])):
         quality, toxicity = (fit(docs, labels_of(spark, [])) for fit in (fit_quality, fit_toxicity))
