@@ -4,7 +4,8 @@ import pytest
 
 from seatledger.cli import main
 from seatledger.jobs.ingest import ingest
-from seatledger.schemas import FACTS
+from seatledger.schemas import FACTS, USER_MAPPING
+from seatledger.streaming.activity import SEAT_USE
 from tests.builders import (
     ANA,
     BO,
@@ -12,10 +13,13 @@ from tests.builders import (
     batch_row,
     batches,
     configuration,
+    fact,
+    facts,
     names_in,
     page,
     pages,
     rows,
+    table,
     tool,
     write_files,
 )
@@ -107,6 +111,19 @@ def test_archiving_and_apis_can_be_left_out(spark, run, tmp_path):
     assert names_in(drop) == ["roster.csv"]
 
 
+def test_ingest_and_tracking_resolve_identities_once_asked_to(spark, run, warehouse, tmp_path):
+    config = write_configuration(spark, tmp_path / "config", tool())
+    rename = {"source": "rename", "native_id": BO, "user_id": ANA}
+    warehouse.replace(USER_MAPPING, table(spark, USER_MAPPING, [rename]))
+    drop = write_files(tmp_path / "drop", {"copilot.csv": ["email,date", f"{BO},2026-05-04"]})
+    options = ("--resolve-identities", "--wrap-limits", 5, 1000, 2)
+    assert run("ingest", "--config", config, "--drop-dir", drop, *options)[0] == 0
+
+    facts(spark, fact("05-05", BO)).write.parquet(str(tmp_path / "facts"))
+    run("track", "seat-use", "--facts", tmp_path / "facts", "--progress-dir", tmp_path / "progress")
+    assert [rows(warehouse.read(name), "user_id") for name in (FACTS, SEAT_USE)] == [[(ANA,)]] * 2
+
+
 def test_a_preview_stores_nothing_and_watching_does(spark, run, warehouse, tmp_path):
     landed = tmp_path / "batches"
     batches(spark, batch_row(1, 1, "05-04", BO, "60")).write.parquet(str(landed))
