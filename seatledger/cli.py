@@ -73,10 +73,17 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
     if args.api_pages and not args.skip_apis:
         pages = spark.read.schema(API_PAGES.ddl).parquet(args.api_pages)
     archive_dir = None if args.no_archive else args.archive_dir or f"{args.drop_dir}/_archive"
-    configuration = read_configuration(spark, args.config)
-    inputs = configuration, args.drop_dir, archive_dir, pages, args.days
-    limits = WrapLimits(*args.wrap_limits)
-    report = ingest(warehouse, *inputs, resolve_identities=args.resolve_identities, limits=limits)
+    report = ingest(
+        warehouse,
+        read_configuration(spark, args.config),
+        args.drop_dir,
+        archive_dir,
+        pages,
+        args.days,
+        resolve_identities=args.resolve_identities,
+        limits=WrapLimits(*args.wrap_limits),
+        reload_pulls=args.reload_pulls,
+    )
 
     _show(args, "Files", report.files.orderBy("file_name"))
     if report.pulls is not None:
@@ -227,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--no-archive", action="store_true", help="do not move loaded files")
     option("--api-pages", help="Parquet table of landed API pages")
     option("--skip-apis", action="store_true", help="ignore --api-pages in this run")
+    option("--reload-pulls", action="store_true", help="load known pulls again")
     option("--days", type=int, default=LOOKBACK_DAYS, help="days of each pull to load")
     option(
         "--wrap-limits",

@@ -51,13 +51,15 @@ def prepare_pulls(
     loaded_at: datetime,
     scratch: Scratch,
     history: Callable[[], DataFrame] | None = None,
+    again: bool = False,
 ) -> Load:
     """The load for the pulls that have a new page. Failed pulls are problems and add nothing.
 
     Pages of those pulls that were dealt with earlier are read again from ``history``, by default
     from ``pages``. A pull fails if one of them is gone, since the rest would give too small counts.
+    With ``again``, all given pulls are loaded, over whatever other feeds have put in their place.
     """
-    pages, fresh, may_be_late = _pending(warehouse, pages, history, scratch)
+    pages, fresh, may_be_late = _pending(warehouse, pages, history, again, scratch)
     parsed = scratch.store(api_pages.parsed_pages(pages))
     states = scratch.store(api_pages.pull_states(parsed))
     pulled = scratch.store(api_pages.pulled_facts(parsed, states, lookback_days))
@@ -104,6 +106,7 @@ def _pending(
     warehouse: Warehouse,
     pages: DataFrame,
     history: Callable[[], DataFrame] | None,
+    again: bool,
     scratch: Scratch,
 ) -> tuple[DataFrame, DataFrame, bool]:
     """The pages to parse, the keys of the new ones, and whether a later pull was loaded before."""
@@ -112,15 +115,17 @@ def _pending(
         return pages, pages.select(key).distinct(), False
     receipts = warehouse.read(PAGE_RECEIPTS)
     unseen = pages.select(key).join(receipts, key, "left_anti").distinct()
-    fresh, found = scratch.measure(unseen, oldest=F.min("pull_id"))
+    due = pages.select(key).distinct() if again else unseen
+    due, found = scratch.measure(due, oldest=F.min("pull_id"))
+    fresh = unseen if again else due
     oldest, newest_loaded = found["oldest"], receipts.agg(F.max("pull_id")).first()[0]
     # This bound reaches the scan, which then skips the old pages unread.
     recent = F.col("pull_id") >= F.lit(oldest)
-    new_pages = pages.where(recent).join(fresh, key, "left_semi")
+    new_pages = pages.where(recent).join(due, key, "left_semi")
     if None in (oldest, newest_loaded) or oldest > newest_loaded:
         return new_pages, fresh, False
     landed = (history() if history else pages).where(recent)
-    earlier = receipts.where(recent).join(fresh, "pull_id", "left_semi")
+    earlier = receipts.where(recent).join(due, "pull_id", "left_semi")
     # A page that is gone has no body here, which fails its pull.
-    earlier_pages = earlier.join(landed.join(fresh, "pull_id", "left_semi"), key, "left")
+    earlier_pages = earlier.join(landed.join(due, "pull_id", "left_semi"), key, "left")
     return new_pages.unionByName(earlier_pages), fresh, True

@@ -44,6 +44,7 @@ def ingest(
     loaded_at: datetime | None = None,
     resolve_identities: bool = False,
     limits: WrapLimits = WrapLimits(),
+    reload_pulls: bool = False,
 ) -> IngestReport:
     """Initialize the warehouse, then load the drop folder and, if given, the landed API pages.
 
@@ -52,6 +53,9 @@ def ingest(
 
     With ``resolve_identities``, a warehouse that has never been backfilled is backfilled first.
     This load and all later ones then store their facts under people's present addresses.
+
+    A pull that was loaded before is passed over, unless ``reload_pulls`` asks for it to be
+    repeated, as it must be when earlier batches of the same facts have been.
     """
     loaded_at = loaded_at or utc_now()
     initialize(warehouse, configuration)
@@ -59,7 +63,8 @@ def ingest(
         backfill_identities(warehouse)
     preparations = [partial(prepare_folder, warehouse, drop_dir, archive_dir, loaded_at, limits)]
     if pages is not None:
-        preparations.append(partial(prepare_pulls, warehouse, pages, lookback_days, loaded_at))
+        pulls = warehouse, pages, lookback_days, loaded_at
+        preparations.append(partial(prepare_pulls, *pulls, again=reload_pulls))
     outcomes = run_loads(warehouse, *preparations)
     archive_loaded(warehouse, drop_dir, archive_dir)
     return IngestReport(*outcomes)

@@ -128,3 +128,10 @@ def test_ingest_corrects_history_before_it_resolves_a_pull(spark, warehouse, tmp
     absent = str(tmp_path / "drop")
     ingest(warehouse, configuration(spark), absent, pages=landed, resolve_identities=True)
     assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 1), (ANA, 2)]
+
+    restated = batch_row(1, 1, "06-09", BO, "5", "sessions")
+    restated |= {"tool_id": "claude_code", "source": "claude_code_api"}
+    load_batches(warehouse, batches(spark, restated))
+    assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 1), (ANA, 5)]
+    ingest(warehouse, configuration(spark), absent, pages=landed, reload_pulls=True)
+    assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 1), (ANA, 2)]
