@@ -77,6 +77,7 @@ def test_records_are_whole_wherever_the_blocks_are_cut(
         configure({"spark.sql.files.maxPartitionBytes": block_bytes if reads_text else "128m"})
         stored = Scratch.store(scratch, frame)
         if reads_text:
+            configure({"spark.sql.files.maxPartitionBytes": "128m"})
             assert stored.select("chunk").distinct().count() >= 1000 // block_bytes
         return stored
 
