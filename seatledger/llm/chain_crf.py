@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import cycle, islice
+from itertools import chain, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,31 @@ class Tagged(NamedTuple):
     linked: np.ndarray
     tags: np.ndarray
 
+    def slopes(self, scores: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
+        """The derivatives of the tags' log-likelihood by each token's score and by the coupling."""
+        ones, pairs = forward_backward(scores, self.linked, coupling)
+        tagged_pairs = self.tags[:-1] & self.tags[1:] & self.linked[1:]
+        return self.tags - ones, tagged_pairs.sum() - pairs.sum()
+
+
+class Flagged(NamedTuple):
+    """Tokens with hidden tags. ``flags[t]`` says whether token ``t``'s sequence has any tag 1."""
+
+    slots: np.ndarray
+    linked: np.ndarray
+    flags: np.ndarray
+
+    def slopes(self, scores: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
+        """The derivatives of the flags' log-likelihood by each token's score and by the coupling.
+
+        A flag rules out only the tagging of all zeros, so it divides the marginals by the chance of
+        any other. Its absence leaves only that tagging.
+        """
+        ones, pairs = forward_backward(scores, self.linked, coupling)
+        chances = chance_of_any(scores, self.linked, coupling)
+        gains = self.flags / chances[np.cumsum(~self.linked) - 1] - 1
+        return ones * gains, (pairs * gains[1:]).sum()
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -52,24 +77,28 @@ class ChainCrf:
 
 
 def fit_crf(
-    batches: Sequence[Tagged], epochs: int = 5, min_steps: int = 60, learning_rate: float = 0.5
+    tagged: Sequence[Tagged],
+    flagged: Sequence[Flagged] = (),
+    epochs: int = 5,
+    min_steps: int = 60,
+    learning_rate: float = 0.5,
 ) -> ChainCrf:
-    """Raise the conditional likelihood of the tags by AdaGrad, one batch a step."""
-    n_tokens, n_ones = sum(len(b.tags) for b in batches), sum(b.tags.sum() for b in batches)
+    """Raise the likelihood of the tags and then of the flags by AdaGrad, one batch a step."""
+    n_tokens, n_ones = sum(len(b.tags) for b in tagged), sum(b.tags.sum() for b in tagged)
     used = np.zeros(1 << SLOT_BITS, bool)
-    for batch in batches:
+    for batch in chain(tagged, flagged):
         used[batch.slots] = True
     index = np.cumsum(used, dtype=np.int32) - 1
     # The weights of the used slots, then the bias and the coupling.
     weights = np.r_[np.zeros(used.sum()), np.log((n_ones + 0.01) / (n_tokens - n_ones + 1)), 0.0]
     squares = np.ones_like(weights)
-    for slots, linked, tags in islice(cycle(batches), max(min_steps, epochs * len(batches))):
-        places = index.take(slots)
+    phases = (islice(cycle(some), max(min_steps, epochs * len(some))) for some in (tagged, flagged))
+    for batch in chain.from_iterable(phases):
+        places = index.take(batch.slots)
         scores = weights[-2] + weights.take(places).sum(axis=0)
-        ones, pairs = forward_backward(scores, linked, weights[-1])
-        errors = tags - ones
-        gradient = np.bincount(places.ravel(), np.tile(errors, len(places)), len(weights))
-        gradient[-2:] = errors.sum(), (tags[:-1] & tags[1:] & linked[1:]).sum() - pairs.sum()
+        by_score, by_coupling = batch.slopes(scores, weights[-1])
+        gradient = np.bincount(places.ravel(), np.tile(by_score, len(places)), len(weights))
+        gradient[-2:] = by_score.sum(), by_coupling
         squares += gradient**2
         weights += learning_rate * gradient / np.sqrt(squares)
     kept = np.abs(weights[:-2]) > 0.01
@@ -84,8 +113,7 @@ def forward_backward(
     scores: np.ndarray, linked: np.ndarray, coupling: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each token has tag 1, and that both of two linked neighbours do."""
-    odds = np.exp(np.clip(scores, -30, 30))
-    factors = np.where(linked[1:], np.exp(coupling), 1.0)
+    odds, factors = _potentials(scores, linked, coupling)
     forward = odds * _messages(odds, factors)
     backward = odds * _messages(odds[::-1], factors[::-1])[::-1]
     posterior = forward * backward / odds
@@ -93,6 +121,19 @@ def forward_backward(
     return posterior / (1 + posterior), linked[1:] * both / (1 + forward[:-1] + backward[1:] + both)
 
 
+def chance_of_any(scores: np.ndarray, linked: np.ndarray, coupling: float) -> np.ndarray:
+    """For each sequence that has tokens, the probability that some of them have tag 1."""
+    odds, factors = _potentials(scores, linked, coupling)
+    log_totals = np.bincount(np.cumsum(~linked) - 1, np.log1p(odds * _messages(odds, factors)))
+    return -np.expm1(-log_totals)
+
+
+def _potentials(
+    scores: np.ndarray, linked: np.ndarray, coupling: float
+) -> tuple[np.ndarray, np.ndarray]:
+    return np.exp(np.clip(scores, -30, 30)), np.where(linked[1:], np.exp(coupling), 1.0)
+
+
 def _messages(odds: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """By how much all earlier tokens multiply each token's odds.
 

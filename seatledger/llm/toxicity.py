@@ -1,14 +1,17 @@
 """Tag the toxic spans of texts with a conditional random field, and score whole documents.
 
 The field learns from labelled tokens. Where annotators have marked spans, those label the tokens.
-Where there are only document labels, a token of a toxic document is labelled toxic if its word or
-its stem is a *cue*: far commoner in toxic documents than chance allows. The forward-backward
-marginals give the offending offsets, and their sum over a document, through a logistic curve
-fitted to the document labels, gives its score.
+Where there are only document labels, training starts from *cues*: words and stems that are far
+commoner in toxic documents than chance allows. It then goes on with the tags hidden, knowing only
+that a clean document has no toxic token and a toxic one has some, and so learns what the cues miss.
+
+The forward-backward marginals give the offending offsets, and their sum over a document, through a
+logistic curve fitted to the document labels, gives its score.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from seatledger.llm.arrays import GOLDEN, distinct, eight_bytes_from, mix, offsets_of, sums
-from seatledger.llm.chain_crf import SLOT_BITS, ChainCrf, Tagged, fit_crf
+from seatledger.llm.chain_crf import SLOT_BITS, ChainCrf, Flagged, Tagged, fit_crf
 from seatledger.llm.frames import Workspace, ids_and_texts, map_columns
 from seatledger.llm.spans import SPANS_TYPE, Spans
 from seatledger.llm.texts import FIRST_BYTES, Texts, Words
 
+log = logging.getLogger(__name__)
+
 # A token's features are its word, its stems of these numbers of bytes, and the words beside it.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _OWN_FEATURES = 1 + len(_STEM_BYTES)
@@ -101,10 +106,17 @@ def _fit(sample: list[Row], totals: np.ndarray, annotated: bool) -> ToxicityMode
     parts = [(tokens, slice(*ends)) for tokens, ends in zip(batches, zip(bounds, bounds[1:]))]
 
     if annotated:
-        tags = [_inside_spans(tokens, sample[rows]) for tokens, rows in parts]
+        tags, flagged = [_inside_spans(tokens, sample[rows]) for tokens, rows in parts], []
     else:
         tags = _tags_from_cues([(tokens, labelled[rows]) for tokens, rows in parts])
-    tagger = fit_crf([Tagged(some.slots, some.linked, own) for some, own in zip(batches, tags)])
+        flagged = [
+            Flagged(tokens.slots, tokens.linked, labelled[rows][tokens.words.owners()] == 1)
+            for tokens, rows in parts
+        ]
+        if labelled.any() and not any(map(np.any, tags)):
+            log.warning("no word stands out in %d toxic documents; label more", labelled.sum())
+    tagged = [Tagged(tokens.slots, tokens.linked, own) for tokens, own in zip(batches, tags)]
+    tagger = fit_crf(tagged, flagged)
 
     evidence = np.zeros((len(sample), 3))
     for tokens, rows in parts:
