@@ -83,23 +83,23 @@ def shelfware(
     )
 
 
-def seat_use(facts: DataFrame) -> DataFrame:
+def seat_use(facts: DataFrame, *by: str) -> DataFrame:
     """Per tool and user_id, the first and last day of use and the last day with any fact.
 
     Minima and maxima do not care about order or repeats, so the results for any pieces of the facts
-    can be put together by ``merged_use``.
+    can be put together by ``merged_use``. ``by`` names further columns to keep apart.
     """
     used_on = F.when(F.col("value") > 0, F.col("date"))
-    return facts.groupBy("tool_id", "user_id").agg(
+    return facts.groupBy("tool_id", "user_id", *by).agg(
         F.min(used_on).alias("first_used"),
         F.max(used_on).alias("last_used"),
         F.max("date").alias("last_seen"),
     )
 
 
-def merged_use(use: DataFrame) -> DataFrame:
-    """One row per seat from any number of ``seat_use`` rows."""
-    return use.groupBy("tool_id", "user_id").agg(
+def merged_use(use: DataFrame, *by: str) -> DataFrame:
+    """One row per seat, and per value of the columns ``by``, from any ``seat_use`` rows."""
+    return use.groupBy("tool_id", "user_id", *by).agg(
         F.min("first_used").alias("first_used"),
         F.max("last_used").alias("last_used"),
         F.max("last_seen").alias("last_seen"),

@@ -1,4 +1,8 @@
-"""Activity figures that follow a stream of facts."""
+"""Activity figures that follow a stream of facts.
+
+Like the stored facts, their state follows the identity mapping: a link that is learned later moves
+what was already counted. The state keeps each sighting's source, as account ids hold only there.
+"""
 
 from __future__ import annotations
 
@@ -23,8 +27,8 @@ _TOOL_WEEK = ["week", "tool_id"]
 
 WEEKLY_MEMBERS = Table(
     "weekly_members",
-    {"week": "date", "tool_id": "string", "user_id": "string"},
-    key=("week", "tool_id", "user_id"),
+    {"week": "date", "tool_id": "string", "user_id": "string", "source": "string"},
+    key=("week", "tool_id", "user_id", "source"),
     dated_by="week",
 )
 
@@ -45,12 +49,17 @@ SEAT_USE = Table(
     {
         "tool_id": "string",
         "user_id": "string",
+        "source": "string",
         "first_used": "date",
         "last_used": "date",
         "last_seen": "date",
     },
 )
 
+# The links of the identity closure that ``WEEKLY_MEMBERS`` and ``SEAT_USE`` have followed so far.
+WEEKLY_LINKS = Table("weekly_links", IDENTITY_CLOSURE.columns)
+SEAT_LINKS = Table("seat_links", IDENTITY_CLOSURE.columns)
+
 
 def track_weekly_users(
     warehouse: Warehouse, facts: DataFrame, checkpoint_dir: str, every: str | None = None
@@ -59,7 +68,7 @@ def track_weekly_users(
 
     Without a watermark, Spark's state store would hold every user of every week for ever. So the
     members live in a table instead, and each micro-batch goes through ``update_weekly_users``. A
-    roster that changed while the stream was stopped is caught up with at the start.
+    roster or mapping that changed while the stream was stopped is caught up with at the start.
     """
     if WEEKLY_USERS.name in warehouse.table_names():
         update_weekly_users(warehouse)
@@ -68,21 +77,23 @@ def track_weekly_users(
 
 
 def update_weekly_users(warehouse: Warehouse, facts: DataFrame | None = None) -> None:
-    """Bring ``WEEKLY_USERS`` up to date with the roster and with any new facts, in one step.
+    """Bring ``WEEKLY_USERS`` up to date with the mapping, the roster and any facts, in one step.
 
-    A tool's week is recounted if it gained a member, or if a member has changed department. The
-    recount replaces all its rows, which retracts the departments that have become empty. So the
-    table always equals a count from scratch, and its departments add up to the week's users.
+    A tool's week is recounted if it gained a member, or if a member has changed address or
+    department. The recount replaces all its rows, which retracts the departments that have become
+    empty. So the table always equals a count from scratch, and its departments add up to the week's
+    users.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
-        changes = [_moved_members(draft, scratch)]
+        changes = [_renamed_members(draft, scratch), _moved_members(draft, scratch)]
         if facts is not None:
             changes.append(_added_members(draft, _as_stored(draft, facts), scratch))
         changes = [members.select(_TOOL_WEEK) for members in changes if members is not None]
         if not changes:
             return
         stale, members = _with_members(draft, reduce(DataFrame.union, changes).distinct(), scratch)
-        placed = with_department(members.join(stale, _TOOL_WEEK, "left_semi"), draft.read(USERS))
+        people = members.join(stale, _TOOL_WEEK, "left_semi").select(*_TOOL_WEEK, "user_id")
+        placed = with_department(people.distinct(), draft.read(USERS))
         recounted = placed.groupBy(*WEEKLY_USERS.key).agg(F.count("*").alias("wau"))
         others = draft.read(WEEKLY_USERS).join(stale, _TOOL_WEEK, "left_anti")
         draft.replace(WEEKLY_USERS, others.unionByName(recounted))
@@ -97,11 +108,26 @@ def track_seat_use(
     often the rows are folded. Replays and backfills are harmless, since only minima and maxima
     count. Being idle depends on the latest date overall, so ``idle_seats`` derives it on reading.
     """
+    if SEAT_USE.name in warehouse.table_names():
+        update_seat_use(warehouse)
+    return start(facts, lambda batch: update_seat_use(warehouse, batch), checkpoint_dir, every)
+
+
+def update_seat_use(warehouse: Warehouse, facts: DataFrame | None = None) -> None:
+    """Bring ``SEAT_USE`` up to date with the mapping and with any new facts, in one step.
+
+    A former address hands its use over to the present one, and so never shows as an idle seat.
+    """
 
-    def store(batch: DataFrame) -> None:
-        warehouse.append(SEAT_USE, seat_use(_as_stored(warehouse, batch)), fold=merged_use)
+    def fold(use: DataFrame) -> DataFrame:
+        return merged_use(use, "source")
 
-    return start(facts, store, checkpoint_dir, every)
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
+        links = _new_links(draft, SEAT_LINKS, scratch)
+        if links is not None:
+            draft.replace(SEAT_USE, fold(under_present_addresses(draft.read(SEAT_USE), links)))
+        if facts is not None:
+            draft.append(SEAT_USE, seat_use(_as_stored(draft, facts), "source"), fold)
 
 
 def _as_stored(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -122,18 +148,54 @@ def _added_members(warehouse: Warehouse, facts: DataFrame, scratch: Scratch) ->
     return new
 
 
+def _renamed_members(warehouse: Warehouse, scratch: Scratch) -> DataFrame | None:
+    """Move members along the mapping's new links, and return those who moved, if there are any."""
+    links = _new_links(warehouse, WEEKLY_LINKS, scratch)
+    if links is None:
+        return None
+    members = warehouse.read(WEEKLY_MEMBERS).withColumn("written", F.col("user_id"))
+    renamed = under_present_addresses(members, links).where("user_id != written")
+    renamed, found = scratch.measure(renamed, rows=F.count("*"))
+    if not found["rows"]:
+        return None
+    warehouse.rewrite(
+        WEEKLY_MEMBERS, renamed, lambda old: under_present_addresses(old, links).distinct()
+    )
+    return renamed
+
+
 def _moved_members(warehouse: Warehouse, scratch: Scratch) -> DataFrame | None:
     """Record the present departments, and return the members whose own has changed, if any has."""
     placed = warehouse.read(USERS).where(F.col("department") != UNMAPPED)
-    present = placed.select(*COUNTED_DEPARTMENTS.columns)
-    both = present.union(warehouse.read(COUNTED_DEPARTMENTS)).groupBy(present.columns).count()
-    moved, found = scratch.measure(both.where("count = 1"), rows=F.count("*"))
-    if not found["rows"]:
+    moved = _catch_up(warehouse, COUNTED_DEPARTMENTS, placed, scratch)
+    if moved is None:
         return None
-    warehouse.replace(COUNTED_DEPARTMENTS, present)
     return warehouse.read(WEEKLY_MEMBERS).join(moved, "user_id", "left_semi")
 
 
+def _new_links(warehouse: Warehouse, followed: Table, scratch: Scratch) -> DataFrame | None:
+    """Record the present closure in ``followed``, and return its new links if it has changed."""
+    if not resolves_identities(warehouse):
+        return None
+    changed = _catch_up(warehouse, followed, warehouse.read(IDENTITY_CLOSURE), scratch)
+    return None if changed is None else changed.where("change > 0").drop("change")
+
+
+def _catch_up(
+    warehouse: Warehouse, copy: Table, present: DataFrame, scratch: Scratch
+) -> DataFrame | None:
+    """Make a table equal to the present rows. Return any that came or went, as a ``change``."""
+    present = present.select(*copy.columns)
+    came = present.withColumn("change", F.lit(1))
+    went = warehouse.read(copy).withColumn("change", F.lit(-1))
+    net = came.union(went).groupBy(present.columns).agg(F.sum("change").alias("change"))
+    changed, found = scratch.measure(net.where("change != 0"), rows=F.count("*"))
+    if not found["rows"]:
+        return None
+    warehouse.replace(copy, present)
+    return changed
+
+
 def _with_members(
     warehouse: Warehouse, rows: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:

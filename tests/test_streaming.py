@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from seatledger.jobs.api_pulls import load_pulls
+from seatledger.jobs.identities import backfill_identities, load_mapping
 from seatledger.jobs.problems import PROBLEMS
 from seatledger.operators.seats import idle_seats
 from seatledger.schemas import API_PAGES, FACT_BATCHES, FACTS, IDENTITY_CLOSURE, INGEST_LOG, USERS
 from seatledger.sources import warehouse as storage
+from seatledger.sources.tables import local_table
 from seatledger.streaming import activity, ingest
 from seatledger.streaming.micro_batches import read_landed
 from tests.builders import ANA, BO, CY, batch_row, fact, on, page, rows, table, write_files
@@ -179,6 +181,40 @@ def test_streams_count_a_person_once_under_any_of_their_addresses(spark, warehou
     assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 2)]
 
 
+def learn_links(warehouse, *links) -> None:
+    ddl = "source string, native_id string, user_id string"
+    load_mapping(warehouse, local_table(warehouse.spark, links, ddl))
+    if IDENTITY_CLOSURE.name not in warehouse.table_names():
+        backfill_identities(warehouse)
+
+
+def test_links_learned_later_merge_the_users_already_counted(spark, warehouse, feed):
+    def counts_after(*deliveries) -> list[tuple]:
+        feed(activity.track_weekly_users, FACTS, *deliveries)
+        return rows(warehouse.read(activity.WEEKLY_USERS).drop("tool_id"))
+
+    march, may = on("03-02"), on("05-04")
+    warehouse.replace(USERS, table(spark, USERS, [{"user_id": ANA, "department": "Legal"}]))
+    accounts = [fact("05-05", "u-1") | {"source": source} for source in ("api", "other")]
+    first = counts_after([fact("03-02", BO), fact("05-04", ANA), fact("05-04", BO), *accounts])
+    assert first == [(march, "(unmapped)", 1), (may, "(unmapped)", 2), (may, "Legal", 1)]
+    learn_links(warehouse, ("rename", BO, ANA), ("api", "u-1", BO))
+    assert counts_after() == [(march, "Legal", 1), (may, "(unmapped)", 1), (may, "Legal", 1)]
+    learn_links(warehouse, ("other", "u-1", ANA))
+    assert counts_after([fact("05-06", BO)]) == [(march, "Legal", 1), (may, "Legal", 1)]
+
+
+def test_a_former_address_is_no_idle_seat_once_its_link_is_known(warehouse, feed):
+    def seats_after(*deliveries) -> list[tuple]:
+        feed(activity.track_seat_use, FACTS, *deliveries)
+        return rows(idle_seats(warehouse.read(activity.SEAT_USE)).drop("tool_id"))
+
+    seen = [fact("01-15", "u-1") | {"source": "api"}, fact("02-01", BO), fact("05-30", ANA)]
+    assert [seat[-1] for seat in seats_after(seen)] == [False, True, True]
+    learn_links(warehouse, ("rename", BO, ANA), ("api", "u-1", BO))
+    assert seats_after() == [(ANA, on("01-15"), on("05-30"), False)]
+
+
 def test_seats_turn_idle_as_the_stream_moves_on(warehouse, feed):
     feed(
         activity.track_seat_use,
