@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatledger.operators.bloom import split_by_keys
 from seatledger.session import show_package_to_workers
 from seatledger.sources.scratch import Scratch
 
@@ -64,12 +65,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key is not in a stored table, if that can be done without a shuffle.
+    """Drop, without a shuffle, rows whose key is not in a stored table.
 
-    Otherwise all rows stay. Use it only before a join that would drop the others anyway.
+    If the keys are too many to broadcast, a Bloom filter of bounded size stands in for them, and
+    some other rows stay. So use it only before a join that would drop those anyway.
     """
-    if wanted.count() > MAX_BROADCAST_ROWS:
-        return rows
+    n_keys = wanted.count()
+    if n_keys > MAX_BROADCAST_ROWS:
+        keys = wanted.select(F.col(key).cast(rows.schema[key].dataType))
+        return split_by_keys(rows, keys, n_keys)[0]
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
 
@@ -128,15 +132,18 @@ def map_columns(function: Callable[..., pa.Array], ddl: str, *columns: Column |
 
 
 def sum_over_partitions(
-    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame,
+    term: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    dtype: np.dtype | type = float,
 ) -> np.ndarray:
     """Add up an array of fixed shape over all batches: in each task, then in a tree of tasks."""
 
     def partition_total(batches: Batches) -> Batches:
-        total = sum(map(term, batches), np.zeros(shape))
+        total = sum(map(term, batches), np.zeros(shape, dtype))
         if total.any():
             yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = map_batches(rows, partition_total, "total binary").rdd
-    arrays = totals.map(lambda row: np.frombuffer(row.total).reshape(shape))
-    return np.zeros(shape) + arrays.treeAggregate(0.0, operator.add, operator.add, depth=3)
+    arrays = totals.map(lambda row: np.frombuffer(row.total, dtype).reshape(shape))
+    return np.zeros(shape, dtype) + arrays.treeAggregate(0, operator.add, operator.add, depth=3)

@@ -9,3 +9,10 @@ def test_overlapping_writes_leave_the_sessions_setting_as_it_was(spark, configur
         first.__exit__(None, None, None)
         assert spark.conf.get(frames._SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(frames._SHUFFLE_CLEANUP) == "false"
+
+
+def test_keys_too_many_to_broadcast_still_keep_most_other_rows_out(spark, no_broadcasts):
+    rows = spark.range(100_000).toDF("doc_id")
+    wanted = spark.range(0, 100_000, 50).selectExpr("int(id) AS doc_id")
+    kept = {row.doc_id for row in frames.narrowed(rows, wanted, "doc_id").collect()}
+    assert kept >= set(range(0, 100_000, 50)) and len(kept) < 4000
