@@ -1,16 +1,16 @@
 """Fingerprints of texts as multisets of paragraphs, which can be added and subtracted.
 
-Each paragraph is hashed to a vector of 256 numbers, and a text's fingerprint is the sum of its
-paragraphs' vectors modulo 2 ** 16. So the order of the paragraphs does not matter, though their
+Each paragraph is hashed to a vector of 224 numbers, and a text's fingerprint is the sum of its
+paragraphs' vectors modulo 2 ** 32. So the order of the paragraphs does not matter, though their
 number does; an edit is applied without reading the rest of the text; and the fingerprint of a whole
 corpus is the sum of its documents'.
 
-The first 64 lanes hash the paragraph as a whole, and make equal fingerprints of different multisets
+The first 32 lanes hash the paragraph as a whole, and make equal fingerprints of different multisets
 all but impossible by accident; they are too few to stop a forger. The other 192 are a count sketch
 of its phrases: each word, with the two after it in the paragraph, adds 1 or -1 to one lane. So a
 paragraph weighs as much as it has words, and an edited one keeps most of its vector. The angle
 between two sums estimates that between the texts' phrases, to about 0.07 at any length, as long as
-no phrase occurs 2 ** 15 times.
+no phrase occurs 2 ** 31 times.
 
 A paragraph is a line, exactly as written. Empty lines do not count, and a null text is empty. The
 column functions work row by row, so they keep every row and touch no other column.
@@ -29,17 +29,19 @@ from seatledger.llm.arrays import GOLDEN, mix, run_heads
 from seatledger.llm.frames import map_columns, sum_over_partitions
 from seatledger.llm.texts import Texts, Words
 
-WIDE_LANES = 64
+WIDE_LANES = 32
 SKETCH_LANES = 192
 LANES = WIDE_LANES + SKETCH_LANES
 PHRASE_WORDS = 3
 
-_LANE = np.dtype("<u2")
+_LANE = np.dtype("<u4")
+_BYTES = LANES * _LANE.itemsize
+_WIDE_BYTES = WIDE_LANES * _LANE.itemsize
 _PARAGRAPHS_PER_STEP = 4096
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The 512 bytes of a whole text's fingerprint; all zeros for a text without paragraphs."""
+    """The 896 bytes of a whole text's fingerprint; all zeros for a text without paragraphs."""
     return map_columns(lambda texts: _column(_vectors(Texts.of(texts))), "binary", text)
 
 
@@ -60,7 +62,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
         left, right = _lanes(left), _lanes(right)
-        a, b = (lanes[:, WIDE_LANES:].astype(np.int16).astype(float) for lanes in (left, right))
+        a, b = (lanes[:, WIDE_LANES:].astype(np.int32).astype(float) for lanes in (left, right))
         norms = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
         estimate = np.clip(np.vecdot(a, b) / np.maximum(norms, 1), 0, 1)
         return pa.array(np.where((left == right).all(axis=1), 1.0, estimate))
@@ -74,8 +76,9 @@ def corpus_fingerprint(docs: DataFrame, text: str = "text") -> bytes:
         docs.select(F.col(text).alias("text")),
         lambda batch: _vectors(Texts.of(batch["text"])).sum(axis=0, dtype=_LANE),
         (LANES,),
+        _LANE,
     )
-    return total.astype(np.int64).astype(_LANE).tobytes()
+    return total.tobytes()
 
 
 def _vectors(texts: Texts) -> np.ndarray:
@@ -92,7 +95,7 @@ def _wide_sums(paragraphs: Words) -> np.ndarray:
     for first in range(0, len(owners), _PARAGRAPHS_PER_STEP):
         some = slice(first, first + _PARAGRAPHS_PER_STEP)
         bounds = map(slice, paragraphs.starts[some].tolist(), paragraphs.ends[some].tolist())
-        digests = [hashlib.shake_128(data[span]).digest(2 * WIDE_LANES) for span in bounds]
+        digests = [hashlib.shake_128(data[span]).digest(_WIDE_BYTES) for span in bounds]
         vectors = np.frombuffer(b"".join(digests), _LANE).reshape(-1, WIDE_LANES)
         firsts = np.flatnonzero(run_heads(owners[some]))
         totals[owners[some][firsts]] += np.add.reduceat(vectors, firsts, dtype=_LANE)
@@ -114,8 +117,8 @@ def _sketches(words: Words, paragraphs: Words) -> np.ndarray:
 
 
 def _lanes(prints: pa.Array) -> np.ndarray:
-    return Texts.of(prints.fill_null(bytes(2 * LANES))).data.view(_LANE).reshape(len(prints), LANES)
+    return Texts.of(prints.fill_null(bytes(_BYTES))).data.view(_LANE).reshape(len(prints), LANES)
 
 
 def _column(lanes: np.ndarray) -> pa.Array:
-    return Texts(lanes.view(np.uint8).ravel(), np.arange(len(lanes) + 1) * 2 * LANES).to_arrow()
+    return Texts(lanes.view(np.uint8).ravel(), np.arange(len(lanes) + 1) * _BYTES).to_arrow()

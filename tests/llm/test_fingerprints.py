@@ -23,15 +23,15 @@ def word_hash(word: bytes) -> int:
 
 
 def plain_fingerprint(text) -> bytes:
-    total = np.zeros(256, np.int64)
+    total = np.zeros(224, np.int64)
     for paragraph in filter(None, (text or "").encode().split(b"\n")):
-        total[:64] += np.frombuffer(hashlib.shake_128(paragraph).digest(128), "<u2")
+        total[:32] += np.frombuffer(hashlib.shake_128(paragraph).digest(128), "<u4")
         words = [*map(word_hash, paragraph.split()), 0, 0]
         for phrase, *following in zip(words, words[1:], words[2:]):
             for word in following:
                 phrase = split_mix(phrase * 0x9E3779B97F4A7C15 + word)
-            total[64 + (phrase >> 32) % 192] += 1 if phrase % 2 else -1
-    return (total % 2**16).astype("<u2").tobytes()
+            total[32 + (phrase >> 32) % 192] += 1 if phrase % 2 else -1
+    return (total % 2**32).astype("<u4").tobytes()
 
 
 def lines(first: int, last: int) -> str:
@@ -52,6 +52,14 @@ def test_order_does_not_matter_but_number_does(spark):
     assert found[1] == found[2] and len({found[1], found[3], found[None]}) == 3
 
 
+def test_a_line_repeated_very_often_still_counts(spark):
+    texts = {n: "head\n" + "the same line\n" * n for n in (0, 100, 40_000, 2**16)}
+    assert len(set(prints(spark, texts).values())) == len(texts)
+    alike = likeness(fingerprint("text"), fingerprint(F.lit(texts[100])))
+    found = by_id(documents(spark, texts).withColumn("alike", alike), "alike")
+    assert found == pytest.approx({0: 0, 100: 1, 40_000: 1, 2**16: 1}, abs=0.05)
+
+
 def test_an_edit_needs_only_the_paragraphs_that_change(spark):
     patched = edited(fingerprint("text"), F.lit(lines(50, 60)), F.lit(lines(0, 20)))
     result = documents(spark, {1: lines(0, 50)}).select(patched).first()[0]
@@ -81,5 +89,5 @@ def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(spark):
     rows = [(1, lines(0, 30)), (1, lines(0, 30)), (2, None), (3, lines(30, 90))]
     whole = "\n".join(text for _, text in rows if text)
     assert corpus_fingerprint(documents(spark, rows)) == plain_fingerprint(whole)
-    assert corpus_fingerprint(documents(spark, [])) == bytes(512)
+    assert corpus_fingerprint(documents(spark, [])) == bytes(896)
     assert prints(spark, []) == {}
