@@ -17,11 +17,12 @@ def contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     min_percent: float = MIN_HIT_PERCENT,
+    slop: int = 0,
 ) -> DataFrame:
     """``indexed_contamination`` over an index that is built for the purpose and then removed."""
     with Workspace(docs.sparkSession) as work:
         index = PositionalIndex.build(docs, f"{work.folder}/postings")
-        report = indexed_contamination(index, benchmark, window, min_percent)
+        report = indexed_contamination(index, benchmark, window, min_percent, slop)
         return Workspace(docs.sparkSession).store(report)
 
 
@@ -30,6 +31,7 @@ def indexed_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     min_percent: float = MIN_HIT_PERCENT,
+    slop: int = 0,
 ) -> DataFrame:
     """How much of each indexed document is quoted from a benchmark (``item_id``, ``text``).
 
@@ -38,11 +40,14 @@ def indexed_contamination(
     ``n_hit``, ``item_ids`` (the quoted items' ids as strings, sorted) and ``contaminated``: some
     words are hit, and ``min_percent`` of them or more.
 
+    With ``slop``, a window's words may each be that far out of place, as in a quote with words put
+    in or swapped. Such an occurrence hits the document's words where the exact window would stand.
+
     An item without words matches nothing. Repeated items count once, and rows that share an
     ``item_id`` are one item. An item without an id hits words but is not listed.
     """
     windows = Workspace(benchmark.sparkSession).store(_windows(benchmark, window))
-    found = index.search(windows.select("phrase_id", "terms").distinct())
+    found = index.search(windows.select("phrase_id", "terms").distinct(), slop)
     origins = broadcast_if_small(windows.drop("terms"))
     # Occurrences are reduced to a row per phrase before they meet the items that share it.
     starts = found.groupBy("doc_id", "phrase_id").agg(F.collect_list("start").alias("starts"))
@@ -52,11 +57,15 @@ def indexed_contamination(
         starts.join(origins, "phrase_id")
         .groupBy("doc_id")
         .agg(
-            F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
+            F.size(F.array_distinct(hit)).cast("long").alias("n_covered"),
+            F.min(F.array_min("starts")).alias("start"),
+            F.max(F.array_max("starts") + F.col("length")).alias("end"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    n_hit, documents = F.coalesce("n_hit", F.lit(0)), index.lengths()
+    before, beyond = -F.col("start"), F.col("end") - F.col("n_words")
+    outside = F.greatest(before, F.lit(0)) + F.greatest(beyond, F.lit(0))
+    n_hit, documents = F.coalesce(F.col("n_covered") - outside, F.lit(0)), index.lengths()
     return documents.join(hits, "doc_id", "left").select(
         "doc_id",
         "n_words",

@@ -59,6 +59,18 @@ def test_hits_match_brute_force(spark, request, broadcasting):
     assert by_id(report, "n_words", "n_hit", "item_ids", "contaminated") == expected
 
 
+def test_slop_finds_altered_quotes_and_hits_no_word_outside_the_text(spark):
+    texts = {1: "x a b c d x", 2: "a b x c d", 3: "b a d c", 4: "d c b a", 5: "a d"}
+    for item, slop, expected in (
+        ("a b c d", 0, {1: 4, 2: 0, 3: 0, 4: 0, 5: 0}),
+        ("a b c d", 1, {1: 4, 2: 4, 3: 0, 4: 0, 5: 0}),
+        ("a b", 2, {1: 2, 2: 2, 3: 1, 4: 2, 5: 0}),
+        ("c d", 2, {1: 2, 2: 2, 3: 1, 4: 2, 5: 0}),
+    ):
+        report = contamination(documents(spark, texts), benchmark(spark, [(1, item)]), slop=slop)
+        assert by_id(report, "n_hit") == expected
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     docs = documents(spark, [(1, "one"), (1, "one"), (2, "two"), (2, "two"), (None, "one")])
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
@@ -87,7 +99,7 @@ def test_a_stored_index_finds_phrases_exactly_and_nearly(spark, tmp_path):
     assert by_id(index.search(phrases, slop=2), "start", "distance") == {1: (1, 0), 2: (0, 1)}
 
 
-@pytest.mark.parametrize("slop", [0, 1, 4])
+@pytest.mark.parametrize("slop", range(5))
 def test_proximity_matches_trying_every_seating_of_repeated_terms(spark, tmp_path, slop):
     rng = random.Random(0)
     texts = {n: rng.choices(["to", "be", "or", "not"], (5, 4, 2, 1), k=n % 14) for n in range(70)}
