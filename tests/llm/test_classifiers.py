@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seatledger.llm.chain_crf import forward_backward
+from seatledger.llm.chain_crf import Flagged, Tagged, chance_of_any, forward_backward
 from seatledger.llm.labels import held_out, training_labels
 from seatledger.llm.quality import FourierFeatures, fit_quality, isotonic_curve, keep_good
 from seatledger.llm.spans import SPANS_TYPE
@@ -116,6 +116,30 @@ def test_marginals_match_the_sum_over_all_taggings(coupling):
     assert both == pytest.approx(weights @ pairs / weights.sum())
 
 
+@pytest.mark.parametrize("coupling", [-3.0, 0.0, 4.0])
+def test_slopes_and_chances_match_the_sum_over_all_taggings(coupling):
+    owners = np.array([0, 0, 0, 0, 1, 2, 2, 2, 3, 3])
+    linked, flags = np.diff(owners, prepend=-1) == 0, np.array([True, True, False, True])
+    tags = np.array(list(product((False, True), repeat=len(owners))))
+    counts = np.column_stack([tags, (tags[:, :-1] & tags[:, 1:] & linked[1:]).sum(axis=1)])
+    has_any = tags @ (owners[:, None] == np.arange(4))
+    point = np.r_[np.random.default_rng(2).normal(-2, 2, len(owners)), coupling]
+
+    def chance(allowed: np.ndarray, at: np.ndarray) -> float:
+        weights = np.exp(counts @ at)
+        return weights @ allowed / weights.sum()
+
+    assert chance_of_any(point[:-1], linked, coupling) == pytest.approx(chance(has_any, point))
+    for batch, allowed in (
+        (Tagged(None, linked, tags[803]), np.arange(len(tags)) == 803),
+        (Flagged(None, linked, flags[owners]), (has_any == flags).all(axis=1)),
+    ):
+        steps = 1e-5 * np.eye(len(point))
+        ratios = [chance(allowed, point + step) / chance(allowed, point - step) for step in steps]
+        slopes = np.hstack(batch.slopes(point[:-1], coupling))
+        assert slopes == pytest.approx(np.log(ratios) / 2e-5, abs=1e-6)
+
+
 def test_insults_are_found_from_document_labels_alone(spark):
     insults = ["zorblat", "Zorblatter", "gnuxhead"]
     texts = {n: prose(n, 80) if n % 4 else with_insults(n, insults) for n in range(400)}
