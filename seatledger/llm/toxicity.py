@@ -2,8 +2,8 @@
 
 The field learns from labelled tokens. Where annotators have marked spans, those label the tokens.
 Where there are only document labels, training starts from *cues*: words and stems that are far
-commoner in toxic documents than chance allows. It then goes on with the tags hidden, knowing only
-that a clean document has no toxic token and a toxic one has some, and so learns what the cues miss.
+commoner in toxic documents than chance allows. If they leave many toxic documents unexplained, it
+goes on with the tags hidden, knowing only that those have a toxic token and clean ones have none.
 
 The forward-backward marginals give the offending offsets, and their sum over a document, through a
 logistic curve fitted to the document labels, gives its score.
@@ -36,6 +36,9 @@ _OWN_FEATURES = 1 + len(_STEM_BYTES)
 _CUE_RISK = 8.0
 _CUE_EVIDENCE = 9.0
 
+# Once cues explain this share of the toxic documents, fitting the rest mostly adds false alarms.
+_ENOUGH_EXPLAINED = 0.9
+
 # Every token has some small marginal. Up to this it is left out, or length alone would add up.
 _BACKGROUND = 0.02
 
@@ -108,13 +111,9 @@ def _fit(sample: list[Row], totals: np.ndarray, annotated: bool) -> ToxicityMode
     if annotated:
         tags, flagged = [_inside_spans(tokens, sample[rows]) for tokens, rows in parts], []
     else:
-        tags = _tags_from_cues([(tokens, labelled[rows]) for tokens, rows in parts])
-        flagged = [
-            Flagged(tokens.slots, tokens.linked, labelled[rows][tokens.words.owners()] == 1)
-            for tokens, rows in parts
-        ]
-        if labelled.any() and not any(map(np.any, tags)):
-            log.warning("no word stands out in %d toxic documents; label more", labelled.sum())
+        documents = [(tokens, labelled[rows]) for tokens, rows in parts]
+        tags = _tags_from_cues(documents)
+        flagged = _flags_beyond_cues(documents, tags)
     tagged = [Tagged(tokens.slots, tokens.linked, own) for tokens, own in zip(batches, tags)]
     tagger = fit_crf(tagged, flagged)
 
@@ -212,6 +211,22 @@ def _tags_from_cues(batches: list[tuple[_Tokens, np.ndarray]]) -> list[np.ndarra
     ]
 
 
+def _flags_beyond_cues(
+    batches: list[tuple[_Tokens, np.ndarray]], tags: list[np.ndarray]
+) -> list[Flagged]:
+    """The batches with their tags hidden, or none if the cues' tags explain enough."""
+    n_toxic = n_explained = 0
+    flagged = []
+    for (tokens, labels), own in zip(batches, tags):
+        owners = tokens.words.owners()
+        n_toxic += labels.sum()
+        n_explained += len(np.unique(owners[own]))
+        flagged.append(Flagged(tokens.slots, tokens.linked, labels[owners] == 1))
+    if n_toxic and not n_explained:
+        log.warning("no word stands out in %d toxic documents; label more", n_toxic)
+    return flagged if n_explained < _ENOUGH_EXPLAINED * n_toxic else []
+
+
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
     """Per text: a constant, and the logarithms of its expected toxic tokens and of its length."""
     expected = sums(np.maximum(marginals - _BACKGROUND, 0), words.offsets)

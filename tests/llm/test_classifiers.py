@@ -154,6 +154,16 @@ def test_insults_are_found_from_document_labels_alone(spark):
         assert marked == [w for w in texts[n].split() if w in insults] + ["Gnuxhead"] * (n == -1)
 
 
+def test_an_insult_too_rare_to_be_a_cue_is_learned_with_hidden_tags(spark, caplog):
+    texts = {n: prose(n, 80) if n % 20 else with_insults(n, ["zorblat"]) for n in range(40)}
+    labels = local_table(spark, [(n, int(n % 20 == 0)) for n in texts], "doc_id long, label int")
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert "no word stands out in 2 toxic documents" in caplog.text
+    unseen = [with_insults(100, ["zorblat"]), prose(101, 80)]
+    scores, _ = model.predict(Texts.of(pa.array([*texts.values(), *unseen])))
+    assert np.flatnonzero(scores >= 0.5).tolist() == [0, 20, 40]
+
+
 def test_annotated_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     texts, labels = {}, []
     for n in range(200):
