@@ -21,7 +21,7 @@ def contamination(
 ) -> DataFrame:
     """``indexed_contamination`` over an index that is built for the purpose and then removed."""
     with Workspace(docs.sparkSession) as work:
-        index = PositionalIndex.build(docs, f"{work.folder}/postings")
+        index = PositionalIndex.build(docs, f"{work.folder}/index")
         report = indexed_contamination(index, benchmark, window, min_percent, slop)
         return Workspace(docs.sparkSession).store(report)
 

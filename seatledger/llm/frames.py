@@ -22,8 +22,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# For each session, what that setting was when each of its running writes began.
-_writes: defaultdict[SparkSession, list[str]] = defaultdict(list)
+# For each session and setting, what it was when each of the running writes that need it began.
+_writes: defaultdict[tuple[SparkSession, str], list[str]] = defaultdict(list)
 _writes_lock = Lock()
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,22 +37,25 @@ class Workspace(Scratch):
     """
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with _releasing_shuffles(rows.sparkSession):
+        with holding(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
             return super().store(rows)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The first of any overlapping writes switches the release on, and the last one back."""
+def holding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Hold a setting during a write. Of overlapping writes, the last to end puts it back.
+
+    The session's other threads see it meanwhile, so it must be one that changes no result.
+    """
     with _writes_lock:
-        previous = _writes[spark]
-        previous.append(spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        previous = _writes[spark, setting]
+        previous.append(spark.conf.get(setting))
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
         with _writes_lock:
-            spark.conf.set(_SHUFFLE_CLEANUP, previous.pop())
+            spark.conf.set(setting, previous.pop())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,8 +1,9 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-Everything here is DataFrame code that runs in the JVM. The index is partitioned by document: every
-task writes the postings of its own documents, sorted by term. No posting is shuffled to build it,
-and the list of the commonest word is spread over all files, like any other.
+Everything here is DataFrame code that runs in the JVM. The index is bucketed by document: every
+task writes the postings of its own documents, sorted by term. So the list of the commonest word is
+spread over all files, like any other. No posting is shuffled to build the index, and none to verify
+a match: the places in question travel to the shard that holds their document.
 
 A term is the 64-bit hash of a word, and a phrase is an array of terms.
 """
@@ -10,6 +11,9 @@ A term is the 64-bit hash of a word, and a phrase is an array of terms.
 from __future__ import annotations
 
 import string
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,12 +22,13 @@ from pyspark.sql import functions as F
 from seatledger.llm.frames import (
     Workspace,
     broadcast_if_small,
+    holding,
     ids_and_texts,
     narrowed,
     one_row_per_id,
     shuffle_partitions,
 )
-from seatledger.sources.files import literal_path
+from seatledger.sources.files import Files, literal_path
 
 # Runs of ASCII letters and digits and of any characters beyond ASCII.
 WORD_PATTERN = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
@@ -31,10 +36,19 @@ WORD_PATTERN = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 # Each document ends with a posting of the empty word, whose position is its number of words.
 _END_WORD = ""
 
+_PLACE = ["phrase_id", "doc_id", "start"]
+
 # While they are sorted, postings take ten times the room of their text. Dealing the texts out to
 # small shards first moves fewer bytes than spilling the postings of a whole input block would.
 _SHARDS_PER_SHUFFLE_PARTITION = 3
 
+# Unless it may keep files open, the writer sorts by bucket first, though a task has only one.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# While this is on, a join on more columns than ``doc_id`` ignores the buckets.
+_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+# While this option is on, a table's location is read as a glob pattern.
+_GLOBS = "__globPaths__"
+
 
 def terms_of(text: Column | str) -> Column:
     """The terms of a text's words, in order. Null has none."""
@@ -43,29 +57,49 @@ def terms_of(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` has a row of ``term``, ``doc_id`` and ``position`` per word of the corpus."""
+    """``postings`` has a row of ``term``, ``doc_id`` and ``position`` per word of the corpus.
+
+    ``frequencies`` has each ``term`` with the ``count`` of its postings.
+    """
 
     postings: DataFrame
+    frequencies: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index whole texts into a new folder. A to Z are lowercased; other letters are not.
 
         A null text has no words. Rows that share an id are one document, with the greatest of their
-        texts. A row without an id has a length but matches nothing. Other columns are ignored.
+        texts. A row without an id has a length but matches nothing. Other columns are ignored,
+        and an empty table gives an index in which nothing is found.
         """
-        words = F.concat(_words("text"), F.array(F.lit(_END_WORD)))
-        n_shards = _SHARDS_PER_SHUFFLE_PARTITION * shuffle_partitions(docs.sparkSession)
+        spark, words = docs.sparkSession, F.concat(_words("text"), F.array(F.lit(_END_WORD)))
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        n_shards = min(_SHARDS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark), most)
         shards = one_row_per_id(ids_and_texts(docs)).repartition(n_shards, "doc_id")
         placed = shards.select("doc_id", F.posexplode(words).alias("position", "word"))
         postings = placed.select(_term(F.col("word")).alias("term"), "doc_id", "position")
-        postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
-        return cls.open(docs.sparkSession, path)
+        path = Files(spark).qualified(path)
+        writer = postings.sortWithinPartitions("term").write.bucketBy(n_shards, "doc_id")
+        with _passing_table(spark) as table, holding(spark, _OPEN_FILES, "2"):
+            options = {"path": f"{path}/postings", "compression": "zstd", _GLOBS: "false"}
+            writer.saveAsTable(table, "parquet", **options)
+        counted = _bucketed(spark, f"{path}/postings", n_shards).groupBy("term").count()
+        counted.write.parquet(f"{path}/frequencies")
+        # Written last, so that an unfinished index cannot be opened.
+        spark.sql(f"SELECT {n_shards} AS n_shards").write.parquet(f"{path}/layout")
+        return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
-        reader = spark.read.schema("term long, doc_id long, position int")
-        return cls(reader.parquet(literal_path(path)))
+        """The index that ``build`` wrote to a folder, in this session or another."""
+
+        def read(name: str, ddl: str) -> DataFrame:
+            return spark.read.schema(ddl).parquet(literal_path(f"{path}/{name}"))
+
+        (n_shards,) = read("layout", "n_shards int").first()
+        postings = _bucketed(spark, Files(spark).qualified(f"{path}/postings"), n_shards)
+        return cls(postings, read("frequencies", "term long, count long"))
 
     def lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every document."""
@@ -85,42 +119,34 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        spark, place = phrases.sparkSession, ["phrase_id", "doc_id", "start"]
-        shift = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
+        spark = phrases.sparkSession
         with Workspace(spark) as work:
             slots, vocabulary = self._slots_by_rarity(phrases, work)
-            leads = work.store(
-                self.postings.join(broadcast_if_small(slots.where("rarity <= 2")), "term")
-                .select("*", shift)
-                .where("rarity = 2 OR shift = 0")
-                .withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
-                .groupBy(*place, "length")
-                .agg(F.bit_count(F.bit_or("rarity")).alias("lists"))
-                .where("lists = least(length, 2)")
-                .select(place)
-            )
-            probes = (
-                leads.join(broadcast_if_small(slots), "phrase_id")
-                .select("*", shift)
-                .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-            )
+            leads = work.store(self._leads(slots, slop))
             documents = work.store(leads.select("doc_id").distinct())
             postings = narrowed(narrowed(self.postings, documents, "doc_id"), vocabulary, "term")
-            hits = probes.join(postings, ["doc_id", "position", "term"])
-            found = (
-                _seated_terms(hits, [*place, "length"], slop)
-                .groupBy(*place, "length")
-                .agg(F.sum("slots").alias("terms"), F.max("distance").alias("distance"))
-            )
-            return Workspace(spark).store(found.where("terms = length").select(*place, "distance"))
+            with holding(spark, _ALL_JOIN_KEYS, "false"):
+                return Workspace(spark).store(_verified(leads, slots, postings, slop))
+
+    def _leads(self, slots: DataFrame, slop: int) -> DataFrame:
+        """The places at which the offset-adjusted lists of a phrase's two rarest terms meet."""
+        return (
+            self.postings.join(broadcast_if_small(slots.where("rarity <= 2")), "term")
+            .select("*", _shifts(slop))
+            .where("rarity = 2 OR shift = 0")
+            .withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
+            .groupBy(*_PLACE, "length")
+            .agg(F.bit_count(F.bit_or("rarity")).alias("lists"))
+            .where("lists = least(length, 2)")
+            .select(_PLACE)
+        )
 
     def _slots_by_rarity(self, phrases: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         """A row per term of each phrase, ranked from the rarest in the corpus; and the terms."""
         terms = F.posexplode("terms").alias("offset", "term")
         slots = phrases.select("phrase_id", F.size("terms").alias("length"), terms)
         vocabulary = work.store(slots.select("term").distinct())
-        counted = narrowed(self.postings, vocabulary, "term").groupBy("term").count()
-        frequencies = broadcast_if_small(work.store(counted))
+        frequencies = broadcast_if_small(work.store(narrowed(self.frequencies, vocabulary, "term")))
         order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = slots.join(frequencies, "term", "left").select(
             *slots.columns, F.row_number().over(order).alias("rarity")
@@ -128,6 +154,49 @@ class PositionalIndex:
         return work.store(ranked), vocabulary
 
 
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since only tables have buckets. Its files outlast it."""
+    name = f"postings_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _bucketed(spark: SparkSession, folder: str, n_shards: int) -> DataFrame:
+    """A scan of stored postings that knows which shard holds each document."""
+    with _passing_table(spark) as table:
+        spark.sql(
+            f"CREATE TABLE {table} (term long, doc_id long, position int) USING parquet"
+            f" CLUSTERED BY (doc_id) INTO {n_shards} BUCKETS"
+            f" OPTIONS ('{_GLOBS}' 'false') LOCATION :folder",
+            args={"folder": folder},
+        )
+        return spark.table(table)
+
+
+def _shifts(slop: int) -> Column:
+    return F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("shift")
+
+
+def _verified(leads: DataFrame, slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """The leads at which all of the phrase's terms stand, with their ``distance``."""
+    probes = (
+        leads.join(broadcast_if_small(slots), "phrase_id")
+        .select("*", _shifts(slop))
+        .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
+    )
+    hits = postings.join(probes, ["doc_id", "position", "term"])
+    return (
+        _seated_terms(hits, [*_PLACE, "length"], slop)
+        .groupBy(*_PLACE, "length")
+        .agg(F.sum("slots").alias("terms"), F.max("distance").alias("distance"))
+        .where("terms = length")
+        .select(*_PLACE, "distance")
+    )
+
+
 def _seated_terms(hits: DataFrame, place: list[str], slop: int) -> DataFrame:
     """Per place and term, the ``slots`` that were hit and the least ``distance`` that seats them.
 

@@ -3,9 +3,11 @@ import re
 from collections import Counter
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from seatledger.llm.decontamination import contamination, drop_contaminated
+from seatledger.llm.frames import Workspace
 from seatledger.llm.postings import PositionalIndex, terms_of
 from seatledger.sources.tables import local_table
 from tests.llm.corpora import by_id, documents, numbered, overlapping_texts, prose
@@ -99,6 +101,54 @@ def test_a_stored_index_finds_phrases_exactly_and_nearly(spark, tmp_path):
     assert by_id(index.search(phrases, slop=2), "start", "distance") == {1: (1, 0), 2: (0, 1)}
 
 
+def test_an_index_keeps_its_shards_and_frequencies_and_leaves_no_table(spark, tmp_path, configure):
+    folder, tables = tmp_path / "it's an index [1]", spark.sql("SHOW TABLES").collect()
+    PositionalIndex.build(documents(spark, {1: "a b a", 2: "a " + prose(1, 200)}), str(folder))
+    assert spark.sql("SHOW TABLES").collect() == tables
+    assert list(tmp_path.iterdir()) == [folder]
+    for file in (folder / "postings").glob("*.parquet"):
+        terms = pq.read_table(file)["term"].to_pylist()
+        assert terms == sorted(terms)
+
+    configure({"spark.sql.shuffle.partitions": 5})
+    index = PositionalIndex.open(spark, str(folder))
+    assert by_id(index.lengths().where("doc_id = 1"), "n_words") == {1: 3}
+    counts = Counter(row.term for row in index.postings.collect())
+    assert dict(index.frequencies.collect()) == counts
+
+
+def steps_above(plan: str, leaf: str) -> list[str]:
+    """The steps of a printed plan through which the rows of one of its leaves pass."""
+    lines = plan.splitlines()
+    (at,) = (n for n, line in enumerate(lines) if leaf in line)
+    steps, depth = [], len(lines[at])
+    for line in lines[at::-1]:
+        step = line.lstrip(" :+-")
+        if len(line) - len(step) < depth:
+            steps, depth = [*steps, step.split()[0]], len(line) - len(step)
+    return steps
+
+
+def test_no_posting_is_shuffled_to_verify_a_match(
+    spark, tmp_path, no_broadcasts, monkeypatch, capsys
+):
+    index = PositionalIndex.build(documents(spark, {1: "x a b c"}), str(tmp_path / "index"))
+    phrases = local_table(spark, [("a b c",)], "phrase_id string")
+    store, plans = Workspace.store, []
+
+    def explained(work, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", explained)
+    found = index.search(phrases.withColumn("terms", terms_of("phrase_id")))
+    assert by_id(found, "start") == {1: 1}
+    steps = steps_above(plans[-1], ".postings_")
+    assert "SortMergeJoin" in steps and "Exchange" not in steps
+    assert sum(".postings_" in plan for plan in plans) == 2
+
+
 @pytest.mark.parametrize("slop", range(5))
 def test_proximity_matches_trying_every_seating_of_repeated_terms(spark, tmp_path, slop):
     rng = random.Random(0)

@@ -3,7 +3,7 @@ from seatledger.llm import frames
 
 def test_overlapping_writes_leave_the_sessions_setting_as_it_was(spark, configure):
     configure({frames._SHUFFLE_CLEANUP: "false"})
-    first, second = frames._releasing_shuffles(spark), frames._releasing_shuffles(spark)
+    first, second = (frames.holding(spark, frames._SHUFFLE_CLEANUP, "true") for _ in range(2))
     first.__enter__()
     with second:
         first.__exit__(None, None, None)
