@@ -28,6 +28,7 @@ from seatledger.operators.members import recorded_statuses
 from seatledger.operators.people import is_person, roster_users
 from seatledger.operators.responses import is_response, shaped_responses
 from seatledger.schemas import DROP_LINES, FACTS, INGEST_LOG
+from seatledger.sources.csv_files import Extent
 from seatledger.sources.routes import ROSTER, ROUTES, SURVEY, TOOL_ROUTES
 from seatledger.sources.scratch import Scratch
 from seatledger.sources.warehouse import Warehouse
@@ -55,19 +56,22 @@ class ParsedFiles:
         return record_warnings(self.records).withColumnsRenamed(names)
 
 
-def parse_files(lines: DataFrame, scratch: Scratch) -> ParsedFiles:
+def parse_files(lines: DataFrame, scratch: Scratch, extent: Extent | None = None) -> ParsedFiles:
     """Resolve every file's header. The records are lazy."""
     routes = F.collect_set(F.when(F.col("fault").isNull(), F.col("route")))
-    layouts, found = scratch.measure(file_layouts(lines), routes=routes, size=F.max("all_lines"))
+    layouts = file_layouts(lines, extent)
+    layouts, found = scratch.measure(layouts, routes=routes, size=F.max("all_lines"))
     lines = _evened_out(lines, found["size"] or 0)
     records = typed_records(lines, layouts, sorted(found["routes"]))
     return ParsedFiles(layouts, frozenset(found["routes"]), records)
 
 
-def prepare_lines(lines: DataFrame, loaded_at: datetime, scratch: Scratch) -> Load:
+def prepare_lines(
+    lines: DataFrame, loaded_at: datetime, scratch: Scratch, extent: Extent | None = None
+) -> Load:
     """Everything that the files add to a warehouse, with one outcome per file."""
     spark = lines.sparkSession
-    parsed = parse_files(lines, scratch)
+    parsed = parse_files(lines, scratch, extent)
     parsed = replace(parsed, records=scratch.store(parsed.records))
 
     def shape_facts() -> DataFrame | None:

@@ -14,7 +14,7 @@ from seatledger.jobs.csv_exports import prepare_lines
 from seatledger.jobs.loads import Load, run_loads
 from seatledger.operators.layouts import file_layouts, raw_cells
 from seatledger.schemas import Table
-from seatledger.sources.csv_files import WrapLimits, list_csv_files, read_lines
+from seatledger.sources.csv_files import WrapLimits, list_csv_files, read_with_extent
 from seatledger.sources.files import FileInfo, Files
 from seatledger.sources.manifest import Manifest, move_files
 from seatledger.sources.scratch import Scratch
@@ -32,8 +32,8 @@ FILE_RECEIPTS = Table(
 def scan_folder(spark: SparkSession, folder: str, limits: WrapLimits = WrapLimits()) -> DataFrame:
     """The raw cells of a folder's loadable files, for a look at them without loading anything."""
     scratch = Scratch(spark)
-    lines = read_lines(list_csv_files(spark, folder, scratch), scratch, limits)
-    return raw_cells(lines, scratch.store(file_layouts(lines)), scratch)
+    lines, extent = read_with_extent(list_csv_files(spark, folder, scratch), scratch, limits)
+    return raw_cells(lines, scratch.store(file_layouts(lines, extent)), scratch)
 
 
 def ingest_folder(
@@ -78,7 +78,8 @@ def prepare_files(
     with_receipts: bool,
 ) -> Load:
     """The load for the files of a manifest."""
-    load = prepare_lines(read_lines(manifest, scratch, limits), loaded_at, scratch)
+    lines, extent = read_with_extent(manifest, scratch, limits)
+    load = prepare_lines(lines, loaded_at, scratch, extent)
     if not with_receipts:
         return load
     loaded = load.outcomes.where(F.col("outcome") == "loaded")

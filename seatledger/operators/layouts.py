@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions import cells, csv_text
 from seatledger.operators.numbering import with_position
+from seatledger.sources.csv_files import Extent
 from seatledger.sources.routes import CHAT_ROUTES, CSV_SUFFIX, DATE_ROLES, NUMBER_ROLES, ROUTES
 from seatledger.sources.scratch import Scratch
 
@@ -47,20 +48,24 @@ def of_routes(lines: DataFrame, *routes: str) -> DataFrame:
     return lines.where(plausible & route_of(name).isin(*routes))
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame, extent: Extent | None = None) -> DataFrame:
     """One row per CSV file: its route and header, and the position that plays each role.
 
     ``fault`` says why the file cannot be loaded, and is null if it can. Lines may bring a
-    ``fault`` that their reader found. ``all_lines`` counts the lines of all the files.
+    ``fault`` that their reader found. ``all_lines`` counts the lines of all the files. A reader
+    that knows the ``extent`` spares the pass over all lines that would find it.
     """
     if "fault" not in lines.columns:
         lines = lines.withColumn("fault", F.lit(None).cast("string"))
     line, lines = F.col("line"), lines.where(F.col("file_name").endswith(CSV_SUFFIX))
     filled = ~csv_text.is_empty_line(line)
     # Finding the headers' numbers first leaves only a few lines per file to be sorted.
-    first = F.coalesce(F.min(F.when(filled, F.col("line_no"))), F.min("line_no"))
-    sizes = lines.groupBy("file_name").agg(first.alias("first"), F.count("*").alias("lines"))
-    deepest, total = (sizes.agg(figure).scalar() for figure in (F.max("first"), F.sum("lines")))
+    if extent:
+        deepest, total = (F.lit(figure).cast("bigint") for figure in extent)
+    else:
+        first = F.coalesce(F.min(F.when(filled, F.col("line_no"))), F.min("line_no"))
+        sizes = lines.groupBy("file_name").agg(first.alias("first"), F.count("*").alias("lines"))
+        deepest, total = (sizes.agg(figure).scalar() for figure in (F.max("first"), F.sum("lines")))
     files = (
         lines.where((F.col("line_no") <= deepest) | F.col("fault").isNotNull())
         .groupBy("file_name")

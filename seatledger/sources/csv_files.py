@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seatledger.functions.csv_text import keeps_quote_open, opens_quote, plain_field_count
+from seatledger.functions.csv_text import (
+    is_empty_line,
+    keeps_quote_open,
+    opens_quote,
+    plain_field_count,
+)
 from seatledger.operators.numbering import chunk_shifts
 from seatledger.schemas import DROP_LINES
 from seatledger.sources.files import PLAIN_LOCAL_FILES, literal_path
@@ -44,6 +50,13 @@ class WrapLimits:
     max_lookalikes: int = 20
 
 
+class Extent(NamedTuple):
+    """The last line on which any file's header may stand, and how many lines all files have."""
+
+    deepest_header: int
+    n_lines: int
+
+
 def list_csv_files(spark: SparkSession, folder: str, scratch: Scratch) -> Manifest:
     """The files directly in a folder whose names end in ``.csv``. A missing folder has none."""
     return Manifest.of_folder(spark, folder, CSV_SUFFIX, scratch)
@@ -58,26 +71,49 @@ def read_lines(
     A file that is empty, or that Spark takes for hidden, shows as one empty line numbered 0. One
     that cannot be cut into records has a row with the ``fault``, and its other rows mean nothing.
     """
+    return read_with_extent(manifest, scratch, limits)[0]
+
+
+def read_with_extent(
+    manifest: Manifest, scratch: Scratch, limits: WrapLimits = WrapLimits()
+) -> tuple[DataFrame, Extent]:
+    """``read_lines``, and the files' extent, which is taken on the way at no further job."""
     if not manifest.count:
-        return local_table(manifest.spark, [], f"{DROP_LINES.ddl}, fault string")
-    traits = {"opens": opens_quote, "keeps": keeps_quote_open, "fields": plain_field_count}
+        return local_table(manifest.spark, [], f"{DROP_LINES.ddl}, fault string"), Extent(0, 0)
+    traits = {
+        "opens": opens_quote,
+        "keeps": keeps_quote_open,
+        "fields": plain_field_count,
+        "is_empty": is_empty_line,
+    }
     text, found = scratch.measure(
         _scan_text(manifest).withColumns({name: of(F.col("line")) for name, of in traits.items()}),
         wraps=F.bool_or("opens"),
+        n_lines=F.count("*"),
     )
 
     def first(name: str, order: str) -> Column:
         return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(order)))
 
-    summaries = F.bool_or("opens").alias("wraps"), first("fields", "serial").alias("width")
-    of_file = {"wraps": F.bool_or("wraps"), "width": first("width", "chunk")}
+    summaries = (
+        F.bool_or("opens").alias("wraps"),
+        first("fields", "serial").alias("width"),
+        F.min(F.when(~F.col("is_empty"), F.col("serial"))).alias("first_filled"),
+    )
+    of_file = {
+        "wraps": F.bool_or("wraps"),
+        "width": first("width", "chunk"),
+        "header_line": F.min(F.col("first_filled") + F.col("shift")),
+    }
     of_file = {name: value.over(Window.partitionBy("file_name")) for name, value in of_file.items()}
-    blocks = scratch.store(_blocks(text, manifest, *summaries).withColumns(of_file))
+    blocks = _blocks(text, manifest, *summaries).withColumns(of_file)
+    blocks, headers = scratch.measure(blocks, deepest=F.max("header_line"))
+    extent = Extent(headers["deepest"] or 1, found["n_lines"])
     lines = _numbered(text, blocks.drop("fault"))
     lines = _rejoined(lines, limits, scratch) if found["wraps"] else lines[list(DROP_LINES.columns)]
     unread = blocks.where("chunk IS NULL OR fault IS NOT NULL")
     placeholders = unread.selectExpr("file_name", "0L AS line_no", "'' AS line", "fault")
-    return placeholders.unionByName(lines, allowMissingColumns=True)
+    return placeholders.unionByName(lines, allowMissingColumns=True), extent
 
 
 def raw_lines(manifest: Manifest, scratch: Scratch) -> DataFrame:
