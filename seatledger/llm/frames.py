@@ -17,8 +17,13 @@ from seatledger.operators.bloom import split_by_keys
 from seatledger.session import show_package_to_workers
 from seatledger.sources.scratch import Scratch
 
-# The most rows of a few numbers each that are ever broadcast: some tens of megabytes.
+# The largest table that is ever broadcast. Its hash table may take up to twice these bytes.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 100 << 20
+
+# What a hash table spends on each row and each of its fields, besides the bytes of texts.
+_BYTES_PER_ROW = 56
+_BYTES_PER_FIELD = 8
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,8 +68,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it is short; else joins shuffle it."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Mark a stored table of numbers and texts for broadcast, if it has few rows and few bytes."""
+    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(rows[name]), F.lit(0))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(size)).first()
+    fits = n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if fits else rows
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

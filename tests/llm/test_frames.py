@@ -11,6 +11,15 @@ def test_overlapping_writes_leave_the_sessions_setting_as_it_was(spark, configur
     assert spark.conf.get(frames._SHUFFLE_CLEANUP) == "false"
 
 
+def test_a_few_rows_of_long_texts_are_not_broadcast(spark, configure, monkeypatch, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 5000)
+    for text, expected in (("string(null)", True), ("'x'", True), ("repeat('é', 300)", False)):
+        side = frames.broadcast_if_small(spark.range(10).selectExpr("id", f"{text} AS name"))
+        spark.range(100).join(side, "id").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == expected
+
+
 def test_keys_too_many_to_broadcast_still_keep_most_other_rows_out(spark, no_broadcasts):
     rows = spark.range(100_000).toDF("doc_id")
     wanted = spark.range(0, 100_000, 50).selectExpr("int(id) AS doc_id")
