@@ -13,7 +13,12 @@ from seatledger.functions.cells import identity, non_empty
 from seatledger.jobs.loads import register_users, resolves_identities
 from seatledger.jobs.problems import problems_of, record_problems
 from seatledger.operators import api_pages
-from seatledger.operators.identities import mapping_closure, resolved_facts, under_present_addresses
+from seatledger.operators.identities import (
+    affected_ids,
+    mapping_closure,
+    moving_rows,
+    resolved_facts,
+)
 from seatledger.operators.keyed import keep_last
 from seatledger.schemas import FACTS, IDENTITY_CLOSURE, ORG_LEVEL, USER_MAPPING
 from seatledger.sources.scratch import Scratch
@@ -69,8 +74,13 @@ def backfill_identities(warehouse: Warehouse) -> None:
         new_links = draft.read(IDENTITY_CLOSURE).subtract(applied)
         new_links, found = scratch.measure(new_links, links=F.count("*"))
         if found["links"]:
-            facts = draft.read(FACTS).withColumn("written", F.col("user_id"))
-            moving = under_present_addresses(facts, new_links).where("user_id != written")
-            draft.rewrite(FACTS, moving, lambda old: resolved_facts(old, new_links, "ingested_at"))
+            facts = draft.read(FACTS)
+            affected = affected_ids(facts, new_links, scratch)
+            contested, _ = affected.split(facts)
+            draft.rewrite(
+                FACTS,
+                moving_rows(contested, new_links),
+                lambda old: resolved_facts(old, new_links, "ingested_at", affected),
+            )
         if found["links"] or is_first:
             register_users(draft, draft.read(FACTS))

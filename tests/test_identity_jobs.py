@@ -22,6 +22,7 @@ from tests.builders import (
     pages,
     rows,
 )
+from tests.shuffles import shuffled_rows
 
 
 def seed(spark, *links):
@@ -135,3 +136,18 @@ def test_ingest_corrects_history_before_it_resolves_a_pull(spark, warehouse, tmp
     assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 1), (ANA, 5)]
     ingest(warehouse, configuration(spark), absent, pages=landed, reload_pulls=True)
     assert rows(warehouse.read(FACTS), "user_id", "value") == [(ANA, 1), (ANA, 2)]
+
+
+def test_a_backfill_joins_and_sorts_only_the_facts_of_linked_ids(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    load_mapping(warehouse, seed(spark, ("rename", BO, ANA)))
+    others = [fact("05-04", f"user{n % 10}", f"metric{n}") for n in range(1000)]
+    meeting = [fact("05-04", ANA, value=2), fact("05-04", BO, value=5)]
+    warehouse.upsert(FACTS, facts(spark, *others, *meeting))
+    with shuffled_rows() as counts:
+        backfill_identities(warehouse)
+
+    stored = warehouse.read(FACTS)
+    assert rows(stored.where("metric = 'active'"), "user_id", "value") == [(ANA, 5)]
+    assert stored.count() == 1001
+    assert sum(counts) < 1500
