@@ -76,7 +76,7 @@ def top_users(facts: DataFrame, users: DataFrame, tool_id: str, k: int = TOP_USE
         .withColumns({name: F.when(summed, F.col(name)) for name in ("date", "metric")})
     )
     totals = (
-        reconciled(folded)
+        reconciled(folded, folded=True)
         .groupBy("month", "user_id")
         .agg(
             rounded(F.sum(value_of("messages"))).alias("est_messages"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from seatledger.jobs.initialize import initialize
 from seatledger.kpis import VIEWS, Kpis
+from seatledger.operators import partitioning
+from seatledger.operators.activity import reconciled
 from seatledger.operators.identities import follow_renames, resolve_accounts
 from seatledger.operators.layouts import file_layouts, typed_records
 from seatledger.plans import batches, june_2026, tool_detail
@@ -15,6 +17,7 @@ from seatledger.plans.reporting import ADOPTION_PAGE
 from seatledger.schemas import FACTS
 from seatledger.sources.scratch import Scratch
 from tests.builders import ANA, configuration, fact, facts, on, rows
+from tests.shuffles import shuffles_of
 
 # With these, a few thousand rows behave like a table too large to broadcast or to fit one task.
 AS_IF_HUGE = {
@@ -145,3 +148,13 @@ def test_results_depend_neither_on_partitioning_nor_on_repeated_sources(spark, f
     copies = doubled.facts.withColumn("source", F.concat("source", F.lit(" again")))
     doubled.facts = doubled.facts.unionByName(copies).repartition(5)
     assert [rows(doubled.view(name)) for name in names] == expected
+
+
+def test_sources_are_reconciled_in_partitions_that_follow_the_input(spark, scratch, monkeypatch):
+    monkeypatch.setattr(partitioning, "INPUT_BYTES_PER_PARTITION", 200)
+    reports = [fact("05-04", f"user{n // 2}", value=n % 2, source=f"s{n % 2}") for n in range(200)]
+    once = reconciled(scratch.store(facts(spark, *reports).coalesce(1)))
+    (shuffle,) = shuffles_of(once)
+    assert shuffle.partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "Aggregate" not in plan(once).split("Exchange")[1]
+    assert rows(once, "value") == [(1,)] * 100
