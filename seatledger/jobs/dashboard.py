@@ -1,11 +1,12 @@
 """Publish the data behind each page of a dashboard, under file names that never change.
 
-All tables are read off four stored aggregates, so a publication scans the facts four times: for
-users and hours, for engagement, for who was present when, and one tool's for its page.
+All tables are read off stored aggregates, so a publication scans the facts four times: for hours
+and engagement, for who was present when, for the deliveries, and one tool's for its page.
 """
 
 from __future__ import annotations
 
+import copy
 from datetime import date, datetime
 from functools import partial
 
@@ -18,8 +19,9 @@ from seatledger.jobs.export import export_tables, with_shared_views
 from seatledger.jobs.running import run_together
 from seatledger.kpis import Kpis
 from seatledger.operators import audit, coverage, returns, seats, tool_usage
+from seatledger.operators.activity import engaged
 from seatledger.operators.adoption import adoption_trend
-from seatledger.operators.hours import hours_by_estimate
+from seatledger.operators.hours import hours_by_estimate, user_totals, users_and_hours_of
 from seatledger.operators.registry import measurement_catalog
 from seatledger.operators.responses import dependence_answers
 from seatledger.operators.retention import retention_of_months
@@ -45,11 +47,15 @@ def publish_dashboard(
     """
     spark = kpis.facts.sparkSession
     with Scratch(spark) as scratch:
-        kpis, presence = run_together(
+        totals, presence = run_together(
             spark,
-            lambda: with_shared_views(kpis, scratch),
+            lambda: scratch.store(user_totals(kpis.facts, kpis.current_multipliers)),
             lambda: scratch.store(presence_rollup(kpis.facts)),
         )
+        kpis = copy.copy(kpis)
+        kpis.users_and_hours = users_and_hours_of(totals, at_grain(presence, "month"))
+        kpis.engaged_user_months = engaged(totals)
+        kpis = with_shared_views(kpis, scratch)
         weeks = at_grain(presence, "week").groupBy("week", "tool_id")
         deliveries = at_grain(presence, "delivery")
         delivered = coverage.months_of_deliveries(deliveries, kpis.current_multipliers)

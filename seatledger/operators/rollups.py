@@ -1,4 +1,4 @@
-"""Aggregates at several grains from one pass over the facts, by grouping sets.
+"""Aggregates of the facts at several grains at once, by grouping sets.
 
 A rollup has a ``grain`` column, and nulls in the columns that a row's grain leaves out. Store it,
 and any number of results can be read off it without going back to the facts.
@@ -12,13 +12,17 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.operators.activity import reconciled, with_month, with_week
+from seatledger.functions.calendar import month_number, numbered_month
+from seatledger.operators.activity import personal_use, reconciled, with_month
 from seatledger.operators.people import is_person
 from seatledger.schemas import ORG_LEVEL
 
 # The metrics that are totalled for each user. All others only show that the user has a fact.
 USER_METRICS = ("messages", "credits_used")
 
+# The first Monday of 1970 was so many days into the year.
+_FIRST_MONDAY = 4
+
 
 def usage_rollup(facts: DataFrame) -> DataFrame:
     """Each tool's summed ``value`` per metric, with every fact counted once, at four grains.
@@ -64,21 +68,49 @@ def presence_rollup(facts: DataFrame) -> DataFrame:
 
     A delivery is a date, source and metric, and is ``personal`` if it has a fact about a person.
     """
-    grains = {
-        "month": ("tool_id", "month", "user_id"),
-        "week": ("tool_id", "week", "user_id"),
-        "delivery": ("tool_id", "month", "date", "source", "metric"),
-    }
-    user = F.when(is_person() & (F.col("value") > 0), F.col("user_id"))
-    keyed = with_week(with_month(facts)).withColumns({"personal": is_person(), "user_id": user})
-    present = _by_each(keyed, grains, F.bool_or("personal").alias("personal"))
-    return present.where("grain = 'delivery' OR user_id IS NOT NULL")
+    delivered = with_month(facts).groupBy("tool_id", "month", "date", "source", "metric")
+    deliveries = delivered.agg(F.bool_or(is_person()).alias("personal"))
+    return _periods_of_use(facts).unionByName(
+        deliveries.withColumn("grain", F.lit("delivery")), allowMissingColumns=True
+    )
 
 
 def at_grain(rollup: DataFrame, grain: str) -> DataFrame:
     return rollup.where(F.col("grain") == grain)
 
 
+def _periods_of_use(facts: DataFrame) -> DataFrame:
+    """Each seat's months and weeks of use. They cross the shuffle as bits, in blocks of 64."""
+    seat = ("tool_id", "user_id")
+    numbers = {
+        "month": month_number("month"),
+        "week": F.floor((F.unix_date("date") - _FIRST_MONDAY) / 7).cast("int"),
+    }
+    packed = (
+        personal_use(facts)
+        .withColumns(numbers)
+        .groupBy(*seat, *(F.shiftright(name, 6).alias(f"{name}_block") for name in numbers))
+        .agg(*(F.expr(f"bit_or(shiftleft(1L, {name} & 63)) AS {name}_bits") for name in numbers))
+    )
+    grains = {name: (*seat, f"{name}_block") for name in numbers}
+    merged = (F.bit_or(f"{name}_bits").alias(f"{name}_bits") for name in numbers)
+    monthly = F.col("grain") == "month"
+    bits = F.when(monthly, F.col("month_bits")).otherwise(F.col("week_bits"))
+    number = F.coalesce("month_block", "week_block") * 64 + F.col("bit")
+    return (
+        _by_each(packed, grains, *merged)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        # Facts without a date have no bits, and make one period that is null.
+        .where(F.bit_get(F.coalesce(bits, F.lit(1)), "bit") == 1)
+        .select(
+            "grain",
+            *seat,
+            F.when(monthly, numbered_month(number)).alias("month"),
+            F.when(~monthly, F.date_from_unix_date(number * 7 + _FIRST_MONDAY)).alias("week"),
+        )
+    )
+
+
 def _by_each(rows: DataFrame, grains: Mapping[str, Sequence[str]], *totals: Column) -> DataFrame:
     keys = list(dict.fromkeys(chain(*grains.values())))
 

@@ -1,6 +1,6 @@
 import csv
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,10 +9,13 @@ from seatledger.jobs import dashboard
 from seatledger.jobs.dashboard import publish_dashboard
 from seatledger.jobs.export import read_export
 from seatledger.kpis import Kpis
+from seatledger.operators import activity, hours
+from seatledger.operators.rollups import at_grain, presence_rollup
 from seatledger.plans import adoption_sql, data_quality_sql, retention_sql, tool_detail_sql
 from seatledger.sources.scratch import Scratch
-from tests.builders import ANA, BO, fact, kpis, on, tool
+from tests.builders import ANA, BO, CY, fact, facts, kpis, on, price, rows, tool
 from tests.comparison import assert_matches_sql
+from tests.shuffles import shuffles_of
 
 AS_OF = datetime(2026, 6, 15)
 
@@ -91,3 +94,33 @@ def test_the_folder_ends_as_after_the_last_run_alone(spark, tmp_path):
     assert all(Path(name).stem == Path(name).parent.name for name in first)
     totals, detail = (4, 10, 340, 850, 170, 1, 4), (9, 7, 0, 180, 1, BO)
     assert headline.collect() == [(on("04-01"), "claude", *totals, *detail, "")]
+
+
+def test_a_seats_weeks_and_months_cross_the_shuffle_in_a_few_rows(spark):
+    days = [on("1966-03-02") + timedelta(days=9 * n) for n in range(400)]
+    usage = facts(spark, *(fact("05-04", ANA) | {"date": day} for day in [*days, None]))
+    presence = presence_rollup(usage)
+    for grain, dated in (("week", activity.with_week), ("month", activity.with_month)):
+        periods = at_grain(presence, grain).select("user_id", grain)
+        assert sum(shuffle.rows for shuffle in shuffles_of(periods)) < 60
+        assert rows(periods) == rows(dated(usage).select("user_id", grain).distinct())
+
+
+def test_one_shuffle_of_the_counted_facts_gives_hours_and_engagement(spark):
+    usage = [
+        fact("05-04", ANA),
+        fact("05-04", ANA, source="api"),
+        fact("05-05", ANA, "messages", 4),
+        fact("05-05", ANA, "messages", 6, source="api"),
+        fact("05-01", BO, "active_days", 3),
+        fact("05-04", CY, "credits_used", 2),
+        fact("04-01", "", "active_users", 7),
+        fact("04-02", BO, value=0),
+        fact("03-01", "", "seats_enabled", 9),
+    ]
+    views = kpis(spark, usage, prices=[price("active active_users", 10, 25)])
+    totals = hours.user_totals(views.facts, views.current_multipliers)
+    combined = hours.users_and_hours_of(totals, activity.active_months(views.facts))
+    assert rows(combined) == rows(views.users_and_hours)
+    assert rows(activity.engaged(totals)) == rows(views.engaged_user_months)
+    assert totals.where(totals.user_id == CY).isEmpty()
