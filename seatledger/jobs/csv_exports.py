@@ -22,7 +22,7 @@ from seatledger.jobs.running import run_together
 from seatledger.operators.audit import load_span
 from seatledger.operators.diagnostics import record_warnings
 from seatledger.operators.exports import export_facts, export_source
-from seatledger.operators.keyed import keep_last
+from seatledger.operators.keyed import keep_last_of_few
 from seatledger.operators.layouts import file_layouts, refused_files, typed_records
 from seatledger.operators.members import recorded_statuses
 from seatledger.operators.people import is_person, roster_users
@@ -119,7 +119,7 @@ def _winners(file_facts: DataFrame, loaded_at: datetime) -> DataFrame:
     sourced = file_facts.withColumn("source", export_source(F.col("tool_id")))
     unset = {name: F.lit(None).cast(FACTS.columns[name]) for name in ("feed", "load_id", "row_no")}
     lineage = {"ingested_at": moment(loaded_at), **unset}
-    return keep_last(sourced, FACTS.key, ["file_name"]).withColumns(lineage)
+    return keep_last_of_few(sourced, FACTS.key, ["file_name"]).withColumns(lineage)
 
 
 def _outcomes(parsed: ParsedFiles, file_facts: DataFrame | None) -> DataFrame:
