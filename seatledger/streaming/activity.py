@@ -9,13 +9,14 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatledger.jobs.loads import resolves_identities
 from seatledger.operators.activity import personal_use, with_week
 from seatledger.operators.identities import under_present_addresses
+from seatledger.operators.partitioning import spread
 from seatledger.operators.people import with_department
 from seatledger.operators.seats import merged_use, seat_use
 from seatledger.schemas import IDENTITY_CLOSURE, UNMAPPED, USERS, Table
@@ -91,9 +92,12 @@ def update_weekly_users(warehouse: Warehouse, facts: DataFrame | None = None) ->
         changes = [members.select(_TOOL_WEEK) for members in changes if members is not None]
         if not changes:
             return
-        stale, members = _with_members(draft, reduce(DataFrame.union, changes).distinct(), scratch)
-        people = members.join(stale, _TOOL_WEEK, "left_semi").select(*_TOOL_WEEK, "user_id")
-        placed = with_department(people.distinct(), draft.read(USERS))
+        stale, found = scratch.measure(reduce(DataFrame.union, changes).distinct(), weeks=_weeks())
+        members = _members_of(draft, found["weeks"])
+        due = members.join(F.broadcast(stale), _TOOL_WEEK, "left_semi")
+        people = due.select(*_TOOL_WEEK, "user_id")
+        # One shuffle by user serves both to count people once and to look up their departments.
+        placed = with_department(spread(people, "user_id").distinct(), draft.read(USERS))
         recounted = placed.groupBy(*WEEKLY_USERS.key).agg(F.count("*").alias("wau"))
         others = draft.read(WEEKLY_USERS).join(stale, _TOOL_WEEK, "left_anti")
         draft.replace(WEEKLY_USERS, others.unionByName(recounted))
@@ -139,12 +143,15 @@ def _as_stored(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 
 def _added_members(warehouse: Warehouse, facts: DataFrame, scratch: Scratch) -> DataFrame | None:
     """Store and return the members that are new to their week and tool, if there are any."""
-    sightings = with_week(personal_use(facts)).select(*WEEKLY_MEMBERS.key).distinct()
-    seen, members = _with_members(warehouse, sightings, scratch)
-    new, found = scratch.measure(seen.join(members, seen.columns, "left_anti"), rows=F.count("*"))
+    sightings = with_week(personal_use(facts)).select(*WEEKLY_MEMBERS.key)
+    members = _members_of(warehouse, sightings.agg(_weeks()).first()[0])
+    known = members.select(*WEEKLY_MEMBERS.key, F.lit(True).alias("known"))
+    both = sightings.withColumn("known", F.lit(False)).unionByName(known)
+    merged = both.groupBy(*WEEKLY_MEMBERS.key).agg(F.bool_or("known").alias("known"))
+    new, found = scratch.measure(merged.where("NOT known").drop("known"), rows=F.count("*"))
     if not found["rows"]:
         return None
-    warehouse.upsert(WEEKLY_MEMBERS, new)
+    warehouse.rewrite(WEEKLY_MEMBERS, new, lambda old: old.unionByName(new))
     return new
 
 
@@ -196,11 +203,13 @@ def _catch_up(
     return changed
 
 
-def _with_members(
-    warehouse: Warehouse, rows: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The rows, stored, and the known members of their weeks. No other month is even listed."""
-    stored, found = scratch.measure(rows, weeks=F.collect_set(F.col("week").cast("string")))
-    weeks = [date.fromisoformat(week) for week in found["weeks"]]
-    members = warehouse.read(WEEKLY_MEMBERS, {week.replace(day=1) for week in weeks})
-    return stored, members.where(F.col("week").isin(weeks))
+def _weeks() -> Column:
+    """The distinct weeks of a group of rows, as text."""
+    return F.collect_set("week").cast("array<string>")
+
+
+def _members_of(warehouse: Warehouse, weeks: list[str]) -> DataFrame:
+    """The known members of some weeks. No other month is even listed."""
+    mondays = [date.fromisoformat(week) for week in weeks]
+    members = warehouse.read(WEEKLY_MEMBERS, {monday.replace(day=1) for monday in mondays})
+    return members.where(F.col("week").isin(mondays))

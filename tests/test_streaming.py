@@ -17,6 +17,7 @@ from seatledger.sources.tables import local_table
 from seatledger.streaming import activity, ingest
 from seatledger.streaming.micro_batches import read_landed
 from tests.builders import ANA, BO, CY, batch_row, fact, on, page, rows, table, write_files
+from tests.shuffles import shuffled_rows
 
 
 def forget_last_commit(progress: Path) -> None:
@@ -255,3 +256,19 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
                 assert time.monotonic() < deadline
     finally:
         query.stop()
+
+
+def test_members_are_shuffled_once_each_to_merge_store_and_count(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    warehouse.replace(USERS, table(spark, USERS, [{"user_id": "user0", "department": "Legal"}]))
+
+    def see(users: range) -> None:
+        seen = table(spark, FACTS, [fact("05-04", f"user{n}") for n in users])
+        activity.update_weekly_users(warehouse, seen)
+
+    see(range(1000))
+    with shuffled_rows() as counts:
+        see(range(990, 1010))
+    counted = rows(warehouse.read(activity.WEEKLY_USERS), "department", "wau")
+    assert counted == [("(unmapped)", 1009), ("Legal", 1)]
+    assert sum(counts) < 3500
