@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.calendar import moment, time_stamp, utc_now
 from seatledger.jobs.csv_exports import prepare_lines
-from seatledger.jobs.loads import Load, run_loads
+from seatledger.jobs.loads import Load, data_revision, run_loads
 from seatledger.operators.layouts import file_layouts, raw_cells
-from seatledger.schemas import Table
+from seatledger.schemas import INGEST_LOG, Table
 from seatledger.sources.csv_files import WrapLimits, list_csv_files, read_with_extent
 from seatledger.sources.files import FileInfo, Files
 from seatledger.sources.manifest import Manifest, move_files
@@ -28,6 +28,30 @@ FILE_RECEIPTS = Table(
     key=FileInfo._fields,
 )
 
+# The bookmark of a folder whose data is stored but not yet logged: each file as it was listed, with
+# its outcome, and the log rows and problems that are still due.
+UNLOGGED_FILES = Table(
+    "unlogged_files",
+    {
+        "path": "string",
+        "size": "bigint",
+        "modified": "bigint",
+        "limits": "string",
+        "revision": "string",
+        "file_name": "string",
+        "route": "string",
+        "outcome": "string",
+        "rows_loaded": "bigint",
+        "reason": "string",
+    },
+    key=(*FileInfo._fields, "limits", "revision"),
+)
+UNLOGGED_ROWS = Table("unlogged_rows", INGEST_LOG.columns)
+UNLOGGED_PROBLEMS = Table(
+    "unlogged_problems",
+    {"kind": "string", "subject": "string", "detail": "string", "occurrences": "bigint"},
+)
+
 
 def scan_folder(spark: SparkSession, folder: str, limits: WrapLimits = WrapLimits()) -> DataFrame:
     """The raw cells of a folder's loadable files, for a look at them without loading anything."""
@@ -64,10 +88,21 @@ def prepare_folder(
     limits: WrapLimits,
     scratch: Scratch,
 ) -> Load:
-    """The load for a folder, after finishing any archiving that an earlier run left undone."""
+    """The load for a folder, after finishing any archiving that an earlier run left undone.
+
+    If an earlier run stored just these files and stopped before logging them, only its remaining
+    steps are left. After any change to the files, the limits or the stored data, all is read anew.
+    """
     archive_loaded(warehouse, folder, archive_dir)
     manifest = list_csv_files(warehouse.spark, folder, scratch)
-    return prepare_files(manifest, loaded_at, limits, scratch, archive_dir is not None)
+    listed = manifest.files.withColumn("limits", F.lit(repr(limits)))
+    if _awaits_logging(warehouse, listed):
+        load = _remaining_load(warehouse, loaded_at)
+    else:
+        load = prepare_files(manifest, loaded_at, limits, scratch, with_receipts=False)
+    if manifest.count:
+        load = _with_bookmark(load, listed)
+    return load if archive_dir is None else _with_receipts(load, manifest, loaded_at)
 
 
 def prepare_files(
@@ -80,12 +115,7 @@ def prepare_files(
     """The load for the files of a manifest."""
     lines, extent = read_with_extent(manifest, scratch, limits)
     load = prepare_lines(lines, loaded_at, scratch, extent)
-    if not with_receipts:
-        return load
-    loaded = load.outcomes.where(F.col("outcome") == "loaded")
-    receipts = manifest.files.join(loaded, "file_name", "left_semi")
-    receipts = receipts.withColumn("loaded_at", moment(loaded_at))
-    return replace(load, journal={**load.journal, FILE_RECEIPTS: receipts})
+    return _with_receipts(load, manifest, loaded_at) if with_receipts else load
 
 
 def archive_loaded(warehouse: Warehouse, folder: str, archive_dir: str | None) -> None:
@@ -102,3 +132,38 @@ def archive_loaded(warehouse: Warehouse, folder: str, archive_dir: str | None) -
     due = receipts.where(in_folder).withColumn("target", F.concat(F.lit(f"{archive_dir}/"), name))
     if move_files(due, folder):
         warehouse.replace(FILE_RECEIPTS, receipts.where(~in_folder))
+
+
+def _with_receipts(load: Load, manifest: Manifest, loaded_at: datetime) -> Load:
+    loaded = load.outcomes.where(F.col("outcome") == "loaded")
+    receipts = manifest.files.join(loaded, "file_name", "left_semi")
+    receipts = receipts.withColumn("loaded_at", moment(loaded_at))
+    return replace(load, journal={**load.journal, FILE_RECEIPTS: receipts})
+
+
+def _with_bookmark(load: Load, listed: DataFrame) -> Load:
+    bookmark = {
+        UNLOGGED_FILES: listed.join(load.outcomes, "file_name"),
+        UNLOGGED_ROWS: load.journal[INGEST_LOG],
+        UNLOGGED_PROBLEMS: load.problems,
+    }
+    return replace(load, bookmark=bookmark)
+
+
+def _awaits_logging(warehouse: Warehouse, listed: DataFrame) -> bool:
+    """Whether there is a bookmark for exactly these files and the data as it is stored now."""
+    if UNLOGGED_FILES.name not in warehouse.table_names():
+        return False
+    key = UNLOGGED_FILES.key
+    present = listed.withColumn("revision", F.lit(data_revision(warehouse))).select(*key)
+    both = present.union(warehouse.read(UNLOGGED_FILES).select(*key))
+    return both.groupBy(*key).count().where("count != 2").isEmpty()
+
+
+def _remaining_load(warehouse: Warehouse, loaded_at: datetime) -> Load:
+    log_rows = warehouse.read(UNLOGGED_ROWS).withColumn("ingested_at", moment(loaded_at))
+    return Load(
+        journal={INGEST_LOG: log_rows},
+        problems=warehouse.read(UNLOGGED_PROBLEMS),
+        outcomes=warehouse.read(UNLOGGED_FILES).drop(*UNLOGGED_FILES.key),
+    )
