@@ -6,13 +6,15 @@ what was already counted. The state keeps each sighting's source, as account ids
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seatledger.functions.calendar import quarter_of, week_of
 from seatledger.jobs.loads import resolves_identities
 from seatledger.operators.activity import personal_use, with_week
 from seatledger.operators.identities import under_present_addresses
@@ -21,15 +23,31 @@ from seatledger.operators.people import with_department
 from seatledger.operators.seats import merged_use, seat_use
 from seatledger.schemas import IDENTITY_CLOSURE, UNMAPPED, USERS, Table
 from seatledger.sources.scratch import Scratch
-from seatledger.sources.warehouse import Warehouse
+from seatledger.sources.warehouse import Warehouse, months_in
 from seatledger.streaming.micro_batches import start
 
 _TOOL_WEEK = ["week", "tool_id"]
+_TOOL_QUARTER = ["quarter", "tool_id"]
+_MAX_MONDAYS = 14
 
+# Bit n of ``weeks`` is set if the user was seen in the week of the quarter's Monday number n.
 WEEKLY_MEMBERS = Table(
+    "weekly_members_by_quarter",
+    {
+        "quarter": "date",
+        "tool_id": "string",
+        "user_id": "string",
+        "source": "string",
+        "weeks": "int",
+    },
+    key=("quarter", "tool_id", "source", "user_id"),
+    dated_by="quarter",
+)
+
+# The members as earlier versions stored them. The first update converts and drops this table.
+_MEMBERS_BY_WEEK = Table(
     "weekly_members",
     {"week": "date", "tool_id": "string", "user_id": "string", "source": "string"},
-    key=("week", "tool_id", "user_id", "source"),
     dated_by="week",
 )
 
@@ -68,8 +86,9 @@ def track_weekly_users(
     """Keep ``WEEKLY_USERS``, the exact active users per week, tool and department, current.
 
     Without a watermark, Spark's state store would hold every user of every week for ever. So the
-    members live in a table instead, and each micro-batch goes through ``update_weekly_users``. A
-    roster or mapping that changed while the stream was stopped is caught up with at the start.
+    members live in a table instead, with a row per seat and quarter and a bit per week, and each
+    micro-batch goes through ``update_weekly_users``. A roster or mapping that changed while the
+    stream was stopped is caught up with at the start.
     """
     if WEEKLY_USERS.name in warehouse.table_names():
         update_weekly_users(warehouse)
@@ -86,20 +105,20 @@ def update_weekly_users(warehouse: Warehouse, facts: DataFrame | None = None) ->
     users.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as draft:
+        _convert_members(draft)
         changes = [_renamed_members(draft, scratch), _moved_members(draft, scratch)]
         if facts is not None:
             changes.append(_added_members(draft, _as_stored(draft, facts), scratch))
-        changes = [members.select(_TOOL_WEEK) for members in changes if members is not None]
+        changes = [rows.select(*_TOOL_QUARTER, "weeks") for rows in changes if rows is not None]
         if not changes:
             return
-        stale, found = scratch.measure(reduce(DataFrame.union, changes).distinct(), weeks=_weeks())
-        members = _members_of(draft, found["weeks"])
-        due = members.join(F.broadcast(stale), _TOOL_WEEK, "left_semi")
-        people = due.select(*_TOOL_WEEK, "user_id")
-        # One shuffle by user serves both to count people once and to look up their departments.
-        placed = with_department(spread(people, "user_id").distinct(), draft.read(USERS))
-        recounted = placed.groupBy(*WEEKLY_USERS.key).agg(F.count("*").alias("wau"))
-        others = draft.read(WEEKLY_USERS).join(stale, _TOOL_WEEK, "left_anti")
+        stale, found = scratch.measure(
+            _united(reduce(DataFrame.union, changes), _TOOL_QUARTER),
+            quarters=F.collect_set("quarter").cast("array<string>"),
+        )
+        members = draft.read(WEEKLY_MEMBERS, map(date.fromisoformat, found["quarters"]))
+        recounted = _recounted(members, stale, draft.read(USERS))
+        others = draft.read(WEEKLY_USERS).join(_unpacked(stale), _TOOL_WEEK, "left_anti")
         draft.replace(WEEKLY_USERS, others.unionByName(recounted))
 
 
@@ -141,17 +160,38 @@ def _as_stored(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return under_present_addresses(facts, warehouse.read(IDENTITY_CLOSURE))
 
 
+def _recounted(members: DataFrame, stale: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of ``WEEKLY_USERS`` for the weeks that ``stale`` has for each tool and quarter."""
+    due = members.join(F.broadcast(stale.withColumnRenamed("weeks", "stale")), _TOOL_QUARTER)
+    due = due.selectExpr(*_TOOL_QUARTER, "user_id", "weeks & stale AS weeks").where("weeks != 0")
+    # One shuffle by user serves both to count people once and to look up their departments.
+    people = _united(spread(due, "user_id"), [*_TOOL_QUARTER, "user_id"])
+    placed = _unpacked(with_department(people, users))
+    return placed.groupBy(*WEEKLY_USERS.key).agg(F.count("*").alias("wau"))
+
+
+def _convert_members(warehouse: Warehouse) -> None:
+    if _MEMBERS_BY_WEEK.name in warehouse.table_names():
+        warehouse.replace(WEEKLY_MEMBERS, _united(_packed(warehouse.read(_MEMBERS_BY_WEEK))))
+        warehouse.drop([_MEMBERS_BY_WEEK])
+
+
 def _added_members(warehouse: Warehouse, facts: DataFrame, scratch: Scratch) -> DataFrame | None:
-    """Store and return the members that are new to their week and tool, if there are any."""
-    sightings = with_week(personal_use(facts)).select(*WEEKLY_MEMBERS.key)
-    members = _members_of(warehouse, sightings.agg(_weeks()).first()[0])
-    known = members.select(*WEEKLY_MEMBERS.key, F.lit(True).alias("known"))
-    both = sightings.withColumn("known", F.lit(False)).unionByName(known)
-    merged = both.groupBy(*WEEKLY_MEMBERS.key).agg(F.bool_or("known").alias("known"))
-    new, found = scratch.measure(merged.where("NOT known").drop("known"), rows=F.count("*"))
+    """Store the weeks that are new to their members, and return just those, if there are any."""
+    sightings = _packed(with_week(personal_use(facts)))
+    members = warehouse.read(WEEKLY_MEMBERS, months_in(sightings, "quarter"))
+    known = members.select(*WEEKLY_MEMBERS.columns, F.col("weeks").alias("known"))
+    both = sightings.withColumn("known", F.lit(0)).unionByName(known)
+    bits = (F.bit_or(name).alias(name) for name in ("weeks", "known"))
+    gains = F.col("weeks") != F.col("known")
+    merged = both.groupBy(*WEEKLY_MEMBERS.key).agg(*bits)
+    merged, found = scratch.measure(merged, rows=F.count_if(gains))
     if not found["rows"]:
         return None
-    warehouse.rewrite(WEEKLY_MEMBERS, new, lambda old: old.unionByName(new))
+    new = merged.where(gains).withColumn("weeks", F.expr("weeks & ~known"))
+    # The merged rows include the stored ones, so they replace their partitions without a join.
+    touched = F.broadcast(new.select(_TOOL_QUARTER).distinct())
+    warehouse.rewrite(WEEKLY_MEMBERS, new, lambda _: merged.join(touched, _TOOL_QUARTER, "semi"))
     return new
 
 
@@ -166,7 +206,7 @@ def _renamed_members(warehouse: Warehouse, scratch: Scratch) -> DataFrame | None
     if not found["rows"]:
         return None
     warehouse.rewrite(
-        WEEKLY_MEMBERS, renamed, lambda old: under_present_addresses(old, links).distinct()
+        WEEKLY_MEMBERS, renamed, lambda old: _united(under_present_addresses(old, links))
     )
     return renamed
 
@@ -203,13 +243,23 @@ def _catch_up(
     return changed
 
 
-def _weeks() -> Column:
-    """The distinct weeks of a group of rows, as text."""
-    return F.collect_set("week").cast("array<string>")
+def _packed(sightings: DataFrame) -> DataFrame:
+    """Rows with a ``week`` as rows of ``WEEKLY_MEMBERS``, each with that week's bit."""
+    bit = F.expr("shiftleft(1, int(datediff(week, quarter) div 7))")
+    dated = sightings.withColumn("quarter", quarter_of("week"))
+    return dated.select(*WEEKLY_MEMBERS.key, bit.alias("weeks"))
 
 
-def _members_of(warehouse: Warehouse, weeks: list[str]) -> DataFrame:
-    """The known members of some weeks. No other month is even listed."""
-    mondays = [date.fromisoformat(week) for week in weeks]
-    members = warehouse.read(WEEKLY_MEMBERS, {monday.replace(day=1) for monday in mondays})
-    return members.where(F.col("week").isin(mondays))
+def _united(members: DataFrame, key: Sequence[str] = WEEKLY_MEMBERS.key) -> DataFrame:
+    """One row per key, with the ``weeks`` of all its rows."""
+    return members.groupBy(*key).agg(F.bit_or("weeks").alias("weeks"))
+
+
+def _unpacked(members: DataFrame) -> DataFrame:
+    """Each row once for every ``week`` among its ``weeks``."""
+    first_monday = week_of(F.date_add("quarter", 6))
+    return (
+        members.withColumn("bit", F.explode(F.lit(list(range(_MAX_MONDAYS)))))
+        .where(F.getbit("weeks", "bit") == 1)
+        .withColumn("week", F.date_add(first_monday, F.col("bit") * 7))
+    )
